@@ -1,0 +1,70 @@
+"""Records and fields of CSV text held in a column.
+
+Spark's CSV reader can't say how many fields a record had, can't skip a cut-off file, and rewrites
+line breaks inside quoted text when files mix LF and CRLF. Delivered files need all three, so
+their text is split with these expressions. Text without quotes takes a plain `split`, which is
+several times faster than the patterns.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from martkit.functions.basics import ColumnLike, as_column
+
+QUOTE = '"'
+
+# Quantifiers are possessive: matching is linear and needs no stack, however long a field is.
+RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+"?)*+)'
+
+# What counts as a readable number of each declared type.
+NUMBER_PATTERNS = {
+    "bigint": r"\A[+-]?\d++\z",
+    "double": r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
+}
+
+
+def breakage(content: ColumnLike) -> Column:
+    """Why a file can't be read at all, 'empty' or 'unbalanced_quotes'; null for a sound file."""
+    content = as_column(content)
+    quotes = F.octet_length(content) - F.octet_length(F.replace(content, F.lit(QUOTE)))
+    return F.when(content == "", "empty").when(quotes % 2 == 1, "unbalanced_quotes")
+
+
+def split_records(content: ColumnLike) -> Column:
+    """A file's records, header first, without line endings. Empty lines are no records."""
+    content = as_column(content)
+    quoted = F.regexp_extract_all(content, F.lit(RECORD_PATTERN), 0)
+    lines = F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.when(content.contains(QUOTE), quoted).otherwise(F.array_remove(lines, ""))
+
+
+def split_fields(record: ColumnLike) -> Column:
+    """A record's fields as written, still in their quotes."""
+    record = as_column(record)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
+    return F.when(record.contains(QUOTE), quoted).otherwise(F.split(record, ","))
+
+
+def unquote(field: Column) -> Column:
+    """A field's text: enclosing quotes go and doubled quotes become single."""
+    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit(QUOTE * 2), F.lit(QUOTE))
+    return F.when(field.startswith(QUOTE), inner).otherwise(field)
+
+
+def field_value(field: Column) -> Column:
+    """A field's text, or null when it is missing or empty."""
+    return F.when(~field.isin("", QUOTE * 2), unquote(field))
+
+
+def header_names(content: ColumnLike) -> Column:
+    """The names in a file's first record; null if it has no record."""
+    return F.transform(split_fields(F.regexp_substr(content, F.lit(RECORD_PATTERN))), unquote)
+
+
+def read_as(text: ColumnLike, data_type: DataType) -> Column:
+    """Text as its declared type. An unreadable number, padded ones included, is null."""
+    text = as_column(text)
+    pattern = NUMBER_PATTERNS.get(data_type.simpleString())
+    return F.when(text.rlike(pattern), text.try_cast(data_type)) if pattern else text
