@@ -57,7 +57,7 @@ def catch_up(
     `apply_batch` gets the batch and a progress note to commit with its write, so a restart goes
     on after the last whole batch. The last applied day is offered again, in case it has grown.
     """
-    if applied := table.progress().get("applied_through"):
+    if applied := table.properties().get("applied_through"):
         changes = changes.where(F.col("load_date") >= F.lit(applied).cast("date"))
     days = sorted(changes.agg(F.collect_set("load_date")).first()[0])
     for span in batched(days, math.ceil(len(days) / batches) or 1):

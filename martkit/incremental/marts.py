@@ -48,7 +48,7 @@ def refresh_order_fact(
         },
     )
     rows = join(scoped["fct_orders"], changed.select("order_id", *VERSION), "order_id")
-    fact.upsert(stamp(rows, "gold"), ["order_id"], progress=progress)
+    fact.upsert(stamp(rows, "gold"), ["order_id"], properties=progress)
 
 
 def starting_seller_dimension(models: Models) -> DataFrame:

@@ -22,7 +22,7 @@ def merge_batch(orders: StoredTable, changes: DataFrame, progress: dict | None =
     exported = F.bool_or(F.col("action") != "inserted").alias("exported")
     action = F.when(F.col("exported"), "updated").otherwise("inserted")
     rows = newer_than_stored(changes, orders.read(), exported).withColumn("action", action)
-    orders.upsert(rows.drop("exported"), ["order_id"], progress=progress)
+    orders.upsert(rows.drop("exported"), ["order_id"], properties=progress)
 
 
 def status_periods(statuses: DataFrame) -> DataFrame:
@@ -50,4 +50,4 @@ def extend_history(
     )
     status_log.append(statuses)
     periods = status_periods(restrict(status_log.read(), statuses, "order_id"))
-    history.upsert(periods, ["order_id"], progress=progress)
+    history.upsert(periods, ["order_id"], properties=progress)

@@ -24,8 +24,8 @@ MAX_PATCHES = 16
 class StoredTable:
     """One table at one location, with one writer at a time.
 
-    Every write takes a `progress` note that is committed together with the rows. A job that
-    restarts reads it to learn exactly which of its batches the table already holds.
+    Every write takes `properties`, a small JSON note that is committed together with the rows.
+    A job that restarts reads them to learn exactly which of its batches the table already holds.
     """
 
     def __init__(self, location: Location):
@@ -35,9 +35,9 @@ class StoredTable:
     def exists(self) -> bool:
         return self._commits.latest() is not None
 
-    def progress(self) -> dict:
+    def properties(self) -> dict:
         """The note of the last write; empty for a new table."""
-        return (self._commits.latest() or {}).get("progress", {})
+        return (self._commits.latest() or {}).get("properties", {})
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't disturb the returned DataFrame."""
@@ -57,7 +57,7 @@ class StoredTable:
         return rows.select(*schema.names)
 
     def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), progress: dict | None = None
+        self, rows: DataFrame, partition_by: Sequence[str] = (), properties: dict | None = None
     ) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
         layout = {
@@ -66,27 +66,27 @@ class StoredTable:
             "parts": [],
             "patches": [],
         }
-        self._commit(rows, layout, "parts", next_sequence(self._commits.latest()), progress)
+        self._commit(rows, layout, "parts", next_sequence(self._commits.latest()), properties)
         return self.read()
 
     def append(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), progress: dict | None = None
+        self, rows: DataFrame, partition_by: Sequence[str] = (), properties: dict | None = None
     ) -> None:
         """Add rows. The first write creates the table and fixes its partitioning."""
         commit = self._commits.latest()
         if commit is None:
-            self.replace(rows, partition_by, progress)
+            self.replace(rows, partition_by, properties)
         elif commit["patches"]:
-            self.replace(self.read().unionByName(rows), commit["partition_by"], progress)
+            self.replace(self.read().unionByName(rows), commit["partition_by"], properties)
         else:
-            self._commit(rows, commit, "parts", next_sequence(commit), progress)
+            self._commit(rows, commit, "parts", next_sequence(commit), properties)
 
     def upsert(
         self,
         rows: DataFrame,
         key: Sequence[str],
         removed: DataFrame | None = None,
-        progress: dict | None = None,
+        properties: dict | None = None,
     ) -> None:
         """Put `rows` in place of all stored rows with the same key, and drop `removed` keys.
 
@@ -95,14 +95,14 @@ class StoredTable:
         """
         commit = self._commits.latest()
         if commit is None:
-            self.replace(rows, progress=progress)
+            self.replace(rows, properties=properties)
             return
         if commit["patches"] and commit["key"] != list(key):
             raise ValueError(f"{self.location.path} is keyed by {commit['key']}")
         if removed is not None:
             markers = removed.select(*key, F.lit(True).alias(REMOVED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._commit(rows, {**commit, "key": list(key)}, "patches", next_sequence(commit), progress)
+        self._commit(rows, {**commit, "key": list(key)}, "patches", next_sequence(commit), properties)
         if len(commit["patches"]) + 1 >= MAX_PATCHES:
             self.compact()
 
@@ -111,7 +111,7 @@ class StoredTable:
         commit = self._commits.latest()
         rows = self.read().hint("rebalance", *commit["partition_by"])
         layout = {**commit, "parts": [], "patches": []}
-        self._commit(rows, layout, "parts", next_sequence(commit), commit["progress"])
+        self._commit(rows, layout, "parts", next_sequence(commit), commit["properties"])
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded and unfinished writes, which no new reader will open."""
@@ -121,11 +121,11 @@ class StoredTable:
         return [(self.location / name).path for name in sorted(unused)]
 
     def _commit(
-        self, rows: DataFrame, layout: dict, role: str, sequence: int, progress: dict | None
+        self, rows: DataFrame, layout: dict, role: str, sequence: int, properties: dict | None
     ) -> None:
         folder = f"{WRITE}={sequence:010d}-{uuid.uuid4().hex}"
         rows.write.parquet((self.location / folder).path, partitionBy=layout["partition_by"])
-        commit = {**layout, role: [*layout[role], folder], "progress": progress or {}}
+        commit = {**layout, role: [*layout[role], folder], "properties": properties or {}}
         self._commits.append(commit, sequence)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:

@@ -56,7 +56,7 @@ def add_status_counts(
     """Set a batch's late changes aside and add all of them to the counts per day and status."""
     progress, key = {"batch": batch_id}, ["day", "order_status"]
     if lacks_batch(late_changes, batch_id):
-        late_changes.append(batch.where("is_late").drop("is_late"), progress=progress)
+        late_changes.append(batch.where("is_late").drop("is_late"), properties=progress)
     if lacks_batch(counts, batch_id):
         totals = batch.groupBy(
             day_of("changed_at").alias("day"), F.upper("order_status").alias("order_status")
@@ -67,7 +67,7 @@ def add_status_counts(
         if counts.exists():
             so_far = join(counts.read(), totals.select(*key), key, "left_semi", nulls_match=True)
             totals = totals.unionByName(so_far).groupBy(*key).sum().toDF(*totals.columns)
-        counts.upsert(totals, key, progress=progress)
+        counts.upsert(totals, key, properties=progress)
 
 
 def rule_results(changes: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def update_alerts(
     The feed's latest time is the clock. Orders that are still open are kept on a watch list and
     checked against it after every batch, so they fall overdue without a change of their own.
     """
-    before = F.lit(alerts.progress().get("clock")).cast("timestamp_ntz")
+    before = F.lit(alerts.properties().get("clock")).cast("timestamp_ntz")
     now = batch.agg(F.greatest(F.max("seen_at"), before).cast("string")).first()[0]
     clock, progress = F.lit(now).cast("timestamp_ntz"), {"batch": batch_id, "clock": now}
 

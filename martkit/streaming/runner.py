@@ -52,12 +52,12 @@ def feed_table(stream: DataFrame, mode: str, sink: BatchSink, table: StoredTable
 
 def upserting(table: StoredTable, *key: str) -> BatchSink:
     """A sink for update mode. Rows hold current values, so a replayed batch changes nothing."""
-    return lambda batch, batch_id: table.upsert(batch, key, progress={"batch": batch_id})
+    return lambda batch, batch_id: table.upsert(batch, key, properties={"batch": batch_id})
 
 
 def lacks_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether a batch still has to be added. After a stop, Spark replays the last one."""
-    return table.progress().get("batch", batch_id - 1) < batch_id
+    return table.properties().get("batch", batch_id - 1) < batch_id
 
 
 def computed_once(sink: BatchSink) -> BatchSink:

@@ -65,7 +65,7 @@ def append_items(items: StoredTable, skipped: StoredTable, files: DataFrame, bat
     """Append a batch of item files as cleaned records, and list the files that were broken."""
     progress = {"batch": batch_id}
     if lacks_batch(skipped, batch_id):
-        skipped.append(skipped_files(files).hint("rebalance"), progress=progress)
+        skipped.append(skipped_files(files).hint("rebalance"), properties=progress)
     if lacks_batch(items, batch_id):
         records = clean_order_items(declared_rows(files, RAW_SCHEMAS["raw_order_items"]))
         items.append(records.hint("rebalance", "load_date"), ["load_date"], progress)
