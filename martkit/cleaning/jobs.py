@@ -7,7 +7,7 @@ from martkit.functions.times import MARKETPLACE_ZONE
 from martkit.models.catalog import Models
 from martkit.operators.frames import union_all
 from martkit.session import run_concurrently
-from martkit.sources.exports import Export
+from martkit.inputs import Sources
 from martkit.sources.schemas import TIME_COLUMNS
 from martkit.sources.tables import Warehouse
 
@@ -26,18 +26,18 @@ def latest_review_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def link_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the person ids that shared accounts and reviews show to be one buyer."""
-    export = Export(spark, source_dir)
-    return duplicates.identities(export["raw_customers"], export["raw_orders"], export["raw_reviews"])
+    sources = Sources(spark, source_dir)
+    return duplicates.identities(sources["raw_customers"], sources["raw_orders"], sources["raw_reviews"])
 
 
 def timestamps_to_utc(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, zone: str = MARKETPLACE_ZONE
 ) -> DataFrame:
     """Store UTC copies of orders, items and reviews, and return the orders."""
-    export, warehouse = Export(spark, source_dir), Warehouse(spark, output_dir)
+    sources, warehouse = Sources(spark, source_dir), Warehouse(spark, output_dir)
 
     def convert(name: str) -> tuple[str, DataFrame]:
-        converted = conversions.in_utc(export[name], name, zone)
+        converted = conversions.in_utc(sources[name], name, zone)
         return name, warehouse.table("utc", name.removeprefix("raw_")).replace(converted)
 
     return dict(run_concurrently(spark, convert, TIME_COLUMNS))["raw_orders"]
@@ -60,15 +60,15 @@ def translate_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def impute_geolocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Put map points that lack coordinates at their city's average, and flag them."""
-    return places.impute_coordinates(Export(spark, source_dir)["raw_geolocation"])
+    return places.impute_coordinates(Sources(spark, source_dir)["raw_geolocation"])
 
 
 def standardize_city_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Map every spelling of a city in customers, sellers and map points to its usual one."""
-    export = Export(spark, source_dir)
+    sources = Sources(spark, source_dir)
     return places.standard_city_names(
         union_all(
-            export[name].select(f"{prefix}_state", f"{prefix}_city").toDF("state", "city")
+            sources[name].select(f"{prefix}_state", f"{prefix}_city").toDF("state", "city")
             for name, prefix in ADDRESS_PREFIXES.items()
         )
     )

@@ -11,6 +11,11 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name in a form that Spark takes literally, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def is_true(condition: Column) -> Column:
     """Turn a three-valued condition into a flag that is false for null."""
     return F.coalesce(condition, F.lit(False))

@@ -7,7 +7,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import join
+from martkit.operators.joins import key_filter
 from martkit.sources.schemas import ORDER_COLUMNS
 from martkit.sources.tables import StoredTable
 
@@ -30,18 +30,11 @@ def unversioned(rows: DataFrame) -> DataFrame:
     )
 
 
-def restrict(rows: DataFrame, to: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in `to`."""
-    return join(rows, to.select(key).distinct(), key, "left_semi").select(*rows.columns)
-
-
-def newer_than_stored(changes: DataFrame, stored: DataFrame, *carried: Column) -> DataFrame:
+def newer_than_stored(changes: DataFrame, table: StoredTable, *carried: Column) -> DataFrame:
     """The winning changes that beat the stored version, with `carried` aggregates of its rows."""
-    held = (
-        restrict(stored, changes, "order_id")
-        .groupBy("order_id")
-        .agg(F.struct(*[F.max(name).alias(name) for name in VERSION]).alias("held"), *carried)
-    )
+    version = F.struct(*[F.max(name).alias(name) for name in VERSION])  # an order's rows share one
+    stored = table.read(keep=key_filter(changes, "order_id"))
+    held = stored.groupBy("order_id").agg(version.alias("held"), *carried)
     is_newer = F.col("held").isNull() | (F.struct(*VERSION) > F.col("held"))
     return winning_changes(changes).join(held, "order_id", "left").where(is_newer).drop("held")
 

@@ -14,7 +14,7 @@ from martkit.incremental.snapshots import diff_loads
 from martkit.ingest.delivery import declared_rows, delivered_files, with_valid_dates
 from martkit.models.audit import unstamped
 from martkit.models.catalog import Models
-from martkit.sources.exports import Export
+from martkit.inputs import Sources
 from martkit.sources.schemas import RAW_SCHEMAS
 from martkit.sources.tables import Warehouse
 
@@ -28,10 +28,10 @@ def merge_order_changes(
     batches: int = CATCH_UP_BATCHES,
 ) -> DataFrame:
     """Keep a stored copy of the orders at their latest version, in whatever order changes come."""
-    export, table = Export(spark, source_dir), Warehouse(spark, output_dir).table(LAYER, "orders")
+    sources, table = Sources(spark, source_dir), Warehouse(spark, output_dir).table(LAYER, "orders")
     if not table.exists():
-        table.replace(orders.starting_orders(export["raw_orders"]))
-    catch_up(table, export["order_changes"], partial(orders.merge_batch, table), batches)
+        table.replace(orders.starting_orders(sources["raw_orders"]))
+    catch_up(table, sources["order_changes"], partial(orders.merge_batch, table), batches)
     return table.read().drop("changed_at")
 
 
@@ -45,7 +45,7 @@ def order_status_history(
     warehouse = Warehouse(spark, output_dir)
     history = warehouse.table(LAYER, "order_status_history")
     extend = partial(orders.extend_history, history, warehouse.table(LAYER, "order_status_log"))
-    changes = Export(spark, source_dir)["order_changes"]
+    changes = Sources(spark, source_dir)["order_changes"]
     catch_up(history, changes, extend, batches)
     if not history.exists():  # an empty feed has no batches
         extend(changes)

@@ -3,16 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.incremental.changes import (
-    VERSION,
-    newer_than_stored,
-    restrict,
-    unversioned,
-    winning_changes,
-)
-from martkit.models.audit import LOADED_AT, stamp
-from martkit.models.catalog import Models
-from martkit.operators.joins import join
+from martkit.functions.classifiers import delivery_performance
+from martkit.incremental.changes import VERSION, newer_than_stored, unversioned, winning_changes
+from martkit.models.audit import stamp
+from martkit.models.catalog import ITEMS, ORDERS, REVIEWS, Models
+from martkit.models.rollups import seller_totals
+from martkit.operators.joins import join, key_filter
 from martkit.sources.schemas import ORDER_COLUMNS
 from martkit.sources.scratch import materialize
 from martkit.sources.tables import StoredTable
@@ -38,14 +34,14 @@ def refresh_order_fact(
     fact: StoredTable, models: Models, changes: DataFrame, progress: dict | None = None
 ) -> None:
     """Recompute the fact for the orders with a later change. No other row is rewritten."""
-    changed = materialize(newer_than_stored(changes, fact.read()))
+    changed = materialize(newer_than_stored(changes, fact))
+    of_changed_orders = key_filter(changed, "order_id")
     scoped = models.with_sources(
         raw_orders=changed.select(*ORDER_COLUMNS),
-        raw_customers=restrict(models["raw_customers"], changed, "customer_id"),
-        **{
-            name: restrict(models[name], changed, "order_id")
-            for name in ("raw_order_items", "raw_payments", "raw_reviews")
-        },
+        raw_customers=models["raw_customers"].transform(key_filter(changed, "customer_id")),
+        raw_order_items=of_changed_orders(models["raw_order_items"]),
+        raw_payments=of_changed_orders(models["raw_payments"]),
+        raw_reviews=of_changed_orders(models["raw_reviews"]),
     )
     rows = join(scoped["fct_orders"], changed.select("order_id", *VERSION), "order_id")
     fact.upsert(stamp(rows, "gold"), ["order_id"], properties=progress)
@@ -63,22 +59,22 @@ def refresh_seller_dimension(dimension: StoredTable, models: Models, changes: Da
     `changes` is the whole feed since the export that `models` reads.
     """
     winners = materialize(winning_changes(changes).select(*ORDER_COLUMNS))
-    touched = materialize(
-        restrict(models["raw_order_items"], winners, "order_id").select("seller_id").distinct()
-    )
+    items = models["raw_order_items"]
+    touched = items.transform(key_filter(winners, "order_id")).select("seller_id").distinct()
     unchanged = join(models["raw_orders"], winners, "order_id", "left_anti")
-    recomputed = models.with_sources(
+    scoped = models.with_sources(
         raw_orders=unchanged.unionByName(winners),
-        raw_order_items=restrict(models["raw_order_items"], touched, "seller_id"),
-        raw_sellers=restrict(models["raw_sellers"], touched, "seller_id"),
-    )["dim_sellers"]
+        raw_order_items=items.transform(key_filter(materialize(touched), "seller_id")),
+    )
+    measures, fresh = F.struct(*ORDER_DRIVEN_MEASURES), F.col("fresh")
+    totals = seller_totals(scoped[ITEMS], scoped[ORDERS], scoped[REVIEWS])
 
-    measures = F.struct(*ORDER_DRIVEN_MEASURES)
     stored = dimension.read()
-    held = stored.select("seller_id", measures.alias("held"), STARTING_MEASURES, LOADED_AT)
     moved = (
-        join(recomputed, held.distinct(), "seller_id")
-        .where(measures != F.col("held"))
-        .withColumn("was_updated", measures != F.col(STARTING_MEASURES))
+        join(stored, totals.select("seller_id", measures.alias("fresh")), "seller_id")
+        .where(fresh != measures)
+        .withColumns({name: fresh[name] for name in ORDER_DRIVEN_MEASURES})
+        .withColumn("delivery_performance", delivery_performance("on_time_pct"))
+        .withColumn("was_updated", fresh != F.col(STARTING_MEASURES))
     )
     dimension.upsert(stamp(moved, "gold").select(*stored.columns), ["seller_id"])

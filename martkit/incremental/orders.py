@@ -6,7 +6,8 @@ Either can be applied twice, and batches can be cut anywhere, without changing t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.incremental.changes import VERSION, newer_than_stored, restrict, unversioned
+from martkit.incremental.changes import VERSION, newer_than_stored, unversioned
+from martkit.operators.joins import key_filter
 from martkit.operators.ordering import value_runs
 from martkit.sources.tables import StoredTable
 
@@ -21,13 +22,18 @@ def merge_batch(orders: StoredTable, changes: DataFrame, progress: dict | None =
     """Upsert the changes that are later than what is stored; `action` says if the order is new."""
     exported = F.bool_or(F.col("action") != "inserted").alias("exported")
     action = F.when(F.col("exported"), "updated").otherwise("inserted")
-    rows = newer_than_stored(changes, orders.read(), exported).withColumn("action", action)
+    rows = newer_than_stored(changes, orders, exported).withColumn("action", action)
     orders.upsert(rows.drop("exported"), ["order_id"], properties=progress)
 
 
-def status_periods(statuses: DataFrame) -> DataFrame:
-    """One row per order and unbroken period in a status, from its status at each version."""
-    runs = value_runs(statuses.distinct(), "order_id", "order_status", *VERSION)
+def _statuses(changes: DataFrame) -> DataFrame:
+    status = F.upper("order_status").alias("order_status")
+    return changes.where("order_id IS NOT NULL").select("order_id", *VERSION, status)
+
+
+def status_periods(changes: DataFrame) -> DataFrame:
+    """One row per order and unbroken period in an upper-cased status."""
+    runs = value_runs(_statuses(changes).distinct(), "order_id", "order_status", *VERSION)
     return runs.select(
         "order_id",
         F.col("run").alias("version"),
@@ -45,9 +51,6 @@ def extend_history(
 
     Periods alone aren't enough: a late change can split one at a version that it had absorbed.
     """
-    statuses = changes.where("order_id IS NOT NULL").select(
-        "order_id", *VERSION, F.upper("order_status").alias("order_status")
-    )
-    status_log.append(statuses)
-    periods = status_periods(restrict(status_log.read(), statuses, "order_id"))
+    status_log.append(_statuses(changes))
+    periods = status_periods(status_log.read(keep=key_filter(changes, "order_id")))
     history.upsert(periods, ["order_id"], properties=progress)

@@ -30,6 +30,12 @@ def read_bronze(zone: RawZone, table_name: str) -> DataFrame:
     return _read_deliveries(zone, table_name, zone.loads().get(table_name, {}).values())
 
 
+def read_latest(zone: RawZone, table_name: str) -> DataFrame:
+    """A table's last load, with just its declared columns."""
+    paths = list(zone.loads().get(table_name, {}).values())
+    return _read_deliveries(zone, table_name, paths[-1:]).drop("load_date")
+
+
 def register_bronze(
     zone: RawZone, prefix: str = "bronze_", latest_only: bool = False, up_to: date | None = None
 ) -> Tables:

@@ -9,12 +9,14 @@ from pyspark.sql.types import StructType
 from martkit.functions import csv_text
 from martkit.functions.classifiers import first_label
 from martkit.functions.times import parse_date
-from martkit.operators.frames import spread
+from martkit.operators.sizes import spread
 from martkit.sources.exports import Export
 from martkit.sources.schemas import RAW_TABLES
 
 
-def delivered_files(spark: SparkSession, source_dir: str, load_date: date | None = None):
+def delivered_files(
+    spark: SparkSession, source_dir: str, load_date: date | None = None
+) -> DataFrame:
     """The folder's `csv_files` table, or else its loose CSV files as the load of one day."""
     export = Export(spark, source_dir)
     if (export.folder / "csv_files.parquet").exists():
@@ -23,14 +25,12 @@ def delivered_files(spark: SparkSession, source_dir: str, load_date: date | None
 
 
 def read_download_folder(spark: SparkSession, folder: str, load_date: date) -> DataFrame:
-    """Treat a folder's CSV files as one delivery.
+    """Treat a folder's CSV files as one delivery. Spark doesn't list files of zero bytes.
 
     A file belongs to the table whose subject its name mentions, the longest match winning, so
     `shop_order_items_1.csv` goes to `raw_order_items`. Other files keep their own name.
     """
-    files = spark.read.format("binaryFile").load(str(folder), pathGlobFilter="*.csv")
-    if not files.inputFiles():
-        raise FileNotFoundError(f"{folder} holds neither csv_files.parquet nor any CSV file")
+    files = spark.read.format("binaryFile").load(f"{folder}/*.csv")
     stem = F.regexp_extract("path", r"([^/]*)\.csv$", 1)
     subjects = {name.removeprefix("raw_").removesuffix("s"): name for name in RAW_TABLES}
     longest_first = sorted(subjects, key=len, reverse=True)

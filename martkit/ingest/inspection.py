@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from martkit.functions import csv_text
 from martkit.functions.classifiers import first_label
 from martkit.ingest.delivery import field_at, file_records, with_valid_dates
+from martkit.operators.sizes import MB
 from martkit.sources.schemas import INTEGER, NUMBER, RAW_SCHEMAS, RAW_TABLES, TEXT
 
-BYTES_PER_MB = 2**20
 
-
-def _declared_names() -> Column:
+def declared_names() -> Column:
     """The declared column names of the row's table; null for an unknown table."""
     names = F.array(*[F.lit(schema.names) for schema in RAW_SCHEMAS.values()])
     return F.try_element_at(F.map_from_arrays(F.lit(list(RAW_TABLES)), names), F.col("table_name"))
@@ -49,7 +48,7 @@ def inventory(audited_files: DataFrame) -> DataFrame:
         F.count("*").alias("file_count"),
         F.sum("row_count").alias("row_count"),
         F.max("column_count").cast("bigint").alias("column_count"),
-        (F.sum("bytes") / BYTES_PER_MB).alias("size_mb"),
+        (F.sum("bytes") / MB).alias("size_mb"),
         F.min_by(described, F.when(failed, F.col("file_id"))).alias("message"),
     )
     expected = (
@@ -86,7 +85,7 @@ def compare_headers(files: DataFrame) -> DataFrame:
     )
     extra = F.when(declared.isNotNull(), F.filter(header, lambda n: ~F.array_contains(declared, n)))
     named = files.withColumns(
-        {"header": csv_text.header_names("content"), "declared": _declared_names()}
+        {"header": csv_text.header_names("content"), "declared": declared_names()}
     )
     return named.select(
         "file_id",
@@ -113,6 +112,7 @@ def infer_types(files: DataFrame) -> DataFrame:
     )
     cells = (
         file_records(headed)
+        .where("record_number IS NOT NULL")
         .select("*", F.inline("columns"))
         .withColumn("value", F.when(F.col("record_number") > 0, field_at(F.col("position"))))
     )
@@ -146,7 +146,7 @@ def faulty_records(files: DataFrame) -> DataFrame:
     known = files.where(F.col("table_name").isin(*RAW_TABLES)).select(
         "file_id",
         "table_name",
-        F.array_size(_declared_names()).alias("declared_width"),
+        F.array_size(declared_names()).alias("declared_width"),
         csv_text.breakage("content").isNotNull().alias("broken"),
         "content",
     )

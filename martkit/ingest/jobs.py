@@ -10,7 +10,7 @@ from martkit.sources.tables import Warehouse
 
 
 def _raw_zone(spark: SparkSession, output_dir: str | None) -> RawZone:
-    return RawZone(Warehouse(spark, output_dir).root / "raw")
+    return RawZone.of(Warehouse(spark, output_dir))
 
 
 def source_inventory(

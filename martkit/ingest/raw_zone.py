@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martkit.functions.times import parse_date
-from martkit.ingest.inspection import BYTES_PER_MB
 from martkit.ingest.upload import upload
 from martkit.operators.frames import literal_rows
+from martkit.operators.sizes import MB
 from martkit.sources.files import Journal, Location
+from martkit.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +46,15 @@ def _safe_folder_name(name: str) -> Column:
 
 
 class RawZone:
+    """Lands deliveries at a location and says which of them are current."""
+
     def __init__(self, location: Location):
         self.location = location
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "RawZone":
+        return cls(warehouse.root / "raw")
+
     def manifests(self, load_date: str) -> Journal:
         return Journal(self.location / "_manifests" / load_date)
 
@@ -97,7 +104,7 @@ class RawZone:
         fingerprint = F.format_string("/delivery=%016x", F.bit_xor(F.xxhash64("file_id", "content")))
         loads = files.groupBy(*LOAD).agg(
             F.count("*").alias("file_count"),
-            (F.sum(F.octet_length("content")) / BYTES_PER_MB).alias("size_mb"),
+            (F.sum(F.octet_length("content")) / MB).alias("size_mb"),
             day_folder(F.col("table_name")).alias("folder"),
             F.concat(day_folder(_safe_folder_name("table_name")), fingerprint).alias("path"),
         )

@@ -20,6 +20,7 @@ STAGES = {
     **dict(zip(("approval", "handling", "transit"), pairwise(ORDER_STEPS), strict=True)),
     "total": (PURCHASED, DELIVERED_AT),
 }
+QUANTILES = {"median_hours": 0.5, "p90_hours": 0.9}
 
 
 def by_region(order_fact: DataFrame) -> DataFrame:
@@ -57,10 +58,8 @@ def stage_times(orders: DataFrame) -> DataFrame:
         .unpivot("purchase_month", list(STAGES), "stage", "hours")
         .where("purchase_month IS NOT NULL AND hours >= 0")
     )
-    keys, fractions = ["purchase_month", "stage"], {"median_hours": 0.5, "p90_hours": 0.9}
-    return exact_quantiles(durations, keys, "hours", fractions, mean="mean_hours").select(
-        *keys, F.col("value_count").alias("order_count"), "mean_hours", *fractions
-    )
+    times = exact_quantiles(durations, ["purchase_month", "stage"], "hours", QUANTILES, "mean_hours")
+    return times.withColumnRenamed("value_count", "order_count")
 
 
 def ratings_by_days_late(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -163,3 +162,18 @@ def backlog(orders: DataFrame) -> DataFrame:
         .where("open_orders > 0")
         .select("customer_state", F.explode(F.sequence("day", "until")).alias("day"), *levels)
     )
+
+
+def status_transitions(periods: DataFrame) -> DataFrame:
+    """From orders' status periods: how often each status led to each other one, and how soon."""
+    periods = materialize(periods)
+    following = periods.select(
+        "order_id", (F.col("version") - 1).alias("version"), F.col("order_status").alias("to_status")
+    )
+    moves = periods.join(following, ["order_id", "version"]).select(
+        F.col("order_status").alias("from_status"),
+        "to_status",
+        elapsed_hours("valid_from", "valid_to").alias("hours"),
+    )
+    waits = exact_quantiles(moves, ["from_status", "to_status"], "hours", QUANTILES, "mean_hours")
+    return waits.withColumnRenamed("value_count", "transitions")

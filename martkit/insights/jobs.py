@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.incremental.orders import status_periods
 from martkit.insights import customers, delivery, geography, sales
 from martkit.models.catalog import ITEMS, ORDERS, Models
 from martkit.models.star import zip_locations
@@ -87,6 +88,12 @@ def fulfilment_stage_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.stage_times(Models.over(spark, source_dir)["stg_orders"])
 
 
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map the paths that orders really take through their statuses, with the wait at each step."""
+    changes = Models.over(spark, source_dir)["order_changes"]
+    return delivery.status_transitions(status_periods(changes))
+
+
 def rating_by_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Relate review scores to the number of days that the delivery was early or late."""
     models = Models.over(spark, source_dir)

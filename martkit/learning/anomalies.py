@@ -70,9 +70,10 @@ def _listing_observations(items: DataFrame, products: DataFrame) -> DataFrame:
     catalog = products.groupBy("product_id").agg(
         F.min(F.lower(CATEGORY)).alias(CATEGORY), F.avg(F.log("product_weight_g")).alias("heft")
     )
+    # Zero and negative amounts have no logarithm, so free shipping and entry errors drop out.
     offers = items.groupBy("seller_id", "product_id").agg(
         F.avg(F.log(finite_or_null("price"))).alias("price"),
-        F.avg(F.log1p(finite_or_null("freight_value"))).alias("freight"),
+        F.avg(F.log(finite_or_null("freight_value"))).alias("freight"),
     )
     listings = materialize(join(offers, catalog, "product_id", "left"))
     lines, residuals = [], {}

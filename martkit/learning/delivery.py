@@ -43,7 +43,8 @@ def journeys(
 
     earliest = ("customer_id", PURCHASED, SHIPPED, DELIVERED_AT, PROMISED)
     position = F.struct(F.col("order_item_id").isNull(), "order_item_id", "seller_id")
-    senders = items.groupBy("order_id").agg(F.min_by("seller_id", position).alias("seller_id"))
+    sold = items.where("seller_id IS NOT NULL")
+    senders = sold.groupBy("order_id").agg(F.min_by("seller_id", position).alias("seller_id"))
     rows = orders.groupBy("order_id").agg(*[F.min(name).alias(name) for name in earliest])
     rows = rows.join(senders, "order_id", "left")
     rows = join(rows, places(customers, "customer"), "customer_id", "left")

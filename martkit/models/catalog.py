@@ -6,14 +6,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.inputs import Sources
 from martkit.models import intermediate, marts, staging
-from martkit.sources.exports import Export, Tables
+from martkit.models.audit import unstamped
+from martkit.sources.exports import Tables
+from martkit.sources.tables import StoredTable, Warehouse
 
 ORDERS, ITEMS, REVIEWS = "int_orders_enhanced", "int_order_items_enriched", "stg_reviews"
 
 
 @dataclass(frozen=True)
 class Model:
+    """`tests_status` marks the functions that take the `literal_status` option."""
+
     layer: str
     function: Callable[..., DataFrame]
     inputs: tuple[str, ...]
@@ -57,21 +62,33 @@ MARTS = {
 MODELS = {**STAGING, **INTERMEDIATE, **MARTS}
 
 
+def stored_model(warehouse: Warehouse, name: str) -> StoredTable:
+    return warehouse.table(MODELS[name].layer, name)
+
+
 class Models:
-    """Sources and models by name. A model is one lazy plan over the sources; nothing is stored."""
+    """Sources and models by name.
+
+    A model that `warehouse` holds is read from there. Any other is a lazy plan over its inputs,
+    from which Spark prunes whatever the final query doesn't need.
+    """
 
-    def __init__(self, sources: Tables, literal_status: bool = False):
+    def __init__(
+        self, sources: Tables, warehouse: Warehouse | None = None, literal_status: bool = False
+    ):
         self._sources = sources
+        self._warehouse = warehouse
         self._literal_status = literal_status
         self._plans: dict[str, DataFrame] = {}
 
     @classmethod
-    def over(cls, spark: SparkSession, source_dir: str, literal_status: bool = False) -> "Models":
-        return cls(Export(spark, source_dir), literal_status)
+    def over(cls, spark: SparkSession, source_dir: str) -> "Models":
+        """The models of an export, or of a warehouse that has them stored."""
+        return cls(Sources(spark, source_dir), Warehouse(spark, source_dir))
 
     def with_sources(self, **replaced: DataFrame) -> "Models":
-        """The same models over other versions of some sources."""
-        return Models(ChainMap(replaced, self._sources), self._literal_status)
+        """The models computed afresh, over other versions of some sources."""
+        return Models(ChainMap(replaced, self._sources), literal_status=self._literal_status)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._plans:
@@ -79,5 +96,7 @@ class Models:
         return self._plans[name]
 
     def _plan(self, name: str) -> DataFrame:
+        if self._warehouse and (table := stored_model(self._warehouse, name)).exists():
+            return unstamped(table.read())
         model = MODELS[name]
         return model.build([self[source] for source in model.inputs], self._literal_status)

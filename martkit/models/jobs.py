@@ -6,13 +6,14 @@ without those times. `plans.jobs.build_warehouse` rebuilds the core tables toget
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.inputs import Sources
 from martkit.models import star
 from martkit.models.audit import publish
 from martkit.models.catalog import ITEMS, MODELS, ORDERS, REVIEWS, Models
 
 
 def _rebuild(spark: SparkSession, source_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    return publish(Models.over(spark, source_dir)[name], output_dir, MODELS[name].layer, name)
+    return publish(Models(Sources(spark, source_dir))[name], output_dir, MODELS[name].layer, name)
 
 
 def stg_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,7 +89,17 @@ def dim_sellers(spark: SparkSession, source_dir: str, output_dir: str | None = N
 
 def dim_customers_literal_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the customer dimension with case-sensitive status tests, to check a migration."""
-    return Models.over(spark, source_dir, literal_status=True)["dim_customers"]
+    return Models(Sources(spark, source_dir), literal_status=True)["dim_customers"]
+
+
+def dim_sellers_literal_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute the seller dimension with a case-sensitive on-time test, to check a migration."""
+    return Models(Sources(spark, source_dir), literal_status=True)["dim_sellers"]
+
+
+def fct_orders_literal_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute the order fact with a case-sensitive on-time test, to check a migration."""
+    return Models(Sources(spark, source_dir), literal_status=True)["fct_orders"]
 
 
 def dim_date(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from martkit.functions.geo import is_on_earth
 from martkit.functions.times import date_key, day_of
 from martkit.models.rollups import item_totals, order_review_totals
 from martkit.operators.joins import join, left_join_repeated
-from martkit.operators.quantiles import exact_quantiles
+from martkit.operators.quantiles import exact_medians
 from martkit.sources.schemas import PURCHASED
 
 SUNDAY, SATURDAY = 1, 7
@@ -68,17 +68,9 @@ def _map_points(raw_geolocation: DataFrame) -> DataFrame:
 
 def zip_locations(raw_geolocation: DataFrame) -> DataFrame:
     """Each locatable zip prefix at the median of its points, which stray points can't move."""
-    coordinates = (
-        _map_points(raw_geolocation)
-        .where(is_on_earth("lat", "lng"))
-        .unpivot("zip_code_prefix", ["lat", "lng"], "axis", "degrees")
-    )
-    medians = exact_quantiles(coordinates, ["zip_code_prefix", "axis"], "degrees", {"median": 0.5})
-    return medians.groupBy("zip_code_prefix").agg(
-        F.max("value_count").alias("point_count"),
-        F.max(F.when(F.col("axis") == "lat", F.col("median"))).alias("lat"),
-        F.max(F.when(F.col("axis") == "lng", F.col("median"))).alias("lng"),
-    )
+    points = _map_points(raw_geolocation).where(is_on_earth("lat", "lng"))
+    medians = exact_medians(points, "zip_code_prefix", ["lat", "lng"])
+    return medians.withColumnRenamed("value_count", "point_count")
 
 
 def geography_dimension(raw_geolocation: DataFrame) -> DataFrame:

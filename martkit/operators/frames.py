@@ -2,17 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martkit.sources.files import Location
-
-MAX_FILES_TO_MEASURE = 256
-
 
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -26,17 +21,3 @@ def literal_rows(
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)
-
-
-def reads_at_most(rows: DataFrame, max_bytes: int) -> bool:
-    """Whether `rows` come from files that are known to be no larger than this in all."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= MAX_FILES_TO_MEASURE:
-        return False
-    return sum(Location(rows.sparkSession, unquote(uri)).size() for uri in files) <= max_bytes
-
-
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Use every core for costly per-row work when the input has too few files to do so itself."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *columns) if len(rows.inputFiles()) < cores else rows

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.basics import ColumnLike, as_column
-from martkit.operators.frames import reads_at_most
+from martkit.operators.sizes import SINGLE_TASK_BYTES, file_bytes
 
 # The sketch tracks this many values, which keeps every estimate within 0.03% of the row count.
 TRACKED_VALUES = 10_000
 MOST_HOT_KEYS = 1_000
-SINGLE_TASK_BYTES = 32 * 2**20
 
 
 def most_frequent(value: ColumnLike, count: int) -> Column:
@@ -23,7 +22,7 @@ def hot_keys(rows: DataFrame, key: str, above: int) -> dict:
     At most `MOST_HOT_KEYS` are named. Any other key holds about a thousandth of the rows or
     less, and takes the ordinary route. A table that fits one task isn't even read.
     """
-    if reads_at_most(rows, SINGLE_TASK_BYTES):
+    if file_bytes(rows) <= SINGLE_TASK_BYTES:
         return {}
     found = rows.agg(most_frequent(key, MOST_HOT_KEYS)).first()[0]
     return {value: count for value, count in found if value is not None and count > above}

@@ -1,17 +1,17 @@
 """Equi-joins that share a hot key among many tasks.
 
-No join here forces a broadcast. Spark broadcasts a side when its measured size allows it, and
-shuffles otherwise.
+A side is broadcast only when its size has been checked, by Spark or by `fits_broadcast`.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.basics import is_true, whole_quotient
 from martkit.operators.frequent import hot_keys
+from martkit.operators.sizes import SINGLE_TASK_BYTES, file_bytes, fits_broadcast
 
 ROUTE, SALT, COPIES = "_route", "_salt", "_copies"
 
@@ -51,6 +51,8 @@ def left_join_repeated(
     Spark never splits the right side of a left join, so that side's hot keys are salted: their
     rows are dealt out over many salts, and each left row of such a key is offered to every salt.
     """
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), key, "left")
     hot = hot_keys(right, key, rows_per_salt)
     if not hot:
         return join(left, right, key, "left")
@@ -62,6 +64,19 @@ def left_join_repeated(
     return ordinary.unionByName(join(offered, dealt, [key, SALT]).drop(SALT))
 
 
+def key_filter(chosen: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose key occurs in `chosen`.
+
+    A few keys are broadcast, so that picking them out of a large table doesn't shuffle it.
+    """
+    keys = chosen.select(key)
+    if fits_broadcast(keys):
+        keys = F.broadcast(keys)
+    elif file_bytes(keys) > SINGLE_TASK_BYTES:
+        keys = keys.distinct()
+    return lambda rows: join(rows, keys, key, "left_semi").select(*rows.columns)
+
+
 def salt_count(key: str, row_counts: dict, rows_per_salt: int) -> Column:
     """How many salts a row's key is spread over: 1 unless `row_counts` names it."""
     if not row_counts:

@@ -7,10 +7,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.joins import join
 from martkit.operators.ordering import running_totals
+from martkit.sources.scratch import materialize
 
 Position = Callable[[Column], Column]
 
+SMALL_GROUP_ROWS = 100_000
+
 
 def order_statistics(
     rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
@@ -63,3 +67,34 @@ def exact_quantiles(
         between = below * (1 - share) + above * share
         results.append(F.when(below == above, below).otherwise(between).alias(name))
     return order_statistics(rows, keys, value, positions).select(*keys, "value_count", *results)
+
+
+def exact_medians(
+    rows: DataFrame, key: str, values: Sequence[str], small_group_rows: int = SMALL_GROUP_ROWS
+) -> DataFrame:
+    """Each key's `value_count` and the median of every column in `values`, for rows without nulls.
+
+    This suits many groups of mixed sizes. They are counted first; the small ones are sorted
+    whole, which takes a single shuffle, and only the rest go through `exact_quantiles`.
+    """
+
+    def middle(name: str) -> Column:
+        ordered, last = F.sort_array(F.collect_list(name)), F.count("*").cast("int") - 1
+        return (ordered[F.shiftright(last, 1)] + ordered[F.shiftright(last + 1, 1)]) / 2
+
+    def of_small(groups: DataFrame) -> DataFrame:
+        medians = [middle(name).alias(name) for name in values]
+        return groups.groupBy(key).agg(F.count("*").alias("value_count"), *medians)
+
+    large_keys = rows.groupBy(key).count().where(F.col("count") > small_group_rows)
+    if large_keys.isEmpty():
+        return of_small(rows)
+    large_keys = materialize(large_keys)
+    cells = join(rows, large_keys, key, "left_semi").unpivot(key, list(values), "_name", "_value")
+    of_large = (
+        exact_quantiles(cells, [key, "_name"], "_value", {"_median": 0.5})
+        .groupBy(key, "value_count")
+        .pivot("_name", list(values))
+        .max("_median")
+    )
+    return of_small(join(rows, large_keys, key, "left_anti")).unionByName(of_large)

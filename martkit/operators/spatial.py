@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
 from martkit.operators.joins import join
+from martkit.operators.sizes import spread
 from martkit.sources.scratch import materialize
 
 # Level 0 is the eight octants of space; below the last level come the places themselves.
@@ -43,8 +44,12 @@ def neighbourhoods(origins: DataFrame, places: DataFrame, radius_km: float) -> D
         )
     )
     octants = [_cell_id(0, *corner) for corner in product((0, 1), repeat=len(AXES))]
-    start = origins.select("origin", "lat", "lng").withColumns(cartesian_km("lat", "lng"))
-    start = start.withColumn("parent", F.explode(F.lit(octants)))
+    origins = materialize(origins)
+    start = (
+        spread(origins.select("origin", "lat", "lng"), "origin")
+        .withColumns(cartesian_km("lat", "lng"))
+        .withColumn("parent", F.explode(F.lit(octants)))
+    )
 
     # Members with one place are simply added up. Only the others need their names compared.
     roaming = filed.where("NOT has_one_place").select("node", "member").distinct()

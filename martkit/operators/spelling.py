@@ -19,24 +19,24 @@ def commonest_within_one_edit(
 
     A name is its own neighbour, other scopes don't count, and ties go to the smaller name.
     """
-    ranked = rank_all(names, [F.desc(weight), name, scope])
-    text, hole, skip = F.col(name), F.col("hole"), F.col("skip")
+    ranked = rank_all(names, [F.desc(weight), name, scope], "_rank")
+    text, hole, skip = F.col(name), F.col("_hole"), F.col("_skip")
     rest = F.concat(F.left(text, hole), F.substr(text, hole + skip + 1))
     # Patterns travel as digests and names as ranks, which keeps the shuffle linear in the text.
     patterns = (
-        ranked.withColumn("length", F.length(text))
-        .withColumn("skip", F.explode(F.lit([0, 1])))
-        .withColumn("hole", F.explode(F.sequence(F.lit(0), "length")))
-        .where(hole + skip <= F.col("length"))
-        .select("rank", scope, "hole", F.unhex(F.md5(rest)).alias("digest"))
+        ranked.withColumn("_length", F.length(text))
+        .withColumn("_skip", F.explode(F.lit([0, 1])))
+        .withColumn("_hole", F.explode(F.sequence(F.lit(0), "_length")))
+        .where(hole + skip <= F.col("_length"))
+        .select("_rank", scope, "_hole", F.unhex(F.md5(rest)).alias("_digest"))
     )
     # A pattern fits at most one name per character of the alphabet.
-    same_pattern = Window.partitionBy("digest", "hole", scope)
+    same_pattern = Window.partitionBy("_digest", "_hole", scope)
     targets = (
-        patterns.withColumn("target", F.min("rank").over(same_pattern))
-        .groupBy("rank")
-        .agg(F.min("target").alias("target"))
+        patterns.withColumn("_target", F.min("_rank").over(same_pattern))
+        .groupBy("_rank")
+        .agg(F.min("_target").alias("_target"))
     )
-    payloads = ranked.select(F.col("rank").alias("target"), payload)
-    pointed = ranked.select("rank", scope, name).join(targets, "rank")
-    return join(pointed, payloads, "target").select(scope, name, payload)
+    payloads = ranked.select(F.col("_rank").alias("_target"), payload)
+    pointed = ranked.select("_rank", scope, name).join(targets, "_rank")
+    return join(pointed, payloads, "_target").select(scope, name, payload)

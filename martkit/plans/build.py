@@ -1,40 +1,18 @@
 """Rebuild the silver and gold tables, each from the stored tables before it."""
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from martkit.functions.exact import sum_money
 from martkit.models.audit import stamp
-from martkit.models.catalog import INTERMEDIATE, MARTS, MODELS, STAGING
-from martkit.operators.frames import literal_rows, union_all
+from martkit.models.catalog import INTERMEDIATE, MARTS, MODELS, STAGING, stored_model
 from martkit.session import run_concurrently
 from martkit.sources.exports import Tables
-from martkit.sources.tables import StoredTable, Warehouse
+from martkit.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The key whose distinct values each table's control total counts, where it isn't `order_id`.
-CONTROL_KEYS = {
-    f"{tier}_{entity}s": f"{entity}_id"
-    for tier in ("stg", "dim")
-    for entity in ("customer", "product", "seller")
-}
-
-# The money column that each table's control total adds up.
-CONTROL_AMOUNTS = {
-    "stg_order_items": "total_item_cost",
-    "stg_payments": "payment_value",
-    "int_orders_enhanced": "total_payment",
-    "int_order_items_enriched": "total_item_cost",
-    "fct_orders": "total_order_value",
-    "dim_customers": "total_lifetime_value",
-    "dim_products": "total_cost_value",
-    "dim_sellers": "total_gross_cost",
-}
-
 
 class BuildError(RuntimeError):
     """Some models failed. `outcomes` has every model's status; the others were built."""
@@ -45,13 +23,9 @@ class BuildError(RuntimeError):
         super().__init__(", ".join(unbuilt))
 
 
-def stored_model(warehouse: Warehouse, name: str) -> StoredTable:
-    return warehouse.table(MODELS[name].layer, name)
-
-
 def _selected(warehouse: Warehouse, select: Collection[str] | None) -> set[str]:
     """The chosen models, and those of their inputs that have never been stored."""
-    if select is None:
+    if not select:
         return set(MODELS)
     if unknown := set(select) - {*MODELS, "silver", "gold"}:
         raise ValueError(f"neither a model nor a layer: {sorted(unknown)}")
@@ -99,35 +73,3 @@ def build_models(
     if any(outcome["status"] != "built" for outcome in outcomes.values()):
         raise BuildError(outcomes)
     return list(outcomes)
-
-
-def control_totals(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
-    """Rows, distinct keys and the money total of each stored model, in a single aggregation."""
-    names = list(names)
-
-    def entries(name: str) -> DataFrame:
-        rows = stored_model(warehouse, name).read()
-        amount = F.col(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else F.lit(None)
-        return rows.select(
-            F.lit(name).alias("table_name"),
-            F.col(CONTROL_KEYS.get(name, "order_id")).alias("key"),
-            amount.alias("amount"),
-            F.lit(1).alias("weight"),
-        )
-
-    placeholders = literal_rows(
-        warehouse.spark,
-        [(name, None, None, 0) for name in names],
-        "table_name string, key string, amount double, weight int",
-    )
-    layer = F.when(F.col("table_name").isin(*MARTS), "gold").otherwise("silver")
-    return (
-        union_all([placeholders, *map(entries, names)])
-        .groupBy("table_name")
-        .agg(
-            F.sum("weight").alias("row_count"),
-            F.count_distinct("key").alias("key_count"),
-            sum_money("amount").alias("amount"),
-        )
-        .select(layer.alias("layer"), "*")
-    )

@@ -1,4 +1,4 @@
-"""Jobs that rebuild the whole warehouse."""
+"""Jobs that rebuild and verify the whole warehouse."""
 
 from collections.abc import Collection
 from datetime import date
@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.ingest.delivery import delivered_files
 from martkit.models.audit import unstamped
-from martkit.plans.build import build_models, control_totals, stored_model
+from martkit.models.catalog import MODELS, Models, stored_model
+from martkit.plans.build import build_models
+from martkit.plans.totals import balances, control_totals
 from martkit.plans.refresh import refresh
-from martkit.sources.exports import Export
+from martkit.inputs import Sources
 from martkit.sources.tables import Warehouse
 
 
@@ -26,8 +28,8 @@ def build_warehouse(
     """
     warehouse = Warehouse(spark, output_dir)
     select = select.split(",") if isinstance(select, str) else select
-    built = build_models(Export(spark, source_dir), warehouse, select, literal_status)
-    return control_totals(warehouse, built)
+    built = build_models(Sources(spark, source_dir), warehouse, select, literal_status)
+    return control_totals({name: stored_model(warehouse, name).read() for name in built})
 
 
 def daily_refresh(
@@ -41,3 +43,9 @@ def daily_refresh(
     load_date = date.fromisoformat(load_date) if isinstance(load_date, str) else load_date
     refresh(delivered_files(spark, source_dir, load_date), warehouse, load_date)
     return unstamped(stored_model(warehouse, "fct_orders").read())
+
+
+def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test the models themselves: do rows and money arrive in gold as they left staging?"""
+    models = Models.over(spark, source_dir)
+    return balances(control_totals({name: models[name] for name in MODELS}))

@@ -42,7 +42,7 @@ def refresh(files: DataFrame, warehouse: Warehouse, load_date: date | None = Non
 
     if load_date:
         files = files.where(~is_true(parse_date("load_date") > F.lit(load_date)))
-    zone = RawZone(warehouse.root / "raw")
+    zone = RawZone.of(warehouse)
     try:
         with stage("check_delivery"):
             accept_delivery(files, warehouse)

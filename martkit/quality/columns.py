@@ -1,11 +1,13 @@
 """Many columns of many tables as one long table, so that one aggregation profiles them all."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DataType,
     DoubleType,
     FloatType,
     NumericType,
@@ -13,14 +15,13 @@ from pyspark.sql.types import (
     StructField,
 )
 
-from martkit.functions.basics import finite_or_null, nan_to_null
+from martkit.functions.basics import finite_or_null, nan_to_null, quoted
 from martkit.operators.frames import literal_rows, union_all
 from martkit.sources.exports import Tables
 
 
 def column_of(field: StructField) -> Column:
-    """The field's column, whatever characters its name has."""
-    return F.col("`" + field.name.replace("`", "``") + "`")
+    return F.col(quoted(field.name))
 
 
 def present_value(field: StructField) -> Column:
@@ -38,27 +39,49 @@ class Cells:
     catalog: DataFrame
 
     @classmethod
-    def of_all(cls, tables: Tables) -> "Cells":
-        """Every column, as text."""
-        return cls._gather(tables, object, "string", present_value)
+    def by_type(cls, tables: Tables) -> list["Cells"]:
+        """Every column with its exact values, as one set of cells per data type."""
+        tables = dict(tables)
+        types = dict.fromkeys(field.dataType for rows in tables.values() for field in rows.schema)
+        return [cls._gather(tables, kind.__eq__, kind.simpleString(), present_value) for kind in types]
+
+    @classmethod
+    def of_hashes(cls, tables: Tables) -> "Cells":
+        """Every column, with each value hashed."""
+
+        def hashed(field: StructField) -> Column:
+            value = present_value(field)
+            return F.when(value.isNotNull(), F.xxhash64(value))
+
+        return cls._gather(tables, lambda _: True, "bigint", hashed)
 
     @classmethod
     def of_text(cls, tables: Tables) -> "Cells":
-        return cls._gather(tables, StringType, "string", column_of)
+        return cls._gather(tables, lambda kind: isinstance(kind, StringType), "string", column_of)
 
     @classmethod
     def of_numbers(cls, tables: Tables) -> "Cells":
         """Number and boolean columns, as finite doubles."""
-        kinds = (NumericType, BooleanType)
-        return cls._gather(tables, kinds, "double", lambda f: finite_or_null(column_of(f)))
+        return cls._gather(
+            tables,
+            lambda kind: isinstance(kind, (NumericType, BooleanType)),
+            "double",
+            lambda field: finite_or_null(column_of(field)),
+        )
 
     @classmethod
-    def _gather(cls, tables: Tables, kinds, value_type: str, read) -> "Cells":
+    def _gather(
+        cls,
+        tables: Tables,
+        takes: Callable[[DataType], bool],
+        value_type: str,
+        read: Callable[[StructField], Column],
+    ) -> "Cells":
         catalog, parts = [], []
         for table_name, rows in tables.items():
             spark, chosen = rows.sparkSession, []
             for position, field in enumerate(rows.schema, 1):
-                if isinstance(field.dataType, kinds):
+                if takes(field.dataType):
                     column_id, data_type = str(len(catalog)), field.dataType.simpleString()
                     catalog.append((column_id, table_name, field.name, position, data_type))
                     chosen.append(read(field).cast(value_type).alias(column_id))

@@ -7,6 +7,9 @@ from martkit.functions.classifiers import first_label
 from martkit.functions.commerce import DELIVERED
 from martkit.functions.exact import from_cents, to_cents
 from martkit.functions.times import parse_time
+from martkit.models.rollups import item_totals
+from martkit.operators.frames import union_all
+from martkit.operators.joins import join
 from martkit.sources.schemas import DELIVERED_AT, ORDER_STEPS, ORDER_TIMES
 
 TOLERANCE_CENTS = 1
@@ -64,3 +67,34 @@ def payment_gaps(
         from_cents(difference).alias("difference"),
         finding.alias("finding"),
     )
+
+
+def inflation(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """Per repeated key of a staged table: the items and money that it alone makes joins overcount."""
+    by_order = item_totals(items, "order_id")
+    owned = join(orders.select("order_id", "customer_id").distinct(), by_order, "order_id")
+    sums = [F.sum(name).alias(name) for name in ("item_count", "cost_cents")]
+    cases = {
+        "order_id": (orders, by_order),
+        "customer_id": (customers, owned.groupBy("customer_id").agg(*sums)),
+        "product_id": (products, item_totals(items, "product_id")),
+        "seller_id": (sellers, item_totals(items, "seller_id")),
+    }
+    surplus = F.col("count") - 1
+    return union_all(
+        parents.groupBy(key)
+        .count()
+        .where(surplus > 0)
+        .join(totals, key, "left")
+        .fillna(0)
+        .select(
+            F.lit(key).alias("column_name"),
+            F.col(key).alias("value"),
+            F.col("count").alias("copies"),
+            (surplus * F.col("item_count")).alias("extra_items"),
+            from_cents(surplus * F.col("cost_cents")).alias("extra_amount"),
+        )
+        for key, (parents, totals) in cases.items()
+    )

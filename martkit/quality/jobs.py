@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.ingest.delivery import delivered_files
 from martkit.models.catalog import Models
-from martkit.quality import checks, consistency, profiling, scoring, sketches
+from martkit.quality import checks, consistency, discovery, drift, profiling, scoring, sketches
 from martkit.quality.report import write_quality_report
 from martkit.quality.rules import ORDER_RULES, SOURCE_RELATIONSHIPS, SOURCE_RULES
-from martkit.sources.exports import Export
+from martkit.inputs import Sources
 from martkit.sources.tables import Warehouse
 
 # The keys that the models group and join by and that one value can dominate.
@@ -20,13 +21,13 @@ SKEW_PRONE_KEYS = {
 
 def check_sources(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the 42 source tests and store the results, with how many passed."""
-    results = checks.evaluate(Export(spark, source_dir), SOURCE_RULES)
+    results = checks.evaluate(Sources(spark, source_dir), SOURCE_RULES)
     return checks.record_results(results, Warehouse(spark, output_dir), "source_tests")
 
 
 def failing_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the repeated keys and unknown labels that make source tests fail."""
-    return checks.failing_values(Export(spark, source_dir), SOURCE_RULES)
+    return checks.failing_values(Sources(spark, source_dir), SOURCE_RULES)
 
 
 def quarantine_orders(
@@ -36,7 +37,7 @@ def quarantine_orders(
 
     They are two partitions of one write, so together they are always exactly one input.
     """
-    judged = checks.with_failed_rules(Export(spark, source_dir)["raw_orders"], ORDER_RULES)
+    judged = checks.with_failed_rules(Sources(spark, source_dir)["raw_orders"], ORDER_RULES)
     outcome = F.when(F.col("failed_rules") == "", "passed").otherwise("failed")
     table = Warehouse(spark, output_dir).table("quarantine", "orders")
     stored = table.replace(judged.withColumn("outcome", outcome), partition_by=["outcome"])
@@ -45,12 +46,12 @@ def quarantine_orders(
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the foreign keys that point at no row, which the models' left joins would hide."""
-    return checks.orphans(Export(spark, source_dir), SOURCE_RELATIONSHIPS)
+    return checks.orphans(Sources(spark, source_dir), SOURCE_RELATIONSHIPS)
 
 
 def check_order_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the order times that are unreadable, out of sequence or missing after delivery."""
-    return consistency.timeline_faults(Export(spark, source_dir)["raw_orders"])
+    return consistency.timeline_faults(Sources(spark, source_dir)["raw_orders"])
 
 
 def reconcile_payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,60 +60,83 @@ def reconcile_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return consistency.payment_gaps(models["stg_order_items"], models["stg_payments"])
 
 
+def repeated_key_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price every repeated key by the revenue it double-counts, to show which to repair first."""
+    models = Models.over(spark, source_dir)
+    staged = ("stg_order_items", "stg_orders", "stg_customers", "stg_products", "stg_sellers")
+    return consistency.inflation(*[models[name] for name in staged])
+
+
 def profile_sources(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score every source table and write the JSON and Markdown quality reports."""
-    return write_quality_report(Export(spark, source_dir), Warehouse(spark, output_dir))
+    return write_quality_report(Sources(spark, source_dir), Warehouse(spark, output_dir))
 
 
 def quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the columns that are over 10% null and the tables that are over 5% repeats."""
-    return scoring.issues(scoring.table_shapes(Export(spark, source_dir)))
+    counts = [scoring.table_counts(*table) for table in Sources(spark, source_dir).items()]
+    return scoring.issues(scoring.table_shapes(counts))
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every source column's type, completeness and exact number of distinct values."""
-    return profiling.column_completeness(Export(spark, source_dir))
+    return profiling.column_completeness(Sources(spark, source_dir))
 
 
 def profile_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every number column's mean, exact median, range and standard deviation."""
-    return profiling.numeric_statistics(Export(spark, source_dir))
+    return profiling.numeric_statistics(Sources(spark, source_dir))
 
 
 def profile_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every text column's range of lengths and number of empty strings."""
-    return profiling.text_statistics(Export(spark, source_dir))
+    return profiling.text_statistics(Sources(spark, source_dir))
 
 
 def profile_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count every number column's values beyond 1.5 interquartile ranges from its quartiles."""
-    return profiling.outlier_counts(Export(spark, source_dir))
+    return profiling.outlier_counts(Sources(spark, source_dir))
 
 
 def profile_histograms(spark: SparkSession, source_dir: str, bins: int = 20) -> DataFrame:
     """Give every number column's distribution in bins of equal width."""
-    return profiling.histograms(Export(spark, source_dir), bins)
+    return profiling.histograms(Sources(spark, source_dir), bins)
 
 
 def profile_top_values(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
     """Give every text column's commonest values, where placeholders and skew show up."""
-    return profiling.top_values(Export(spark, source_dir), count)
+    return profiling.top_values(Sources(spark, source_dir), count)
+
+
+def profile_value_formats(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
+    """Give every text column's commonest formats, where day-first times and short zips show up."""
+    return discovery.value_formats(Sources(spark, source_dir), count)
+
+
+def profile_load_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure how much each column of each delivered load differs from the load before."""
+    return drift.load_drift(delivered_files(spark, source_dir))
+
+
+def discover_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Propose foreign keys from the values alone, as candidates for relationship tests."""
+    return discovery.likely_foreign_keys(Sources(spark, source_dir))
 
 
 def approx_profile_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate every source column's distinct values without shuffling any of them."""
-    return sketches.distinct_estimates(Export(spark, source_dir))
+    return sketches.distinct_estimates(Sources(spark, source_dir))
 
 
 def approx_profile_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate five percentiles of every number column without sorting it."""
-    return sketches.quantile_estimates(Export(spark, source_dir))
+    return sketches.quantile_estimates(Sources(spark, source_dir))
 
 
 def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the sellers, products, people and zip prefixes that hold 1% of their table."""
-    export = Export(spark, source_dir)
-    keys = {name: export[name].select(*columns) for name, columns in SKEW_PRONE_KEYS.items()}
+    sources = Sources(spark, source_dir)
+    keys = {name: sources[name].select(*columns) for name, columns in SKEW_PRONE_KEYS.items()}
     return sketches.dominant_values(keys)

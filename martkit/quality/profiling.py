@@ -13,13 +13,14 @@ from martkit.sources.exports import Tables
 
 def column_completeness(tables: Tables) -> DataFrame:
     """Per column: its type, how many values it has and lacks, and how many are distinct."""
-    cells = Cells.of_all(tables)
-    counts = cells.per_column(
-        F.count("*").alias("non_null_count"), F.count_distinct("value").alias("distinct_count")
+    counts = (F.count("*").alias("non_null_count"), F.count_distinct("value").alias("distinct_count"))
+    counted = union_all(
+        cells.named(cells.per_column(*counts), "position", "data_type")
+        for cells in Cells.by_type(tables)
     )
     labels = [rows.select(F.lit(name).alias("table_name")) for name, rows in tables.items()]
     sizes = union_all(labels).groupBy("table_name").agg(F.count("*").alias("row_count"))
-    columns = cells.named(counts, "position", "data_type").join(sizes, "table_name", "left")
+    columns = counted.join(sizes, "table_name", "left")
     nulls = F.col("row_count") - F.col("non_null_count")
     return columns.fillna(0).select(
         "table_name",

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from martkit.operators.frames import literal_rows, union_all
+from martkit.operators.frames import literal_rows
 from martkit.quality import profiling, scoring
 from martkit.session import run_concurrently
 from martkit.sources.exports import Tables
@@ -54,17 +54,17 @@ def _measure_readable(tables: Tables, warehouse: Warehouse) -> tuple[DataFrame,
 
     def measure(name: str) -> DataFrame | None:
         try:
-            shape = scoring.table_shape(name, tables[name])
-            return literal_rows(warehouse.spark, shape.collect(), shape.schema)
+            counts = scoring.table_counts(name, tables[name])
+            return literal_rows(warehouse.spark, counts.collect(), counts.schema)
         except Exception as error:
             log.warning("table %s can't be read and is skipped: %s", name, error)
             unreadable[name] = str(error).strip().splitlines()[0]
             return None
 
-    shapes = [s for s in run_concurrently(warehouse.spark, measure, tables) if s is not None]
-    if not shapes:
+    measured = [m for m in run_concurrently(warehouse.spark, measure, tables) if m is not None]
+    if not measured:
         raise RuntimeError(f"no table could be read: {unreadable}")
-    return union_all(shapes), unreadable
+    return scoring.table_shapes(measured), unreadable
 
 
 def _figure(value: float | None, unit: str = "") -> str:

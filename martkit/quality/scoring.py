@@ -1,58 +1,56 @@
 """Score whole tables by their nulls and repeated rows, and list what drags the score down."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
 
+from martkit.functions.basics import quoted
 from martkit.functions.classifiers import quality_band
 from martkit.functions.exact import rounded_percent, to_cents
 from martkit.operators.frames import union_all
-from martkit.quality.columns import column_of, present_value
-from martkit.sources.exports import Tables
+from martkit.operators.sizes import MB, row_bytes
+from martkit.quality.columns import present_value
 
 # Points lost per percent of nulls in each column, and per percent of repeated rows.
 NULL_PENALTY, DUPLICATE_PENALTY = 0.5, 2
 # Percentages above which nulls and repeated rows are reported as issues.
 NULL_LIMIT, DUPLICATE_LIMIT = 10, 5
 
-FIXED_WIDTH_BYTES = 8
-
 
-def table_shape(table_name: str, rows: DataFrame) -> DataFrame:
-    """One row with the table's size, its repeated rows and each column's percentage of `nulls`."""
+def table_counts(table_name: str, rows: DataFrame) -> DataFrame:
+    """One row with the table's rows, distinct rows, bytes and nulls per column, from one pass."""
     copies = F.col("_copies")
-
-    def total(per_row):
-        return F.coalesce(F.sum(copies * per_row), F.lit(0))
-
-    def width(field):
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            return F.coalesce(F.octet_length(column_of(field)), F.lit(0))
-        return FIXED_WIDTH_BYTES
-
-    row_count = total(1)
-    repeats = row_count - F.count("*")
-    nulls = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            rounded_percent(total(present_value(field).isNull().cast("int")), row_count).alias("pct"),
-        )
-        for field in rows.schema
-    ]
-    distinct = rows.groupBy(*map(column_of, rows.schema)).agg(F.count("*").alias("_copies"))
+    nulls = [F.sum(F.when(present_value(field).isNull(), copies)) for field in rows.schema]
+    distinct = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
     return distinct.agg(
         F.lit(table_name).alias("table_name"),
-        row_count.alias("row_count"),
-        F.lit(len(rows.columns)).cast("bigint").alias("column_count"),
-        (total(sum(map(width, rows.schema))) / 2**20).alias("size_mb"),
-        repeats.alias("duplicate_rows"),
-        rounded_percent(repeats, row_count).alias("duplicate_pct"),
-        F.array(*nulls).alias("nulls"),
+        F.lit(rows.columns).alias("column_names"),
+        F.sum(copies).alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        F.sum(copies * row_bytes(rows.schema)).alias("bytes"),
+        F.array(*nulls).alias("null_counts"),
     )
 
 
-def table_shapes(tables: Tables) -> DataFrame:
-    return union_all(table_shape(name, rows) for name, rows in tables.items())
+def table_shapes(counts: Iterable[DataFrame]) -> DataFrame:
+    """From `table_counts`: each table's size, its repeated rows and its columns' `nulls` in percent."""
+    repeats = F.col("row_count") - F.col("distinct_rows")
+
+    def null_share(name: Column, count: Column) -> Column:
+        pct = rounded_percent(F.coalesce(count, F.lit(0)), "row_count")
+        return F.struct(name.alias("column_name"), pct.alias("pct"))
+
+    tables = union_all(counts).fillna(0, ["row_count", "bytes"])
+    return tables.select(
+        "table_name",
+        "row_count",
+        F.array_size("column_names").cast("bigint").alias("column_count"),
+        (F.col("bytes") / MB).alias("size_mb"),
+        repeats.alias("duplicate_rows"),
+        rounded_percent(repeats, "row_count").alias("duplicate_pct"),
+        F.zip_with("column_names", "null_counts", null_share).alias("nulls"),
+    )
 
 
 def quality_scores(shapes: DataFrame) -> DataFrame:

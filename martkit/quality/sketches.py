@@ -17,9 +17,8 @@ QUANTILE_ACCURACY = 5_000
 
 def distinct_estimates(tables: Tables) -> DataFrame:
     """Per column: the exact number of values and an estimate of how many are distinct."""
-    cells = Cells.of_all(tables)
-    # The sketch ignores empty strings, so it is given hashes.
-    sketch = F.hll_sketch_agg(F.xxhash64("value"), DISTINCT_SKETCH_BITS)
+    cells = Cells.of_hashes(tables)
+    sketch = F.hll_sketch_agg("value", DISTINCT_SKETCH_BITS)
     estimates = cells.per_column(
         F.count("*").alias("non_null_count"), F.hll_sketch_estimate(sketch).alias("approx_distinct")
     )

@@ -7,7 +7,7 @@ SELECT
     failures = 0 AS passed
 FROM source_rules
 JOIN (
-    SELECT table_name, column_name, count(whole_row) - count(value) AS null_rows
+    SELECT table_name, column_name, count(whole_row) - count(whole_row ->> column_name) AS null_rows
     FROM source_cells
     GROUP BY ALL
 ) USING (table_name, column_name)

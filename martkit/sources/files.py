@@ -40,6 +40,11 @@ class Location:
         fs, path = self._resolve()
         fs.mkdirs(path)
 
+    def delete_on_exit(self) -> None:
+        """Have Hadoop remove this path when the application ends. Only for what this run made."""
+        fs, path = self._resolve()
+        fs.deleteOnExit(path)
+
     def size(self) -> int:
         """The file's length in bytes."""
         fs, path = self._resolve()

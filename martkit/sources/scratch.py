@@ -28,12 +28,13 @@ def fresh_location(spark: SparkSession, label: str) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage.
+    """Compute `rows` once and cut their lineage. The copy lasts as long as the application.
 
     Parquet is preferred to `checkpoint()` because its readers prune columns, and because the
     planner sees the true size when it chooses a join.
     """
     spark = rows.sparkSession
-    path = fresh_location(spark, "step").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    step = fresh_location(spark, "step")
+    rows.write.parquet(step.path)
+    step.delete_on_exit()
+    return spark.read.schema(rows.schema).parquet(step.path)

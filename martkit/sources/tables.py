@@ -7,13 +7,14 @@ folders that make up the table. Readers follow the last commit, and nothing is e
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martkit.operators.joins import join
+from martkit.operators.sizes import fits_broadcast
 from martkit.sources.files import Journal, Location, next_sequence
 from martkit.sources.scratch import fresh_location
 
@@ -39,17 +40,21 @@ class StoredTable:
         """The note of the last write; empty for a new table."""
         return (self._commits.latest() or {}).get("properties", {})
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes don't disturb the returned DataFrame."""
+    def read(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as of now. Later writes don't disturb the returned DataFrame.
+
+        `keep` picks rows by key before patches are laid over them, so the rest never shuffle.
+        """
         commit = self._commits.latest()
         if commit is None:
             raise FileNotFoundError(f"no table is stored at {self.location.path}")
         schema = StructType.fromJson(commit["schema"])
-        rows = self._scan(commit["parts"], schema)
+        rows = keep(self._scan(commit["parts"], schema))
         if commit["patches"]:
-            key = commit["key"]
-            patches = self._scan(commit["patches"], schema)
-            rows = join(rows, patches.select(*key), key, "left_anti", nulls_match=True)
+            key, patches = commit["key"], self._scan(commit["patches"], schema)
+            patched = patches.select(*key)
+            patched = F.broadcast(patched) if fits_broadcast(patched) else patched
+            rows, patches = join(rows, patched, key, "left_anti", nulls_match=True), keep(patches)
             if len(commit["patches"]) > 1:
                 newest = patches.groupBy(*key).agg(F.max(WRITE).alias(WRITE))
                 patches = join(patches, newest, [*key, WRITE], "left_semi", nulls_match=True)

@@ -1,7 +1,7 @@
 """Streams over the order change feed.
 
 Changes come weeks late and none may be dropped, so there are no watermarks. State is kept to a
-few fixed-size values per key instead, and belongs on disk: see `martkit.session.SETTINGS`.
+few values per key instead, on disk.
 """
 
 from pyspark.sql import DataFrame

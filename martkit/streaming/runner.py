@@ -1,10 +1,12 @@
 """Read source tables as streams, and run a stream until it has caught up."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from martkit.session import using_settings
 from martkit.sources.files import Location
 from martkit.sources.schemas import SCHEMAS
 from martkit.sources.tables import StoredTable
@@ -13,6 +15,17 @@ BatchSink = Callable[[DataFrame, int], None]
 
 FILES_PER_BATCH = 10_000
 
+# No row may be dropped for being late, so state grows with the keys and must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
+
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader that takes every new file, even one with a much older modification time."""
@@ -29,9 +42,23 @@ def stream_table(
     return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(source.path)
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a streaming query, wherever the session hasn't made its own choice."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    # Spark would otherwise start a task for every file of a batch, just to read its size.
+    settings = {**STATE_ON_DISK, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if spark.sparkContext.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = cores  # each one is a state store
+    return {name: value for name, value in settings.items() if not spark.conf.get(name, None)}
+
+
 def run_to_present(writer: DataStreamWriter, checkpoint: Location) -> None:
     """Process everything that has arrived since the checkpoint, batch by batch, and stop."""
-    query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
+    spark = checkpoint.spark
+    writer = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
+    # A query copies the session's settings when it starts, so they can be restored at once.
+    with _starting, using_settings(spark, _stream_settings(spark)):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

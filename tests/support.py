@@ -1,7 +1,9 @@
-"""Helpers shared by the tests: small tables, DuckDB views and result comparison."""
+"""Helpers shared by the tests: small tables, DuckDB, stopped runs and result comparison."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import redirect_stdout
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from martkit import plain_sql
+from martkit.sources.files import Journal
 from martkit.sources.schemas import SCHEMAS
 
 
@@ -32,13 +36,48 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
+    """The source tables in DuckDB. They are copied: views trust file statistics that omit NaN."""
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(source_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
     return connection
 
 
+def by_sql(source_dir: str, name: str) -> pa.Table:
+    """What the plain SQL of this name returns."""
+    return duckdb_over(source_dir).sql(plain_sql.statement(name)).to_arrow_table()
+
+
+def add_file(source_dir: Path, name: str, rows: list[dict]) -> None:
+    """Let one more file of a table arrive."""
+    folder = source_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
+def stop_at_commit(monkeypatch, table_name: str, number: int, after: bool = False) -> None:
+    """Stop the run once, just before or just after a table's nth commit."""
+    append, seen = Journal.append, count(1)
+
+    def stopping(journal, *arguments):
+        stops = journal.folder.path.endswith(f"/{table_name}/_commits") and next(seen) == number
+        entry = append(journal, *arguments) if after or not stops else None
+        if stops:
+            raise RuntimeError("stopped by the test")
+        return entry
+
+    monkeypatch.setattr(Journal, "append", stopping)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     rows = frame.select(*columns or frame.columns).collect()
@@ -51,8 +90,8 @@ def keyed(frame: DataFrame, key: str) -> dict:
 
 def _in_order(table: pa.Table, exact: list[str], inexact: list[str]) -> list[dict]:
     def order(row: dict) -> list:
-        numbers = [None if row[name] is None else float(f"{row[name]:.7g}") for name in inexact]
-        return [repr(row[name]) for name in exact] + [repr(n and n + 0.0 or 0.0) + str(n is None) for n in numbers]
+        numbers = ["" if row[name] is None else f"{row[name] + 0.0:.7g}" for name in inexact]
+        return [repr(row[name]) for name in exact] + numbers
 
     return sorted(table.to_pylist(), key=order)
 
@@ -76,14 +115,7 @@ def difference(actual: pa.Table, expected: pa.Table) -> str | None:
     return None if len(actual) == len(expected) else f"{len(actual)} rows for {len(expected)}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for the length of a test."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    tables = [t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected)]
+    found = difference(*tables)
+    assert found is None, found
