@@ -22,13 +22,16 @@ REVIEW_PRECEDENCE = (
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """Each order's latest staged review, and how many `rows_dropped` in its favour."""
     winners = reviews.groupBy("order_id").agg(
-        F.max(F.struct(*REVIEW_PRECEDENCE)).alias("winner"), (F.count("*") - 1).alias("rows_dropped")
+        F.max(F.struct(*REVIEW_PRECEDENCE)).alias("winner"),
+        (F.count("*") - 1).alias("rows_dropped"),
     )
     kept = [f"winner.{name}" for name in reviews.columns if name in REVIEW_PRECEDENCE]
     return winners.select("order_id", *kept, "rows_dropped")
 
 
-def _person_links(raw_customers: DataFrame, raw_orders: DataFrame, raw_reviews: DataFrame):
+def _person_links(
+    raw_customers: DataFrame, raw_orders: DataFrame, raw_reviews: DataFrame
+) -> DataFrame:
     """Edges between people who share an account or a review.
 
     Each account, then each reviewed order, then each review is represented by its smallest
@@ -49,7 +52,9 @@ def _person_links(raw_customers: DataFrame, raw_orders: DataFrame, raw_reviews:
     return union_all(stars.select("person", "leader") for stars in (accounts, orders, reviews))
 
 
-def identities(raw_customers: DataFrame, raw_orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:
+def identities(
+    raw_customers: DataFrame, raw_orders: DataFrame, raw_reviews: DataFrame
+) -> DataFrame:
     """Each person id with `identity_id`, the smallest id linked to it, and the `group_size`."""
     linked = connected_components(_person_links(raw_customers, raw_orders, raw_reviews))
     linked = linked.toDF("customer_unique_id", "identity_id")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.cleaning import conversions, duplicates, places
 from martkit.functions.times import MARKETPLACE_ZONE
+from martkit.inputs import Sources
 from martkit.models.catalog import Models
 from martkit.operators.frames import union_all
 from martkit.session import run_concurrently
-from martkit.inputs import Sources
 from martkit.sources.schemas import TIME_COLUMNS
 from martkit.sources.tables import Warehouse
 
@@ -27,11 +27,16 @@ def latest_review_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def link_customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the person ids that shared accounts and reviews show to be one buyer."""
     sources = Sources(spark, source_dir)
-    return duplicates.identities(sources["raw_customers"], sources["raw_orders"], sources["raw_reviews"])
+    return duplicates.identities(
+        sources["raw_customers"], sources["raw_orders"], sources["raw_reviews"]
+    )
 
 
 def timestamps_to_utc(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, zone: str = MARKETPLACE_ZONE
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    zone: str = MARKETPLACE_ZONE,
 ) -> DataFrame:
     """Store UTC copies of orders, items and reviews, and return the orders."""
     sources, warehouse = Sources(spark, source_dir), Warehouse(spark, output_dir)

@@ -12,9 +12,9 @@ from martkit.incremental import marts, orders
 from martkit.incremental.changes import CATCH_UP_BATCHES, VERSION, catch_up
 from martkit.incremental.snapshots import diff_loads
 from martkit.ingest.delivery import declared_rows, delivered_files, with_valid_dates
+from martkit.inputs import Sources
 from martkit.models.audit import unstamped
 from martkit.models.catalog import Models
-from martkit.inputs import Sources
 from martkit.sources.schemas import RAW_SCHEMAS
 from martkit.sources.tables import Warehouse
 
@@ -63,7 +63,8 @@ def incremental_fct_orders(
     fact = Warehouse(spark, output_dir).table(LAYER, "fct_orders")
     if not fact.exists():
         fact.replace(marts.starting_order_fact(models))
-    catch_up(fact, models["order_changes"], partial(marts.refresh_order_fact, fact, models), batches)
+    refresh = partial(marts.refresh_order_fact, fact, models)
+    catch_up(fact, models["order_changes"], refresh, batches)
     return unstamped(fact.read()).drop(*VERSION)
 
 

@@ -20,6 +20,7 @@ SELECT steps.*, known.order_id, CASE
 END AS change
 FROM steps
 CROSS JOIN (SELECT DISTINCT order_id FROM loads) known
-LEFT JOIN loads earlier ON earlier.load_day = previous_load_date AND earlier.order_id = known.order_id
+LEFT JOIN loads earlier
+    ON earlier.load_day = previous_load_date AND earlier.order_id = known.order_id
 LEFT JOIN loads later ON later.load_day = load_date AND later.order_id = known.order_id
 WHERE earlier.versions IS DISTINCT FROM later.versions

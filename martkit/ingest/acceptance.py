@@ -28,9 +28,8 @@ def accept_delivery(
     audited = warehouse.table("quality", "delivered_files").replace(audit_files(files))
     table = inventory(audited)
     entries = sorted(table.collect())  # nine rows per load date
-    loads = {
-        str(day): _describe_load(list(rows)) for day, rows in groupby(entries, attrgetter("load_date"))
-    }
+    by_day = groupby(entries, attrgetter("load_date"))
+    loads = {str(day): _describe_load(list(rows)) for day, rows in by_day}
     warehouse.reports("deliveries").append({"loads": loads})
     if missing := {day: load["missing"] for day, load in loads.items() if load["missing"]}:
         log.warning("incomplete delivery, missing: %s", missing)

@@ -26,7 +26,7 @@ def _read_deliveries(zone: RawZone, table_name: str, paths: Collection[str]) ->
 
 
 def read_bronze(zone: RawZone, table_name: str) -> DataFrame:
-    """Every load of a table, with its `load_date`. A filter on that opens only those days' files."""
+    """Every load of a table, with its `load_date`. A filter on that skips other days' files."""
     return _read_deliveries(zone, table_name, zone.loads().get(table_name, {}).values())
 
 
@@ -70,6 +70,8 @@ def bronze_control_totals(tables: Tables) -> DataFrame:
                 )
             )
         by_date = tables[table_name].groupBy("load_date").agg(F.array(*columns).alias("columns"))
-        return by_date.select(F.lit(table_name).alias("table_name"), "load_date", F.inline("columns"))
+        return by_date.select(
+            F.lit(table_name).alias("table_name"), "load_date", F.inline("columns")
+        )
 
     return union_all(map(totals, tables))

@@ -19,7 +19,7 @@ def source_inventory(
     output_dir: str | None = None,
     require_complete: bool = False,
 ) -> DataFrame:
-    """Take stock of a delivery: per load date, which tables came, whether they parse, their size."""
+    """Take stock of each load: which tables came, whether they parse and how large they are."""
     files = delivered_files(spark, source_dir)
     return accept_delivery(files, Warehouse(spark, output_dir), require_complete)
 

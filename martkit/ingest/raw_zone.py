@@ -101,7 +101,9 @@ class RawZone:
     @staticmethod
     def _plan_loads(files: DataFrame) -> list[Row]:
         """The manifests' entries: one small row per load date and table, never the files."""
-        fingerprint = F.format_string("/delivery=%016x", F.bit_xor(F.xxhash64("file_id", "content")))
+        fingerprint = F.format_string(
+            "/delivery=%016x", F.bit_xor(F.xxhash64("file_id", "content"))
+        )
         loads = files.groupBy(*LOAD).agg(
             F.count("*").alias("file_count"),
             (F.sum(F.octet_length("content")) / MB).alias("size_mb"),

@@ -1,4 +1,4 @@
-"""What a job's `source_dir` may be: an export of the source tables, or a warehouse built earlier."""
+"""What a job's `source_dir` may be: an export of the source tables, or a built warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -56,8 +56,8 @@ def rfm_scores(people: DataFrame) -> DataFrame:
         f"limit_{step}": lambda n, step=step: whole_quotient(n * step - 1, F.lit(SCORE_LEVELS))
         for step in range(1, SCORE_LEVELS)
     }
-    entries = F.collect_list(F.struct("score", F.array(*positions)))
-    limits = order_statistics(values, ["score"], "merit", positions).agg(F.map_from_entries(entries))
+    by_score = F.map_from_entries(F.collect_list(F.struct("score", F.array(*positions))))
+    limits = order_statistics(values, ["score"], "merit", positions).agg(by_score)  # three entries
     scores = {
         name: sum(
             (merit > F.col("limits")[name][step]).cast("bigint") for step in range(len(positions))

@@ -58,7 +58,9 @@ def stage_times(orders: DataFrame) -> DataFrame:
         .unpivot("purchase_month", list(STAGES), "stage", "hours")
         .where("purchase_month IS NOT NULL AND hours >= 0")
     )
-    times = exact_quantiles(durations, ["purchase_month", "stage"], "hours", QUANTILES, "mean_hours")
+    times = exact_quantiles(
+        durations, ["purchase_month", "stage"], "hours", QUANTILES, "mean_hours"
+    )
     return times.withColumnRenamed("value_count", "order_count")
 
 
@@ -137,7 +139,9 @@ def backlog(orders: DataFrame) -> DataFrame:
     Only the ledger, at most one row per state and day, is spread over the calendar.
     """
     opened, closed = day_of(PURCHASED), day_of(DELIVERED_AT)
-    lapsed = F.when(F.col(PROMISED).isNotNull(), F.greatest(opened, F.date_add(day_of(PROMISED), 1)))
+    lapsed = F.when(
+        F.col(PROMISED).isNotNull(), F.greatest(opened, F.date_add(day_of(PROMISED), 1))
+    )
     was_open, was_overdue = (
         (start.isNotNull() & ~is_true(closed <= start)).cast("int") for start in (opened, lapsed)
     )
@@ -168,7 +172,9 @@ def status_transitions(periods: DataFrame) -> DataFrame:
     """From orders' status periods: how often each status led to each other one, and how soon."""
     periods = materialize(periods)
     following = periods.select(
-        "order_id", (F.col("version") - 1).alias("version"), F.col("order_status").alias("to_status")
+        "order_id",
+        (F.col("version") - 1).alias("version"),
+        F.col("order_status").alias("to_status"),
     )
     moves = periods.join(following, ["order_id", "version"]).select(
         F.col("order_status").alias("from_status"),

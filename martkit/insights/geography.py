@@ -19,7 +19,11 @@ def locate(rows: DataFrame, party: str, locations: DataFrame, how: str = "inner"
 
 
 def lanes(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, locations: DataFrame
+    items: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    locations: DataFrame,
 ) -> DataFrame:
     """Per seller state and customer state: units, revenue, freight and mean distance."""
     senders = locate(sellers, "seller", locations, "left")
@@ -46,7 +50,7 @@ def lanes(
 def seller_coverage(
     customers: DataFrame, sellers: DataFrame, locations: DataFrame, radius_km: int = 50
 ) -> DataFrame:
-    """Per located customer zip prefix: the sellers within the radius, and the nearest however far."""
+    """Per located customer zip prefix: the sellers within the radius, and the nearest of all."""
     demand = customers.groupBy(F.col("customer_zip_code_prefix").alias("origin")).agg(
         F.count_distinct("customer_id").alias("customer_count")
     )

@@ -12,7 +12,9 @@ from martkit.sources.tables import Warehouse
 
 def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score people from 1 to 5 on recency, frequency and spending; VIPs reach 4 on all three."""
-    return customers.rfm_scores(customers.rfm_measures(Models.over(spark, source_dir)["fct_orders"]))
+    return customers.rfm_scores(
+        customers.rfm_measures(Models.over(spark, source_dir)["fct_orders"])
+    )
 
 
 def person_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +69,9 @@ def product_revenue_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.revenue_classes(Models.over(spark, source_dir)["stg_order_items"])
 
 
-def products_bought_together(spark: SparkSession, source_dir: str, min_orders: int = 3) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession, source_dir: str, min_orders: int = 3
+) -> DataFrame:
     """Find cross-selling candidates: products that turn up in the same orders."""
     return sales.product_pairs(Models.over(spark, source_dir)["raw_order_items"], min_orders)
 

@@ -8,6 +8,7 @@ WITH taken AS (
     FROM int_orders_enhanced
     WHERE opened IS NOT NULL AND coalesce(order_status, '') NOT IN ('CANCELED', 'UNAVAILABLE')
 )
-SELECT customer_state, day, count() AS open_orders, count() FILTER (promised < day) AS overdue_orders
+SELECT
+    customer_state, day, count() AS open_orders, count() FILTER (promised < day) AS overdue_orders
 FROM (SELECT *, unnest(generate_series(opened, last_open, INTERVAL 1 DAY))::DATE AS day FROM taken)
 GROUP BY ALL

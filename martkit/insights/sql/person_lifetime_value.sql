@@ -2,7 +2,8 @@
 WITH owned AS (
     SELECT
         *,
-        bought::DATE - lag(bought::DATE) OVER (PARTITION BY customer_unique_id ORDER BY bought) AS gap
+        bought::DATE - lag(bought::DATE) OVER (PARTITION BY customer_unique_id ORDER BY bought)
+            AS gap
     FROM (
         SELECT DISTINCT customer_unique_id, order_id
         FROM stg_orders JOIN raw_customers USING (customer_id)

@@ -51,7 +51,9 @@ def unusual_sellers(
     )
     z = {measure: F.col(f"{measure}_z") for measure in REASONS}
     reasons = [
-        F.struct(F.abs(z[m]).alias("size"), F.when(z[m] < 0, low).when(z[m] > 0, high).alias("reason"))
+        F.struct(
+            F.abs(z[m]).alias("size"), F.when(z[m] < 0, low).when(z[m] > 0, high).alias("reason")
+        )
         for m, (low, high) in REASONS.items()
     ]
     score = F.round(F.sqrt(sum(value**2 for value in z.values())), 6)
@@ -112,9 +114,9 @@ def _with_z_scores(records: DataFrame) -> DataFrame:
         return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0))
 
     # Cancellations are too rare for a bell curve, so they are judged by their binomial deviance.
-    deviance = F.when(
-        F.col("measure") == "cancellation", 2 * (surprise(mean, normal) + surprise(1 - mean, 1 - normal))
-    ).when(F.col("variance") > 1e-12, (mean - normal) ** 2 / F.col("variance"))
+    binomial = 2 * (surprise(mean, normal) + surprise(1 - mean, 1 - normal))
+    gaussian = F.when(F.col("variance") > 1e-12, (mean - normal) ** 2 / F.col("variance"))
+    deviance = F.when(F.col("measure") == "cancellation", binomial).otherwise(gaussian)
     raw = records.join(F.broadcast(overall), "measure").withColumn(
         "z", F.signum(mean - normal) * F.sqrt(n * F.abs(deviance))
     )

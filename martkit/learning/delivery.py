@@ -31,7 +31,11 @@ LONGEST_PREDICTION_DAYS = 3650
 
 
 def journeys(
-    orders: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame, locations: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    locations: DataFrame,
 ) -> DataFrame:
     """One row per order: its earliest times, the seller of its first item, and the way between."""
 
@@ -146,7 +150,11 @@ class DeliveryModel:
             }
         )
         observations = [
-            F.struct(F.lit(leg).alias("leg"), F.col(key).alias("key"), F.col(f"{leg}_residual").alias("r"))
+            F.struct(
+                F.lit(leg).alias("leg"),
+                F.col(key).alias("key"),
+                F.col(f"{leg}_residual").alias("r"),
+            )
             for leg, (key, _) in LEGS.items()
         ]
         records = materialize(
@@ -156,7 +164,8 @@ class DeliveryModel:
             .agg(F.sum("r").alias("residual_sum"), F.count("*").alias("orders"))
         )
         expected = materialize(_with_expected_days(ended, handling, transit, records))
-        calibration = OUTCOMES[outcome].fit(expected, _outcome_features(), OUTCOMES[outcome].label())
+        target = OUTCOMES[outcome]
+        calibration = target.fit(expected, _outcome_features(), target.label())
         parts = {"handling": handling, "transit": transit, "calibration": calibration}
         coefficients = {name: asdict(model) for name, model in parts.items()}
         table.replace(records, properties={"outcome": outcome, "coefficients": coefficients})

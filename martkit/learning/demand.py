@@ -38,7 +38,8 @@ def forecast(weekly: DataFrame, start: date | str, weeks: int = 8) -> DataFrame:
     departure = F.col("slope") - F.col("common_slope")
     noise = F.try_divide(OWN_TREND_EVIDENCE**2 * F.col("slope_variance"), departure**2)
     trust = F.when(established & (noise < 1), 1 - noise).otherwise(0)
-    line = F.col("level") + (F.col("common_slope") + trust * departure) * (F.col("t") - F.col("centre"))
+    slope = F.col("common_slope") + trust * departure
+    line = F.col("level") + slope * (F.col("t") - F.col("centre"))
     return (
         trends.withColumn("common_slope", common_slope)
         .withColumn("t", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
@@ -67,10 +68,11 @@ def _trends(past: DataFrame) -> DataFrame:
 
     slope = F.try_divide(covariance(t, units), covariance(t, t))
     unexplained = F.abs(covariance(units, units) - slope * covariance(t, units))
+    slope_variance = F.try_divide(unexplained * mean(weight) / F.sum(weight), covariance(t, t))
     return series.groupBy(CATEGORY).agg(
         F.count("*").alias("weeks"),
         mean(t).alias("centre"),
         mean(units).alias("level"),
         F.coalesce(slope, F.lit(0.0)).alias("slope"),
-        F.try_divide(unexplained * mean(weight) / F.sum(weight), covariance(t, t)).alias("slope_variance"),
+        slope_variance.alias("slope_variance"),
     )

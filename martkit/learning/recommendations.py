@@ -33,7 +33,9 @@ def recommend(history: DataFrame, categories: DataFrame, count: int = 10) -> Dat
     popularity = shelved.groupBy("shelf", "product_id").agg(
         F.count("*").alias("buyers"), F.lit(1).alias("slot")
     )
-    stock = running_totals(popularity, ["shelf"], [F.desc("buyers"), "product_id"], ["slot", "buyers"])
+    stock = running_totals(
+        popularity, ["shelf"], [F.desc("buyers"), "product_id"], ["slot", "buyers"]
+    )
 
     # Slots are listed by the page, so that one person's long history is shared among tasks.
     last, page = F.col("owned") + (count - 1), F.col("page")

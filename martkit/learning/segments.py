@@ -46,14 +46,12 @@ class Segmentation:
         return self._measure(people).select(*people.columns, "nearest.cluster")
 
     def _measure(self, people: DataFrame) -> DataFrame:
-        point = F.col("point")
-        options = [
-            F.struct(
-                sum((point[axis] - value) ** 2 for axis, value in enumerate(centre)).alias("distance"),
-                F.lit(number).cast("bigint").alias("cluster"),
-            )
-            for number, centre in enumerate(self.centres)
-        ]
+        def option(number: int, centre: list[float]) -> Column:
+            distance = sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+            cluster = F.lit(number).cast("bigint")
+            return F.struct(distance.alias("distance"), cluster.alias("cluster"))
+
+        options = [option(number, centre) for number, centre in enumerate(self.centres)]
         placed = people.withColumn("point", F.array(*self.point()))
         return placed.withColumn("nearest", F.array_min(F.array(*options)))
 
@@ -61,7 +59,7 @@ class Segmentation:
         return replace(self, centres=sorted(centres, key=lambda centre: centre[::-1]))
 
     def _fill_empty_clusters(self, people: DataFrame, clusters: int) -> "Segmentation":
-        """K-means can leave a centre unused. Put it on the worst-served person, while there is one."""
+        """K-means can leave a centre unused. Move it to the person furthest from any centre."""
         remotest = F.max(F.struct("nearest.distance", "point"))
         used, worst = self._measure(people).agg(F.collect_set("nearest.cluster"), remotest).first()
         model = self._with_centres([self.centres[number] for number in used])

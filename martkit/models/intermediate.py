@@ -9,7 +9,13 @@ from martkit.models.rollups import order_payment_totals
 from martkit.operators.joins import join, left_join_repeated
 from martkit.sources.schemas import DELIVERED_AT, ORDER_TIMES, PURCHASED
 
-CUSTOMER_COLUMNS = ("customer_id", "customer_unique_id", "customer_city", "customer_state", "region")
+CUSTOMER_COLUMNS = (
+    "customer_id",
+    "customer_unique_id",
+    "customer_city",
+    "customer_state",
+    "region",
+)
 
 
 def enhance_orders(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:

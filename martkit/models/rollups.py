@@ -187,7 +187,7 @@ def seller_sales() -> list[Column]:
 
 
 def seller_metrics() -> list[Column]:
-    """Aggregates: delivery and ratings over all combinations of item, header and optional review."""
+    """Aggregates: delivery and ratings over combinations of item, header and optional review."""
 
     def over_headers(measure: str) -> Column:
         return F.sum(F.col("item_count") * F.coalesce("review_count", F.lit(1)) * F.col(measure))

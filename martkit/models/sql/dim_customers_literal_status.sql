@@ -9,7 +9,8 @@ SELECT * EXCLUDE (punctual) REPLACE (
 FROM dim_customers
 LEFT JOIN (
     SELECT customer_id, count() FILTER (
-        order_status = 'DELIVERED' AND order_delivered_customer_date <= order_estimated_delivery_date
+        order_status = 'DELIVERED'
+        AND order_delivered_customer_date <= order_estimated_delivery_date
     ) AS punctual
     FROM timed_orders JOIN stg_customers USING (customer_id)
     WHERE order_id IS NOT NULL

@@ -1,4 +1,4 @@
-"""Staging: one cleaned table per source. Nothing is trimmed or deduplicated, and nothing shuffles."""
+"""Staging: one cleaned table per source. Nothing is trimmed, deduplicated or shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -29,7 +29,7 @@ MAX_CUTS = 400
 def geometric_medians(
     points: DataFrame, key: str, relative_error: float = 5e-4, absolute_error: float = 1e-6
 ) -> DataFrame:
-    """From (`key`, `x`, `y`, `weight`) rows, each key's `weight`, `hub_x`, `hub_y`, `mean_distance`."""
+    """From (`key`, `x`, `y`, `weight`) rows, each key's total weight, hub and `mean_distance`."""
     points = materialize(points)
     weight = F.sum("weight")
     centroid = [(F.sum(F.col(axis) * F.col("weight")) / weight).alias(axis) for axis in "xy"]

@@ -109,7 +109,9 @@ def value_runs(rows: DataFrame, key: str, value: str, time: str, tiebreak: str)
             F.min(time).alias("_first_start"),
             F.min("ends").alias("_second_start"),
         )
-        .withColumn("_continues", F.lag("_last_state").over(across).eqNullSafe(F.col("_first_state")))
+        .withColumn(
+            "_continues", F.lag("_last_state").over(across).eqNullSafe(F.col("_first_state"))
+        )
         .select(
             GROUP,
             SLICE,

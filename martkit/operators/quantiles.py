@@ -1,4 +1,4 @@
-"""Exact quantiles per group. Spark's `percentile` holds a group's values in one task; these don't."""
+"""Exact quantiles that, unlike Spark's `percentile`, never hold a large group in one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce

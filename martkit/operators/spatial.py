@@ -95,7 +95,9 @@ def _box_distances() -> tuple[Column, Column]:
     """The least and the greatest straight-line distance from the origin to a node's box."""
     gaps = [f"greatest({a}_min - {a}, {a} - {a}_max, 0)" for a in AXES]
     spans = [f"greatest({a} - {a}_min, {a}_max - {a})" for a in AXES]
-    near, far = (F.sqrt(F.expr(" + ".join(f"pow({d}, 2)" for d in sides))) for sides in (gaps, spans))
+    near, far = (
+        F.sqrt(F.expr(" + ".join(f"pow({d}, 2)" for d in sides))) for sides in (gaps, spans)
+    )
     return near - MARGIN_KM, far + MARGIN_KM
 
 

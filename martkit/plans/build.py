@@ -19,7 +19,9 @@ class BuildError(RuntimeError):
 
     def __init__(self, outcomes: Mapping[str, dict]):
         self.outcomes = outcomes
-        unbuilt = [f"{name} {o['status']}" for name, o in outcomes.items() if o["status"] != "built"]
+        unbuilt = [
+            f"{name} {o['status']}" for name, o in outcomes.items() if o["status"] != "built"
+        ]
         super().__init__(", ".join(unbuilt))
 
 

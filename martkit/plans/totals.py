@@ -75,7 +75,9 @@ def balances(totals: DataFrame) -> DataFrame:
     customer, product or seller doesn't exist.
     """
     values = materialize(totals).unpivot("table_name", ["row_count", "amount"], "measure", "value")
-    pairs = literal_rows(totals.sparkSession, BALANCES, "measure string, source string, target string")
+    pairs = literal_rows(
+        totals.sparkSession, BALANCES, "measure string, source string, target string"
+    )
     compared = pairs
     for side in ("source", "target"):
         compared = compared.join(values.toDF(side, "measure", f"{side}_value"), [side, "measure"])

@@ -43,7 +43,9 @@ class Cells:
         """Every column with its exact values, as one set of cells per data type."""
         tables = dict(tables)
         types = dict.fromkeys(field.dataType for rows in tables.values() for field in rows.schema)
-        return [cls._gather(tables, kind.__eq__, kind.simpleString(), present_value) for kind in types]
+        return [
+            cls._gather(tables, kind.__eq__, kind.simpleString(), present_value) for kind in types
+        ]
 
     @classmethod
     def of_hashes(cls, tables: Tables) -> "Cells":

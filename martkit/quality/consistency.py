@@ -70,9 +70,13 @@ def payment_gaps(
 
 
 def inflation(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame
+    items: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    sellers: DataFrame,
 ) -> DataFrame:
-    """Per repeated key of a staged table: the items and money that it alone makes joins overcount."""
+    """Per repeated key of a staged table: the items and money that joining on it overcounts."""
     by_order = item_totals(items, "order_id")
     owned = join(orders.select("order_id", "customer_id").distinct(), by_order, "order_id")
     sums = [F.sum(name).alias(name) for name in ("item_count", "cost_cents")]

@@ -33,7 +33,10 @@ def load_drift(files: DataFrame, limit: float = 0.2) -> DataFrame:
     compared = ("load_date", "row_count", "null_pct")
     loads = (
         counts.groupBy(*LOADED_COLUMN)
-        .agg(F.sum("count").alias("row_count"), rounded_percent(nulls, F.sum("count")).alias("null_pct"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            rounded_percent(nulls, F.sum("count")).alias("null_pct"),
+        )
         .withColumns({f"previous_{name}": F.lag(name).over(by_load) for name in compared})
     )
     was_there = F.lag("load_date").over(by_value) == F.col("previous_load_date")

@@ -13,7 +13,9 @@ from martkit.sources.exports import Tables
 
 def column_completeness(tables: Tables) -> DataFrame:
     """Per column: its type, how many values it has and lacks, and how many are distinct."""
-    counts = (F.count("*").alias("non_null_count"), F.count_distinct("value").alias("distinct_count"))
+    counts = (
+        F.count("*").alias("non_null_count"), F.count_distinct("value").alias("distinct_count")
+    )
     counted = union_all(
         cells.named(cells.per_column(*counts), "position", "data_type")
         for cells in Cells.by_type(tables)
@@ -103,5 +105,7 @@ def top_values(tables: Tables, count: int = 10) -> DataFrame:
     leaders = top_per_group(frequencies, ["column_id"], [F.desc("row_count"), "value"], count)
     totals = cells.per_column(F.count("*").alias("total"))
     share = (F.col("row_count") / F.col("total")).alias("share")
-    ranked = leaders.join(totals, "column_id").select("column_id", "rank", "value", "row_count", share)
+    ranked = leaders.join(totals, "column_id").select(
+        "column_id", "rank", "value", "row_count", share
+    )
     return cells.named(ranked, how="inner")

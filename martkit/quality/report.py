@@ -98,7 +98,9 @@ def _table_section(table: dict) -> list[str]:
     ]
     for name, column in sorted(table["columns"].items(), key=lambda item: item[1]["position"]):
         filled = _figure(100 - column["null_pct"] if table["row_count"] else None, "%")
-        lines.append(f"| {name} | {column['data_type']} | {filled} | {column['distinct_count']:,} |")
+        lines.append(
+            f"| {name} | {column['data_type']} | {filled} | {column['distinct_count']:,} |"
+        )
     findings = [
         f"- {_figure(issue['pct'], '%')} of "
         + (f"`{issue['column_name']}` is null" if issue["column_name"] else "the rows are repeats")

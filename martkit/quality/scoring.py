@@ -34,7 +34,7 @@ def table_counts(table_name: str, rows: DataFrame) -> DataFrame:
 
 
 def table_shapes(counts: Iterable[DataFrame]) -> DataFrame:
-    """From `table_counts`: each table's size, its repeated rows and its columns' `nulls` in percent."""
+    """From `table_counts`: each table's size, repeated rows and percentages of `nulls`."""
     repeats = F.col("row_count") - F.col("distinct_rows")
 
     def null_share(name: Column, count: Column) -> Column:

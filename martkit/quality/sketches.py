@@ -25,7 +25,9 @@ def distinct_estimates(tables: Tables) -> DataFrame:
     return cells.named(estimates).fillna(0)
 
 
-def quantile_estimates(tables: Tables, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:
+def quantile_estimates(
+    tables: Tables, percentiles: Sequence[int] = (1, 25, 50, 75, 99)
+) -> DataFrame:
     """Per number column and percentile: a value of the column at about that rank."""
     cells = Cells.of_numbers(tables)
     fractions = [percentile / 100 for percentile in percentiles]

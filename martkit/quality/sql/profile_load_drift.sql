@@ -28,4 +28,8 @@ shifts AS (
     GROUP BY ALL
 )
 SELECT *, distance > 0.2 AS drifted
-FROM (SELECT * EXCLUDE (text, shift), round(sum(abs(shift)) / 2, 9) AS distance FROM shifts GROUP BY ALL)
+FROM (
+    SELECT * EXCLUDE (text, shift), round(sum(abs(shift)) / 2, 9) AS distance
+    FROM shifts
+    GROUP BY ALL
+)

@@ -10,7 +10,8 @@ SELECT
 FROM source_cells
 JOIN (
     SELECT
-        table_name, column_name, quantile_cont(number, 0.25) AS q1, quantile_cont(number, 0.75) AS q3
+        table_name, column_name,
+        quantile_cont(number, 0.25) AS q1, quantile_cont(number, 0.75) AS q3
     FROM source_cells
     WHERE data_type <> 'string'
     GROUP BY ALL

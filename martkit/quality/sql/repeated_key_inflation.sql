@@ -4,7 +4,8 @@ WITH reach(column_name, value, cost) AS (
     UNION ALL SELECT 'product_id', product_id, total_item_cost FROM stg_order_items
     UNION ALL SELECT 'seller_id', seller_id, total_item_cost FROM stg_order_items
     UNION ALL SELECT 'customer_id', customer_id, total_item_cost
-    FROM stg_order_items JOIN (SELECT DISTINCT order_id, customer_id FROM raw_orders) USING (order_id)
+    FROM stg_order_items
+    JOIN (SELECT DISTINCT order_id, customer_id FROM raw_orders) USING (order_id)
 )
 SELECT
     column_name,

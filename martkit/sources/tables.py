@@ -107,7 +107,9 @@ class StoredTable:
         if removed is not None:
             markers = removed.select(*key, F.lit(True).alias(REMOVED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._commit(rows, {**commit, "key": list(key)}, "patches", next_sequence(commit), properties)
+        self._commit(
+            rows, {**commit, "key": list(key)}, "patches", next_sequence(commit), properties
+        )
         if len(commit["patches"]) + 1 >= MAX_PATCHES:
             self.compact()
 

@@ -33,8 +33,8 @@ def _salted(rows: DataFrame, own_side: str, plan: dict) -> DataFrame:
     place = F.hash("_metadata.file_name", "_metadata.row_index")
     for side in sorted(SIDES, key=lambda name: name != own_side):
         salts = salt_count("order_id", plan[side], plan["rows_per_salt"])
-        salt = F.pmod(place, salts) if side == own_side else F.explode(F.sequence(F.lit(0), salts - 1))
-        rows = rows.withColumn(f"{side}_salt", salt)
+        one, every = F.pmod(place, salts), F.explode(F.sequence(F.lit(0), salts - 1))
+        rows = rows.withColumn(f"{side}_salt", one if side == own_side else every)
     return rows
 
 
@@ -56,13 +56,20 @@ def bad_reviews_after_delivery(
     ).where("order_id IS NOT NULL AND delivered_at IS NOT NULL")
     complaints = (
         raw_reviews.where(F.col("review_score").between(LOWEST_SCORE, NEGATIVE_UP_TO))
-        .select(*keys, "review_id", "review_score", parse_time("review_creation_date").alias("reviewed_at"))
+        .select(
+            *keys,
+            "review_id",
+            "review_score",
+            parse_time("review_creation_date").alias("reviewed_at"),
+        )
         .where("order_id IS NOT NULL AND reviewed_at IS NOT NULL")
     )
     delay = calendar_days("delivered_at", "reviewed_at")
     return (
         deliveries.join(complaints, keys)
         .where(delay.between(0, within_days))
-        .select("order_id", "customer_id", "review_id", "review_score", "delivered_at", "reviewed_at")
+        .select(
+            "order_id", "customer_id", "review_id", "review_score", "delivered_at", "reviewed_at"
+        )
         .withColumn("delay_days", delay)
     )

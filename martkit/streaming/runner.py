@@ -2,6 +2,7 @@
 
 import threading
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -42,27 +43,27 @@ def stream_table(
     return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(source.path)
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for a streaming query, wherever the session hasn't made its own choice."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    # Spark would otherwise start a task for every file of a batch, just to read its size.
-    settings = {**STATE_ON_DISK, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    if spark.sparkContext.master.startswith("local"):
-        settings["spark.sql.shuffle.partitions"] = cores  # each one is a state store
-    return {name: value for name, value in settings.items() if not spark.conf.get(name, None)}
+def _unless_chosen(spark: SparkSession, settings: dict[str, str]) -> AbstractContextManager:
+    """Apply settings for the length of a block, wherever the session hasn't made its own choice."""
+    open_choices = {name: v for name, v in settings.items() if not spark.conf.get(name, None)}
+    return using_settings(spark, open_choices)
 
 
 def run_to_present(writer: DataStreamWriter, checkpoint: Location) -> None:
     """Process everything that has arrived since the checkpoint, batch by batch, and stop."""
     spark = checkpoint.spark
+    cores, state = str(spark.sparkContext.defaultParallelism), dict(STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        state["spark.sql.shuffle.partitions"] = cores  # each partition is a state store
     writer = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
-    # A query copies the session's settings when it starts, so they can be restored at once.
-    with _starting, using_settings(spark, _stream_settings(spark)):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    # By default Spark starts a task for every file of a batch, just to read its size.
+    with _unless_chosen(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        with _starting, _unless_chosen(spark, state):  # a query copies these when it starts
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def feed_table(stream: DataFrame, mode: str, sink: BatchSink, table: StoredTable) -> DataFrame:

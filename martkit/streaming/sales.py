@@ -39,7 +39,7 @@ def seller_totals(raw_order_items: DataFrame) -> DataFrame:
 
 
 def deliver_to_inbox(files: DataFrame, inbox: Location, table_name: str) -> None:
-    """Add a table's validly dated files to its date folders. Unlike a reload, this replaces none."""
+    """Add a table's validly dated files to its date folders. Earlier files stay."""
     folder = day_folder(F.lit(table_name))
     wanted = files.where((F.col("table_name") == table_name) & folder.isNotNull())
     (inbox / table_name).make_folder()
@@ -47,7 +47,9 @@ def deliver_to_inbox(files: DataFrame, inbox: Location, table_name: str) -> None
         raise OSError(error)
 
 
-def arriving_files(inbox: Location, table_name: str, files_per_batch: int = FILES_PER_BATCH):
+def arriving_files(
+    inbox: Location, table_name: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A stream of the table's new inbox files, as `file_id`, `load_date` and `content`."""
     reader = file_stream(inbox.spark, files_per_batch)
     files = reader.text((inbox / table_name).path, wholetext=True, recursiveFileLookup=True)

@@ -28,7 +28,9 @@ BAD_TIMES = [
 # Chile's clocks skipped the first hour of 2024-09-08.
 DAYS = ["2023-12-31", "2024-05-31", "2024-06-01", "2024-06-30", "2024-07-01", "2024-07-31"]
 DAYS += ["2024-08-01", "2024-09-07", "2024-09-08"]
-TIMES = [f"{day} {time}" for day in DAYS for time in ("00:00:00", "00:30:00", "00:45:00", "23:59:59")]
+TIMES = [
+    f"{day} {time}" for day in DAYS for time in ("00:00:00", "00:30:00", "00:45:00", "23:59:59")
+]
 CITIES = ["são paulo", "sao paulo", "são paulo", " SÃO \t PAULO ", "sao paolo", "so paulo"]
 CITIES += ["sao pualo", "rio", "ri", "rio🙂", "i", "", " ", "x" * 300, "x" * 299, None]
 CATEGORIES = ["casa", "Casa", "beleza", "livros", "ótica", "", None]
@@ -120,7 +122,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         rows = [_row(name, draw) for _ in range(SIZES.get(name, 80))]
         tables[name] = rows + draw.sample(rows, len(rows) // 7)
     dates = ["2024-12-29", "2024-12-31", "2025-01-01", "2025-01-01", "2025-02-30", "2025-1-1"]
-    loads = [(day, name, _file(name, draw)) for name in RAW_SCHEMAS for day in draw.choices(dates, k=8)]
+    loads = [
+        (day, name, _file(name, draw)) for name in RAW_SCHEMAS for day in draw.choices(dates, k=8)
+    ]
     loads += [("2025-01-02", name, "a,b\n1,2\n") for name in ("../up", "_hidden", "a b*", "")]
     tables["csv_files"] = [
         {"file_id": file_id, "load_date": day, "table_name": name, "content": content}

@@ -73,7 +73,11 @@ def test_volume_survives_absurd_sizes(apply):
     [
         ("customer_segment", [1000, 500], "High Value,Medium Value,Low Value"),
         ("sales_category", [100, 50, 10], "Best Seller,Popular,Moderate Sales,Low Sales"),
-        ("order_rating_category", [4.5, 4, 3, 2, 1], "Excellent,Very Good,Good,Fair,Poor,No Rating"),
+        (
+            "order_rating_category",
+            [4.5, 4, 3, 2, 1],
+            "Excellent,Very Good,Good,Fair,Poor,No Rating",
+        ),
         ("seller_tier", [50000, 20000, 5000], "Top Tier,High Volume,Medium Volume,Emerging"),
         ("delivery_performance", [95, 85, 70], "Excellent,Good,Fair,Needs Improvement"),
         ("quality_band", [90, 70], "green,yellow,red"),
@@ -120,7 +124,9 @@ def test_csv_text_is_split_as_the_standard_library_splits_it(apply):
 
     def split(content: str):
         records = csv_text.split_records(content)
-        return F.transform(records, lambda r: F.transform(csv_text.split_fields(r), csv_text.unquote))
+        return F.transform(
+            records, lambda r: F.transform(csv_text.split_fields(r), csv_text.unquote)
+        )
 
     files = ["".join(record() for _ in range(draw.randrange(4))) for _ in range(500)]
     files.append(csv_line(['a"\n' * 40_000, "end"]))

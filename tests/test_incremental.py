@@ -17,7 +17,9 @@ def before_changes(tmp_path) -> str:
     ("name", "table"),
     [("merge_order_changes", "orders"), ("order_status_history", "order_status_history")],
 )
-def test_restart_with_other_batches_then_repeat(spark, awkward_dir, tmp_path, monkeypatch, name, table):
+def test_restart_with_other_batches_then_repeat(
+    spark, awkward_dir, tmp_path, monkeypatch, name, table
+):
     job, expected = getattr(jobs, name), by_sql(awkward_dir, name)
     stop_at_commit(monkeypatch, table, 3)
     with pytest.raises(RuntimeError, match="stopped by the test"):
@@ -31,7 +33,9 @@ def update_times(table, key: str) -> dict:
     return dict(table.read().select(key, "updated_at").collect())
 
 
-def test_only_changed_orders_are_rewritten(spark, awkward_dir, before_changes, tmp_path, monkeypatch):
+def test_only_changed_orders_are_rewritten(
+    spark, awkward_dir, before_changes, tmp_path, monkeypatch
+):
     fact = Warehouse(spark, tmp_path).table("current", "fct_orders")
     jobs.incremental_fct_orders(spark, before_changes, tmp_path)
     before = update_times(fact, "order_id")
@@ -42,7 +46,9 @@ def test_only_changed_orders_are_rewritten(spark, awkward_dir, before_changes, t
     result = jobs.incremental_fct_orders(spark, awkward_dir, tmp_path, batches=1)
 
     assert_same(result, by_sql(awkward_dir, "incremental_fct_orders"))
-    rewritten = {key for key, time in update_times(fact, "order_id").items() if time != before.get(key)}
+    rewritten = {
+        key for key, time in update_times(fact, "order_id").items() if time != before.get(key)
+    }
     assert rewritten == set(by_sql(awkward_dir, "latest_changes")["order_id"].to_pylist())
 
 

@@ -68,7 +68,9 @@ def test_a_reload_replaces_its_date_and_no_other(spark, zone, files):
 
 def test_a_storage_error_fails_one_table_only(zone, files):
     (zone.location / "raw_orders").create_text("a file where the folder should be")
-    delivery = files((1, "2025-01-01", "raw_orders", "id\no\n"), (2, "2025-01-01", "raw_sellers", "id\ns\n"))
+    delivery = files(
+        (1, "2025-01-01", "raw_orders", "id\no\n"), (2, "2025-01-01", "raw_sellers", "id\ns\n")
+    )
     assert rows_of(zone.land(delivery), "table_name", "status") == [
         ("raw_orders", "failed"),
         ("raw_sellers", "uploaded"),
@@ -86,7 +88,8 @@ def test_an_incomplete_delivery_is_recorded_before_it_is_refused(warehouse, file
     with pytest.raises(IncompleteDelivery, match="raw_payments"):
         accept_delivery(delivery, warehouse, require_complete=True)
     load = warehouse.reports("deliveries").latest()["loads"]["2025-01-01"]
-    assert (list(load["tables"]), load["total_rows"], len(load["missing"])) == (["raw_orders"], 2, 7)
+    assert list(load["tables"]) == ["raw_orders"]
+    assert (load["total_rows"], len(load["missing"])) == (2, 7)
     assert load["errors"] == {"raw_sellers": "file 2: a record has 2 fields, the header 1"}
 
 

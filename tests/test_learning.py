@@ -48,7 +48,9 @@ def test_lateness_is_ranked_well_from_what_is_known_at_purchase(spark, sample_di
     )
     others = [models[name] for name in ("raw_order_items", "stg_customers", "stg_sellers")]
     journeys = delivery.journeys(blind, *others, zip_locations(models["raw_geolocation"]))
-    stored = delivery.DeliveryModel.load(Warehouse(spark, tmp_path).table("models", "late_probability"))
+    stored = delivery.DeliveryModel.load(
+        Warehouse(spark, tmp_path).table("models", "late_probability")
+    )
     again = stored.predict(delivery.split_at(journeys, jobs.CUTOFF)[1])
     assert_same(again.select("order_id", "late_probability"), result.drop("is_late"))
 
@@ -105,7 +107,9 @@ def test_recommendations_equal_scoring_every_product(spark, monkeypatch):
     for person, products in owned.items():
         taste = Counter(category[product] for product in products if category[product])
         crowd = recommendations.CROWD_WEIGHT / len(history)
-        scores = {p: n * (taste[category[p]] / shelves[category[p]] + crowd) for p, n in buyers.items()}
+        scores = {
+            p: n * (taste[category[p]] / shelves[category[p]] + crowd) for p, n in buyers.items()
+        }
         best = sorted((-score, p) for p, score in scores.items() if p not in products)[:10]
         expected += [(person, rank, product) for rank, (_, product) in enumerate(best, 1)]
     assert rows_of(found) == sorted(expected)
@@ -143,7 +147,9 @@ def test_forecast_beats_repeating_the_last_week(spark, sample_dir):
 def test_forecast_follows_clear_trends_and_cannot_see_ahead(spark):
     monday = date(2024, 9, 2)
     series = {"rising": lambda t: 500 + 5 * t, "dying": lambda t: 10 - 10 * t}
-    rows = [(c, monday + timedelta(weeks=t), f(t)) for c, f in series.items() for t in range(-40, 0)]
+    rows = [
+        (c, monday + timedelta(weeks=t), f(t)) for c, f in series.items() for t in range(-40, 0)
+    ]
     rows += [("rising", monday, 9999), ("unborn", monday, 7), ("new", monday - timedelta(7), 3)]
     weekly = literal_rows(spark, rows, "product_category_name string, week_start date, units long")
     result = demand.forecast(weekly, monday, weeks=3).toPandas().sort_values("week_start")
@@ -189,7 +195,9 @@ def test_planted_sellers_are_flagged_for_the_right_reason(spark, tmp_path):
             price = draw.lognormvariate(4, 0.3) * (4 if seller == "high_prices" else 1)
             freight = draw.lognormvariate(2, 0.3) * (4 if seller == "high_freight" else 1)
             item = {"order_id": key, "product_id": key, "seller_id": seller, "price": price}
-            tables["raw_order_items"].append({**item, "freight_value": draw.choice([freight] * 9 + [0])})
+            tables["raw_order_items"].append(
+                {**item, "freight_value": draw.choice([freight] * 9 + [0])}
+            )
             status = "canceled" if draw.random() < risk else "delivered"
             tables["raw_orders"].append({"order_id": key, "order_status": status})
             score = 1 if seller == "low_ratings" else draw.choice([3, 4, 5, 5])

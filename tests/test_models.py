@@ -37,7 +37,12 @@ def shop(tmp_path) -> str:
             for name, price in (("o1", 10), ("o1", 20), ("o2", 60))
         ],
         raw_payments=[
-            {"order_id": "o1", "payment_type": kind, "payment_installments": 1, "payment_value": value}
+            {
+                "order_id": "o1",
+                "payment_type": kind,
+                "payment_installments": 1,
+                "payment_value": value,
+            }
             for kind, value in (("VOUCHER", 5), ("voucher", 7), ("boleto", 0))
         ],
         raw_reviews=[{"review_id": f"r{n}", "order_id": "o1", "review_score": n} for n in (5, 2)],
@@ -66,12 +71,16 @@ def test_items_and_reviews_multiply_in_the_dimensions(spark, shop):
     assert has(customers["c2"], total_orders=None, total_reviews=None, customer_segment="Low Value")
     assert has(models["dim_products"].first(), total_orders=2, total_reviews=4, negative_reviews=2)
     seller = models["dim_sellers"].first()
-    assert has(seller, total_items_sold=3, total_items_reviewed=5, on_time_pct=80, avg_days_late=-1.6)
+    assert has(
+        seller, total_items_sold=3, total_items_reviewed=5, on_time_pct=80, avg_days_late=-1.6
+    )
 
 
 def test_literal_status_tests_match_nothing_in_lower_case(spark, shop):
     models = Models(Export(spark, shop), literal_status=True)
-    assert has(keyed(models["dim_customers"], "customer_id")["c1"], on_time_pct=0, completed_orders=0)
+    assert has(
+        keyed(models["dim_customers"], "customer_id")["c1"], on_time_pct=0, completed_orders=0
+    )
     assert has(models["dim_sellers"].first(), delivery_performance="Needs Improvement")
 
 

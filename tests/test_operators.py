@@ -80,7 +80,9 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 
 def test_runs_continue_across_slices(spark, draw):
     values = {
-        "hot": [v for _ in range(25) for v in [draw.choice(["a", "b", None])] * draw.choice([1, 40])],
+        "hot": [
+            v for _ in range(25) for v in [draw.choice(["a", "b", None])] * draw.choice([1, 40])
+        ],
         "steady": [None] * 100,
         "single": ["a"],
     }
@@ -140,7 +142,8 @@ def test_a_giant_group_is_counted_but_never_paired(spark):
 def test_neighbourhoods_all_over_the_globe(spark, draw):
     def somewhere() -> tuple[float, float]:
         lat, lng, reach = draw.choice([(-23, -46, 0.6), (0, 180, 0.5), (89.5, 0, 0.5), (0, 0, 80)])
-        return lat + draw.uniform(-reach, reach), (lng + draw.uniform(-reach, reach) + 180) % 360 - 180
+        north, east = draw.uniform(-reach, reach), draw.uniform(-reach, reach)
+        return lat + north, (lng + east + 180) % 360 - 180
 
     def km(*points) -> float:
         a, b = (
@@ -171,7 +174,10 @@ def test_geometric_medians_of_hard_shapes(spark, draw):
         "line": [(float(n), 2.0 * n, 1) for n in (0, 1, 2, 50)],
         "tug of war": [(0.0, 0.0, 1000), (30.0, 1.0, 999)],
         "cloud": [(draw.gauss(0, 1), draw.gauss(0, 3), draw.randint(1, 9)) for _ in range(3000)],
-        "stray": [(draw.gauss(0, 1e-3), draw.gauss(0, 1e-3), 900) for _ in range(99)] + [(80, 170, 1)],
+        "stray": [
+            *[(draw.gauss(0, 1e-3), draw.gauss(0, 1e-3), 900) for _ in range(99)],
+            (80, 170, 1),
+        ],
     }
     rows = [(name, *point) for name, points in shapes.items() for point in points]
     frame = literal_rows(spark, rows, "key string, x double, y double, weight long")

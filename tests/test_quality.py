@@ -47,7 +47,9 @@ def test_any_table_can_be_profiled(spark):
 
 
 def test_report_names_and_skips_an_unreadable_table(spark, tmp_path):
-    export = write_export(tmp_path / "in", raw_payments=[{"payment_value": v} for v in (1, 2, 3, 4)])
+    export = write_export(
+        tmp_path / "in", raw_payments=[{"payment_value": v} for v in (1, 2, 3, 4)]
+    )
     Path(export, "raw_orders.parquet").write_text("made-up damage, not Parquet")
     assert jobs.profile_sources(spark, export, tmp_path / "out").count() == 8
 
@@ -104,7 +106,9 @@ def test_estimates_against_pandas(spark, request, tables):
         assert set(shares[shares >= 0.01].index) <= set(reported.value)
         assert shares[reported.value].min() >= 0.005
 
-    orders, customers = (by_sql(folder, name).to_pandas() for name in ("stg_orders", "stg_customers"))
+    orders, customers = (
+        by_sql(folder, name).to_pandas() for name in ("stg_orders", "stg_customers")
+    )
     columns = ["order_purchase_timestamp", "customer_state", "customer_unique_id"]
     buyers = {
         (period, place, person)
@@ -113,6 +117,8 @@ def test_estimates_against_pandas(spark, request, tables):
         for place in (state, None)
     }
     exact = Counter(buyer[:2] for buyer in buyers)
-    estimates = {row[:2]: row.approx_buyers for row in approx_buyers_rollup(spark, folder).collect()}
+    estimates = {
+        row[:2]: row.approx_buyers for row in approx_buyers_rollup(spark, folder).collect()
+    }
     assert estimates.keys() == exact.keys()
     assert all(is_close(estimates[cell], count) for cell, count in exact.items())
