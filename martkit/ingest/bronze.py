@@ -13,7 +13,8 @@ from martkit.sources.exports import Tables
 from martkit.sources.schemas import RAW_SCHEMAS, RAW_TABLES, TEXT
 
 
-def _read_deliveries(zone: RawZone, table_name: str, paths: Collection[str]) -> DataFrame:
+def read_deliveries(zone: RawZone, table_name: str, paths: Collection[str]) -> DataFrame:
+    """The records in some of a table's delivery folders, with their `load_date`."""
     spark = zone.location.spark
     if paths:
         reader = spark.read.option("basePath", (zone.location / table_name).path)
@@ -27,13 +28,7 @@ def _read_deliveries(zone: RawZone, table_name: str, paths: Collection[str]) ->
 
 def read_bronze(zone: RawZone, table_name: str) -> DataFrame:
     """Every load of a table, with its `load_date`. A filter on that skips other days' files."""
-    return _read_deliveries(zone, table_name, zone.loads().get(table_name, {}).values())
-
-
-def read_latest(zone: RawZone, table_name: str) -> DataFrame:
-    """A table's last load, with just its declared columns."""
-    paths = list(zone.loads().get(table_name, {}).values())
-    return _read_deliveries(zone, table_name, paths[-1:]).drop("load_date")
+    return read_deliveries(zone, table_name, zone.loads().get(table_name, {}).values())
 
 
 def register_bronze(
@@ -47,7 +42,7 @@ def register_bronze(
     loads, tables = zone.loads(up_to), {}
     for name in RAW_TABLES:
         paths = list(loads.get(name, {}).values())
-        rows = _read_deliveries(zone, name, paths[-1:] if latest_only else paths)
+        rows = read_deliveries(zone, name, paths[-1:] if latest_only else paths)
         rows.createOrReplaceTempView(prefix + name)
         tables[name] = zone.location.spark.table(prefix + name)
     return tables

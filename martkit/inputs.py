@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.ingest.bronze import read_latest
+from martkit.ingest.bronze import read_deliveries
 from martkit.ingest.raw_zone import RawZone
 from martkit.sources.exports import Export
 from martkit.sources.schemas import RAW_TABLES
@@ -14,10 +14,11 @@ class Sources(Export):
 
     def __init__(self, spark: SparkSession, source_dir: str):
         super().__init__(spark, source_dir)
-        zone = RawZone.of(Warehouse(spark, source_dir))
-        self._zone = zone if zone.loads() else None
+        self._zone = RawZone.of(Warehouse(spark, source_dir))
+        self._loads = self._zone.loads()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._zone and name in RAW_TABLES:
-            return read_latest(self._zone, name)
+        if self._loads and name in RAW_TABLES:
+            paths = list(self._loads.get(name, {}).values())
+            return read_deliveries(self._zone, name, paths[-1:]).drop("load_date")
         return super().__getitem__(name)

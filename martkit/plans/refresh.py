@@ -53,7 +53,7 @@ def refresh(files: DataFrame, warehouse: Warehouse, load_date: date | None = Non
             bronze = register_bronze(zone, "bronze_latest_", latest_only=True, up_to=load_date)
             sources = {name: rows.drop("load_date") for name, rows in bronze.items()}
         with stage("test_sources"):
-            checks.record_results(checks.evaluate(sources, SOURCE_RULES), warehouse, "source_tests")
+            checks.run_tests(sources, SOURCE_RULES, warehouse, "source_tests")
         for layer in ("silver", "gold"):
             with stage(layer):
                 build_models(sources, warehouse, [layer])

@@ -1,17 +1,23 @@
 """Evaluate rules and relationships. Any number of rules costs one scan per table."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.frames import literal_rows, union_all
 from martkit.operators.joins import join
 from martkit.quality.rules import NOT_NULL, Relationship, Rule
 from martkit.sources.exports import Tables
+from martkit.sources.scratch import materialize
 from martkit.sources.tables import Warehouse
 
-RULE_COLUMNS = ("table_name", "column_name", "test")
+log = logging.getLogger(__name__)
+
+
+def _tested_tables(rules: Sequence[Rule]) -> list[str]:
+    return sorted({rule.table for rule in rules})
 
 
 def _offending_values(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
@@ -30,20 +36,23 @@ def _offending_values(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
 
     row_level = [number for number, rule in enumerate(rules) if rule.is_row_level]
     return (
-        union_all(map(suspects, dict.fromkeys(rule.table for rule in rules)))
+        union_all(map(suspects, _tested_tables(rules)))
         .groupBy("rule", "value")
         .agg(F.count("*").alias("row_count"))
         .where(F.col("rule").isin(row_level) | (F.col("row_count") > 1))
     )
 
 
-def _with_rules(findings: DataFrame, rules: Sequence[Rule], how: str) -> DataFrame:
-    described = literal_rows(
-        findings.sparkSession,
+def _described(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    return literal_rows(
+        spark,
         [(number, rule.table, rule.column, rule.test) for number, rule in enumerate(rules)],
         "rule int, table_name string, column_name string, test string",
     )
-    return described.join(findings, "rule", how).drop("rule")
+
+
+def _with_rules(findings: DataFrame, rules: Sequence[Rule], how: str) -> DataFrame:
+    return _described(findings.sparkSession, rules).join(findings, "rule", how).drop("rule")
 
 
 def failing_values(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
@@ -60,11 +69,29 @@ def evaluate(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     return results.withColumn("passed", F.col("failures") == 0)
 
 
-def record_results(results: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
-    """Store test results as a table, and their passed and total counts as a JSON report."""
-    stored = warehouse.table("quality", name).replace(results)
+def run_tests(tables: Tables, rules: Sequence[Rule], warehouse: Warehouse, name: str) -> DataFrame:
+    """Store the rules' results as a table, and their passed and total counts as a JSON report.
+
+    A table that can't be read fails its own rules, with null `failures`, and no others.
+    """
+    results, unreadable = warehouse.table("quality", name), {}
+
+    def evaluate_alone(table: str) -> DataFrame:
+        own = [rule for rule in rules if rule.table == table]
+        try:
+            return materialize(evaluate(tables, own))
+        except Exception as error:
+            unreadable[table] = str(error)
+            verdict = {"failures": F.lit(None).cast("bigint"), "passed": F.lit(False)}
+            return _described(warehouse.spark, own).drop("rule").withColumns(verdict)
+
+    try:
+        stored = results.replace(evaluate(tables, rules))
+    except Exception as error:
+        log.warning("the tests can't run together, so each table is tried alone: %s", error)
+        stored = results.replace(union_all(map(evaluate_alone, _tested_tables(rules))))
     counts = stored.agg(F.count_if("passed").alias("passed"), F.count("*").alias("total"))
-    warehouse.reports(name).append(counts.first().asDict())
+    warehouse.reports(name).append({**counts.first().asDict(), "unreadable": unreadable})
     return stored
 
 

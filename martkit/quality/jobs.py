@@ -21,8 +21,8 @@ SKEW_PRONE_KEYS = {
 
 def check_sources(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the 42 source tests and store the results, with how many passed."""
-    results = checks.evaluate(Sources(spark, source_dir), SOURCE_RULES)
-    return checks.record_results(results, Warehouse(spark, output_dir), "source_tests")
+    warehouse = Warehouse(spark, output_dir)
+    return checks.run_tests(Sources(spark, source_dir), SOURCE_RULES, warehouse, "source_tests")
 
 
 def failing_values(spark: SparkSession, source_dir: str) -> DataFrame:

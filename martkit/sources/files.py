@@ -3,6 +3,7 @@
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -87,17 +88,27 @@ class Journal:
 
     def latest(self) -> dict | None:
         """The newest document, with its `sequence` number and `written_at` time."""
-        names = [name for name in self.folder.names() if name.endswith(".json")]
-        return json.loads((self.folder / names[-1]).read_text()) if names else None
+        # Numbers have no gaps, so a few probes find the last without listing a long history.
+        limit = 1
+        while not self._is_free(limit):
+            limit *= 2
+        free = bisect_left(range(limit), True, limit // 2 + 1, key=self._is_free)
+        return json.loads(self._entry(free - 1).read_text()) if free > 1 else None
 
     def append(self, document: dict, sequence: int | None = None) -> dict:
         """Add a document. Giving `sequence` makes this fail if another writer got there first."""
         sequence = sequence or next_sequence(self.latest())
         entry = {**document, "sequence": sequence, "written_at": datetime.now(UTC).isoformat()}
         text = json.dumps(entry, indent=2, ensure_ascii=False, default=str)
-        (self.folder / f"{sequence:010d}.json").create_text(text)
+        self._entry(sequence).create_text(text)
         return entry
 
+    def _entry(self, sequence: int) -> Location:
+        return self.folder / f"{sequence:010d}.json"
+
+    def _is_free(self, sequence: int) -> bool:
+        return not self._entry(sequence).exists()
+
 
 def next_sequence(latest: dict | None) -> int:
     """The number of the journal document that follows `latest`."""

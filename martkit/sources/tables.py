@@ -159,3 +159,10 @@ class Warehouse:
     def reports(self, name: str) -> Journal:
         """The JSON reports of one kind, one document per run."""
         return Journal(self.root / "reports" / name)
+
+    def register_views(self, layers: Sequence[str] = ("silver", "gold")) -> None:
+        """Make the stored tables of these layers, as they are now, available to SQL by name."""
+        for layer in layers:
+            for name in (self.root / layer).names():
+                if (table := self.table(layer, name)).exists():
+                    table.read().createOrReplaceTempView(name)

@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from martkit.operators.frames import literal_rows
 from martkit.session import using_settings
 from martkit.sources.files import Location
 from martkit.sources.schemas import SCHEMAS
@@ -74,7 +75,7 @@ def feed_table(stream: DataFrame, mode: str, sink: BatchSink, table: StoredTable
     writer = stream.writeStream.outputMode(mode).foreachBatch(sink)
     run_to_present(writer, table.location / "_checkpoint")
     if not table.exists():  # no file has arrived yet
-        sink(stream.sparkSession.createDataFrame([], stream.schema), -1)
+        sink(literal_rows(stream.sparkSession, [], stream.schema), -1)
     return table.read()
 
 

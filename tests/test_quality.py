@@ -66,6 +66,21 @@ def test_report_names_and_skips_an_unreadable_table(spark, tmp_path):
         jobs.profile_sources(spark, tmp_path / "nowhere")
 
 
+def test_an_unreadable_table_fails_only_its_own_rules(spark, tmp_path):
+    export = write_export(
+        tmp_path / "in", raw_products=[{"product_id": p} for p in "aaab"] + [{}] * 2
+    )
+    Path(export, "raw_orders.parquet").write_text("made-up damage, not Parquet")
+    failed = jobs.check_sources(spark, export, tmp_path / "out").where("NOT passed")
+    assert rows_of(failed, "table_name", "failures") == [
+        *[("raw_orders", None)] * 6,
+        ("raw_products", 1),
+        ("raw_products", 2),
+    ]
+    report = Warehouse(spark, tmp_path / "out").reports("source_tests").latest()
+    assert (report["passed"], list(report["unreadable"])) == (34, ["raw_orders"])
+
+
 def test_sketches_hold_their_bounds_beyond_their_capacity(spark):
     ids = spark.range(300_000, numPartitions=7)
     kind = "CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN '' ELSE string(id) END"

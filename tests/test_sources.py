@@ -71,6 +71,20 @@ def test_two_writers_cannot_take_the_same_place_in_a_journal(spark, tmp_path):
     assert journal.latest()["writer"] == "first"
 
 
+def test_a_journal_finds_its_last_document(spark, tmp_path):
+    journal = Journal(Location(spark, str(tmp_path)))
+    assert journal.latest() is None
+    for number in range(1, 20):
+        journal.append({})
+        assert journal.latest()["sequence"] == number
+
+
+def test_stored_tables_can_be_queried_with_sql(spark, table, rows, tmp_path):
+    table.replace(rows(("a", 1), ("b", 2)))
+    Warehouse(spark, tmp_path).register_views()
+    assert rows_of(spark.sql("SELECT sum(value) FROM things")) == [(3,)]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark).path
     files = materialize(spark.range(3)).inputFiles()
