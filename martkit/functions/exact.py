@@ -11,7 +11,7 @@ from martkit.functions.basics import ColumnLike, as_column, whole_quotient
 
 
 def to_cents(amount: ColumnLike) -> Column:
-    """An amount in whole cents; null for NaN and the infinities."""
+    """An amount in whole cents; null for NaN and for what 64 bits can't hold."""
     return F.rint(as_column(amount) * 100).try_cast("bigint")
 
 
@@ -31,10 +31,15 @@ def mean_money(cents: ColumnLike, count: ColumnLike) -> Column:
 
 
 def rounded_ratio(total: ColumnLike, count: ColumnLike) -> Column:
-    """`total / count` to two decimals, exact halves away from zero; null when `count` is 0."""
+    """`total / count` of whole numbers to two decimals, exact halves away from zero.
+
+    Null when `count` is 0. A total too large for integer arithmetic is divided as a double.
+    """
     total, count = as_column(total), as_column(count)
     half = F.when(total < 0, -count).otherwise(count)
-    return whole_quotient(total * 200 + half, F.when(count > 0, count * 2)) / 100
+    scaled = F.try_add(F.try_multiply(total.try_cast("bigint"), F.lit(200)), half)
+    exact = whole_quotient(scaled, F.when(count > 0, count * 2)) / 100
+    return F.coalesce(exact, F.round(F.try_divide(total, count), 2))
 
 
 def rounded_mean_money(cents: ColumnLike, count: ColumnLike) -> Column:

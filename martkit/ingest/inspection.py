@@ -1,4 +1,4 @@
-"""Judge a delivery before it is loaded: completeness, headers, value types and faulty records."""
+"""Inspect a delivery before it is loaded: completeness, headers, value types and faulty records."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

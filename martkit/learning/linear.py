@@ -36,7 +36,13 @@ def fit_log_odds(rows: DataFrame, features: Features, label: Column) -> LinearMo
     return _fit(LogisticRegression(tol=1e-4), rows, features, label, F.log(odds))
 
 
-def _fit(estimator, rows: DataFrame, features: Features, label: Column, constant: Column):
+def _fit(
+    estimator: LinearRegression | LogisticRegression,
+    rows: DataFrame,
+    features: Features,
+    label: Column,
+    constant: Column,
+) -> LinearModel:
     """Fit with the penalty of one example. Labels that never vary give the `constant` aggregate."""
     vector = array_to_vector(F.array(*[value.cast("double") for value in features.values()]))
     labelled = rows.select(label.cast("double").alias("label"), vector.alias("features"))

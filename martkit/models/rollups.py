@@ -55,7 +55,7 @@ def order_review_totals(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(
         F.count("*").alias("review_count"),
         F.count("review_id").alias("identified_reviews"),
-        F.sum(score).alias("score_sum"),
+        F.sum(score.cast("double")).alias("score_sum"),  # an absurd score must not overflow
         F.avg(score).alias("avg_rating"),
         F.max(score).alias("max_rating"),
         F.min(score).alias("min_rating"),
@@ -164,7 +164,7 @@ def seller_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """Per seller with sales: the breadth of its range. Photos are weighted by units sold."""
     sold = items.groupBy("seller_id", "product_id").agg(F.count("*").alias("units"))
     listed = products.select("product_id", "product_category_name", "product_photos_qty")
-    units, photos = F.col("units"), F.col("product_photos_qty")
+    units, photos = F.col("units"), F.col("product_photos_qty").cast("double")
     mean_photos = rounded_ratio(F.sum(units * photos), F.sum(F.when(photos.isNotNull(), units)))
     return (
         left_join_repeated(sold, listed, "product_id")

@@ -8,7 +8,6 @@ the grid is centred on it and made finer. One or two passes are usual.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +38,9 @@ def geometric_medians(
     solution = StructType([points.schema[key]])
     for name in ("hub_x", "hub_y", "lower_bound"):
         solution.add(name, "double")
-    solve = partial(_solve_summary, key, absolute_error / 100)
+
+    def solve(cells: pa.Table) -> pa.Table:
+        return _solve_summary(key, absolute_error / 100, cells)
 
     hubs = points.groupBy(key).agg(*centroid).toDF(key, "hub_x", "hub_y")
     step = 2 * math.pi / FIRST_SECTORS
@@ -48,11 +49,12 @@ def geometric_medians(
         sector = F.floor(F.atan2(dy, dx) / step).alias("sector")
         cells = join(points, hubs, key).groupBy(key, ring, sector)
         summary = cells.agg(*centroid, weight.alias("weight"))
-        solved = summary.groupBy(key).applyInArrow(lambda table: solve(table), solution)
+        solved = summary.groupBy(key).applyInArrow(solve, solution)
+        answer = [F.min(name).alias(name) for name in solution.names[1:]]
         measured = materialize(
             join(points, solved, key)
-            .groupBy(*solved.columns)
-            .agg(weight.alias("weight"), mean_distance.alias("mean_distance"))
+            .groupBy(key)
+            .agg(*answer, weight.alias("weight"), mean_distance.alias("mean_distance"))
         )
         if measured.where(F.col("mean_distance") > allowed).isEmpty():
             return measured.select(key, "weight", "hub_x", "hub_y", "mean_distance")

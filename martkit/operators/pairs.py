@@ -64,9 +64,7 @@ def _count_around_large_groups(sized: DataFrame, min_shared: int, tile_side: int
     paired = join(sized, deferred, ["group", "item"], "left_anti").withColumn("blocks", blocks)
     found = materialize(_count_in_tiles(paired))
 
-    ends = found.select(
-        F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "partner"),
-    )
+    ends = found.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "partner"))
     lookups = join(ends, deferred.select("item", "group"), "item")
     partners = in_large.select("group", F.col("item").alias("partner"))
     confirmed = (

@@ -67,7 +67,8 @@ def neighbourhoods(origins: DataFrame, places: DataFrame, radius_km: float) -> D
     )
 
 
-def _cell_id(level, x, y, z):
+def _cell_id(level: int, x: Column | int, y: Column | int, z: Column | int) -> Column | int:
+    """A cell's level and grid position packed into one number."""
     width = 2**AXIS_BITS
     return ((level * width + x) * width + y) * width + z
 

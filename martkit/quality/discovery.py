@@ -36,7 +36,11 @@ def likely_foreign_keys(tables: Tables, threshold: float = 0.8) -> DataFrame:
     Discovery of Inclusion Dependencies" (BTW 2015).
     """
     cells = Cells.of_text(tables)
-    own = F.max("shared_values").over
+    # A column overlaps most with itself, which gives its number of distinct values.
+    sizes = {
+        f"{side}_values": F.max("shared_values").over(Window.partitionBy(side))
+        for side in ("child", "parent")
+    }
     overlaps = (
         cells.values.distinct()
         .groupBy("value")
@@ -47,7 +51,7 @@ def likely_foreign_keys(tables: Tables, threshold: float = 0.8) -> DataFrame:
         .withColumn("parent", F.explode("holders"))
         .groupBy("child", "parent")
         .agg(F.sum("count").alias("shared_values"))
-        .withColumns({f"{s}_values": own(Window.partitionBy(s)) for s in ("child", "parent")})
+        .withColumns(sizes)
     )
     children = cells.catalog.select("column_id", "table_name", "column_name")
     parents = children.join(cells.per_column(F.count("*")), "column_id")

@@ -10,7 +10,7 @@ from martkit.plans.build import BuildError
 from martkit.plans.jobs import build_warehouse
 from martkit.sources.exports import Export
 from martkit.sources.tables import Warehouse
-from tests.support import executed_plan, keyed, rows_of, write_export
+from tests.support import executed_plan, keyed, rows_of, source, write_export
 
 
 @pytest.fixture
@@ -84,6 +84,17 @@ def test_literal_status_tests_match_nothing_in_lower_case(spark, shop):
     assert has(models["dim_sellers"].first(), delivery_performance="Needs Improvement")
 
 
+def test_absurd_numbers_do_not_stop_a_build(spark, shop):
+    huge = 2**62
+    models = Models.over(spark, shop).with_sources(
+        raw_reviews=source(spark, "raw_reviews", [{"order_id": "o1", "review_score": huge}] * 3),
+        raw_products=source(
+            spark, "raw_products", [{"product_id": "p1", "product_photos_qty": huge}]
+        ),
+    )
+    assert has(models["dim_sellers"].first(), avg_seller_rating=huge, avg_photos_per_product=huge)
+
+
 def test_staging_is_a_filtered_scan_of_the_columns_asked_for(spark, shop):
     plan = executed_plan(Models.over(spark, shop)["stg_reviews"].select("sentiment"))
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(review_score)]" in plan
