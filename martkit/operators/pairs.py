@@ -59,10 +59,12 @@ def _count_around_large_groups(sized: DataFrame, min_shared: int, tile_side: int
     No frequent pair is missed: the smallest group that it shares is deferred by neither item.
     """
     in_large = sized.where("size IS NOT NULL")
-    deferred = top_per_group(in_large, ["item"], [F.desc("size"), "group"], min_shared - 1)
-    blocks = F.coalesce(F.ceil(F.col("size") / tile_side), F.lit(1))
-    paired = join(sized, deferred, ["group", "item"], "left_anti").withColumn("blocks", blocks)
-    found = materialize(_count_in_tiles(paired))
+    largest_first = [F.desc("size"), "group"]
+    deferred = materialize(top_per_group(in_large, ["item"], largest_first, min_shared - 1))
+    remaining = join(in_large, deferred, ["group", "item"], "left_anti")
+    blocks = remaining.groupBy("group").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
+    in_small = sized.where("size IS NULL").withColumn("blocks", F.lit(1))
+    found = materialize(_count_in_tiles(in_small.unionByName(join(remaining, blocks, "group"))))
 
     ends = found.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "partner"))
     lookups = join(ends, deferred.select("item", "group"), "item")
