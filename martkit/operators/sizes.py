@@ -15,7 +15,8 @@ FIXED_WIDTH_BYTES = 8
 MAX_FILES_TO_MEASURE = 256
 
 SINGLE_TASK_BYTES = 32 * MB
-BROADCAST_BYTES = 96 * MB
+# A hash table is several times its values' size, so a small heap lowers the limit.
+BROADCAST_BYTES, BROADCAST_HEAP_SHARE = 96 * MB, 0.02
 # Below this range of file sizes Spark broadcasts by itself; above it nothing will fit.
 WORTH_MEASURING = (4 * MB, 1024 * MB)
 
@@ -45,7 +46,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     if not smallest < file_bytes(rows) <= largest:
         return False
     overhead = FIXED_WIDTH_BYTES * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes(rows.schema) + overhead)).first()[0] or 0) <= BROADCAST_BYTES
+    size = rows.agg(F.sum(row_bytes(rows.schema) + overhead)).first()[0] or 0
+    heap = rows.sparkSession._jvm.Runtime.getRuntime().maxMemory()
+    return size <= min(BROADCAST_BYTES, heap * BROADCAST_HEAP_SHARE)
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

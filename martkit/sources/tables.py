@@ -107,18 +107,16 @@ class StoredTable:
         if removed is not None:
             markers = removed.select(*key, F.lit(True).alias(REMOVED))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        self._commit(
-            rows, {**commit, "key": list(key)}, "patches", next_sequence(commit), properties
-        )
+        layout = {**commit, "key": list(key)}
+        self._commit(rows, layout, "patches", next_sequence(commit), properties)
         if len(commit["patches"]) + 1 >= MAX_PATCHES:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the table as one folder of evenly sized files."""
+        """Rewrite the table as one folder. The scan packs small files together on the way."""
         commit = self._commits.latest()
-        rows = self.read().hint("rebalance", *commit["partition_by"])
         layout = {**commit, "parts": [], "patches": []}
-        self._commit(rows, layout, "parts", next_sequence(commit), commit["properties"])
+        self._commit(self.read(), layout, "parts", next_sequence(commit), commit["properties"])
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded and unfinished writes, which no new reader will open."""

@@ -1,6 +1,7 @@
 """Stored tables, control files and the readers of exports."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -91,6 +92,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(folder.removeprefix("file:") in path for path in files)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_an_export_may_be_plain_csv(spark, tmp_path: Path):
     path = tmp_path / "raw_sellers.csv"
     path.write_text('id,zip,city,state\ns1,01234,"two\nlines, ""quoted""",SP\ns2,00007\n')
