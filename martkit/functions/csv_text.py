@@ -41,26 +41,21 @@ def split_records(content: ColumnLike) -> Column:
 
 
 def split_fields(record: ColumnLike) -> Column:
-    """A record's fields as written, still in their quotes."""
+    """A record's fields. Enclosing quotes go and doubled quotes become single."""
     record = as_column(record)
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
-    return F.when(record.contains(QUOTE), quoted).otherwise(F.split(record, ","))
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
+    unquoted = F.transform(written, _unquote)
+    return F.when(record.contains(QUOTE), unquoted).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field's text: enclosing quotes go and doubled quotes become single."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit(QUOTE * 2), F.lit(QUOTE))
     return F.when(field.startswith(QUOTE), inner).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """A field's text, or null when it is missing or empty."""
-    return F.when(~field.isin("", QUOTE * 2), unquote(field))
-
-
 def header_names(content: ColumnLike) -> Column:
     """The names in a file's first record; null if it has no record."""
-    return F.transform(split_fields(F.regexp_substr(content, F.lit(RECORD_PATTERN))), unquote)
+    return split_fields(F.regexp_substr(content, F.lit(RECORD_PATTERN)))
 
 
 def read_as(text: ColumnLike, data_type: DataType) -> Column:

@@ -56,7 +56,7 @@ def skipped_files(files: DataFrame) -> DataFrame:
 
 
 def file_records(files: DataFrame) -> DataFrame:
-    """One row per record: the file's other columns, `record_number` and the quoted `fields`.
+    """One row per record: the file's other columns, `record_number` and its `fields`.
 
     The header is record 0. A broken file, or one without records, gives one row of nulls.
     """
@@ -70,7 +70,8 @@ def file_records(files: DataFrame) -> DataFrame:
 
 def field_at(position: int | Column) -> Column:
     """The value at a position of a `file_records` row; null when missing or empty."""
-    return csv_text.field_value(F.get("fields", position))
+    field = F.get("fields", position)
+    return F.when(field != "", field)
 
 
 def declared_rows(files: DataFrame, schema: StructType) -> DataFrame:

@@ -1,7 +1,10 @@
 """Inspect a delivery before it is loaded: completeness, headers, value types and faulty records."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martkit.functions import csv_text
 from martkit.functions.classifiers import first_label
@@ -10,10 +13,15 @@ from martkit.operators.sizes import MB
 from martkit.sources.schemas import INTEGER, NUMBER, RAW_SCHEMAS, RAW_TABLES, TEXT
 
 
+def _by_table(describe: Callable[[StructType], Column]) -> Column:
+    """A constant that describes the declared schema of the row's table; null if that is unknown."""
+    descriptions = F.array(*map(describe, RAW_SCHEMAS.values()))
+    return F.try_element_at(F.map_from_arrays(F.lit(list(RAW_TABLES)), descriptions), "table_name")
+
+
 def declared_names() -> Column:
     """The declared column names of the row's table; null for an unknown table."""
-    names = F.array(*[F.lit(schema.names) for schema in RAW_SCHEMAS.values()])
-    return F.try_element_at(F.map_from_arrays(F.lit(list(RAW_TABLES)), names), F.col("table_name"))
+    return _by_table(lambda schema: F.lit(schema.names))
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -129,16 +137,27 @@ def infer_types(files: DataFrame) -> DataFrame:
 
 
 def _first_bad_number() -> Column:
-    """The name and text of the record's first unreadable number; null if there is none."""
-    findings = []
-    for table_name, schema in RAW_SCHEMAS.items():
-        for position, column in enumerate(schema):
-            if column.dataType != TEXT:
-                text = field_at(position)
-                unreadable = text.isNotNull() & csv_text.read_as(text, column.dataType).isNull()
-                finding = F.struct(F.lit(column.name).alias("name"), text.alias("text"))
-                findings.append(F.when((F.col("table_name") == table_name) & unreadable, finding))
-    return F.coalesce(*findings)
+    """The `position` and `name` of the record's first unreadable number; null if there is none."""
+
+    def is_unreadable(column: Column) -> Column:
+        text = field_at(column["position"])
+        whole, real = csv_text.read_as(text, INTEGER), csv_text.read_as(text, NUMBER)
+        return text.isNotNull() & F.when(column["is_whole"], whole).otherwise(real).isNull()
+
+    return F.get(F.filter(_by_table(_number_columns), is_unreadable), 0)
+
+
+def _number_columns(schema: StructType) -> Column:
+    columns = [
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(column.name).alias("name"),
+            F.lit(column.dataType == INTEGER).alias("is_whole"),
+        )
+        for position, column in enumerate(schema)
+        if column.dataType != TEXT
+    ]
+    return F.array(*columns)
 
 
 def faulty_records(files: DataFrame) -> DataFrame:
@@ -171,6 +190,6 @@ def faulty_records(files: DataFrame) -> DataFrame:
         fault.alias("fault"),
         width.cast("bigint").alias("field_count"),
         F.col("bad.name").alias("column_name"),
-        F.col("bad.text").alias("bad_value"),
-        F.transform("fields", csv_text.unquote).alias("fields"),
+        field_at(F.col("bad.position")).alias("bad_value"),
+        "fields",
     )

@@ -123,10 +123,7 @@ def test_csv_text_is_split_as_the_standard_library_splits_it(apply):
         return csv_line(fields[: draw.randint(1, 4)]) + draw.choice(["\n", "\r\n", "\r\n\n"])
 
     def split(content: str):
-        records = csv_text.split_records(content)
-        return F.transform(
-            records, lambda r: F.transform(csv_text.split_fields(r), csv_text.unquote)
-        )
+        return F.transform(csv_text.split_records(content), csv_text.split_fields)
 
     files = ["".join(record() for _ in range(draw.randrange(4))) for _ in range(500)]
     files.append(csv_line(['a"\n' * 40_000, "end"]))
