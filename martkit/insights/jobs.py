@@ -52,6 +52,12 @@ def payment_success(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.payment_outcomes(models["stg_payments"], models["stg_orders"])
 
 
+def installment_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread payments over their installments to show each month's receipts and receivables."""
+    models = Models.over(spark, source_dir)
+    return sales.cash_flow(models["stg_payments"], models["stg_orders"])
+
+
 def top_categories_by_state(spark: SparkSession, source_dir: str, count: int = 3) -> DataFrame:
     """List the categories that sell the most units in each customer state."""
     models = Models.over(spark, source_dir)

@@ -39,6 +39,7 @@ def neighbourhoods(origins: DataFrame, places: DataFrame, radius_km: float) -> D
         filed.groupBy("level", "parent", "node").agg(
             *[F.min(axis).alias(f"{axis}_min") for axis in AXES],
             *[F.max(axis).alias(f"{axis}_max") for axis in AXES],
+            F.min(F.struct(*AXES)).alias("witness"),
             F.count_if("has_one_place").alias("residents"),
             F.min("member").alias("member"),
         )
@@ -127,15 +128,17 @@ def _nodes_within(start: DataFrame, cells: DataFrame, radius_km: float) -> DataF
 
 
 def _nearest(start: DataFrame, cells: DataFrame) -> DataFrame:
-    """Open only the cells that begin no further away than some other cell ends."""
-    near, far = _box_distances()
+    """Open only the cells that begin within `bound`, the distance to some cell's witness place."""
+    near, _ = _box_distances()
+    to_witness = F.sqrt(sum((F.col(f"witness.{a}") - F.col(a)) ** 2 for a in AXES)) + MARGIN_KM
     position = [name for name in start.columns if name != "parent"]
-    walk = start
+    walk = start.withColumn("bound", F.lit(math.inf))
     for level in range(1, PLACE_LEVEL):
         walk = (
             join(walk, cells.where(F.col("level") == level), "parent")
-            .select(*position, "node.cell", near.alias("near"), far.alias("far"))
-            .withColumn("bound", F.min("far").over(Window.partitionBy("origin")))
+            .where(near <= F.col("bound"))
+            .select(*position, "node.cell", near.alias("near"), to_witness.alias("bound"))
+            .withColumn("bound", F.min("bound").over(Window.partitionBy("origin")))
             .where("near <= bound")
             .select(*position, F.col("cell").alias("parent"), "bound")
         )

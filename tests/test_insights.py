@@ -60,6 +60,16 @@ def test_revenue_classes_change_exactly_at_their_limits(spark, tmp_path):
     ]
 
 
+def test_installments_add_up_to_the_payment(spark, tmp_path):
+    payment = {"order_id": "o", "payment_installments": 3, "payment_value": 100}
+    export = write_export(tmp_path, raw_orders=[order("o", "11-30")] * 2, raw_payments=[payment])
+    assert rows_of(jobs.installment_cash_flow(spark, export)) == [
+        (date(2024, 11, 1), None, 100, 33.34, 66.66),
+        (date(2024, 12, 1), None, 0, 33.33, 33.33),
+        (date(2025, 1, 1), None, 0, 33.33, 0),
+    ]
+
+
 def test_a_hub_goes_to_the_majority_whatever_the_stray_points(spark, tmp_path):
     points = [("big", -23), ("big", -23), ("big", 48), ("big", -999), ("small", -20)]
     export = write_export(
