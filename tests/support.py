@@ -46,7 +46,8 @@ def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 def by_sql(source_dir: str, name: str) -> pa.Table:
     """What the plain SQL of this name returns."""
-    return duckdb_over(source_dir).sql(plain_sql.statement(name)).to_arrow_table()
+    with duckdb_over(source_dir) as database:
+        return database.sql(plain_sql.statement(name)).to_arrow_table()
 
 
 def add_file(source_dir: Path, name: str, rows: list[dict]) -> None:
