@@ -46,6 +46,11 @@ class Location:
         fs, path = self._resolve()
         fs.deleteOnExit(path)
 
+    def delete(self) -> None:
+        """Remove this path and all below it. Only for what this run made."""
+        fs, path = self._resolve()
+        fs.delete(path, True)
+
     def size(self) -> int:
         """The file's length in bytes."""
         fs, path = self._resolve()

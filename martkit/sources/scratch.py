@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.session import using_settings
 from martkit.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -33,8 +39,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is preferred to `checkpoint()` because its readers prune columns, and because the
     planner sees the true size when it chooses a join.
     """
-    spark = rows.sparkSession
-    step = fresh_location(spark, "step")
-    rows.write.parquet(step.path)
+    step = fresh_location(rows.sparkSession, "step")
+    stored = _write(rows, step)
     step.delete_on_exit()
-    return spark.read.schema(rows.schema).parquet(step.path)
+    return stored
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like `materialize` whose copies last only until the block ends.
+
+    Each query's shuffle files are released as soon as it has finished, so a job of many steps
+    needs the disk of its largest step and not of all together.
+    """
+    own_folder = fresh_location(spark, "work")
+    try:
+        with using_settings(spark, RELEASE_SHUFFLES):
+            yield lambda rows: _write(rows, own_folder / uuid.uuid4().hex)
+    finally:
+        own_folder.delete()
+
+
+def _write(rows: DataFrame, place: Location) -> DataFrame:
+    rows.write.parquet(place.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(place.path)
