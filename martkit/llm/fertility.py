@@ -2,7 +2,7 @@
 
 Public vocabularies were fitted to ordinary text, so they cut junk differently: shouting and symbol
 noise take many short tokens, damaged encodings fall back to bytes, and repetition has little token
-entropy. What is ordinary depends on the language, so the limits follow each language's medians.
+entropy. What is ordinary depends on the language, so each has limits from its own quartiles.
 """
 
 from collections.abc import Sequence
@@ -45,15 +45,18 @@ EVEN_TOKENS = 128
 class Bands:
     """How far a text may lie from the medians of its language or script.
 
-    Characters per token may be lower or higher by a factor. Texts under `steady_words` words
-    measure less steadily, and their factors widen with the fourth root of the shortfall.
+    Characters per token may be lower or higher by so many interquartile ranges, a range counting
+    as at least `least_spread` of the median. Texts under `steady_words` words measure less
+    steadily, and their limits widen with the square root of the shortfall. The share of raw bytes
+    may be higher by a fixed amount, and evenness lower by a factor.
     """
 
-    shorter_tokens: float = 1.22
-    longer_tokens: float = 1.6
+    shorter_tokens: float = 3.0
+    longer_tokens: float = 8.0
+    least_spread: float = 0.025
+    steady_words: int = 200
     extra_byte_fallback: float = 0.1
-    least_evenness: float = 0.7
-    steady_words: int = 100
+    least_evenness: float = 0.6
     min_documents: int = 10
 
 
@@ -80,11 +83,16 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
 def typical_fertility(measured: DataFrame, min_documents: int) -> DataFrame:
     """The medians of every `band` (language or script) with enough texts that pass the base rules.
 
-    Copies count once. Measures are rounded first, so a median needs memory for a few thousand
-    values only, however many texts a language has.
+    `spread` is the interquartile range of characters per token. Copies count once. Measures are
+    rounded first, so a quantile needs memory for a few thousand values only, however many texts a
+    language has.
     """
     distinct = measured.where(~_base_failed()).drop("doc_id").distinct()
-    medians = F.struct(*[F.median(F.round(name, 2)).alias(name) for name in FERTILITY])
+    quartiles = F.percentile(F.round("chars_per_token", 2), [0.25, 0.75])
+    medians = F.struct(
+        *[F.median(F.round(name, 2)).alias(name) for name in FERTILITY],
+        (quartiles[1] - quartiles[0]).alias("spread"),
+    )
     return (
         distinct.withColumn("band", F.explode(F.array(_band("lang"), _band("script"))))
         .groupBy("band")
@@ -112,14 +120,15 @@ def judge_quality(
         norms = typical.select("band", F.struct("band", "typical.*").alias(f"of_{kind}"))
         rows = join(rows.withColumn("band", _band(kind)), norms, "band", "left")
     norm = F.coalesce("of_lang", "of_script")
-    leeway = F.pow(F.greatest(bands.steady_words / F.col("n_words"), F.lit(1.0)), 0.25)
-    ratio = F.col("chars_per_token") / norm["chars_per_token"]
+    leeway = F.sqrt(F.greatest(F.try_divide(F.lit(bands.steady_words), "n_words"), F.lit(1.0)))
+    spread = F.greatest(norm["spread"], bands.least_spread * norm["chars_per_token"])
+    departure = F.try_divide(F.col("chars_per_token") - norm["chars_per_token"], spread * leeway)
     extra_bytes = F.col("byte_fallback_share") - norm["byte_fallback_share"]
     reason = (
         F.when(_base_failed(), "base rules")
         .when(extra_bytes > bands.extra_byte_fallback, "byte fallback")
-        .when(ratio < F.pow(bands.shorter_tokens, -leeway), "short tokens")
-        .when(ratio > F.pow(bands.longer_tokens, leeway), "long tokens")
+        .when(departure < -bands.shorter_tokens, "short tokens")
+        .when(departure > bands.longer_tokens, "long tokens")
         .when(F.col("evenness") < bands.least_evenness * norm["evenness"], "low entropy")
     )
     return rows.select(
