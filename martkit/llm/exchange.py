@@ -48,7 +48,7 @@ def _move(word: int, bigrams: np.ndarray, classes: np.ndarray, pairs: np.ndarray
         pairs[target, target] += sign * doubled
 
     place(home, -1)
-    now, inner, sizes = _x_log_x(pairs), pairs.diagonal(), pairs.sum(axis=1)
+    now, inner, sizes = _x_log_x(pairs), pairs.diagonal(), pairs.sum(axis=1) + ahead
     gain = (_x_log_x(pairs + after) - now).sum(axis=1)
     gain += (_x_log_x(pairs + ahead[:, None]) - now).sum(axis=0)
     # A class's own cell takes its row's and its column's share at once.
