@@ -1,19 +1,18 @@
 """Equi-joins that share a hot key among many tasks.
 
-A side is broadcast only when its size has been checked, by Spark or by `fits_broadcast`.
+A side is broadcast only when its size has been checked, by Spark or by counting its rows.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.basics import is_true, whole_quotient
-from martkit.operators.frequent import hot_keys
-from martkit.operators.sizes import SINGLE_TASK_BYTES, file_bytes, fits_broadcast
+from martkit.functions.basics import whole_quotient
+from martkit.operators.sizes import broadcast_limit, sized, table_bytes
+from martkit.sources.scratch import materialize
 
-ROUTE, SALT, COPIES = "_route", "_salt", "_copies"
+ROUTE, SALT, SALTS, COPIES = "_route", "_salt", "_salts", "_copies"
 
 ROWS_PER_SALT = 200_000
 
@@ -48,20 +47,27 @@ def left_join_repeated(
 ) -> DataFrame:
     """Left join to a table whose key should be unique but may repeat without limit.
 
-    Spark never splits the right side of a left join, so that side's hot keys are salted: their
-    rows are dealt out over many salts, and each left row of such a key is offered to every salt.
+    One scan counts that table's rows and bytes by key. It is broadcast if it is small, and never
+    otherwise. Spark never splits the right side of a left join, so all its hot keys are salted:
+    their rows are dealt out over many salts, and each left row of such a key is offered to every
+    salt.
     """
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), key, "left")
-    hot = hot_keys(right, key, rows_per_salt)
-    if not hot:
-        return join(left, right, key, "left")
-    is_hot = is_true(F.col(key).isin(list(hot)))
-    salts = salt_count(key, hot, rows_per_salt)
-    offered = left.where(is_hot).withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    dealt = _deal(right.where(is_hot), salts, rows_per_salt)
-    ordinary = join(left.where(~is_hot), right.where(~is_hot), key, "left")
-    return ordinary.unionByName(join(offered, dealt, [key, SALT]).drop(SALT))
+    right = right.where(F.col(key).isNotNull())
+    groups = right.groupBy(key).agg(F.count("*").alias("rows"), table_bytes(right).alias("bytes"))
+    size, largest = (value or 0 for value in groups.agg(F.sum("bytes"), F.max("rows")).first())
+    if largest <= rows_per_salt:
+        if size <= broadcast_limit(right.sparkSession):
+            return left.join(F.broadcast(right), key, "left")
+        return join(left, right.hint("merge"), key, "left")
+
+    salts = F.ceil(F.col("rows") / rows_per_salt).cast("int").alias(SALTS)
+    hot = sized(materialize(groups.where(F.col("rows") > rows_per_salt).select(key, salts)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1))
+    offered = join(left, hot, key).withColumn(SALT, every_salt).drop(SALTS)
+    dealt = _deal(join(right, hot, key), F.col(SALTS), rows_per_salt).drop(SALTS)
+    cold_left, cold_right = (join(side, hot, key, "left_anti") for side in (left, right))
+    ordinary = join(cold_left, cold_right.hint("merge"), key, "left")
+    return ordinary.unionByName(join(offered, dealt.hint("merge"), [key, SALT]).drop(SALT))
 
 
 def key_filter(chosen: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
@@ -69,23 +75,10 @@ def key_filter(chosen: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
 
     A few keys are broadcast, so that picking them out of a large table doesn't shuffle it.
     """
-    keys = chosen.select(key)
-    if fits_broadcast(keys):
-        keys = F.broadcast(keys)
-    elif file_bytes(keys) > SINGLE_TASK_BYTES:
-        keys = keys.distinct()
+    keys = sized(chosen.select(key).distinct())
     return lambda rows: join(rows, keys, key, "left_semi").select(*rows.columns)
 
 
-def salt_count(key: str, row_counts: dict, rows_per_salt: int) -> Column:
-    """How many salts a row's key is spread over: 1 unless `row_counts` names it."""
-    if not row_counts:
-        return F.lit(1)
-    salts = [math.ceil(rows / rows_per_salt) for rows in row_counts.values()]
-    by_key = F.map_from_arrays(F.lit(list(row_counts)), F.lit(salts))
-    return F.coalesce(F.try_element_at(by_key, F.col(key)), F.lit(1))
-
-
 def _deal(rows: DataFrame, salts: Column, rows_per_salt: int) -> DataFrame:
     """Give rows salts that depend on their values alone, so that a retried task agrees.
 

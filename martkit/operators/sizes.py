@@ -1,32 +1,19 @@
-"""Measure a DataFrame before deciding how to move it."""
+"""Measure a DataFrame before deciding how to move it.
 
-import math
-from urllib.parse import unquote
+File sizes are no guide, since repeated rows compress to almost nothing. Rows are counted instead.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructType
 
 from martkit.functions.basics import quoted
-from martkit.sources.files import Location
 
 MB = 2**20
 FIXED_WIDTH_BYTES = 8
-MAX_FILES_TO_MEASURE = 256
 
-SINGLE_TASK_BYTES = 32 * MB
 # A hash table is several times its values' size, so a small heap lowers the limit.
 BROADCAST_BYTES, BROADCAST_HEAP_SHARE = 96 * MB, 0.02
-# Below this range of file sizes Spark broadcasts by itself; above it nothing will fit.
-WORTH_MEASURING = (4 * MB, 1024 * MB)
-
-
-def file_bytes(rows: DataFrame) -> float:
-    """The size of the files behind `rows`; infinite if there are none to go by, or very many."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= MAX_FILES_TO_MEASURE:
-        return math.inf
-    return sum(Location(rows.sparkSession, unquote(uri)).size() for uri in files)
 
 
 def row_bytes(schema: StructType) -> Column:
@@ -40,15 +27,20 @@ def row_bytes(schema: StructType) -> Column:
     return F.expr(" + ".join(["0L", *widths]))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether counting proves `rows` small, where Spark's guess from file sizes would say no."""
-    smallest, largest = WORTH_MEASURING
-    if not smallest < file_bytes(rows) <= largest:
-        return False
-    overhead = FIXED_WIDTH_BYTES * len(rows.columns)
-    size = rows.agg(F.sum(row_bytes(rows.schema) + overhead)).first()[0] or 0
-    heap = rows.sparkSession._jvm.Runtime.getRuntime().maxMemory()
-    return size <= min(BROADCAST_BYTES, heap * BROADCAST_HEAP_SHARE)
+def table_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the size in memory of flat rows."""
+    return F.sum(row_bytes(rows.schema) + FIXED_WIDTH_BYTES * len(rows.columns))
+
+
+def broadcast_limit(spark: SparkSession) -> float:
+    heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    return min(BROADCAST_BYTES, heap * BROADCAST_HEAP_SHARE)
+
+
+def sized(rows: DataFrame) -> DataFrame:
+    """Measure one side of a join. It is then broadcast if it is small, and never otherwise."""
+    size = rows.agg(table_bytes(rows)).first()[0] or 0
+    return rows.hint("broadcast" if size <= broadcast_limit(rows.sparkSession) else "merge")
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martkit.functions.basics import quoted
 from martkit.operators.joins import join
-from martkit.operators.sizes import fits_broadcast
+from martkit.operators.sizes import sized
 from martkit.sources.files import Journal, Location, next_sequence
 from martkit.sources.scratch import fresh_location
 
@@ -52,8 +53,7 @@ class StoredTable:
         rows = keep(self._scan(commit["parts"], schema))
         if commit["patches"]:
             key, patches = commit["key"], self._scan(commit["patches"], schema)
-            patched = patches.select(*key)
-            patched = F.broadcast(patched) if fits_broadcast(patched) else patched
+            patched = sized(patches.select(*key))
             rows, patches = join(rows, patched, key, "left_anti", nulls_match=True), keep(patches)
             if len(commit["patches"]) > 1:
                 newest = patches.groupBy(*key).agg(F.max(WRITE).alias(WRITE))
@@ -61,18 +61,44 @@ class StoredTable:
             rows = rows.unionByName(patches.where(F.col(REMOVED).isNull()))
         return rows.select(*schema.names)
 
+    def as_sql(self, without: Sequence[str] = ()) -> str:
+        """A query for the rows as of now, for a table from which no keys have been removed."""
+        commit = self._commits.latest()
+        names = StructType.fromJson(commit["schema"]).names
+        columns = ", ".join(quoted(name) for name in names if name not in without)
+
+        def scan(folder: str) -> str:
+            return f"SELECT {columns} FROM parquet.{quoted((self.location / folder).qualified())}"
+
+        query = " UNION ALL ".join(map(scan, commit["parts"]))
+        for patch in map(scan, commit["patches"]):
+            same = " AND ".join(f"a.{name} <=> b.{name}" for name in map(quoted, commit["key"]))
+            query = f"SELECT * FROM ({query}) a ANTI JOIN ({patch}) b ON {same} UNION ALL {patch}"
+        return query
+
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), properties: dict | None = None
     ) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
+        sequence = next_sequence(self._commits.latest())
+        self.switch(self.stage(rows, partition_by, properties), sequence)
+        return self.read()
+
+    def stage(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), properties: dict | None = None
+    ) -> dict:
+        """Write `rows` where no reader looks yet, and return the commit for `switch`."""
         layout = {
             "schema": rows.schema.jsonValue(),
             "partition_by": list(partition_by),
             "parts": [],
             "patches": [],
         }
-        self._commit(rows, layout, "parts", next_sequence(self._commits.latest()), properties)
-        return self.read()
+        return self._write(rows, layout, "parts", next_sequence(self._commits.latest()), properties)
+
+    def switch(self, commit: dict, sequence: int | None = None) -> None:
+        """Make staged rows the whole table."""
+        self._commits.append(commit, sequence)
 
     def append(
         self, rows: DataFrame, partition_by: Sequence[str] = (), properties: dict | None = None
@@ -128,10 +154,14 @@ class StoredTable:
     def _commit(
         self, rows: DataFrame, layout: dict, role: str, sequence: int, properties: dict | None
     ) -> None:
+        self.switch(self._write(rows, layout, role, sequence, properties), sequence)
+
+    def _write(
+        self, rows: DataFrame, layout: dict, role: str, sequence: int, properties: dict | None
+    ) -> dict:
         folder = f"{WRITE}={sequence:010d}-{uuid.uuid4().hex}"
         rows.write.parquet((self.location / folder).path, partitionBy=layout["partition_by"])
-        commit = {**layout, role: [*layout[role], folder], "properties": properties or {}}
-        self._commits.append(commit, sequence)
+        return {**layout, role: [*layout[role], folder], "properties": properties or {}}
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         columns = StructType(list(schema)).add(REMOVED, "boolean").add(WRITE, "string")

@@ -9,15 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.ingest.delivery import delivered_files
-from martkit.sources.exports import Export
-from martkit.sources.files import Journal
 from martkit.sources.tables import Warehouse
 from martkit.streaming import orders, reviews, sales
 from martkit.streaming.runner import (
     FILES_PER_BATCH,
     computed_once,
     feed_table,
-    run_to_present,
     stream_table,
     upserting,
 )
@@ -74,7 +71,8 @@ def stream_overdue_orders(
     alerts = warehouse.table(LAYER, "overdue_alerts")
     sink = partial(orders.update_alerts, alerts, warehouse.table(LAYER, "open_orders"))
     changes = stream_table(spark, source_dir, "order_changes", files_per_batch)
-    return feed_table(orders.deadlines(changes), "update", computed_once(sink), alerts)
+    feed_table(orders.deadlines(changes), "update", computed_once(sink), alerts)
+    return orders.current_alerts(alerts)
 
 
 def stream_seller_sales(
@@ -111,12 +109,11 @@ def stream_delivery_reviews(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Record each negative review written within 30 days of delivery, whichever arrives first."""
-    target = Warehouse(spark, output_dir).root / LAYER / "bad_delivery_reviews"
-    matches = reviews.bad_reviews_after_delivery(
+    warehouse = Warehouse(spark, output_dir)
+    matches = warehouse.table(LAYER, "bad_delivery_reviews")
+    sink = partial(reviews.append_matches, matches, warehouse.table(LAYER, "delivery_events"))
+    events = reviews.deliveries_and_complaints(
         stream_table(spark, source_dir, "raw_orders", files_per_batch),
         stream_table(spark, source_dir, "raw_reviews", files_per_batch),
-        plan=reviews.salting_plan(Export(spark, source_dir), Journal(target / "_salting")),
     )
-    writer = matches.writeStream.format("parquet").option("path", target.path)
-    run_to_present(writer, target / "_checkpoint")
-    return spark.read.schema(matches.schema).parquet(target.path)
+    return feed_table(events, "append", computed_once(sink), matches)

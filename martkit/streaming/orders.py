@@ -107,6 +107,7 @@ def update_alerts(
 
     The feed's latest time is the clock. Orders that are still open are kept on a watch list and
     checked against it after every batch, so they fall overdue without a change of their own.
+    Only alerts that are new or whose order changed are written.
     """
     before = F.lit(alerts.properties().get("clock")).cast("timestamp_ntz")
     now = batch.agg(F.greatest(F.max("seen_at"), before).cast("string")).first()[0]
@@ -115,9 +116,14 @@ def update_alerts(
     promised = batch.where("order_id IS NOT NULL AND due_at IS NOT NULL").drop("seen_at")
     closed = promised.where("closed_at IS NOT NULL")
     open_orders.upsert(promised.where("closed_at IS NULL"), ["order_id"], closed, progress)
-    overdue = (
-        closed.unionByName(open_orders.read())
-        .withColumn("overdue_hours", elapsed_hours("due_at", F.coalesce("closed_at", clock)))
-        .where("overdue_hours > 0")
-    )
-    alerts.upsert(overdue, ["order_id"], closed.where("closed_at <= due_at"), progress)
+    overdue = promised.where(F.col("due_at") < F.coalesce("closed_at", clock))
+    expired = open_orders.read().where((F.col("due_at") >= before) & (F.col("due_at") < clock))
+    changed = overdue.unionByName(expired).distinct()
+    alerts.upsert(changed, ["order_id"], closed.where("closed_at <= due_at"), progress)
+
+
+def current_alerts(alerts: StoredTable) -> DataFrame:
+    """The stored alerts with their `overdue_hours`, up to the stored clock for open orders."""
+    clock = F.lit(alerts.properties().get("clock")).cast("timestamp_ntz")
+    hours = elapsed_hours("due_at", F.coalesce("closed_at", clock))
+    return alerts.read().withColumn("overdue_hours", hours)

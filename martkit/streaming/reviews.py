@@ -1,75 +1,67 @@
-"""Join the streams of deliveries and of reviews."""
+"""Match the streams of deliveries and of reviews.
+
+Either side may come first and any time later, so nothing can ever be forgotten. A stateful join
+would hold all of an order's rows in one partition for good, and can't be split when an order turns
+hot. Both sides are therefore kept in a table, and each batch is matched by ordinary joins, which
+adaptive execution splits as it finds them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.commerce import LOWEST_SCORE, NEGATIVE_UP_TO
 from martkit.functions.times import calendar_days, parse_time
-from martkit.operators.frequent import hot_keys
-from martkit.operators.joins import ROWS_PER_SALT, salt_count
-from martkit.sources.exports import Tables
-from martkit.sources.files import Journal
+from martkit.operators.joins import join, key_filter
 from martkit.sources.schemas import DELIVERED_AT
+from martkit.sources.tables import StoredTable
+from martkit.streaming.runner import lacks_batch
 
-SIDES = ("raw_orders", "raw_reviews")
-
+WITHIN_DAYS = 30
+DELIVERY = ("order_id", "customer_id", "delivered_at")
+COMPLAINT = ("order_id", "review_id", "review_score", "reviewed_at")
 
-def salting_plan(sources: Tables, journal: Journal, rows_per_salt: int = ROWS_PER_SALT) -> dict:
-    """The orders that dominate either side's backlog when the stream first starts.
 
-    Adaptive execution can't split a stateful join, so these are salted. The plan is stored,
-    because a stream's state keys must stay the same for as long as its checkpoint lives.
-    """
-    return journal.latest() or journal.append(
-        {
-            "rows_per_salt": rows_per_salt,
-            **{side: hot_keys(sources[side], "order_id", rows_per_salt) for side in SIDES},
-        }
+def deliveries_and_complaints(raw_orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:
+    """Both sides as one stream of events, each with either `delivered_at` or `reviewed_at`."""
+    deliveries = raw_orders.withColumn("delivered_at", parse_time(DELIVERED_AT))
+    complaints = raw_reviews.where(
+        F.col("review_score").between(LOWEST_SCORE, NEGATIVE_UP_TO)
+    ).withColumn("reviewed_at", parse_time("review_creation_date"))
+    return (
+        deliveries.select(*DELIVERY)
+        .unionByName(complaints.select(*COMPLAINT), allowMissingColumns=True)
+        .where("order_id IS NOT NULL AND coalesce(delivered_at, reviewed_at) IS NOT NULL")
     )
 
 
-def _salted(rows: DataFrame, own_side: str, plan: dict) -> DataFrame:
-    """Draw the row's own salt from its place in its file, and take all of the other side's."""
-    place = F.hash("_metadata.file_name", "_metadata.row_index")
-    for side in sorted(SIDES, key=lambda name: name != own_side):
-        salts = salt_count("order_id", plan[side], plan["rows_per_salt"])
-        one, every = F.pmod(place, salts), F.explode(F.sequence(F.lit(0), salts - 1))
-        rows = rows.withColumn(f"{side}_salt", one if side == own_side else every)
-    return rows
-
-
 def bad_reviews_after_delivery(
-    raw_orders: DataFrame, raw_reviews: DataFrame, within_days: int = 30, plan: dict | None = None
+    deliveries: DataFrame, complaints: DataFrame, within_days: int = WITHIN_DAYS
 ) -> DataFrame:
-    """Pairs of a delivery and a negative review of that order written within `within_days`.
-
-    Either side may come first and any time later, so there is no watermark; both are narrowed
-    before the join to keep its state small. A `salting_plan` needs Parquet file sources.
-    """
-    keys = ["order_id"]
-    if plan and any(plan[side] for side in SIDES):
-        keys += [f"{side}_salt" for side in SIDES]
-        raw_orders = _salted(raw_orders, "raw_orders", plan)
-        raw_reviews = _salted(raw_reviews, "raw_reviews", plan)
-    deliveries = raw_orders.select(
-        *keys, "customer_id", parse_time(DELIVERED_AT).alias("delivered_at")
-    ).where("order_id IS NOT NULL AND delivered_at IS NOT NULL")
-    complaints = (
-        raw_reviews.where(F.col("review_score").between(LOWEST_SCORE, NEGATIVE_UP_TO))
-        .select(
-            *keys,
-            "review_id",
-            "review_score",
-            parse_time("review_creation_date").alias("reviewed_at"),
-        )
-        .where("order_id IS NOT NULL AND reviewed_at IS NOT NULL")
-    )
+    """Pairs of a delivery event and a negative review of that order within `within_days`."""
+    delivered = deliveries.select(*DELIVERY).where("delivered_at IS NOT NULL")
+    reviewed = complaints.select(*COMPLAINT).where("reviewed_at IS NOT NULL")
     delay = calendar_days("delivered_at", "reviewed_at")
     return (
-        deliveries.join(complaints, keys)
+        join(delivered, reviewed, "order_id")
         .where(delay.between(0, within_days))
         .select(
             "order_id", "customer_id", "review_id", "review_score", "delivered_at", "reviewed_at"
         )
         .withColumn("delay_days", delay)
     )
+
+
+def append_matches(
+    matches: StoredTable, events: StoredTable, batch: DataFrame, batch_id: int
+) -> None:
+    """Append the pairs that this batch completes, and only then remember its events."""
+    progress = {"batch": batch_id}
+    if lacks_batch(matches, batch_id):
+        found = bad_reviews_after_delivery(batch, batch)
+        if events.exists():
+            earlier = events.read(keep=key_filter(batch, "order_id"))
+            for sides in ((batch, earlier), (earlier, batch)):
+                found = found.union(bad_reviews_after_delivery(*sides))
+        matches.append(found, properties=progress)
+    if lacks_batch(events, batch_id):
+        events.append(batch, properties=progress)

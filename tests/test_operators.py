@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
 
@@ -56,7 +57,6 @@ def test_salting_a_repeated_right_key_changes_no_row(spark):
 
 def test_only_a_measured_side_is_broadcast(spark, monkeypatch):
     keys, rows = materialize(spark.range(100)), spark.range(1000)
-    monkeypatch.setattr(sizes, "WORTH_MEASURING", (0, sizes.MB))
     for limit, expected in ((10_000, True), (1_000, False)):
         monkeypatch.setattr(sizes, "BROADCAST_BYTES", limit)
         for result in (left_join_repeated(rows, keys, "id"), key_filter(keys, "id")(rows)):
@@ -64,6 +64,16 @@ def test_only_a_measured_side_is_broadcast(spark, monkeypatch):
         assert result.count() == 100
 
 
+def test_copies_that_compress_to_nothing_are_split_and_not_broadcast(spark):
+    copies = materialize(spark.range(20_000_000).select(F.lit("hot").alias("key"), F.lit(1)))
+    left = literal_rows(spark, [("hot",), ("lost",)], "key string")
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        by_task = left_join_repeated(left, copies, "key").groupBy(F.spark_partition_id()).count()
+        plan, rows = executed_plan(by_task), [count for _, count in by_task.collect()]
+    assert sum(rows) == 20_000_001 and max(rows) < 4_000_000
+    assert all("SortMerge" in line for line in plan.splitlines() if re.search("Join.*_salt#", line))
+
+
 def test_rank_all(spark, draw):
     rows = [(number, draw.randrange(5)) for number in range(300)]
     ranked = rank_all(literal_rows(spark, rows, "id int, v int"), [F.desc("v"), "id"])

@@ -6,10 +6,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from martkit.sources.exports import Export
-from martkit.sources.files import Journal
 from martkit.sources.tables import Warehouse
-from martkit.streaming import jobs, reviews
+from martkit.streaming import jobs
 from tests.awkward import awkward_tables
 from tests.support import add_file, assert_same, by_sql, rows_of, stop_at_commit, write_export
 
@@ -66,7 +64,10 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_change(spark, t
 
     assert after(1, 2, "quiet", "shipped") == []
     assert after(2, 11, None, "created") == [("quiet", 24)]
-    assert after(3, 9, "quiet", "Delivered") == []
+    assert after(3, 12, None, "created") == [("quiet", 48)]
+    newest = max((tmp_path / "out" / "live" / "overdue_alerts").glob("_write=*"))
+    assert spark.read.parquet(str(newest)).isEmpty()
+    assert after(4, 9, "quiet", "Delivered") == []
 
 
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
@@ -74,18 +75,19 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     assert rows_of(jobs.stream_daily_status_counts(spark, tmp_path)) == []
 
 
-def test_matches_do_not_depend_on_arrival_order_or_salting(spark, awkward_dir, tmp_path):
+def test_matches_do_not_depend_on_arrival_order_or_a_stop(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     inbox, out = tmp_path / "in", tmp_path / "out"
-    journal = Journal(Warehouse(spark, out).root / "live" / "bad_delivery_reviews" / "_salting")
-    plan = reviews.salting_plan(Export(spark, awkward_dir), journal)
-    hot = {row["order_id"]: 3 for row in TABLES["raw_orders"][::2] if row["order_id"]}
-    journal.append(plan | {"rows_per_salt": 1, "raw_orders": hot, "raw_reviews": hot})
-    for orders, scores in zip(pieces("raw_orders", 2), pieces("raw_reviews", 2), strict=True):
+    for orders, scores in zip(pieces("raw_orders", 3), pieces("raw_reviews", 3), strict=True):
         add_file(inbox, "raw_orders", orders)
         add_file(inbox, "raw_reviews", scores)
-        result = jobs.stream_delivery_reviews(spark, inbox, out)
+    stop_at_commit(monkeypatch, "bad_delivery_reviews", 2, after=True)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        jobs.stream_delivery_reviews(spark, inbox, out, files_per_batch=1)
+    result = jobs.stream_delivery_reviews(spark, inbox, out, files_per_batch=1)
     expected = by_sql(awkward_dir, "stream_delivery_reviews")
-    assert set(expected["order_id"].to_pylist()) & set(hot)
+    assert len(expected)
     assert_same(result, expected)
 
 
