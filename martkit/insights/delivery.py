@@ -10,6 +10,7 @@ from martkit.functions.commerce import has_failed, is_valid_score
 from martkit.functions.exact import from_cents, sum_money, to_cents
 from martkit.functions.times import calendar_days, day_of, elapsed_hours, month_of
 from martkit.models.rollups import order_review_totals
+from martkit.models.rollups import item_totals
 from martkit.operators.joins import join
 from martkit.operators.quantiles import exact_quantiles
 from martkit.sources.schemas import DELIVERED_AT, ORDER_STEPS, PROMISED, PURCHASED, SHIPPED
@@ -92,16 +93,20 @@ def rolling_scorecard(items: DataFrame, orders: DataFrame, days: int = 30) -> Da
     running sums over at most one row per calendar day. An order with several purchase dates
     leaves early when it enters again, which keeps the distinct count exact.
     """
+    units = item_totals(items, "order_id", "seller_id", "shipping_limit_date")
+    bought = orders.where(F.col(PURCHASED).isNotNull())
+    headers = bought.groupBy("order_id", day_of(PURCHASED).alias("sold"), SHIPPED).count()
     late = F.col(SHIPPED) > F.col("shipping_limit_date")
+    pairs = F.col("item_count") * F.col("count")
     measures = {
-        "units": F.count("*"),
-        "cents": F.coalesce(F.sum(to_cents("price")), F.lit(0)),
-        "late": F.count_if(late),
-        "timed": F.count(late),
+        "units": F.sum(pairs),
+        "cents": F.coalesce(F.sum(F.col("price_cents") * F.col("count")), F.lit(0)),
+        "late": F.sum(F.when(late, pairs).otherwise(0)),
+        "timed": F.sum(F.when(late.isNotNull(), pairs).otherwise(0)),
     }
     sales = (
-        join(items, orders.where(F.col(PURCHASED).isNotNull()), "order_id")
-        .groupBy("seller_id", "order_id", day_of(PURCHASED).alias("sold"))
+        join(units, headers, "order_id")
+        .groupBy("seller_id", "order_id", "sold")
         .agg(*[total.alias(name) for name, total in measures.items()])
         .withColumn(
             "sold_again",

@@ -25,12 +25,23 @@ def lanes(
     sellers: DataFrame,
     locations: DataFrame,
 ) -> DataFrame:
-    """Per seller state and customer state: units, revenue, freight and mean distance."""
-    senders = locate(sellers, "seller", locations, "left")
-    receivers = join(orders, locate(customers, "customer", locations, "left"), "customer_id")
+    """Per seller state and customer state: units, revenue, freight and mean distance.
+
+    Repeated rows multiply, but they meet as counts and are never paired.
+    """
+
+    def addresses(rows: DataFrame, party: str) -> DataFrame:
+        columns = [f"{party}_{name}" for name in ("id", "zip_code_prefix", "state")]
+        counted = rows.groupBy(columns).agg(F.count("*").alias(f"{party}_rows"))
+        return locate(counted, party, locations, "left")
+
+    senders = addresses(sellers, "seller")
+    headers = orders.groupBy("order_id", "customer_id").agg(F.count("*").alias("order_rows"))
+    receivers = join(headers, addresses(customers, "customer"), "customer_id")
     parcels = join(item_totals(items, "order_id", "seller_id"), senders, "seller_id")
     km = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
-    units = F.col("item_count")
+    copies = F.col("seller_rows") * F.col("order_rows") * F.col("customer_rows")
+    units = F.col("item_count") * copies
     both_located = F.col("seller_lat").isNotNull() & F.col("customer_lat").isNotNull()
     located = F.sum(F.when(both_located, units).otherwise(0))
     return (
@@ -38,8 +49,8 @@ def lanes(
         .groupBy("seller_state", "customer_state")
         .agg(
             F.sum(units).alias("items_sold"),
-            from_cents(F.sum("price_cents")).alias("revenue"),
-            from_cents(F.sum("freight_cents")).alias("freight"),
+            from_cents(F.sum(F.col("price_cents") * copies)).alias("revenue"),
+            from_cents(F.sum(F.col("freight_cents") * copies)).alias("freight"),
             located.alias("located_items"),
             F.try_divide(F.sum(km * units), located).alias("avg_distance_km"),
         )

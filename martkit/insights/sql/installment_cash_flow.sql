@@ -1,11 +1,14 @@
 -- uses: stg_payments, stg_orders
 WITH installments AS (
-    SELECT *, unnest(range(n)) AS step
+    SELECT
+        *,
+        n <= date_diff('month', first_month, DATE '9999-12-01') + 1 AS fits,
+        unnest(range(if(fits, n, 1))) AS step
     FROM (
         SELECT
             *,
             (payment_value * 100)::BIGINT AS cents,
-            if(payment_installments BETWEEN 1 AND 120, payment_installments, 1) AS n
+            greatest(payment_installments, 1) AS n
         FROM stg_payments
     )
     JOIN (
@@ -20,7 +23,8 @@ SELECT
     (first_month + to_months(step))::DATE AS month,
     payment_type,
     sum(if(step = 0, cents, 0)) / 100 AS billed,
-    sum(cents // n + if(step = 0, cents % n, 0)) / 100 AS due,
-    sum(cents // n * (n - 1 - step)) / 100 AS outstanding
+    sum(if(fits, cents // n + if(step = 0, cents % n, 0), 0)) / 100 AS due,
+    sum(if(fits, 0, cents)) / 100 AS unscheduled,
+    sum(if(fits, cents // n * (n - 1 - step), cents)) / 100 AS outstanding
 FROM installments
 GROUP BY ALL
