@@ -2,10 +2,12 @@
 
 A journey has two legs. Handling, until the carrier's pickup, depends on the seller. Transit
 depends on the distance and on the state it goes to. Both are learned on a log scale, with each
-seller and state drawn toward the average until it has a record. Their sum is then calibrated
-against the outcome in question.
+seller and state drawn toward the average until it has a record. An order is expected to be
+as slow as the slowest of its sellers' parcels. That sum is calibrated against the outcome in
+question, which also learns how far the parcel of the order's first item sets the pace instead.
 """
 
+import sys
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -18,7 +20,7 @@ from martkit.functions.geo import great_circle_km
 from martkit.functions.times import calendar_days, day_of, elapsed_hours
 from martkit.insights.geography import locate
 from martkit.learning.linear import Features, LinearModel, fit_least_squares, fit_log_odds
-from martkit.operators.joins import join
+from martkit.operators.joins import join, left_join_repeated
 from martkit.sources.schemas import DELIVERED_AT, PROMISED, PURCHASED, SHIPPED
 from martkit.sources.scratch import materialize
 from martkit.sources.tables import StoredTable
@@ -27,7 +29,6 @@ from martkit.sources.tables import StoredTable
 LEGS = {"handling": ("seller_id", 1), "transit": ("customer_state", 5)}
 USUAL_PROMISE_DAYS = 15
 LOCAL_KM = 300
-LONGEST_PREDICTION_DAYS = 3650
 
 
 def journeys(
@@ -37,7 +38,10 @@ def journeys(
     sellers: DataFrame,
     locations: DataFrame,
 ) -> DataFrame:
-    """One row per order: its earliest times, the seller of its first item, and the way between."""
+    """One row per order and seller: the order's earliest times, and the parcel's way.
+
+    The parcel with the order's first item `leads`, and the order's times go on its record.
+    """
 
     def places(rows: DataFrame, party: str) -> DataFrame:
         state = F.trim(f"{party}_state").alias(f"{party}_state")
@@ -48,14 +52,16 @@ def journeys(
     earliest = ("customer_id", PURCHASED, SHIPPED, DELIVERED_AT, PROMISED)
     position = F.struct(F.col("order_item_id").isNull(), "order_item_id", "seller_id")
     sold = items.where("seller_id IS NOT NULL")
-    senders = sold.groupBy("order_id").agg(F.min_by("seller_id", position).alias("seller_id"))
+    leaders = sold.groupBy("order_id").agg(F.min_by("seller_id", position).alias("leader"))
+    senders = sold.select("order_id", "seller_id").distinct()
     rows = orders.groupBy("order_id").agg(*[F.min(name).alias(name) for name in earliest])
-    rows = rows.join(senders, "order_id", "left")
+    rows = left_join_repeated(rows.join(leaders, "order_id", "left"), senders, "order_id")
     rows = join(rows, places(customers, "customer"), "customer_id", "left")
     return join(rows, places(sellers, "seller"), "seller_id", "left").select(
         "order_id",
         *earliest[1:],
         "seller_id",
+        F.col("seller_id").eqNullSafe(F.col("leader")).alias("leads"),
         "customer_state",
         is_true(F.col("seller_state") == F.col("customer_state")).alias("same_state"),
         great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng").alias("km"),
@@ -102,8 +108,9 @@ def _route_features() -> Features:
 def _outcome_features() -> Features:
     return {
         "log_expected_to_promised": F.log1p("expected_days") - _log_promise(),
+        "log_leading_to_slowest": F.log1p("leading_days") - F.log1p("expected_days"),
         "log_promise": _log_promise(),
-        "seller_novelty": 1 / (1 + F.col("handling_record")),
+        "seller_novelty": 1 / (1 + F.col("leading_record")),
     }
 
 
@@ -121,7 +128,7 @@ OUTCOMES = {
     "predicted_days": Outcome(
         fit_least_squares,
         lambda: F.log1p(actual_days()),
-        lambda s: F.least(F.expm1(F.greatest(s, F.lit(0))), F.lit(LONGEST_PREDICTION_DAYS)),
+        lambda s: F.least(F.expm1(F.greatest(s, F.lit(0))), F.lit(sys.float_info.max)),
     ),
     "late_probability": Outcome(fit_log_odds, is_late, lambda score: 1 / (1 + F.exp(-score))),
 }
@@ -143,12 +150,11 @@ class DeliveryModel:
         usual_handling = ended.agg(F.avg(_log_days(PURCHASED, SHIPPED))).first()[0]
         handling = LinearModel(usual_handling or 0.0)
         transit = fit_least_squares(ended, _route_features(), _log_days(SHIPPED, DELIVERED_AT))
-        ended = ended.withColumns(
-            {
-                "handling_residual": _log_days(PURCHASED, SHIPPED) - handling({}),
-                "transit_residual": _log_days(SHIPPED, DELIVERED_AT) - transit(_route_features()),
-            }
-        )
+        residuals = {
+            "handling_residual": _log_days(PURCHASED, SHIPPED) - handling({}),
+            "transit_residual": _log_days(SHIPPED, DELIVERED_AT) - transit(_route_features()),
+        }
+        ended = ended.withColumns({n: F.when(F.col("leads"), r) for n, r in residuals.items()})
         observations = [
             F.struct(
                 F.lit(leg).alias("leg"),
@@ -178,7 +184,7 @@ class DeliveryModel:
         return cls(stored["outcome"], records=records, **parts)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the outcome column to `journeys`, from nothing but what is known at purchase."""
+        """Each order's slowest journey and its outcome, from only what is known at purchase."""
         unseen = rows.withColumns({f"{leg}_residual": F.lit(None).cast("double") for leg in LEGS})
         prediction = OUTCOMES[self.outcome].from_score(self.calibration(_outcome_features()))
         expected = _with_expected_days(unseen, self.handling, self.transit, self.records)
@@ -188,7 +194,10 @@ class DeliveryModel:
 def _with_expected_days(
     rows: DataFrame, handling: LinearModel, transit: LinearModel, records: DataFrame
 ) -> DataFrame:
-    """Add both legs up. A training order is taken out of its own seller's and state's record."""
+    """Add both legs up, and keep each order's slowest journey.
+
+    A training journey is taken out of its own seller's and state's record.
+    """
     days = F.lit(0.0)
     for (leg, (key, assumed)), model in zip(LEGS.items(), (handling, transit), strict=True):
         own = F.col(f"{leg}_residual")
@@ -201,4 +210,10 @@ def _with_expected_days(
             .drop("leg", "orders", "residual_sum")
         )
         days += F.exp(model(_route_features()) + F.col(f"{leg}_effect"))
-    return rows.withColumn("expected_days", days)
+    slowest = F.max_by(F.struct("*"), F.struct("expected_days", "seller_id")).alias("journey")
+    by_order = rows.withColumn("expected_days", days).groupBy("order_id")
+    return by_order.agg(
+        slowest,
+        F.max_by("expected_days", "leads").alias("leading_days"),
+        F.max_by("handling_record", "leads").alias("leading_record"),
+    ).select("journey.*", "leading_days", "leading_record")

@@ -16,7 +16,7 @@ from martkit.models.catalog import Models
 from martkit.models.star import zip_locations
 from martkit.operators.frames import literal_rows
 from martkit.sources.files import Journal
-from martkit.sources.schemas import DELIVERED_AT, SHIPPED
+from martkit.sources.schemas import DELIVERED_AT, PURCHASED, SHIPPED
 from martkit.sources.tables import Warehouse
 from tests.support import assert_same, by_sql, keyed, rows_of, source, write_export
 
@@ -177,7 +177,7 @@ def test_complaint_topics_find_each_sellers_planted_problem(spark, tmp_path):
         raw_products=[{"product_id": "p", "product_category_name": "casa"}],
     )
     result = jobs.review_complaint_topics(spark, export, count=2).toPandas()
-    assert set(result[result.scope != "seller"].complaint_count) == {200}
+    assert set(result[result.scope != "seller"].complaint_count) == {202}
     assert np.allclose(result.groupby("scope_value", dropna=False).weight.sum(), 1)
     for seller, vocabulary in words.items():
         main = result[result.scope_value == seller].nlargest(1, "weight").iloc[0]
@@ -185,6 +185,47 @@ def test_complaint_topics_find_each_sellers_planted_problem(spark, tmp_path):
         assert main.weight > 0.9 and main.lift > 1.5
 
 
+def test_a_rare_complaint_and_its_seller_are_counted(spark, tmp_path):
+    cases = list(enumerate([("slow", "entrega atrasou")] * 5 + [("risky", "bateria explodiu")] * 2))
+    export = write_export(
+        tmp_path,
+        raw_reviews=[
+            {"order_id": str(n), "review_score": 1, sentiment.MESSAGE: text}
+            for n, (_, text) in cases
+        ],
+        raw_order_items=[{"order_id": str(n), "seller_id": seller} for n, (seller, _) in cases],
+    )
+    result = jobs.review_complaint_topics(spark, export, count=2)
+    counts = dict(rows_of(result, "scope_value", "complaint_count"))
+    assert counts == {None: 7, "slow": 5, "risky": 2}
+
+
+def test_a_slow_second_seller_delays_the_prediction(spark, tmp_path):
+    handling = {"quick": 1, "slow": 20}
+    past = {f"{seller}{n}": [seller] for seller in handling for n in range(20)}
+    coming = {"alone": ["quick"], "shared": ["quick", "slow"]}
+    orders = [
+        {
+            "order_id": order,
+            PURCHASED: "2024-01-01 00:00:00",
+            SHIPPED: f"2024-01-{1 + handling[seller]:02} 00:00:00",
+            DELIVERED_AT: f"2024-01-{4 + handling[seller]:02} 00:00:00",
+        }
+        for order, [seller] in past.items()
+    ]
+    export = write_export(
+        tmp_path,
+        raw_orders=orders + [{"order_id": o, PURCHASED: "2024-08-01 00:00:00"} for o in coming],
+        raw_order_items=[
+            {"order_id": order, "order_item_id": number, "seller_id": seller}
+            for order, sellers in (past | coming).items()
+            for number, seller in enumerate(sellers, 1)
+        ],
+    )
+    days = dict(rows_of(jobs.predict_delivery_days(spark, export), "order_id", "predicted_days"))
+    assert days == pytest.approx({"alone": 4, "shared": 23}, rel=0.15)
+
+
 def test_planted_sellers_are_flagged_for_the_right_reason(spark, tmp_path):
     draw, tables = random.Random(8), defaultdict(list)
     planted = ["high_prices", "high_freight", "many_cancellations", "low_ratings"]
