@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -23,9 +24,9 @@ JOB_PACKAGES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of every package's `jobs` module, by name."""
-    modules = [import_module(f"martkit.{package}.jobs") for package in JOB_PACKAGES]
+    modules = [import_module(f"martkit.{package}.jobs") for package in packages]
     return {
         name: job
         for module in modules
@@ -34,11 +35,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword arguments."""
     parser = argparse.ArgumentParser(prog="martkit", description="Run a warehouse job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -48,6 +49,8 @@ def build_parser() -> argparse.ArgumentParser:
             flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
             if isinstance(default, bool):
                 command.add_argument(flag, action="store_true")
+            elif isinstance(default, dict):
+                command.add_argument(flag, type=json.loads, default=default, help="a JSON object")
             else:
                 kind = int if isinstance(default, int) else str
                 command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
@@ -56,8 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
+    options = vars(build_parser(packages).parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     result = job(get_session(), **options)

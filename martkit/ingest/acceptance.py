@@ -6,6 +6,7 @@ from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row
 
+from martkit.ingest.delivery import unless_known, with_valid_dates
 from martkit.ingest.inspection import audit_files, inventory
 from martkit.operators.frames import literal_rows
 from martkit.sources.tables import Warehouse
@@ -23,10 +24,12 @@ def accept_delivery(
     """Store each file's audit and the delivery's JSON metadata, and return the inventory.
 
     Missing tables show in the `complete` column and the log. With `require_complete` they also
-    raise `IncompleteDelivery`, after everything has been recorded.
+    raise `IncompleteDelivery`, after everything has been recorded. Files that are unchanged
+    since the last run keep their audits and aren't parsed again.
     """
-    audited = warehouse.table("quality", "delivered_files").replace(audit_files(files))
-    table = inventory(audited)
+    audits = warehouse.table("quality", "delivered_files")
+    known = audits.read() if audits.exists() else None
+    table = inventory(audits.replace(unless_known(with_valid_dates(files), known, audit_files)))
     entries = sorted(table.collect())  # nine rows per load date
     by_day = groupby(entries, attrgetter("load_date"))
     loads = {str(day): _describe_load(list(rows)) for day, rows in by_day}

@@ -1,51 +1,109 @@
 """Bronze tables: the declared schemas applied to the raw zone's CSV files as they are read."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from martkit.functions.numbers import read_as
 from martkit.ingest.delivery import declared_rows
-from martkit.ingest.raw_zone import RawZone
+from martkit.ingest.raw_zone import Load, RawZone
+from martkit.ingest.streams import IRREGULAR, PLAIN, uri_of
+from martkit.ingest.upload import FILE_SUFFIX
 from martkit.operators.frames import literal_rows, union_all
-from martkit.sources.exports import Tables
+from martkit.session import run_concurrently
+from martkit.sources.descriptions import described
+from martkit.sources.exports import CSV_OPTIONS, Tables
 from martkit.sources.schemas import RAW_SCHEMAS, RAW_TABLES, TEXT
+from martkit.sources.tables import Warehouse
 
 
-def read_deliveries(zone: RawZone, table_name: str, paths: Collection[str]) -> DataFrame:
-    """The records in some of a table's delivery folders, with their `load_date`."""
-    spark = zone.location.spark
-    if paths:
-        reader = spark.read.option("basePath", (zone.location / table_name).path)
-        files = reader.text(list(paths), wholetext=True).select(
-            F.make_date("year", "month", "day").alias("load_date"), F.col("value").alias("content")
-        )
-    else:
-        files = literal_rows(spark, [], "load_date date, content string")
-    return declared_rows(files, RAW_SCHEMAS[table_name])
+def read_loads(zone: RawZone, table_name: str, loads: Sequence[Load]) -> DataFrame:
+    """The records of some of a table's loads, with their `load_date`. Files are read as streams."""
+    schema, parts = RAW_SCHEMAS[table_name], []
+    if any(load.plain_files for load in loads):
+        parts.append(_read_plain(zone, table_name, loads))
+    if irregular := [load for load in loads if load.irregular_files]:
+        path = F.concat_ws("/", F.lit(uri_of(zone.location)), "folder", "name").alias("path")
+        files = zone.files_of(irregular).where(F.col("form") == IRREGULAR)
+        tasks = zone.location.spark.sparkContext.defaultParallelism
+        content = F.lit(None).cast("string").alias("content")
+        files = files.select(F.col("load_date").cast("date"), content, path).repartition(tasks)
+        parts.append(declared_rows(files, schema))
+    dated = StructType([*StructType.fromDDL("load_date date"), *schema])
+    return union_all(parts or [literal_rows(zone.location.spark, [], dated)])
+
+
+def _read_plain(zone: RawZone, table_name: str, loads: Sequence[Load]) -> DataFrame:
+    """Use Spark's CSV reader with line feeds as the only line ends.
+
+    It then leaves quoted line breaks as they are, and the carriage return of a CRLF on the last
+    field. No value in a plain file ends in one, so it can be trimmed.
+    """
+    schema = RAW_SCHEMAS[table_name]
+    reader = zone.location.spark.read.options(
+        basePath=(zone.location / table_name).path,
+        pathGlobFilter=f"*.{PLAIN}{FILE_SUFFIX}",
+        lineSep="\n",
+        **CSV_OPTIONS,
+    )
+    as_text = ", ".join(f"{name} string" for name in schema.names)
+    folders = [(zone.location / load.path).path for load in loads if load.plain_files]
+    rows = reader.csv(folders, as_text)
+    if len(rows.inputFiles()) != sum(load.plain_files for load in loads):
+        current = zone.files_of(loads).select(F.concat_ws("/", "folder", "name").alias("file"))
+        file = F.substring_index("_metadata.file_path", "/", -5)
+        rows = rows.withColumn("file", file).join(current, "file", "left_semi")
+
+    def value(name: str) -> Column:
+        text = F.rtrim(name, F.lit("\r"))
+        return read_as(F.when(text != "", text), schema[name].dataType).alias(name)
+
+    is_empty_line = F.col(schema.names[0]).eqNullSafe("\r")
+    load_date = F.make_date("year", "month", "day").alias("load_date")
+    return rows.where(~is_empty_line).select(load_date, *map(value, schema.names))
 
 
 def read_bronze(zone: RawZone, table_name: str) -> DataFrame:
     """Every load of a table, with its `load_date`. A filter on that skips other days' files."""
-    return read_deliveries(zone, table_name, zone.loads().get(table_name, {}).values())
+    loads = [load for load in zone.loads() if load.table_name == table_name]
+    return read_loads(zone, table_name, loads)
 
 
-def register_bronze(
-    zone: RawZone, prefix: str = "bronze_", latest_only: bool = False, up_to: date | None = None
-) -> Tables:
-    """Create or replace the session's nine bronze tables, named `<prefix><table>`.
+def register_bronze(zone: RawZone, prefix: str = "bronze_") -> Tables:
+    """Create or replace the nine tables `<prefix><table>` over all loads.
 
-    Each load is a full export, so a warehouse is built with `latest_only`: every table then
-    shows just its own last load on or before `up_to`.
+    Other sessions of the application find them under the same names in `global_temp`.
     """
-    loads, tables = zone.loads(up_to), {}
-    for name in RAW_TABLES:
-        paths = list(loads.get(name, {}).values())
-        rows = read_deliveries(zone, name, paths[-1:] if latest_only else paths)
+    spark = zone.location.spark
+
+    def register(name: str) -> DataFrame:
+        rows = read_bronze(zone, name)
         rows.createOrReplaceTempView(prefix + name)
-        tables[name] = zone.location.spark.table(prefix + name)
-    return tables
+        rows.createOrReplaceGlobalTempView(prefix + name)
+        return spark.table(prefix + name)
+
+    return {name: register(name) for name in RAW_TABLES}
+
+
+def store_latest_loads(warehouse: Warehouse, up_to: date | None = None) -> Tables:
+    """Parse each table's last load on or before `up_to` into the warehouse's bronze layer.
+
+    Each load is a full export. One that the layer already holds isn't parsed again.
+    """
+    zone = RawZone.of(warehouse)
+
+    def store(name: str) -> DataFrame:
+        loads, table = zone.latest_load(name, up_to), warehouse.table("bronze", name)
+        note = {"loads": [[load.load_date, load.digest] for load in loads]}
+        if table.properties() != note:
+            rows = read_loads(zone, name, loads).drop("load_date")
+            table.replace(described(name, rows), properties=note)
+        return table.read()
+
+    return dict(zip(RAW_TABLES, run_concurrently(warehouse.spark, store, RAW_TABLES), strict=True))
 
 
 def bronze_control_totals(tables: Tables) -> DataFrame:

@@ -1,46 +1,83 @@
-"""Delivered files as rows (`file_id`, `load_date`, `table_name`, `content`), and their records."""
+"""Delivered files as rows, and their records.
 
+A row has the `FILE_KEY` columns, the file's size in `bytes`, and its `content` or its `path`. The
+fingerprint changes whenever the file may have changed.
+"""
+
+from collections.abc import Callable, Mapping
 from datetime import date
+from urllib.parse import quote
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martkit.functions import csv_text
-from martkit.functions.classifiers import first_label
+from martkit.functions.numbers import read_as
 from martkit.functions.times import parse_date
+from martkit.ingest import streams
+from martkit.operators.frames import literal_rows
 from martkit.operators.sizes import spread
 from martkit.sources.exports import Export
+from martkit.sources.files import Location
 from martkit.sources.schemas import RAW_TABLES
 
+FILE_KEY = ["file_id", "load_date", "table_name", "fingerprint"]
+FILE_NAMES = {f"{name.removeprefix('raw_')}.csv": name for name in RAW_TABLES}
+
+
+def as_load_date(value: date | str | None) -> date:
+    """The date, or today's. Text must be a real date written yyyy-MM-dd."""
+    if isinstance(value, str) and date.fromisoformat(value).isoformat() != value:
+        raise ValueError(f"the load date {value!r} isn't written yyyy-MM-dd")
+    return date.fromisoformat(value) if isinstance(value, str) else value or date.today()
+
 
 def delivered_files(
-    spark: SparkSession, source_dir: str, load_date: date | None = None
+    spark: SparkSession,
+    source_dir: str,
+    load_date: date | str | None = None,
+    mapping: Mapping[str, str] = FILE_NAMES,
 ) -> DataFrame:
-    """The folder's `csv_files` table, or else its loose CSV files as the load of one day."""
+    """The folder's `csv_files` table, or else its mapped loose files as the load of one day."""
     export = Export(spark, source_dir)
-    if (export.folder / "csv_files.parquet").exists():
-        return spread(export["csv_files"], "file_id")
-    return read_download_folder(spark, source_dir, load_date or date.today())
+    if not (export.folder / "csv_files.parquet").exists():
+        listed = list_delivery_folder(spark, source_dir, as_load_date(load_date), mapping)
+        return listed.where("table_name IS NOT NULL").drop("file_name")
+    return spread(export["csv_files"], "file_id").withColumns(
+        {
+            "fingerprint": F.xxhash64("content"),
+            "bytes": F.octet_length("content").cast("bigint"),
+            "path": F.lit(None).cast("string"),
+        }
+    )
 
 
-def read_download_folder(spark: SparkSession, folder: str, load_date: date) -> DataFrame:
-    """Treat a folder's CSV files as one delivery. Spark doesn't list files of zero bytes.
+def list_delivery_folder(
+    spark: SparkSession, folder: str, load_date: date, mapping: Mapping[str, str] = FILE_NAMES
+) -> DataFrame:
+    """The CSV files in and below a folder, empty ones too, each with its `file_name`.
 
-    A file belongs to the table whose subject its name mentions, the longest match winning, so
-    `shop_order_items_1.csv` goes to `raw_order_items`. Other files keep their own name.
+    `mapping` gives the table of each exact file name. Other files have no `table_name`.
     """
-    files = spark.read.format("binaryFile").load(f"{folder}/*.csv")
-    stem = F.regexp_extract("path", r"([^/]*)\.csv$", 1)
-    subjects = {name.removeprefix("raw_").removesuffix("s"): name for name in RAW_TABLES}
-    longest_first = sorted(subjects, key=len, reverse=True)
-    table = first_label([(stem.contains(subject), subjects[subject]) for subject in longest_first])
-    day = F.lit(load_date.isoformat())
-    return files.select(
-        F.xxhash64(day, stem).alias("file_id"),
+    uri = streams.uri_of(Location(spark, str(folder)))
+    fs, root = streams.resolve(uri)
+    rows = [
+        (quote(f.path[len(root) :]), f.base_name, mapping.get(f.base_name), f.size, f.mtime_ns)
+        for f in fs.get_file_info(FileSelector(root, recursive=True))
+        if f.is_file and (f.base_name in mapping or f.extension.lower() == "csv")
+    ]
+    schema = "place string, file_name string, table_name string, bytes bigint, modified bigint"
+    day, path = F.lit(load_date.isoformat()), F.concat(F.lit(uri), "place")
+    return spread(literal_rows(spark, rows, schema)).select(
+        F.xxhash64(day, "place").alias("file_id"),
         day.alias("load_date"),
-        F.coalesce(table, stem).alias("table_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        "table_name",
+        F.xxhash64(path, "bytes", "modified").alias("fingerprint"),
+        "bytes",
+        "file_name",
+        F.lit(None).cast("string").alias("content"),
+        path.alias("path"),
     )
 
 
@@ -49,23 +86,40 @@ def with_valid_dates(files: DataFrame) -> DataFrame:
     return files.withColumn("load_date", parse_date("load_date")).where("load_date IS NOT NULL")
 
 
-def skipped_files(files: DataFrame) -> DataFrame:
-    """The files that no reader takes, each with its `reason`."""
-    judged = files.withColumn("reason", csv_text.breakage("content")).drop("content")
-    return judged.where("reason IS NOT NULL")
+def unless_known(
+    files: DataFrame, known: DataFrame | None, work: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """One result per file: from `known` if the file is unchanged since, and else from `work`."""
+    if known is None:
+        return work(files)
+    reused = known.join(files.select(FILE_KEY), FILE_KEY, "left_semi")
+    return work(files.join(known.select(FILE_KEY), FILE_KEY, "left_anti")).unionByName(reused)
+
+
+def file_headers(files: DataFrame) -> DataFrame:
+    """Each file's other columns and its `header`, null if it has no record."""
+    return streams.map_files(files, streams.header_row, "header array<string>")
+
+
+def file_shapes(files: DataFrame) -> DataFrame:
+    """Each file's other columns, its `form`, `column_count`, `row_count` and `widest` record."""
+    shape = "form string, column_count bigint, row_count bigint, widest bigint"
+    return streams.map_files(files, streams.shape_row, shape)
+
+
+def skipped_files(shapes: DataFrame) -> DataFrame:
+    """Of files with their `form`, those that no reader takes, each with its `reason`."""
+    return shapes.where(F.col("form").isin(*streams.BROKEN)).withColumnRenamed("form", "reason")
 
 
 def file_records(files: DataFrame) -> DataFrame:
     """One row per record: the file's other columns, `record_number` and its `fields`.
 
-    The header is record 0. A broken file, or one without records, gives one row of nulls.
+    The header is record 0, and a broken file gives one row of nulls. Spark's own reader can't
+    number records or say how many fields they had, so the standard library's is used.
     """
-    records = F.when(csv_text.breakage("content").isNull(), csv_text.split_records("content"))
-    kept = [name for name in files.columns if name != "content"]
-    numbered = files.select(*kept, F.posexplode_outer(records).alias("record_number", "record"))
-    # As a generator's output the fields are split once; a filter would repeat a plain expression.
-    fields = F.explode(F.array(csv_text.split_fields("record")))
-    return numbered.select(*kept, "record_number", fields.alias("fields"))
+    schema = "record_number bigint, fields array<string>"
+    return streams.map_files(files.drop("fingerprint", "bytes"), streams.record_rows, schema)
 
 
 def field_at(position: int | Column) -> Column:
@@ -81,7 +135,7 @@ def declared_rows(files: DataFrame, schema: StructType) -> DataFrame:
     are null, and extra fields are dropped.
     """
     columns = {
-        column.name: csv_text.read_as(field_at(position), column.dataType)
+        column.name: read_as(field_at(position), column.dataType)
         for position, column in enumerate(schema)
     }
     records = file_records(files).where("record_number > 0")

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martkit.functions import csv_text
 from martkit.functions.classifiers import first_label
-from martkit.ingest.delivery import field_at, file_records, with_valid_dates
+from martkit.functions.numbers import read_as
+from martkit.ingest.delivery import field_at, file_headers, file_records, file_shapes
+from martkit.ingest.streams import UNBALANCED
+from martkit.operators.joins import join
 from martkit.operators.sizes import MB
 from martkit.sources.schemas import INTEGER, NUMBER, RAW_SCHEMAS, RAW_TABLES, TEXT
 
@@ -25,27 +27,14 @@ def declared_names() -> Column:
 
 
 def audit_files(files: DataFrame) -> DataFrame:
-    """Per validly dated file: its size and shape, and an `error` message if it doesn't parse."""
-    measured = with_valid_dates(files).withColumns(
-        {"bytes": F.octet_length("content"), "breakage": csv_text.breakage("content")}
-    )
-    width = F.array_size("fields")
-    shapes = (
-        file_records(measured)
-        .groupBy("file_id", "load_date", "table_name", "bytes", "breakage")
-        .agg(
-            F.max("record_number").alias("row_count"),
-            F.max(F.when(F.col("record_number") == 0, width)).alias("column_count"),
-            F.max(width).alias("widest"),
-        )
-    )
+    """Per file: its size and shape, and an `error` message if it doesn't parse."""
     overlong = F.format_string("a record has %d fields, the header %d", "widest", "column_count")
     error = (
-        F.when(F.col("breakage") == "unbalanced_quotes", "a quoted field is never closed")
+        F.when(F.col("form") == UNBALANCED, "a quoted field is never closed")
         .when(F.col("column_count").isNull(), "there is no header")
         .when(F.col("widest") > F.col("column_count"), overlong)
     )
-    return shapes.withColumn("error", error).drop("breakage", "widest")
+    return file_shapes(files).withColumn("error", error).drop("form", "widest")
 
 
 def inventory(audited_files: DataFrame) -> DataFrame:
@@ -92,9 +81,7 @@ def compare_headers(files: DataFrame) -> DataFrame:
         "changed",
     )
     extra = F.when(declared.isNotNull(), F.filter(header, lambda n: ~F.array_contains(declared, n)))
-    named = files.withColumns(
-        {"header": csv_text.header_names("content"), "declared": declared_names()}
-    )
+    named = file_headers(files).withColumn("declared", declared_names())
     return named.select(
         "file_id",
         "load_date",
@@ -115,18 +102,16 @@ def infer_types(files: DataFrame) -> DataFrame:
             (F.array_position(header, name) - 1).cast("int").alias("position"),
         ),
     )
-    headed = files.withColumn("header", csv_text.header_names("content")).select(
-        "load_date", "table_name", first_fields.alias("columns"), "content"
-    )
+    layouts = file_headers(files).select("file_id", first_fields.alias("columns"))
     cells = (
-        file_records(headed)
+        join(file_records(files), layouts, "file_id")
         .where("record_number IS NOT NULL")
         .select("*", F.inline("columns"))
         .withColumn("value", F.when(F.col("record_number") > 0, field_at(F.col("position"))))
     )
     width = (
-        F.when(csv_text.read_as("value", INTEGER).isNotNull(), 0)
-        .when(csv_text.read_as("value", NUMBER).isNotNull(), 1)
+        F.when(read_as("value", INTEGER).isNotNull(), 0)
+        .when(read_as("value", NUMBER).isNotNull(), 1)
         .when(F.col("value").isNotNull(), 2)
     )
     widest = F.max(width)
@@ -141,7 +126,7 @@ def _first_bad_number() -> Column:
 
     def is_unreadable(column: Column) -> Column:
         text = field_at(column["position"])
-        whole, real = csv_text.read_as(text, INTEGER), csv_text.read_as(text, NUMBER)
+        whole, real = read_as(text, INTEGER), read_as(text, NUMBER)
         return text.isNotNull() & F.when(column["is_whole"], whole).otherwise(real).isNull()
 
     return F.get(F.filter(_by_table(_number_columns), is_unreadable), 0)
@@ -166,19 +151,19 @@ def faulty_records(files: DataFrame) -> DataFrame:
         "file_id",
         "table_name",
         F.array_size(declared_names()).alias("declared_width"),
-        csv_text.breakage("content").isNotNull().alias("broken"),
         "content",
+        "path",
     )
     width = F.array_size("fields")
     too_long = width > F.col("declared_width")
     records = (
         file_records(known)
-        .where("broken OR record_number > 0")
+        .where("record_number IS DISTINCT FROM 0")
         .withColumn("bad", F.explode(F.array(F.when(~too_long, _first_bad_number()))))
     )
     fault = first_label(
         [
-            (F.col("broken"), "broken_file"),
+            (F.col("record_number").isNull(), "broken_file"),
             (too_long, "extra_fields"),
             (F.col("bad").isNotNull(), "bad_number"),
         ]

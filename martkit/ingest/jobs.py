@@ -1,10 +1,17 @@
-"""Jobs over delivered files: a `csv_files` table in `source_dir`, or its loose CSV files."""
+"""Jobs over delivered files: a `csv_files` table in `source_dir`, or its loose CSV files.
+
+Loose files are the delivery of `load_date`, today by default, and `mapping` gives the table of
+each file name.
+"""
+
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.ingest import bronze, inspection
+from martkit.ingest import bronze, folders, inspection
 from martkit.ingest.acceptance import accept_delivery
-from martkit.ingest.delivery import delivered_files, skipped_files
+from martkit.ingest.delivery import FILE_NAMES, delivered_files, file_shapes, skipped_files
 from martkit.ingest.raw_zone import RawZone
 from martkit.sources.tables import Warehouse
 
@@ -18,23 +25,48 @@ def source_inventory(
     source_dir: str,
     output_dir: str | None = None,
     require_complete: bool = False,
+    load_date: date | str | None = None,
+    mapping: Mapping[str, str] = FILE_NAMES,
 ) -> DataFrame:
     """Take stock of each load: which tables came, whether they parse and how large they are."""
-    files = delivered_files(spark, source_dir)
+    files = delivered_files(spark, source_dir, load_date, mapping)
     return accept_delivery(files, Warehouse(spark, output_dir), require_complete)
 
 
-def land_raw_zone(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def land_raw_zone(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    load_date: date | str | None = None,
+    mapping: Mapping[str, str] = FILE_NAMES,
+) -> DataFrame:
     """Archive delivered files unchanged by table and load date, with a manifest for each date."""
-    return _raw_zone(spark, output_dir).land(delivered_files(spark, source_dir))
+    return _raw_zone(spark, output_dir).land(delivered_files(spark, source_dir, load_date, mapping))
+
+
+def load_delivery_folder(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    load_date: date | str | None = None,
+    mapping: Mapping[str, str] = FILE_NAMES,
+) -> DataFrame:
+    """Backfill or correct one date from loose files, and list what every date holds and lacks."""
+    zone = _raw_zone(spark, output_dir)
+    folders.load_folder(zone, source_dir, load_date, mapping)
+    return folders.delivery_report(zone)
 
 
 def register_bronze_tables(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    load_date: date | str | None = None,
+    mapping: Mapping[str, str] = FILE_NAMES,
 ) -> DataFrame:
     """Land the delivery, expose it as the nine `bronze_` tables and return their control totals."""
     zone = _raw_zone(spark, output_dir)
-    zone.land(delivered_files(spark, source_dir))
+    zone.land(delivered_files(spark, source_dir, load_date, mapping))
     return bronze.bronze_control_totals(bronze.register_bronze(zone))
 
 
@@ -43,7 +75,7 @@ def read_bronze_reviews(
 ) -> DataFrame:
     """Land the review files and read all their loads back with the free text intact."""
     zone = _raw_zone(spark, output_dir)
-    zone.land(delivered_files(spark, source_dir).where("table_name = 'raw_reviews'"))
+    zone.land(delivered_files(spark, source_dir).where("table_name = 'raw_reviews'"), partial=True)
     return bronze.read_bronze(zone, "raw_reviews")
 
 
@@ -57,7 +89,8 @@ def infer_csv_types(
 ) -> DataFrame:
     """Infer column types from every delivered value, and store the list of skipped files."""
     files = delivered_files(spark, source_dir)
-    Warehouse(spark, output_dir).table("quality", "skipped_files").replace(skipped_files(files))
+    skipped = skipped_files(file_shapes(files).select("file_id", "load_date", "table_name", "form"))
+    Warehouse(spark, output_dir).table("quality", "skipped_files").replace(skipped)
     return inspection.infer_types(files)
 
 

@@ -1,22 +1,28 @@
 """The raw zone: delivered files, untouched, by table and load date.
 
-    <table>/year=2025/month=01/day=31/delivery=<fingerprint>/<file_id>.csv.gz
+    <table>/year=2025/month=01/day=31/<file_id>-<digest>.<form>.csv.gz
+    _landings/<id>/                     the files of one landing, as Parquet
     _manifests/2025-01-31/<sequence>.json
 
-The fingerprint covers all of a table's files for the day. Landing them again finds them in place,
-while a corrected delivery gets a folder of its own. The day's newest manifest names the folder
-that counts, so a reload replaces the day in one step and readers never see half of it.
+A file is named by its content, so it is stored once however often it is delivered. A date's newest
+manifest names the landing that counts for each table. A reload therefore replaces the date in one
+step and readers never see half of it. `superseded_files` lists what a retention job may expire.
 """
 
 import logging
+import uuid
 from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martkit.functions.times import parse_date
-from martkit.ingest.upload import upload
+from martkit.ingest.delivery import FILE_KEY, unless_known
+from martkit.ingest.streams import IRREGULAR, PLAIN
+from martkit.ingest.upload import FILE_SUFFIX, upload
 from martkit.operators.frames import literal_rows
 from martkit.operators.sizes import MB
 from martkit.sources.files import Journal, Location
@@ -24,11 +30,11 @@ from martkit.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-LOAD = ["load_date", "table_name"]
-RESULT_SCHEMA = (
-    "load_date string, table_name string, status string, folder string,"
-    " file_count bigint, size_mb double"
+LANDED = (
+    "file_id bigint, load_date string, table_name string, fingerprint bigint, bytes bigint,"
+    " folder string, name string, form string, error string"
 )
+RESULT_COLUMNS = ("load_date", "table_name", "status", "folder", "file_count", "size_mb")
 
 
 def day_folder(table: Column) -> Column:
@@ -45,6 +51,19 @@ def _safe_folder_name(name: str) -> Column:
     return encoded
 
 
+@dataclass(frozen=True)
+class Load:
+    """A table's current delivery on one date. `digest` changes when its set of files does."""
+
+    load_date: str
+    table_name: str
+    landing: str
+    path: str
+    digest: int
+    plain_files: int
+    irregular_files: int
+
+
 class RawZone:
     """Lands deliveries at a location and says which of them are current."""
 
@@ -58,83 +77,105 @@ class RawZone:
     def manifests(self, load_date: str) -> Journal:
         return Journal(self.location / "_manifests" / load_date)
 
-    def land(self, files: DataFrame) -> DataFrame:
+    def dates(self) -> list[str]:
+        return (self.location / "_manifests").names()
+
+    def land(
+        self, files: DataFrame, partial: bool = False, notes: Mapping[str, dict] | None = None
+    ) -> DataFrame:
         """Land delivered files and write a manifest per date. One row per load date and table.
 
         Its status is 'uploaded', 'rejected' for an invalid date, or 'failed' after a storage
-        error. A failed table keeps its earlier delivery and doesn't hold up the others.
+        error. The files replace their dates' whole deliveries or, if `partial`, only their own
+        tables'. A failed table keeps its earlier delivery and doesn't hold up the others. Files
+        that are current already aren't sent again. `notes` adds entries to the manifests of some
+        dates, which are then replaced even if they have no file.
         """
-        loads = self._plan_loads(files)
-        errors = self._upload(files, [load for load in loads if load.folder])
-        results, by_date = [], defaultdict(dict)
-        for load in loads:
-            key = (load.load_date, load.table_name)
-            status = "rejected" if not load.folder else "failed" if key in errors else "uploaded"
-            results.append((*key, status, load.folder, load.file_count, load.size_mb))
-            if status != "uploaded":
-                log.warning("load %s %s: %s", key, status, errors.get(key, "invalid load date"))
-            if status != "rejected":
-                by_date[load.load_date][load.table_name] = {
-                    "status": status,
-                    "message": errors.get(key),
-                    "path": load.path,
-                    "file_count": load.file_count,
-                    "size_mb": load.size_mb,
-                }
-        for load_date, tables in by_date.items():
-            self._write_manifest(load_date, tables)
-        return literal_rows(files.sparkSession, results, RESULT_SCHEMA)
-
-    def loads(self, up_to: date | None = None) -> dict[str, dict[date, str]]:
-        """For each table, the path of its current delivery on every load date, oldest first."""
-        paths = defaultdict(dict)
-        for name in (self.location / "_manifests").names():
-            load_date = date.fromisoformat(name)
-            if up_to is None or load_date <= up_to:
-                for table_name, path in self._current(name).items():
-                    paths[table_name][load_date] = (self.location / path).path
-        return dict(paths)
-
-    def _current(self, load_date: str) -> dict[str, str]:
+        spark, landing, known = files.sparkSession, uuid.uuid4().hex, None
+        files = files.select(*FILE_KEY, "bytes", "content", "path")
+        folder = day_folder(_safe_folder_name("table_name"))
+        dated, rejected = files.where(folder.isNotNull()), files.where(folder.isNull())
+        if self.dates():
+            known = self.files_of(self.loads(dated.agg(F.collect_set("load_date")).first()[0]))
+        landed = unless_known(dated, known, lambda new: upload(new, self.location, folder))
+        record = (self.location / "_landings" / landing).path
+        landed.unionByName(rejected.drop("content", "path"), True).write.parquet(record)
+
+        loads = _summarize(spark.read.schema(LANDED).parquet(record))
+        by_date = defaultdict(list, {load_date: [] for load_date in notes or ()})
+        for load in loads.where("status != 'rejected'").collect():  # the manifests' entries
+            by_date[load.load_date].append(load)
+        for load_date, entries in by_date.items():
+            manifest = self._manifest(load_date, landing, sorted(entries), partial)
+            self.manifests(load_date).append(manifest | (notes or {}).get(load_date, {}))
+        return loads.select(*RESULT_COLUMNS)
+
+    def loads(self, dates: Iterable[str] | None = None) -> Iterator[Load]:
+        """The current loads of some dates, or of all. Manifests are opened as they are needed."""
+        for load_date in self.dates() if dates is None else dates:
+            for table_name, entry in self._current(load_date).items():
+                yield Load(load_date, table_name, **entry)
+
+    def latest_load(self, table_name: str, up_to: date | None = None) -> list[Load]:
+        """The table's last load on or before a date, if it has one."""
+        dates = [day for day in reversed(self.dates()) if not up_to or day <= up_to.isoformat()]
+        return next(([load] for load in self.loads(dates) if load.table_name == table_name), [])
+
+    def files_of(self, loads: Iterable[Load]) -> DataFrame:
+        """A row for each file of these loads, with its `folder`, `name` and `form`."""
+        spark = self.location.spark
+        wanted = [(load.landing, load.path) for load in loads]
+        if not wanted:
+            return literal_rows(spark, [], LANDED)
+        records = {(self.location / "_landings" / landing).path for landing, _ in wanted}
+        landing = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        files = spark.read.schema(LANDED).parquet(*records).withColumn("landing", landing)
+        current = literal_rows(spark, wanted, "landing string, folder string")
+        return files.join(current, current.columns, "left_semi").drop("landing")
+
+    def superseded_files(self) -> DataFrame:
+        """The `path` of every stored file that no current load has."""
+        options = {"pathGlobFilter": f"*{FILE_SUFFIX}", "recursiveFileLookup": True}
+        stored = self.location.spark.read.load(self.location.path, "binaryFile", **options)
+        path = F.concat_ws("/", F.lit(self.location.qualified()), "folder", "name").alias("path")
+        return stored.select("path").subtract(self.files_of(self.loads()).select(path))
+
+    def _current(self, load_date: str) -> dict[str, dict]:
         return (self.manifests(load_date).latest() or {}).get("current", {})
 
-    @staticmethod
-    def _plan_loads(files: DataFrame) -> list[Row]:
-        """The manifests' entries: one small row per load date and table, never the files."""
-        fingerprint = F.format_string(
-            "/delivery=%016x", F.bit_xor(F.xxhash64("file_id", "content"))
-        )
-        loads = files.groupBy(*LOAD).agg(
-            F.count("*").alias("file_count"),
-            (F.sum(F.octet_length("content")) / MB).alias("size_mb"),
-            day_folder(F.col("table_name")).alias("folder"),
-            F.concat(day_folder(_safe_folder_name("table_name")), fingerprint).alias("path"),
-        )
-        return sorted(loads.collect())
-
-    def _upload(self, files: DataFrame, loads: list[Row]) -> dict[tuple[str, str], str]:
-        """Write the files of these loads; return an error message for each load that failed."""
-        targets = literal_rows(
-            files.sparkSession,
-            [(load.load_date, load.table_name, load.path) for load in loads],
-            "load_date string, table_name string, path string",
-        )
-        outcomes = upload(files.join(targets, LOAD), self.location, F.col("path"))
-        failures = outcomes.where("error IS NOT NULL").groupBy(*LOAD).agg(F.min("error"))
-        return {(day, table_name): error for day, table_name, error in failures.collect()}
-
-    def _write_manifest(self, load_date: str, tables: dict[str, dict]) -> None:
-        landed = {name: entry for name, entry in tables.items() if entry["status"] == "uploaded"}
-        paths = {name: entry["path"] for name, entry in landed.items()}
-        self.manifests(load_date).append(
-            {
-                "load_date": load_date,
-                "location": self.location.qualified(),
-                "tables": tables,
-                "total_tables": len(tables),
-                "successful_uploads": len(landed),
-                "failed_uploads": len(tables) - len(landed),
-                "uploaded_mb": sum(entry["size_mb"] for entry in landed.values()),
-                "current": {**self._current(load_date), **paths},
-            }
-        )
+    def _manifest(self, load_date: str, landing: str, loads: list[Row], partial: bool) -> dict:
+        landed = [load for load in loads if load.status == "uploaded"]
+        failed = {load.table_name: load.message for load in loads if load.status == "failed"}
+        if failed:
+            log.warning("loads of %s failed: %s", load_date, failed)
+        earlier = self._current(load_date)
+        current = {name: entry for name, entry in earlier.items() if partial or name in failed}
+        for load in landed:
+            details = ("path", "digest", "plain_files", "irregular_files")
+            current[load.table_name] = {"landing": landing, **{key: load[key] for key in details}}
+        shown = ("status", "message", "file_count", "size_mb")
+        return {
+            "load_date": load_date,
+            "location": self.location.qualified(),
+            "tables": {load.table_name: {key: load[key] for key in shown} for load in loads},
+            "total_tables": len(loads),
+            "successful_uploads": len(landed),
+            "failed_uploads": len(failed),
+            "uploaded_mb": sum(load.size_mb for load in landed),
+            "current": current,
+        }
+
+
+def _summarize(landed: DataFrame) -> DataFrame:
+    folder = day_folder(F.col("table_name"))
+    status = F.when(folder.isNull(), "rejected").when(F.count("error") > 0, "failed")
+    return landed.groupBy("load_date", "table_name").agg(
+        status.otherwise("uploaded").alias("status"),
+        folder.alias("folder"),
+        F.count("*").alias("file_count"),
+        (F.sum("bytes") / MB).alias("size_mb"),
+        F.min("error").alias("message"),
+        F.min("folder").alias("path"),
+        F.bit_xor(F.xxhash64("name")).alias("digest"),
+        *[F.count_if(F.col("form") == form).alias(f"{form}_files") for form in (PLAIN, IRREGULAR)],
+    )

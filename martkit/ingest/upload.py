@@ -1,22 +1,19 @@
 """Write each delivered file as a file of its own, from the executors.
 
 Spark's text writer adds a line ending and chooses file names, and the raw zone must hold exactly
-what was delivered. So the tasks write the bytes themselves, through Arrow's file systems.
+what was delivered. So the tasks stream the bytes themselves, through Arrow's file systems.
 """
 
 import gzip
+import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from martkit.ingest.streams import Opener, blocks, form_of, map_files, resolve, uri_of
 from martkit.session import ship_with_tasks
 from martkit.sources.files import Location
 
@@ -27,37 +24,39 @@ GZIP_LEVEL = 1
 
 
 def upload(files: DataFrame, root: Location, folder: Column) -> DataFrame:
-    """Write every row's `content` to `<root>/<folder>/<file_id>.csv.gz` once an action runs.
+    """Write every file to `<root>/<folder>/<file_id>-<digest>.<form>.csv.gz` once an action runs.
 
-    Returns the other columns with an `error` message, null on success. A file appears whole or
-    not at all and is left alone if it is already there, so tasks can be retried freely.
+    Returns the other columns with the `folder`, the file's `name` and `form`, and an `error`
+    message, null on success. A file appears whole or not at all and is left alone if it is already
+    there, so tasks can be retried freely.
     """
-    path = F.concat(folder, F.lit("/"), F.col("file_id").cast("string"), F.lit(FILE_SUFFIX))
-    outcome = StructType(list(files.drop("content").schema)).add("error", "string")
-    uri = quote(root.qualified(), safe=":/@").replace("s3a://", "s3://", 1)
-    return files.withColumn("_path", path).mapInArrow(partial(_upload_batches, uri), outcome)
-
-
-def _upload_batches(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fs, root = FileSystem.from_uri(uri)
-    for batch in batches:
-        errors = [
-            _create_file(fs, posixpath.join(root, path.as_py()), content.as_buffer())
-            for path, content in zip(batch["_path"], batch["content"], strict=True)
-        ]
-        kept = batch.drop_columns(["_path", "content"])
-        yield kept.append_column("error", pa.array(errors, pa.string()))
-
-
-def _create_file(fs: FileSystem, path: str, content: pa.Buffer) -> str | None:
-    folder = posixpath.dirname(path)
-    draft = posixpath.join(folder, f"_draft-{uuid.uuid4().hex}")
+    outcome = "name string, form string, error string"
+    return map_files(files.withColumn("folder", folder), partial(_store, uri_of(root)), outcome)
+
+
+def _store(root_uri: str, open_file: Opener, file: dict) -> list[tuple]:
+    digest = hashlib.sha256()
+
+    def digested() -> Iterator[bytes]:
+        for block in blocks(open_file):
+            digest.update(block)
+            yield block
+
     try:
-        if not fs.get_file_info(path).is_file:
-            fs.create_dir(folder)
-            with fs.open_output_stream(draft) as stream:
-                stream.write(gzip.compress(content, GZIP_LEVEL, mtime=0))
-            fs.move(draft, path)
+        form = form_of(digested())
+        name = f"{file['file_id']}-{digest.hexdigest()[:16]}.{form}{FILE_SUFFIX}"
+        _create_file(root_uri, file["folder"], name, open_file)
     except OSError as error:
-        return str(error)
-    return None
+        return [(None, None, str(error))]
+    return [(name, form, None)]
+
+
+def _create_file(root_uri: str, folder: str, name: str, open_file: Opener) -> None:
+    fs, root = resolve(root_uri)
+    path, draft = (posixpath.join(root, folder, n) for n in (name, f"_draft-{uuid.uuid4().hex}"))
+    if not fs.get_file_info(path).is_file:
+        fs.create_dir(posixpath.dirname(path))
+        with fs.open_output_stream(draft) as stream:
+            with gzip.GzipFile("", "wb", GZIP_LEVEL, stream, mtime=0) as zipped:
+                zipped.writelines(blocks(open_file))
+        fs.move(draft, path)

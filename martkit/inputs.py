@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.ingest.bronze import read_deliveries
+from martkit.ingest.bronze import read_loads
 from martkit.ingest.raw_zone import RawZone
 from martkit.sources.exports import Export
 from martkit.sources.schemas import RAW_TABLES
@@ -10,15 +10,17 @@ from martkit.sources.tables import Warehouse
 
 
 class Sources(Export):
-    """The source tables of a folder. If it has a raw zone, that zone's latest loads are read."""
+    """The source tables of a folder. A warehouse's are its bronze tables, or its latest loads."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         super().__init__(spark, source_dir)
-        self._zone = RawZone.of(Warehouse(spark, source_dir))
-        self._loads = self._zone.loads()
+        self._warehouse = Warehouse(spark, source_dir)
+        self._zone = RawZone.of(self._warehouse)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._loads and name in RAW_TABLES:
-            paths = list(self._loads.get(name, {}).values())
-            return read_deliveries(self._zone, name, paths[-1:]).drop("load_date")
+        if name in RAW_TABLES:
+            if (stored := self._warehouse.table("bronze", name)).exists():
+                return stored.read()
+            if self._zone.dates():
+                return read_loads(self._zone, name, self._zone.latest_load(name)).drop("load_date")
         return super().__getitem__(name)

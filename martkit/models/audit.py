@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from martkit.sources.tables import Warehouse
 
 LOADED_AT, UPDATED_AT = "loaded_at", "updated_at"
+# What incremental refreshes add to a gold table for their own use.
+BOOKKEEPING = ("changed_at", "change_id", "was_updated", "starting_measures")
 
 
 def inherited(base: DataFrame) -> list[str]:

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.inputs import Sources
 from martkit.models import intermediate, marts, staging
-from martkit.models.audit import unstamped
+from martkit.models.audit import BOOKKEEPING, stamp, unstamped
+from martkit.sources.descriptions import described
 from martkit.sources.exports import Tables
+from martkit.sources.schemas import RAW_TABLES
+from martkit.sources.scratch import materialize
 from martkit.sources.tables import StoredTable, Warehouse
 
 ORDERS, ITEMS, REVIEWS = "int_orders_enhanced", "int_order_items_enriched", "stg_reviews"
@@ -60,12 +63,18 @@ MARTS = {
     ),
 }
 MODELS = {**STAGING, **INTERMEDIATE, **MARTS}
+LAYERS = dict.fromkeys(RAW_TABLES, "bronze") | {name: model.layer for name, model in MODELS.items()}
 
 
 def stored_model(warehouse: Warehouse, name: str) -> StoredTable:
     return warehouse.table(MODELS[name].layer, name)
 
 
+def for_storage(name: str, rows: DataFrame) -> DataFrame:
+    """A model's rows with their descriptions and audit times."""
+    return stamp(described(name, rows), MODELS[name].layer)
+
+
 class Models:
     """Sources and models by name.
 
@@ -90,6 +99,13 @@ class Models:
         """The models computed afresh, over other versions of some sources."""
         return Models(ChainMap(replaced, self._sources), literal_status=self._literal_status)
 
+    def computing_once(self, *names: str) -> "Models":
+        """Compute these models now, unless they are stored, because several plans read them."""
+        for name in names:
+            if not (self._warehouse and stored_model(self._warehouse, name).exists()):
+                self._plans[name] = materialize(self[name])
+        return self
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._plans:
             self._plans[name] = self._plan(name) if name in MODELS else self._sources[name]
@@ -97,6 +113,6 @@ class Models:
 
     def _plan(self, name: str) -> DataFrame:
         if self._warehouse and (table := stored_model(self._warehouse, name)).exists():
-            return unstamped(table.read())
+            return unstamped(table.read()).drop(*BOOKKEEPING)
         model = MODELS[name]
         return model.build([self[source] for source in model.inputs], self._literal_status)

@@ -9,11 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from martkit.inputs import Sources
 from martkit.models import star
 from martkit.models.audit import publish
-from martkit.models.catalog import ITEMS, MODELS, ORDERS, REVIEWS, Models
+from martkit.models.catalog import ITEMS, ORDERS, REVIEWS, Models, for_storage, stored_model
+from martkit.plans.publishing import republish
+from martkit.sources.tables import Warehouse
 
 
-def _rebuild(spark: SparkSession, source_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    return publish(Models(Sources(spark, source_dir))[name], output_dir, MODELS[name].layer, name)
+def _rebuild(
+    spark: SparkSession, source_dir: str, output_dir: str | None, name: str, *read_twice: str
+) -> DataFrame:
+    warehouse = Warehouse(spark, output_dir)
+    rows = Models(Sources(spark, source_dir)).computing_once(*read_twice)[name]
+    stored = stored_model(warehouse, name).replace(for_storage(name, rows))
+    republish(warehouse, [name])
+    return unstamped(stored)
 
 
 def stg_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,7 +92,7 @@ def dim_products(spark: SparkSession, source_dir: str, output_dir: str | None =
 
 def dim_sellers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the seller dimension, with each seller's range, sales, punctuality and ratings."""
-    return _rebuild(spark, source_dir, output_dir, "dim_sellers")
+    return _rebuild(spark, source_dir, output_dir, "dim_sellers", ITEMS)
 
 
 def dim_customers_literal_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,7 +102,8 @@ def dim_customers_literal_status(spark: SparkSession, source_dir: str) -> DataFr
 
 def dim_sellers_literal_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the seller dimension with a case-sensitive on-time test, to check a migration."""
-    return Models(Sources(spark, source_dir), literal_status=True)["dim_sellers"]
+    models = Models(Sources(spark, source_dir), literal_status=True)
+    return models.computing_once(ITEMS)["dim_sellers"]
 
 
 def fct_orders_literal_status(spark: SparkSession, source_dir: str) -> DataFrame:

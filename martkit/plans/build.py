@@ -5,10 +5,12 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
-from martkit.models.audit import stamp
-from martkit.models.catalog import INTERMEDIATE, MARTS, MODELS, STAGING, stored_model
+from martkit.models.catalog import INTERMEDIATE, MARTS, MODELS, STAGING, for_storage, stored_model
+from martkit.plans.publishing import republish
 from martkit.session import run_concurrently
+from martkit.sources.descriptions import described
 from martkit.sources.exports import Tables
+from martkit.sources.schemas import RAW_TABLES
 from martkit.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,17 @@ class BuildError(RuntimeError):
         super().__init__(", ".join(unbuilt))
 
 
+def store_sources(sources: Tables, warehouse: Warehouse) -> Tables:
+    """Replace the bronze layer with the nine source tables, and return them as stored."""
+
+    def store(name: str) -> DataFrame:
+        return warehouse.table("bronze", name).replace(described(name, sources[name]))
+
+    stored = run_concurrently(warehouse.spark, store, RAW_TABLES)
+    republish(warehouse, RAW_TABLES)
+    return dict(zip(RAW_TABLES, stored, strict=True))
+
+
 def _selected(warehouse: Warehouse, select: Collection[str] | None) -> set[str]:
     """The chosen models, and those of their inputs that have never been stored."""
     if not select:
@@ -62,7 +75,7 @@ def build_models(
             return {"status": "skipped"}
         try:
             rows = model.build([read(source) for source in model.inputs], literal_status)
-            stored_model(warehouse, name).replace(stamp(rows, model.layer))
+            stored_model(warehouse, name).replace(for_storage(name, rows))
         except Exception as error:
             log.exception("model %s failed", name)
             return {"status": "failed", "message": str(error)}
@@ -71,6 +84,7 @@ def build_models(
     for tier in (STAGING, INTERMEDIATE, MARTS):
         names = [name for name in tier if name in chosen]
         outcomes.update(zip(names, run_concurrently(warehouse.spark, build, names), strict=True))
+    republish(warehouse, outcomes)
     warehouse.reports("builds").append({"models": outcomes})
     if any(outcome["status"] != "built" for outcome in outcomes.values()):
         raise BuildError(outcomes)

@@ -1,16 +1,20 @@
 """Jobs that rebuild and verify the whole warehouse."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.ingest.delivery import delivered_files
+from martkit.ingest.delivery import FILE_NAMES, as_load_date, delivered_files
 from martkit.inputs import Sources
 from martkit.models.audit import unstamped
-from martkit.models.catalog import MODELS, Models, stored_model
-from martkit.plans.build import build_models
+from martkit.models.catalog import INTERMEDIATE, MARTS, MODELS, Models, stored_model
+from martkit.plans.build import build_models, store_sources
+from martkit.plans.comparison import compare_builds
+from martkit.plans.dictionary import write_dictionary
+from martkit.plans.publishing import publish_tables, published_counts
 from martkit.plans.refresh import refresh
+from martkit.plans.release import finish_promotion, release
 from martkit.plans.totals import balances, control_totals
 from martkit.sources.tables import Warehouse
 
@@ -37,15 +41,64 @@ def daily_refresh(
     source_dir: str,
     output_dir: str | None = None,
     load_date: date | str | None = None,
+    mapping: Mapping[str, str] = FILE_NAMES,
 ) -> DataFrame:
     """Take delivered CSV files all the way to the gold tables, and return the order fact."""
     warehouse = Warehouse(spark, output_dir)
-    load_date = date.fromisoformat(load_date) if isinstance(load_date, str) else load_date
-    refresh(delivered_files(spark, source_dir, load_date), warehouse, load_date)
+    load_date = None if load_date is None else as_load_date(load_date)
+    refresh(delivered_files(spark, source_dir, load_date, mapping), warehouse, load_date)
     return unstamped(stored_model(warehouse, "fct_orders").read())
 
 
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Test the models themselves: do rows and money arrive in gold as they left staging?"""
-    models = Models.over(spark, source_dir)
+    models = Models.over(spark, source_dir).computing_once(*INTERMEDIATE)
     return balances(control_totals({name: models[name] for name in MODELS}))
+
+
+def publish_warehouse(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, target: str = "dev"
+) -> DataFrame:
+    """Store all three layers, name them `<target>_<layer>.<table>`, and count them by name."""
+    warehouse = Warehouse(spark, output_dir)
+    build_models(store_sources(Sources(spark, source_dir), warehouse), warehouse)
+    publish_tables(warehouse, target)
+    return published_counts(spark, target)
+
+
+def release_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    development_dir: str | None = None,
+    production_dir: str | None = None,
+) -> DataFrame:
+    """Build and test the models in development, and promote them if all of staging passes."""
+    development, production = Warehouse(spark, development_dir), Warehouse(spark, production_dir)
+    if development.root.qualified() == production.root.qualified():
+        raise ValueError("development and production must be different folders")
+    finish_promotion(production)
+    build_models(Sources(spark, source_dir), development)
+    return release(development, production)
+
+
+def compare_warehouses(
+    spark: SparkSession, source_dir: str, new_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Show which keys and columns of the gold tables differ in another build.
+
+    Without `new_dir`, the stored tables are compared with what their own sources would give now.
+    """
+    stored = Models.over(spark, source_dir)
+    fresh = Models.over(spark, new_dir) if new_dir else Models(Sources(spark, source_dir))
+    builds = [side.computing_once(*INTERMEDIATE) for side in (stored, fresh)]
+    old, new = ({name: build[name] for name in MARTS} for build in builds)
+    return compare_builds(old, new, Warehouse(spark, output_dir))
+
+
+def data_dictionary(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store all three layers and list every column with its meaning, type, tests and lineage."""
+    warehouse = Warehouse(spark, output_dir)
+    build_models(store_sources(Sources(spark, source_dir), warehouse), warehouse)
+    return write_dictionary(warehouse)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from martkit.functions.basics import is_true
 from martkit.functions.times import parse_date
 from martkit.ingest.acceptance import accept_delivery
-from martkit.ingest.bronze import register_bronze
+from martkit.ingest.bronze import store_latest_loads
 from martkit.ingest.raw_zone import RawZone
 from martkit.plans.build import build_models
+from martkit.plans.publishing import republish
 from martkit.quality import checks
 from martkit.quality.rules import SOURCE_RULES
 from martkit.sources.tables import Warehouse
@@ -26,7 +27,8 @@ def refresh(files: DataFrame, warehouse: Warehouse, load_date: date | None = Non
 
     Missing tables and failed tests are recorded and don't stop the run; an error does. Every
     stage can be repeated and takes effect table by table, so a stopped run is simply started
-    again. The stages' statuses are reported under `reports/refreshes` either way.
+    again. The stages' statuses are reported under `reports/refreshes` either way. Only new or
+    changed files are audited, landed and parsed.
     """
     stages = {name: {"status": "skipped"} for name in STAGES}
 
@@ -50,8 +52,10 @@ def refresh(files: DataFrame, warehouse: Warehouse, load_date: date | None = Non
             if not zone.land(files).where("status = 'failed'").isEmpty():
                 raise OSError(f"some tables didn't land; see the manifests in {zone.location.path}")
         with stage("register_bronze"):
-            bronze = register_bronze(zone, "bronze_latest_", latest_only=True, up_to=load_date)
-            sources = {name: rows.drop("load_date") for name, rows in bronze.items()}
+            sources = store_latest_loads(warehouse, load_date)
+            republish(warehouse, sources)
+            for name, rows in sources.items():
+                rows.createOrReplaceTempView(f"bronze_latest_{name}")
         with stage("test_sources"):
             checks.run_tests(sources, SOURCE_RULES, warehouse, "source_tests")
         for layer in ("silver", "gold"):

@@ -1,5 +1,6 @@
 """Read source tables from a folder that holds each as `<name>.parquet` or `<name>.csv`."""
 
+import re
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,14 @@ Tables = Mapping[str, DataFrame]
 # One header line, doubled quotes, line breaks inside quotes, short records padded with nulls.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "PERMISSIVE"}
 
+# Spark's error conditions for input that is absent or damaged.
+READ_ERRORS = re.compile(r"\[(FAILED_READ_FILE|PATH_NOT_FOUND|UNABLE_TO_INFER_SCHEMA)\b")
+
+
+def is_read_error(error: Exception) -> bool:
+    """Whether a table's own files are at fault, and not the cluster or the query."""
+    return bool(READ_ERRORS.search(str(error)))
+
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file or folder, filling the declared columns by position."""

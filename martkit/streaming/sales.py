@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.classifiers import seller_tier
 from martkit.functions.exact import sum_money
-from martkit.ingest.delivery import declared_rows, skipped_files
+from martkit.ingest.delivery import declared_rows, file_shapes, skipped_files
 from martkit.ingest.raw_zone import day_folder
 from martkit.ingest.upload import upload
 from martkit.models.staging import clean_order_items
@@ -14,7 +14,8 @@ from martkit.sources.schemas import RAW_SCHEMAS
 from martkit.sources.tables import StoredTable
 from martkit.streaming.runner import FILES_PER_BATCH, file_stream, lacks_batch
 
-FILE_PATH = r"/year=(\d+)/month=(\d+)/day=(\d+)/(-?\d+)\.csv[^/]*$"
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_PATH = r"/year=(\d+)/month=(\d+)/day=(\d+)/(-?\d+)(?:-\w+\.\w+)?\.csv[^/]*$"
 
 
 def seller_totals(raw_order_items: DataFrame) -> DataFrame:
@@ -50,16 +51,20 @@ def deliver_to_inbox(files: DataFrame, inbox: Location, table_name: str) -> None
 def arriving_files(
     inbox: Location, table_name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the table's new inbox files, as `file_id`, `load_date` and `content`."""
-    reader = file_stream(inbox.spark, files_per_batch)
-    files = reader.text((inbox / table_name).path, wholetext=True, recursiveFileLookup=True)
+    """A stream of the table's new inbox files, as `file_id`, `load_date` and `path`.
+
+    Only their names pass through the stream. Each batch then reads its files record by record.
+    """
+    reader = file_stream(inbox.spark, files_per_batch).format("binaryFile").schema(BINARY_FILE)
+    files = reader.load((inbox / table_name).path, recursiveFileLookup=True)
     year, month, day, file_id = (
         F.regexp_extract("_metadata.file_path", FILE_PATH, part) for part in (1, 2, 3, 4)
     )
     return files.select(
         file_id.cast("bigint").alias("file_id"),
         F.make_date(year, month, day).alias("load_date"),
-        F.col("value").alias("content"),
+        F.lit(None).cast("string").alias("content"),
+        F.col("_metadata.file_path").alias("path"),
     )
 
 
@@ -67,7 +72,8 @@ def append_items(items: StoredTable, skipped: StoredTable, files: DataFrame, bat
     """Append a batch of item files as cleaned records, and list the files that were broken."""
     progress = {"batch": batch_id}
     if lacks_batch(skipped, batch_id):
-        skipped.append(skipped_files(files).hint("rebalance"), properties=progress)
+        broken = skipped_files(file_shapes(files).select("file_id", "load_date", "form"))
+        skipped.append(broken.hint("rebalance"), properties=progress)
     if lacks_batch(items, batch_id):
         records = clean_order_items(declared_rows(files, RAW_SCHEMAS["raw_order_items"]))
         items.append(records.hint("rebalance", "load_date"), ["load_date"], progress)

@@ -81,7 +81,10 @@ def executed_plan(frame: DataFrame) -> str:
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
-    rows = frame.select(*columns or frame.columns).collect()
+    return in_order(frame.select(*columns or frame.columns).collect())
+
+
+def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
 
 
@@ -89,7 +92,7 @@ def keyed(frame: DataFrame, key: str) -> dict:
     return {row[key]: row for row in frame.collect()}
 
 
-def _in_order(table: pa.Table, exact: list[str], inexact: list[str]) -> list[dict]:
+def _sorted_records(table: pa.Table, exact: list[str], inexact: list[str]) -> list[dict]:
     def order(row: dict) -> list:
         numbers = ["" if row[name] is None else f"{row[name] + 0.0:.7g}" for name in inexact]
         return [repr(row[name]) for name in exact] + numbers
@@ -110,7 +113,7 @@ def difference(actual: pa.Table, expected: pa.Table) -> str | None:
         return f"columns differ: {set(actual.column_names) ^ set(expected.column_names)}"
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
-    for got, wanted in zip(_in_order(actual, exact, inexact), _in_order(expected, exact, inexact)):
+    for got, wanted in zip(*[_sorted_records(t, exact, inexact) for t in (actual, expected)]):
         if wrong := {n: (got[n], wanted[n]) for n in got if not _same(got[n], wanted[n])}:
             return f"{len(actual)} rows for {len(expected)}; (got, expected) {wrong} in {got}"
     return None if len(actual) == len(expected) else f"{len(actual)} rows for {len(expected)}"

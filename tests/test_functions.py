@@ -1,7 +1,5 @@
 """Column functions, against answers worked out by hand."""
 
-import csv
-import io
 import random
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -9,10 +7,10 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.functions import classifiers, commerce, csv_text, exact, geo, text, times
+from martkit.functions import classifiers, commerce, exact, geo, numbers, text, times
 from martkit.operators.frames import literal_rows
 from martkit.sources.schemas import INTEGER, NUMBER
-from tests.awkward import BAD_TIMES, csv_line
+from tests.awkward import BAD_TIMES
 
 
 @pytest.fixture
@@ -114,26 +112,9 @@ def test_folding_and_phrases(apply):
     assert pairs == [["não foi", "foi pontual", "mas veio"]]
 
 
-def test_csv_text_is_split_as_the_standard_library_splits_it(apply):
-    # Random made-up files, dense in quotes, commas and line breaks.
-    draw = random.Random(3)
-
-    def record() -> str:
-        fields = ["".join(draw.choices('a ,"\r\n\\é🙂', k=draw.randrange(5))) for _ in range(4)]
-        return csv_line(fields[: draw.randint(1, 4)]) + draw.choice(["\n", "\r\n", "\r\n\n"])
-
-    def split(content: str):
-        return F.transform(csv_text.split_records(content), csv_text.split_fields)
-
-    files = ["".join(record() for _ in range(draw.randrange(4))) for _ in range(500)]
-    files.append(csv_line(['a"\n' * 40_000, "end"]))
-    expected = [[row for row in csv.reader(io.StringIO(f, newline="")) if row] for f in files]
-    assert apply(split, "string", files) == expected
-
-
 def test_numbers_are_read_strictly(apply):
     texts = ["+5", "007", "1.5", "1e3", " 7", "12,50", "NaN", "1d", "9" * 20]
-    whole = apply(lambda t: csv_text.read_as(t, INTEGER), "string", texts)
+    whole = apply(lambda t: numbers.read_as(t, INTEGER), "string", texts)
     assert whole == [5, 7] + [None] * 7
-    real = apply(lambda t: csv_text.read_as(t, NUMBER), "string", texts)
+    real = apply(lambda t: numbers.read_as(t, NUMBER), "string", texts)
     assert real == [5, 7, 1.5, 1000, None, None, None, None, 1e20]

@@ -1,22 +1,28 @@
 """Landing, bronze tables and the daily run. The files, broken ones included, are made up."""
 
+import csv
 import gzip
+import io
+import random
 from datetime import date
+from itertools import count
+from pathlib import Path
 
 import pytest
 
+from martkit.ingest import jobs, streams
 from martkit.ingest.acceptance import IncompleteDelivery, accept_delivery
-from martkit.ingest.bronze import read_bronze, register_bronze
+from martkit.ingest.bronze import read_bronze, register_bronze, store_latest_loads
 from martkit.ingest.delivery import delivered_files
+from martkit.ingest.folders import load_folder
 from martkit.ingest.raw_zone import RawZone
 from martkit.inputs import Sources
-from martkit.operators.frames import literal_rows
 from martkit.plans.build import BuildError
 from martkit.plans.jobs import daily_refresh
 from martkit.sources.schemas import SCHEMAS
 from martkit.sources.tables import Warehouse
-from tests.awkward import awkward_tables
-from tests.support import executed_plan, rows_of, stop_at_commit
+from tests.awkward import awkward_tables, csv_line
+from tests.support import executed_plan, in_order, rows_of, stop_at_commit, write_export
 
 
 @pytest.fixture
@@ -30,8 +36,21 @@ def zone(warehouse):
 
 
 @pytest.fixture
-def files(spark):
-    return lambda *rows: literal_rows(spark, rows, SCHEMAS["csv_files"])
+def files(spark, tmp_path):
+    numbers = count()
+
+    def deliver(*rows):
+        named = [dict(zip(SCHEMAS["csv_files"].names, row, strict=True)) for row in rows]
+        return delivered_files(spark, write_export(tmp_path / str(next(numbers)), csv_files=named))
+
+    return deliver
+
+
+def loose(folder: Path, **texts: str) -> Path:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / f"{name}.csv").write_text(text)
+    return folder
 
 
 def test_landing_twice_leaves_one_exact_copy_inside_the_zone(spark, awkward_dir, zone, tmp_path):
@@ -39,7 +58,10 @@ def test_landing_twice_leaves_one_exact_copy_inside_the_zone(spark, awkward_dir,
     assert results[0] == results[1]
     landed = list(tmp_path.rglob("*.csv.gz"))
     assert all(path.is_relative_to(zone.location.path) for path in landed)
-    texts = [(int(p.name.split(".")[0]), gzip.decompress(p.read_bytes()).decode()) for p in landed]
+    texts = [
+        (int(path.name.rpartition("-")[0]), gzip.decompress(path.read_bytes()).decode())
+        for path in landed
+    ]
     assert sorted(texts) == [
         (file["file_id"], file["content"])
         for file in awkward_tables(seed=1)["csv_files"]
@@ -47,7 +69,7 @@ def test_landing_twice_leaves_one_exact_copy_inside_the_zone(spark, awkward_dir,
     ]
 
 
-def test_a_reload_replaces_its_date_and_no_other(spark, zone, files):
+def test_a_reload_replaces_its_date_and_no_other(spark, warehouse, zone, files):
     zone.land(
         files(
             (1, "2025-01-01", "raw_sellers", "id\nold\n"),
@@ -62,10 +84,98 @@ def test_a_reload_replaces_its_date_and_no_other(spark, zone, files):
     one_day = spark.sql("SELECT * FROM bronze_raw_sellers WHERE load_date = '2025-01-02'")
     assert rows_of(one_day) == [(date(2025, 1, 2), "right", "01234", None, None)]
     assert "PartitionFilters: [isnotnull(year" in executed_plan(one_day)
-    earlier = register_bronze(zone, latest_only=True, up_to=date(2025, 1, 1))
+    earlier = store_latest_loads(warehouse, up_to=date(2025, 1, 1))
     assert rows_of(earlier["raw_sellers"], "seller_id") == [("old",)]
 
 
+def test_a_correction_withdraws_tables_and_stores_unchanged_files_once(zone, files):
+    same = (1, "2025-01-01", "raw_sellers", "id\nsame\n")
+    bad, good = ((2, "2025-01-01", "raw_sellers", f"id\n{text}\n") for text in ("bad", "good"))
+    zone.land(files(same, bad, (3, "2025-01-01", "raw_orders", "id\nwithdrawn\n")))
+    zone.land(files(same, good), partial=True)
+    assert read_bronze(zone, "raw_orders").count() == 1
+    zone.land(files(same, good))
+    assert read_bronze(zone, "raw_orders").count() == 0
+    assert rows_of(read_bronze(zone, "raw_sellers"), "seller_id") == [("good",), ("same",)]
+
+    folder = Path(zone.location.path, "raw_sellers/year=2025/month=01/day=01")
+    assert sorted(path.name[0] for path in folder.iterdir()) == ["1", "2", "2"]
+    expired = [Path(path.removeprefix("file:")) for (path,) in rows_of(zone.superseded_files())]
+    assert [gzip.decompress(p.read_bytes()) for p in expired] == [b"id\nwithdrawn\n", b"id\nbad\n"]
+
+
+def test_bronze_reads_any_sound_file_as_the_standard_library_does(zone, files):
+    draw = random.Random(3)
+
+    def text(pieces: list[str]) -> str:
+        rows = [
+            ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(draw.randint(1, 5))]
+            for _ in range(draw.randrange(8))
+        ]
+        quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        lines = [csv_line(row, quoting) + draw.choice(["\n", "\r\n", "\n\r\n\n"]) for row in rows]
+        return draw.choice(["", "", "\n", "\r\n"]) + "".join(lines) + draw.choice(["", "end"])
+
+    usual = ["a", " ", ",", '"', "\n", "\r\n", "\\", "🙂", "#", "\t"]
+    texts = [text(usual + ["\r"] * (n % 5 == 0) + ["\0"] * (n % 7 == 0)) for n in range(300)]
+    texts.append("header\n" + csv_line(['a"\n' * 400_000, "end"]))
+    zone.land(files(*[(n, "2025-01-01", "raw_sellers", text) for n, text in enumerate(texts)]))
+    [load] = zone.loads()
+    assert load.plain_files > 100 and load.irregular_files > 50
+    expected = [
+        tuple(field or None for field in (row + [""] * 4)[:4])
+        for text in texts
+        for row in [row for row in csv.reader(io.StringIO(text[:100_000], newline="")) if row][1:]
+    ]
+    expected[-1] = ('a"\n' * 400_000, "end", None, None)
+    assert rows_of(read_bronze(zone, "raw_sellers").drop("load_date")) == in_order(expected)
+
+
+def test_a_line_end_may_straddle_two_blocks():
+    assert streams.form_of([b'a,"b\r', b'\n"\r', b"\n"]) == streams.PLAIN
+    assert streams.form_of([b'a,"b\r', b'"\n']) == streams.IRREGULAR
+
+
+def test_folders_are_loaded_by_exact_names_under_given_dates(spark, warehouse, zone, tmp_path):
+    first = loose(tmp_path / "day 1", orders="id\no1\n", sellers="", order_changes="id\nc\n")
+    loose(first / "more", orders="id\no2\no3\n", Orders="id\nx\n")
+    for invalid in ("2025-02-30", "20250101"):
+        with pytest.raises(ValueError):
+            load_folder(zone, first, invalid)
+    assert not zone.location.exists()
+
+    for day in ("2025-01-01", "2025-01-02"):
+        load_folder(zone, first, day)
+    corrected = loose(tmp_path / "corrected", shops="id\ns1\n")
+    mapping = {"shops.csv": "raw_sellers", "orders.csv": "raw_orders"}
+    report = jobs.load_delivery_folder(spark, corrected, warehouse.root.path, "2025-01-02", mapping)
+    shown = report.where("status != 'missing' OR day(load_date) = 2")
+    assert [(day.day, *rest) for day, *rest in rows_of(shown)] == [
+        (1, "Orders.csv", None, "unmapped", 1, 0),
+        (1, "order_changes.csv", None, "unmapped", 1, 0),
+        (1, "orders.csv", "raw_orders", "landed", 2, 3),
+        (1, "sellers.csv", "raw_sellers", "landed", 1, 0),
+        (2, "orders.csv", "raw_orders", "missing", 0, 0),
+        (2, "shops.csv", "raw_sellers", "landed", 1, 1),
+    ]
+    inventory = jobs.source_inventory(spark, first, load_date="2025-01-01")
+    assert rows_of(inventory.where("status = 'error'"), "table_name") == [("raw_sellers",)]
+
+
+def test_a_second_run_opens_only_new_files(spark, warehouse, zone, tmp_path):
+    def run(listed) -> list:
+        accept_delivery(listed, warehouse)
+        return rows_of(zone.land(listed), "table_name", "status")
+
+    folder = loose(tmp_path / "in", orders="id\no1\n")
+    run(delivered_files(spark, folder, "2025-01-01"))
+    listed = delivered_files(spark, loose(folder, sellers="id\ns1\n"), "2025-01-01")
+    (folder / "orders.csv").write_text("a change that isn't seen, as the file is listed already")
+    assert run(listed) == [("raw_orders", "uploaded"), ("raw_sellers", "uploaded")]
+    assert warehouse.reports("deliveries").latest()["loads"]["2025-01-01"]["total_rows"] == 2
+    assert rows_of(read_bronze(zone, "raw_orders"), "order_id") == [("o1",)]
+
+
 def test_a_storage_error_fails_one_table_only(zone, files):
     (zone.location / "raw_orders").create_text("a file where the folder should be")
     delivery = files(
@@ -94,9 +204,9 @@ def test_an_incomplete_delivery_is_recorded_before_it_is_refused(warehouse, file
 
 
 def test_daily_run_from_loose_files_restarts_after_a_stop(spark, warehouse, tmp_path, monkeypatch):
-    (tmp_path / "shop_orders_dataset.csv").write_text("header\no1,c1,delivered\no1,c1,delivered\n")
-    (tmp_path / "shop_order_items_dataset.csv").write_text("header\no1,1,p1,s1,,9.9,0.1\n")
-    (tmp_path / "shop_order_payments_dataset.csv").write_text("header\no1,1,boleto,1,10\n")
+    (tmp_path / "orders.csv").write_text("header\no1,c1,delivered\no1,c1,delivered\n")
+    (tmp_path / "order_items.csv").write_text("header\no1,1,p1,s1,,9.9,0.1\n")
+    (tmp_path / "payments.csv").write_text("header\no1,1,boleto,1,10\n")
 
     def run():
         return daily_refresh(spark, tmp_path, warehouse.root.path, load_date="2025-01-01")
