@@ -1,13 +1,14 @@
 """The order change feed: which change wins, and how the feed is cut into batches."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import key_filter
+from martkit.operators.joins import join, key_filter
 from martkit.sources.schemas import ORDER_COLUMNS
 from martkit.sources.tables import StoredTable
 
@@ -39,20 +40,39 @@ def newer_than_stored(changes: DataFrame, table: StoredTable, *carried: Column)
     return winning_changes(changes).join(held, "order_id", "left").where(is_newer).drop("held")
 
 
-def catch_up(
-    table: StoredTable,
-    changes: DataFrame,
-    apply_batch: Callable[[DataFrame, dict], None],
-    batches: int = CATCH_UP_BATCHES,
-) -> None:
-    """Apply the loads that `table` hasn't seen, oldest first, in up to `batches` batches.
+def with_changes(raw_orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The orders that have an id, each changed one at its latest version."""
+    winners = winning_changes(changes).select(*ORDER_COLUMNS)
+    unchanged = join(raw_orders.where("order_id IS NOT NULL"), winners, "order_id", "left_anti")
+    return unchanged.unionByName(winners)
 
-    `apply_batch` gets the batch and a progress note to commit with its write, so a restart goes
-    on after the last whole batch. The last applied day is offered again, in case it has grown.
+
+class Backlog:
+    """The load dates of a feed that a table hasn't seen as they now are, and their `changes`.
+
+    The table notes a fingerprint of every day that it has applied. A day that is backfilled,
+    corrected or has grown is therefore applied again, however old it is.
     """
-    if applied := table.properties().get("applied_through"):
-        changes = changes.where(F.col("load_date") >= F.lit(applied).cast("date"))
-    days = sorted(changes.agg(F.collect_set("load_date")).first()[0])
-    for span in batched(days, math.ceil(len(days) / batches) or 1):
-        batch = changes.where(F.col("load_date").between(span[0], span[-1]))
-        apply_batch(batch, {"applied_through": span[-1].isoformat()})
+
+    def __init__(self, table: StoredTable, feed: DataFrame):
+        fingerprint = F.sum(F.xxhash64("change_id").cast("decimal(38)")).cast("string")
+        days = feed.groupBy(F.col("load_date").cast("string")).agg(fingerprint).collect()
+        self._feed, self._applied = feed, table.properties().get("applied", {})
+        self._pending = sorted(tuple(day) for day in days if self._applied.get(day[0]) != day[1])
+        self.changes = self._of_days(self._pending)
+
+    def __bool__(self) -> bool:
+        return bool(self._pending)
+
+    def apply(self, apply_batch: Callable[[DataFrame, dict], None], batches: int) -> None:
+        """Work the days off, oldest first, in up to `batches` batches.
+
+        `apply_batch` gets the batch and a progress note to commit with its write, so a restart
+        goes on after the last whole batch.
+        """
+        for days in batched(self._pending, math.ceil(len(self._pending) / batches) or 1):
+            self._applied = self._applied | dict(days)
+            apply_batch(self._of_days(days), {"applied": self._applied})
+
+    def _of_days(self, days: Sequence[tuple[str, str]]) -> DataFrame:
+        return self._feed.where(F.col("load_date").isin([date.fromisoformat(d) for d, _ in days]))

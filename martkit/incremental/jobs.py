@@ -1,7 +1,8 @@
 """Jobs that apply `order_changes` to stored tables.
 
 The first run into an `output_dir` stores the starting table. Later runs, and restarts after a
-stop, go on from the last batch that the table holds.
+stop, go on from the last batch that the table holds. The order fact and the seller dimension are
+refreshed in gold itself, where analyses and published names see them.
 """
 
 from functools import partial
@@ -9,18 +10,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.incremental import marts, orders
-from martkit.incremental.changes import CATCH_UP_BATCHES, VERSION, catch_up
+from martkit.incremental.changes import CATCH_UP_BATCHES, VERSION, Backlog
 from martkit.incremental.snapshots import diff_loads
 from martkit.ingest.delivery import declared_rows, delivered_files, with_valid_dates
 from martkit.inputs import Sources
 from martkit.models.audit import unstamped
-from martkit.models.catalog import Models
+from martkit.models.catalog import ITEMS, Models, stored_model
+from martkit.plans.publishing import republish
 from martkit.sources.schemas import RAW_SCHEMAS
-from martkit.sources.tables import Warehouse
+from martkit.sources.tables import StoredTable, Warehouse
 
 LAYER = "current"
 
 
+def _has_column(table: StoredTable, name: str) -> bool:
+    """A full rebuild leaves a gold table without the columns that its refreshes need."""
+    return table.exists() and name in table.read().columns
+
+
 def merge_order_changes(
     spark: SparkSession,
     source_dir: str,
@@ -31,7 +38,7 @@ def merge_order_changes(
     sources, table = Sources(spark, source_dir), Warehouse(spark, output_dir).table(LAYER, "orders")
     if not table.exists():
         table.replace(orders.starting_orders(sources["raw_orders"]))
-    catch_up(table, sources["order_changes"], partial(orders.merge_batch, table), batches)
+    Backlog(table, sources["order_changes"]).apply(partial(orders.merge_batch, table), batches)
     return table.read().drop("changed_at")
 
 
@@ -46,7 +53,7 @@ def order_status_history(
     history = warehouse.table(LAYER, "order_status_history")
     extend = partial(orders.extend_history, history, warehouse.table(LAYER, "order_status_log"))
     changes = Sources(spark, source_dir)["order_changes"]
-    catch_up(history, changes, extend, batches)
+    Backlog(history, changes).apply(extend, batches)
     if not history.exists():  # an empty feed has no batches
         extend(changes)
     return history.read()
@@ -59,12 +66,14 @@ def incremental_fct_orders(
     batches: int = CATCH_UP_BATCHES,
 ) -> DataFrame:
     """Keep the order fact equal to a full rebuild while recomputing only the changed orders."""
-    models = Models.over(spark, source_dir)
-    fact = Warehouse(spark, output_dir).table(LAYER, "fct_orders")
-    if not fact.exists():
+    models, warehouse = Models.over(spark, source_dir), Warehouse(spark, output_dir)
+    fact = stored_model(warehouse, "fct_orders")
+    if not _has_column(fact, VERSION[0]):
         fact.replace(marts.starting_order_fact(models))
-    refresh = partial(marts.refresh_order_fact, fact, models)
-    catch_up(fact, models["order_changes"], refresh, batches)
+    if backlog := Backlog(fact, models["order_changes"]):
+        narrowed = marts.narrowed_to(models, backlog.changes)
+        backlog.apply(partial(marts.refresh_order_fact, fact, narrowed), batches)
+    republish(warehouse, ["fct_orders"])
     return unstamped(fact.read()).drop(*VERSION)
 
 
@@ -72,16 +81,18 @@ def upsert_dim_sellers(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rewrite the sellers whose punctuality or ratings moved with the changes, and flag them."""
-    models = Models.over(spark, source_dir)
-    dimension = Warehouse(spark, output_dir).table(LAYER, "dim_sellers")
-    if not dimension.exists():
-        dimension.replace(marts.starting_seller_dimension(models))
-    marts.refresh_seller_dimension(dimension, models, models["order_changes"])
+    models, warehouse = Models.over(spark, source_dir), Warehouse(spark, output_dir)
+    dimension = stored_model(warehouse, "dim_sellers")
+    if not _has_column(dimension, marts.STARTING_MEASURES):
+        dimension.replace(marts.starting_seller_dimension(models.computing_once(ITEMS)))
+    refresh = partial(marts.refresh_seller_dimension, dimension, models)
+    Backlog(dimension, models["order_changes"]).apply(refresh, batches=1)
+    republish(warehouse, ["dim_sellers"])
     return unstamped(dimension.read()).drop(marts.STARTING_MEASURES)
 
 
 def diff_order_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the orders that each delivered export added, removed or changed since the one before."""
     files = with_valid_dates(delivered_files(spark, source_dir).where("table_name = 'raw_orders'"))
-    records = declared_rows(files.select("load_date", "content"), RAW_SCHEMAS["raw_orders"])
+    records = declared_rows(files.select("load_date", "content", "path"), RAW_SCHEMAS["raw_orders"])
     return diff_loads(records, "order_id")

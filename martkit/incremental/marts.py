@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.classifiers import delivery_performance
-from martkit.incremental.changes import VERSION, newer_than_stored, unversioned, winning_changes
+from martkit.incremental.changes import VERSION, newer_than_stored, unversioned, with_changes
 from martkit.models.audit import stamp
-from martkit.models.catalog import ITEMS, ORDERS, REVIEWS, Models
+from martkit.models.catalog import ITEMS, ORDERS, REVIEWS, Models, for_storage
 from martkit.models.rollups import seller_totals
 from martkit.operators.joins import join, key_filter
+from martkit.session import run_concurrently
 from martkit.sources.schemas import ORDER_COLUMNS
 from martkit.sources.scratch import materialize
 from martkit.sources.tables import StoredTable
@@ -27,7 +28,24 @@ STARTING_MEASURES = "starting_measures"
 
 def starting_order_fact(models: Models) -> DataFrame:
     """The full order fact, ready to receive changes."""
-    return stamp(unversioned(models["fct_orders"]), "gold")
+    return for_storage("fct_orders", unversioned(models["fct_orders"]))
+
+
+def _sources_of(models: Models, orders: DataFrame) -> dict[str, DataFrame]:
+    """The customers, items, payments and reviews of some orders."""
+    of_orders = key_filter(orders, "order_id")
+    customers = models["raw_customers"].transform(key_filter(orders, "customer_id"))
+    details = ("raw_order_items", "raw_payments", "raw_reviews")
+    return {"raw_customers": customers, **{name: of_orders(models[name]) for name in details}}
+
+
+def narrowed_to(models: Models, changes: DataFrame) -> Models:
+    """Scan the sources once for all that these changes can need, so that no batch has to."""
+    wanted = _sources_of(models, changes)
+    stored = dict(zip(wanted, run_concurrently(changes.sparkSession, materialize, wanted.values())))
+    for name, key in (("raw_products", "product_id"), ("raw_sellers", "seller_id")):
+        stored[name] = materialize(key_filter(stored["raw_order_items"], key)(models[name]))
+    return models.with_sources(**stored)
 
 
 def refresh_order_fact(
@@ -35,14 +53,8 @@ def refresh_order_fact(
 ) -> None:
     """Recompute the fact for the orders with a later change. No other row is rewritten."""
     changed = materialize(newer_than_stored(changes, fact))
-    of_changed_orders = key_filter(changed, "order_id")
-    scoped = models.with_sources(
-        raw_orders=changed.select(*ORDER_COLUMNS),
-        raw_customers=models["raw_customers"].transform(key_filter(changed, "customer_id")),
-        raw_order_items=of_changed_orders(models["raw_order_items"]),
-        raw_payments=of_changed_orders(models["raw_payments"]),
-        raw_reviews=of_changed_orders(models["raw_reviews"]),
-    )
+    headers = changed.select(*ORDER_COLUMNS)
+    scoped = models.with_sources(raw_orders=headers, **_sources_of(models, changed))
     rows = join(scoped["fct_orders"], changed.select("order_id", *VERSION), "order_id")
     fact.upsert(stamp(rows, "gold"), ["order_id"], properties=progress)
 
@@ -50,21 +62,24 @@ def refresh_order_fact(
 def starting_seller_dimension(models: Models) -> DataFrame:
     """The full seller dimension, remembering its measures so that later changes can be flagged."""
     start = {"was_updated": F.lit(False), STARTING_MEASURES: F.struct(*ORDER_DRIVEN_MEASURES)}
-    return stamp(models["dim_sellers"].withColumns(start), "gold")
+    return for_storage("dim_sellers", models["dim_sellers"].withColumns(start))
 
 
-def refresh_seller_dimension(dimension: StoredTable, models: Models, changes: DataFrame) -> None:
-    """Recompute the sellers of changed orders, and rewrite those whose measures moved.
+def refresh_seller_dimension(
+    dimension: StoredTable, models: Models, changes: DataFrame, progress: dict | None = None
+) -> None:
+    """Recompute the sellers of newly changed orders, and rewrite those whose measures moved.
 
-    `changes` is the whole feed since the export that `models` reads.
+    Only these sellers' own items, orders, earlier changes and reviews enter the models.
     """
-    winners = materialize(winning_changes(changes).select(*ORDER_COLUMNS))
-    items = models["raw_order_items"]
-    touched = items.transform(key_filter(winners, "order_id")).select("seller_id").distinct()
-    unchanged = join(models["raw_orders"], winners, "order_id", "left_anti")
+    all_items = models["raw_order_items"]
+    touched = all_items.transform(key_filter(changes, "order_id")).select("seller_id").distinct()
+    items = materialize(all_items.transform(key_filter(materialize(touched), "seller_id")))
+    theirs = key_filter(items, "order_id")
     scoped = models.with_sources(
-        raw_orders=unchanged.unionByName(winners),
-        raw_order_items=items.transform(key_filter(materialize(touched), "seller_id")),
+        raw_orders=with_changes(theirs(models["raw_orders"]), theirs(models["order_changes"])),
+        raw_order_items=items,
+        raw_reviews=theirs(models["raw_reviews"]),
     )
     measures, fresh = F.struct(*ORDER_DRIVEN_MEASURES), F.col("fresh")
     totals = seller_totals(scoped[ITEMS], scoped[ORDERS], scoped[REVIEWS])
@@ -77,4 +92,5 @@ def refresh_seller_dimension(dimension: StoredTable, models: Models, changes: Da
         .withColumn("delivery_performance", delivery_performance("on_time_pct"))
         .withColumn("was_updated", fresh != F.col(STARTING_MEASURES))
     )
-    dimension.upsert(stamp(moved, "gold").select(*stored.columns), ["seller_id"])
+    rows = stamp(moved, "gold").select(*stored.columns)
+    dimension.upsert(rows, ["seller_id"], properties=progress)

@@ -24,11 +24,29 @@ def test_restart_with_other_batches_then_repeat(
     stop_at_commit(monkeypatch, table, 3)
     with pytest.raises(RuntimeError, match="stopped by the test"):
         job(spark, awkward_dir, tmp_path, batches=4)
-    assert Warehouse(spark, tmp_path).table("current", table).properties()["applied_through"]
+    assert Warehouse(spark, tmp_path).table("current", table).properties()["applied"]
     assert_same(job(spark, awkward_dir, tmp_path, batches=2), expected)
     assert_same(job(spark, awkward_dir, tmp_path), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["merge_order_changes", "order_status_history", "incremental_fct_orders", "upsert_dim_sellers"],
+)
+def test_backfilled_and_grown_days_give_the_result_of_one_run(spark, awkward_dir, tmp_path, name):
+    tables = awkward_tables(seed=1)
+    days = sorted({change["load_date"] for change in tables["order_changes"]})
+    early = [
+        change
+        for change in tables["order_changes"]
+        if change["load_date"] in (days[::2] if change["change_id"] % 3 else days[-1:])
+    ]
+    job, options = getattr(jobs, name), {} if name == "upsert_dim_sellers" else {"batches": 1}
+    with_gaps = write_export(tmp_path / "gaps", **tables | {"order_changes": early})
+    job(spark, with_gaps, tmp_path, **options)
+    assert_same(job(spark, awkward_dir, tmp_path, **options), by_sql(awkward_dir, name))
+
+
 def update_times(table, key: str) -> dict:
     return dict(table.read().select(key, "updated_at").collect())
 
@@ -36,7 +54,7 @@ def update_times(table, key: str) -> dict:
 def test_only_changed_orders_are_rewritten(
     spark, awkward_dir, before_changes, tmp_path, monkeypatch
 ):
-    fact = Warehouse(spark, tmp_path).table("current", "fct_orders")
+    fact = Warehouse(spark, tmp_path).table("gold", "fct_orders")
     jobs.incremental_fct_orders(spark, before_changes, tmp_path)
     before = update_times(fact, "order_id")
 
@@ -57,7 +75,7 @@ def test_only_sellers_whose_measures_moved_are_rewritten(spark, tmp_path):
     tables["raw_sellers"].append({"seller_id": "idle"})
     start = write_export(tmp_path / "start", **tables | {"order_changes": []})
     changed = write_export(tmp_path / "changed", **tables)
-    dimension = Warehouse(spark, tmp_path).table("current", "dim_sellers")
+    dimension = Warehouse(spark, tmp_path).table("gold", "dim_sellers")
 
     jobs.upsert_dim_sellers(spark, start, tmp_path)
     before = update_times(dimension, "seller_id")
