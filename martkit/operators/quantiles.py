@@ -17,18 +17,23 @@ SMALL_GROUP_ROWS = 100_000
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Position]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    positions: Mapping[str, Position],
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Each group's `value_count`, `value_sum` and its values at the named sorted positions.
 
     A position counts from 0 and is a function of the group's size. Nulls are skipped, and a group
     without values has no row. Equal values are counted before they are shuffled, and only the
-    slices that hold a wanted position are sorted.
+    slices that hold a wanted position are sorted. A row stands for `weight` equal values.
     """
+    copies = F.sum(F.lit(weight))
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("_n"), (F.count("*") * F.col(value).cast("double")).alias("_sum"))
+        .agg(copies.alias("_n"), (copies * F.col(value).cast("double")).alias("_sum"))
     )
     first, last = F.col("_n_before"), F.col("_n_before") + F.col("_n") - 1
     holds = {
@@ -52,6 +57,7 @@ def exact_quantiles(
     value: str,
     fractions: Mapping[str, float],
     mean: str | None = None,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Each group's `value_count` and named quantiles: position p * (n - 1), interpolated.
 
@@ -66,7 +72,8 @@ def exact_quantiles(
         share = ((F.col("value_count") - 1) * fraction) % 1
         between = below * (1 - share) + above * share
         results.append(F.when(below == above, below).otherwise(between).alias(name))
-    return order_statistics(rows, keys, value, positions).select(*keys, "value_count", *results)
+    found = order_statistics(rows, keys, value, positions, weight)
+    return found.select(*keys, "value_count", *results)
 
 
 def exact_medians(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martkit.operators.frames import literal_rows, union_all
 from martkit.operators.joins import join
 from martkit.quality.rules import NOT_NULL, Relationship, Rule
-from martkit.sources.exports import Tables
+from martkit.sources.exports import Tables, is_read_error
 from martkit.sources.scratch import materialize
 from martkit.sources.tables import Warehouse
 
@@ -81,6 +81,8 @@ def run_tests(tables: Tables, rules: Sequence[Rule], warehouse: Warehouse, name:
         try:
             return materialize(evaluate(tables, own))
         except Exception as error:
+            if not is_read_error(error):
+                raise
             unreadable[table] = str(error)
             verdict = {"failures": F.lit(None).cast("bigint"), "passed": F.lit(False)}
             return _described(warehouse.spark, own).drop("rule").withColumns(verdict)
@@ -88,6 +90,8 @@ def run_tests(tables: Tables, rules: Sequence[Rule], warehouse: Warehouse, name:
     try:
         stored = results.replace(evaluate(tables, rules))
     except Exception as error:
+        if not is_read_error(error):
+            raise
         log.warning("the tests can't run together, so each table is tried alone: %s", error)
         stored = results.replace(union_all(map(evaluate_alone, _tested_tables(rules))))
     counts = stored.agg(F.count_if("passed").alias("passed"), F.count("*").alias("total"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martkit.operators.ordering import top_per_group
 from martkit.quality.columns import Cells
 from martkit.sources.exports import Tables
+from martkit.sources.scratch import materialize
 
 # Applied in order: digits become 9, words 'a', tokens with both 'x', and a run of words one 'a'.
 FORMAT_STEPS = (
@@ -17,20 +18,36 @@ FORMAT_STEPS = (
 
 
 def value_formats(tables: Tables, count: int = 5) -> DataFrame:
-    """Per text column: its commonest formats, such as '9999-99-99 99:99:99', and their rows."""
+    """Per text column: its commonest formats, such as '9999-99-99 99:99:99', and their rows.
+
+    A last row without a format holds all rarer ones, so a column's rows add up to its values.
+    `format_count` says how many formats a row stands for.
+    """
     cells, shape = Cells.of_text(tables), F.col("value")
     for pattern, replacement in FORMAT_STEPS:
         shape = F.regexp_replace(shape, pattern, replacement)
     formats = cells.values.groupBy("column_id", shape.alias("format")).agg(
         F.count("*").alias("row_count")
     )
+    formats = materialize(formats.withColumn("format_count", F.lit(1).cast("bigint")))
     leaders = top_per_group(formats, ["column_id"], [F.desc("row_count"), "format"], count)
-    return cells.named(leaders.select("column_id", "rank", "format", "row_count"), how="inner")
+    sizes = ("row_count", "format_count")
+    rest = (
+        formats.unionByName(leaders.drop("rank").withColumns({n: -F.col(n) for n in sizes}))
+        .groupBy("column_id")
+        .agg(F.lit(count + 1).alias("rank"), *[F.sum(name).alias(name) for name in sizes])
+        .where("row_count > 0")
+    )
+    listed = leaders.unionByName(rest, allowMissingColumns=True)
+    return cells.named(listed.select("column_id", "rank", "format", *sizes), how="inner")
 
 
 def likely_foreign_keys(tables: Tables, threshold: float = 0.8) -> DataFrame:
     """Text columns whose distinct values mostly occur in a mostly unique column of another table.
 
+    A proposal is as strong as its containment times the parent's uniqueness. Each child gets its
+    strongest parent only, and of two columns that contain each other, the stronger direction wins.
+
     No two columns are joined. Each value is reduced to the set of columns that hold it, equal
     sets are counted, and overlaps are read off those few sets. See Kruse et al., "Scaling Out the
     Discovery of Inclusion Dependencies" (BTW 2015).
@@ -55,6 +72,12 @@ def likely_foreign_keys(tables: Tables, threshold: float = 0.8) -> DataFrame:
     )
     children = cells.catalog.select("column_id", "table_name", "column_name")
     parents = children.join(cells.per_column(F.count("*")), "column_id")
+    strength = (F.col("containment") * F.col("parent_uniqueness")).desc()
+    child, parent = (F.array(f"{side}_table", f"{side}_column") for side in ("child", "parent"))
+    of_child, of_pair = (
+        F.row_number().over(Window.partitionBy(rivals).orderBy(strength, parent))
+        for rivals in (child, F.sort_array(F.array(child, parent)))
+    )
     return (
         overlaps.join(children.toDF("child", "child_table", "child_column"), "child")
         .join(parents.toDF("parent", "parent_table", "parent_column", "parent_rows"), "parent")
@@ -69,4 +92,7 @@ def likely_foreign_keys(tables: Tables, threshold: float = 0.8) -> DataFrame:
         )
         .where("child_table <> parent_table")
         .where(F.least("containment", "parent_uniqueness") >= threshold)
+        .withColumn("wins", (of_child == 1) & (of_pair == 1))
+        .where("wins")
+        .drop("wins")
     )

@@ -7,6 +7,7 @@ from martkit.functions.exact import rounded_percent
 from martkit.ingest.delivery import field_at, file_records, with_valid_dates
 from martkit.ingest.inspection import declared_names
 from martkit.operators.joins import join
+from martkit.sources.schemas import RAW_SCHEMAS
 from martkit.sources.scratch import materialize
 
 COLUMN = ["table_name", "column_name"]
@@ -14,11 +15,12 @@ LOADED_COLUMN = [*COLUMN, "load_date"]
 
 
 def load_drift(files: DataFrame, limit: float = 0.2) -> DataFrame:
-    """Per declared column and load but its first: rows, nulls and how far the values have moved.
+    """Per declared column and load date but the first: rows, nulls and how far values have moved.
 
     `distance` is the total variation between the two loads' values, null being one of them: the
     share of rows that would have to change for both to look alike. Successive full exports are
     mostly the same rows, so a distance above `limit` marks the column as `drifted`.
+    A table without records on a date has 0 rows there, and is at distance 1 from one with any.
     """
     records = file_records(with_valid_dates(files)).where("record_number > 0")
     counts = materialize(
@@ -31,24 +33,37 @@ def load_drift(files: DataFrame, limit: float = 0.2) -> DataFrame:
     by_value = Window.partitionBy("value", *COLUMN).orderBy("load_date")
     nulls = F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0))
     compared = ("load_date", "row_count", "null_pct")
-    loads = (
-        counts.groupBy(*LOADED_COLUMN)
-        .agg(
-            F.sum("count").alias("row_count"),
-            rounded_percent(nulls, F.sum("count")).alias("null_pct"),
-        )
+    declared = [(table, name) for table, schema in RAW_SCHEMAS.items() for name in schema.names]
+    expected = (
+        with_valid_dates(files)
+        .select("load_date")
+        .distinct()
+        .select("load_date", F.explode(F.lit([list(pair) for pair in declared])).alias("pair"))
+        .select(*[F.col("pair")[n].alias(name) for n, name in enumerate(COLUMN)], "load_date")
+    )
+    sizes = counts.groupBy(*LOADED_COLUMN).agg(
+        F.sum("count").alias("row_count"), rounded_percent(nulls, F.sum("count")).alias("null_pct")
+    )
+    loads = materialize(
+        expected.join(sizes, LOADED_COLUMN, "left")
+        .fillna({"row_count": 0})
         .withColumns({f"previous_{name}": F.lag(name).over(by_load) for name in compared})
     )
     was_there = F.lag("load_date").over(by_value) == F.col("previous_load_date")
     shares = (
         F.col("count") / F.col("row_count"),
-        F.lag("count").over(by_value) / F.col("previous_row_count"),
+        F.try_divide(F.lag("count").over(by_value), "previous_row_count"),
     )
-    return (
+    overlaps = (
         join(counts, loads, LOADED_COLUMN)
         .withColumn("overlap", F.when(was_there, F.least(*shares)).otherwise(0))
-        .where("previous_load_date IS NOT NULL")
-        .groupBy(*loads.columns)
-        .agg(F.round(1 - F.sum("overlap"), 9).alias("distance"))
+        .groupBy(*LOADED_COLUMN)
+        .agg(F.sum("overlap").alias("overlap"))
+    )
+    overlap = F.coalesce("overlap", (F.col("previous_row_count") == 0).cast("double"))
+    return (
+        loads.where("previous_load_date IS NOT NULL")
+        .join(overlaps, LOADED_COLUMN, "left")
+        .select(*loads.columns, F.round(1 - overlap, 9).alias("distance"))
         .withColumn("drifted", F.col("distance") > limit)
     )

@@ -1,22 +1,27 @@
 """The quality report, as JSON and as Markdown. It has one entry per table and per column."""
 
 import logging
+from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from martkit.operators.frames import literal_rows
-from martkit.quality import profiling, scoring
+from martkit.functions.exact import rounded_percent
+from martkit.operators.frames import literal_rows, union_all
+from martkit.quality import scoring
+from martkit.quality.frequencies import WHOLE_ROW, frequencies, is_number, statistics
 from martkit.session import run_concurrently
-from martkit.sources.exports import Tables
+from martkit.sources.exports import Tables, is_read_error
+from martkit.sources.scratch import materialize
 from martkit.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
-COLUMN_PROFILES = (
-    profiling.column_completeness,
-    profiling.numeric_statistics,
-    profiling.text_statistics,
-)
+OF_ALL = ("non_null_count", "null_count", "null_pct", "distinct_count")
+OF_NUMBERS = ("value_count", "mean", "median", "min_value", "max_value", "std")
+OF_TEXT = ("min_length", "max_length", "empty_strings")
+COUNTS = ("non_null_count", "null_count", "distinct_count", "value_count", "empty_strings")
 
 
 def write_quality_report(tables: Tables, warehouse: Warehouse) -> DataFrame:
@@ -24,19 +29,22 @@ def write_quality_report(tables: Tables, warehouse: Warehouse) -> DataFrame:
 
     A table that can't be read is named in the reports and left out. It is an error if none can.
     """
-    spark = warehouse.spark
-    shapes, unreadable = _measure_readable(tables, warehouse)
-    readable = {name: tables[name] for name in tables if name not in unreadable}
+    counted, unreadable = _count_readable(warehouse.spark, tables)
+    null_pct = rounded_percent("null_count", F.col("null_count") + F.col("non_null_count"))
+    found = defaultdict(lambda: dict.fromkeys(COUNTS, 0))
+    for row in statistics(counted).withColumn("null_pct", null_pct).fillna(0, COUNTS).collect():
+        found[row.table_name, row.position] = row.asDict()
+
+    schemas = {name: tables[name].schema for name in tables if name not in unreadable}
+    totals = [_table_counts(name, schema, found) for name, schema in schemas.items()]
+    shapes = scoring.table_shapes([literal_rows(warehouse.spark, totals, scoring.TABLE_COUNTS)])
     scores = scoring.quality_scores(shapes)
-
-    profiles = {
-        row.table_name: {**row.asDict(), "columns": {}, "issues": []}
-        for row in sorted(scores.collect())
-    }
-    for rows in run_concurrently(spark, lambda part: part(readable).collect(), COLUMN_PROFILES):
-        for statistics in (row.asDict() for row in rows):
-            columns = profiles[statistics.pop("table_name")]["columns"]
-            columns.setdefault(statistics.pop("column_name"), {}).update(statistics)
+    profiles = {row.table_name: {**row.asDict(), "issues": []} for row in sorted(scores.collect())}
+    for name, schema in schemas.items():
+        profiles[name]["columns"] = {
+            field.name: _column_profile(field, position, found[name, position])
+            for position, field in enumerate(schema, 1)
+        }
     for issue in (row.asDict() for row in scoring.issues(shapes).collect()):
         profiles[issue.pop("table_name")]["issues"].append(issue)
 
@@ -48,23 +56,37 @@ def write_quality_report(tables: Tables, warehouse: Warehouse) -> DataFrame:
     return scores
 
 
-def _measure_readable(tables: Tables, warehouse: Warehouse) -> tuple[DataFrame, dict[str, str]]:
-    """Measure each table alone. That reads all its columns, and so shows whether it can be read."""
+def _count_readable(spark: SparkSession, tables: Tables) -> tuple[DataFrame, dict[str, str]]:
+    """Scan each table alone. That reads all its columns, and so shows whether it can be read."""
     unreadable = {}
 
-    def measure(name: str) -> DataFrame | None:
+    def count(name: str) -> DataFrame | None:
         try:
-            counts = scoring.table_counts(name, tables[name])
-            return literal_rows(warehouse.spark, counts.collect(), counts.schema)
+            return materialize(frequencies(name, tables[name]))
         except Exception as error:
+            if not is_read_error(error):
+                raise
             log.warning("table %s can't be read and is skipped: %s", name, error)
             unreadable[name] = str(error).strip().splitlines()[0]
             return None
 
-    measured = [m for m in run_concurrently(warehouse.spark, measure, tables) if m is not None]
-    if not measured:
+    counted = [rows for rows in run_concurrently(spark, count, tables) if rows is not None]
+    if not counted:
         raise RuntimeError(f"no table could be read: {unreadable}")
-    return scoring.table_shapes(measured), unreadable
+    return union_all(counted), unreadable
+
+
+def _table_counts(name: str, schema: StructType, found: dict) -> tuple:
+    rows = found[name, WHOLE_ROW]
+    sizes = (rows["non_null_count"], rows["distinct_count"], rows.get("total_length"))
+    nulls = [found[name, position]["null_count"] for position in range(1, len(schema) + 1)]
+    return name, schema.names, *sizes, nulls
+
+
+def _column_profile(field: StructField, position: int, found: dict) -> dict:
+    shown = OF_ALL + OF_NUMBERS * is_number(field) + OF_TEXT * (field.dataType == StringType())
+    described = {"position": position, "data_type": field.dataType.simpleString()}
+    return described | {name: found.get(name) for name in shown}
 
 
 def _figure(value: float | None, unit: str = "") -> str:

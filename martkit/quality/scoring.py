@@ -17,6 +17,11 @@ NULL_PENALTY, DUPLICATE_PENALTY = 0.5, 2
 # Percentages above which nulls and repeated rows are reported as issues.
 NULL_LIMIT, DUPLICATE_LIMIT = 10, 5
 
+TABLE_COUNTS = (
+    "table_name string, column_names array<string>, row_count bigint, distinct_rows bigint,"
+    " bytes bigint, null_counts array<bigint>"
+)
+
 
 def table_counts(table_name: str, rows: DataFrame) -> DataFrame:
     """One row with the table's rows, distinct rows, bytes and nulls per column, from one pass."""

@@ -10,11 +10,15 @@ WITH loads AS (
             table_name,
             column_name,
             load_day AS load_date,
-            count() AS row_count,
-            (200 * 100 * (count() - count(text)) + count())
-                // nullif(2 * count(), 0) / 100 AS null_pct
-        FROM parsed_cells
-        WHERE load_day IS NOT NULL
+            count(file_id) AS row_count,
+            (200 * 100 * (row_count - count(text)) + row_count)
+                // nullif(2 * row_count, 0) / 100 AS null_pct
+        FROM (
+            SELECT DISTINCT d.table_name, column_name, load_day
+            FROM declared_columns d, parsed_files
+            WHERE load_day IS NOT NULL
+        )
+        LEFT JOIN parsed_cells USING (table_name, column_name, load_day)
         GROUP BY table_name, column_name, load_day
     )
     WINDOW w AS (PARTITION BY table_name, column_name ORDER BY load_date)
@@ -31,5 +35,10 @@ SELECT *, distance > 0.2 AS drifted
 FROM (
     SELECT * EXCLUDE (text, shift), round(sum(abs(shift)) / 2, 9) AS distance
     FROM shifts
+    WHERE row_count > 0 AND previous_row_count > 0
     GROUP BY ALL
+    UNION ALL
+    SELECT *, sign(row_count + previous_row_count)
+    FROM loads
+    WHERE row_count * previous_row_count = 0
 )

@@ -3,18 +3,21 @@
 SELECT table_name, column_name, 'not_null' AS test, NULL AS accepted
 FROM declared_columns
 WHERE CASE table_name
-    WHEN 'raw_orders' THEN position IN (1, 2, 4, 8)
-    WHEN 'raw_products' THEN position = 1
-    WHEN 'raw_reviews' THEN position IN (1, 2, 3, 6)
+    WHEN 'raw_orders' THEN column_name IN (
+        'order_id', 'customer_id', 'order_purchase_timestamp', 'order_estimated_delivery_date'
+    )
+    WHEN 'raw_products' THEN column_name = 'product_id'
+    WHEN 'raw_reviews' THEN column_name IN (
+        'review_id', 'order_id', 'review_score', 'review_creation_date'
+    )
     ELSE column_name NOT IN ('customer_unique_id', 'payment_type')
 END
-UNION ALL
-SELECT table_name, column_name, 'unique', NULL
-FROM declared_columns
-WHERE position = 1 AND table_name IN (
-    'raw_orders', 'raw_customers', 'raw_sellers', 'raw_products', 'raw_category_names'
-)
 UNION ALL VALUES
+    ('raw_orders', 'order_id', 'unique', NULL),
+    ('raw_customers', 'customer_id', 'unique', NULL),
+    ('raw_sellers', 'seller_id', 'unique', NULL),
+    ('raw_products', 'product_id', 'unique', NULL),
+    ('raw_category_names', 'product_category_name', 'unique', NULL),
     ('raw_orders', 'order_status', 'accepted_values', [
         'delivered', 'shipped', 'canceled', 'unavailable',
         'invoiced', 'processing', 'created', 'approved'

@@ -7,12 +7,17 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from martkit.insights.jobs import approx_buyers_rollup
 from martkit.operators.frames import literal_rows
-from martkit.quality import jobs, profiling, scoring, sketches
+from martkit.quality import checks, jobs, profiling, scoring, sketches
+from martkit.quality.report import write_quality_report
+from martkit.quality.rules import SOURCE_RELATIONSHIPS, not_null
+from martkit.sources.exports import Export
+from martkit.sources.schemas import RAW_SCHEMAS, TEXT
 from martkit.sources.tables import Warehouse
-from tests.support import by_sql, keyed, rows_of, write_export
+from tests.support import assert_same, by_sql, keyed, rows_of, write_export
 
 
 def shapes(spark, rows, schema="n int, text string"):
@@ -81,6 +86,35 @@ def test_an_unreadable_table_fails_only_its_own_rules(spark, tmp_path):
     assert (report["passed"], list(report["unreadable"])) == (34, ["raw_orders"])
 
 
+def test_an_error_that_is_no_read_error_is_raised(spark):
+    tables = {"sound": spark.range(3), "failing": spark.range(3).selectExpr("1 / id AS id")}
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_quality_report(tables, Warehouse(spark))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        checks.run_tests(tables, not_null("failing", "id"), Warehouse(spark), "tests")
+
+
+def test_the_report_agrees_with_the_separate_profiles(spark, awkward_dir):
+    tables, warehouse = Export(spark, awkward_dir), Warehouse(spark)
+    write_quality_report(tables, warehouse)
+    reported = [
+        {"table_name": table, "column_name": name, **column}
+        for table, profile in warehouse.reports("profiles").latest()["profiles"].items()
+        for name, column in profile["columns"].items()
+    ]
+    for part in ("column_completeness", "numeric_statistics", "text_statistics"):
+        expected = getattr(profiling, part)(tables)
+        names = expected.columns
+        rows = [[row[name] for name in names] for row in reported if set(names) <= set(row)]
+        assert_same(literal_rows(spark, rows, expected.schema), expected)
+
+
+def test_exactly_the_declared_relationships_are_discovered(spark, sample_dir):
+    found = jobs.discover_relationships(spark, sample_dir)
+    declared = sorted((link.child, link.column, link.parent) for link in SOURCE_RELATIONSHIPS)
+    assert rows_of(found, "child_table", "child_column", "parent_table") == declared
+
+
 def test_sketches_hold_their_bounds_beyond_their_capacity(spark):
     ids = spark.range(300_000, numPartitions=7)
     kind = "CASE WHEN id % 100 = 0 THEN 'one percent' WHEN id % 250 = 1 THEN '' ELSE string(id) END"
@@ -106,20 +140,29 @@ def test_estimates_against_pandas(spark, request, tables):
     def is_close(estimate: int, exact: int) -> bool:
         return abs(estimate - exact) <= max(2, 0.05 * exact)
 
-    for row in jobs.approx_profile_distinct(spark, folder).collect():
+    fields = [(table, field) for table, schema in RAW_SCHEMAS.items() for field in schema]
+    distincts = jobs.approx_profile_distinct(spark, folder).collect()
+    assert sorted(row[:2] for row in distincts) == sorted((t, field.name) for t, field in fields)
+    for row in distincts:
         assert row.non_null_count == len(values(row))
         assert is_close(row.approx_distinct, values(row).nunique())
 
-    for row in jobs.approx_profile_quantiles(spark, folder).collect():
+    quantiles = jobs.approx_profile_quantiles(spark, folder).collect()
+    numbers = {(table, field.name): 5 for table, field in fields if field.dataType != TEXT}
+    assert Counter(row[:2] for row in quantiles) == numbers
+    for row in quantiles:
         column, share = values(row), row.percentile / 100
         assert np.sum(column < row.approx_value) <= (share + 0.001) * len(column) + 1
         assert np.sum(column <= row.approx_value) >= (share - 0.001) * len(column) - 1
 
     hot = jobs.approx_hot_keys(spark, folder).toPandas()
-    for _, reported in hot.groupby("column_name"):
-        shares = values(reported.iloc[0]).value_counts(normalize=True)
-        assert set(shares[shares >= 0.01].index) <= set(reported.value)
-        assert shares[reported.value].min() >= 0.005
+    assert len(hot)
+    for table, columns in jobs.SKEW_PRONE_KEYS.items():
+        for column in columns:
+            shares = values(Row(table_name=table, column_name=column)).value_counts(normalize=True)
+            reported = set(hot[hot.column_name == column].value)
+            assert set(shares[shares >= 0.01].index) <= reported
+            assert reported <= set(shares[shares >= 0.005].index)
 
     orders, customers = (
         by_sql(folder, name).to_pandas() for name in ("stg_orders", "stg_customers")
