@@ -1,4 +1,4 @@
-"""The ARC web archive format, versions 1 and 2: a header line, then as many bytes as it declares."""
+"""The ARC web archive format, versions 1 and 2: a header line, then the bytes it declares."""
 
 import re
 import zlib

@@ -7,12 +7,11 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.ingest.streams import resolve, uri_of
 from martkit.sources.files import Location
 
 GZIP_MAGIC = b"\x1f\x8b"
@@ -27,7 +26,7 @@ def list_archives(spark: SparkSession, folder: str, pattern: str = "*.{arc,arc.g
 
 
 def folder_uri(spark: SparkSession, folder: str) -> str:
-    return quote(Location(spark, str(folder)).qualified(), safe=":/@")
+    return uri_of(Location(spark, str(folder)))
 
 
 def file_tasks(files: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def file_tasks(files: DataFrame) -> DataFrame:
 @contextmanager
 def open_archive(uri: str) -> Iterator[BinaryIO]:
     """Read a file that may be gzipped, as a whole or record by record."""
-    fs, path = _resolve(uri)
+    fs, path = resolve(uri)
     with io.BufferedReader(fs.open_input_stream(path, compression=None), READ_BYTES) as stream:
         zipped = stream.peek(len(GZIP_MAGIC)).startswith(GZIP_MAGIC)
         yield gzip.GzipFile(fileobj=stream) if zipped else stream
@@ -61,7 +60,7 @@ def create_archive(uri: str, records: Iterable[bytes], level: int = 1) -> None:
     The file appears whole or not at all, and one that exists is left alone, so a task can be
     retried or a job resumed.
     """
-    fs, path = _resolve(uri)
+    fs, path = resolve(uri)
     if fs.get_file_info(path).is_file:
         return
     folder = posixpath.dirname(path)
@@ -71,7 +70,3 @@ def create_archive(uri: str, records: Iterable[bytes], level: int = 1) -> None:
         for record in records:
             stream.write(gzip.compress(record, level, mtime=0))
     fs.move(draft, path)
-
-
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

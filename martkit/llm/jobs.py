@@ -1,9 +1,11 @@
-"""Corpus jobs over a folder that holds `documents`, `pages` and `benchmark` as Parquet."""
+"""Corpus jobs. Most read `documents`, `pages` or `benchmark` as Parquet from `source_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.archive_files import list_archives
 from martkit.llm.class_model import fit_class_model, score_documents
+from martkit.llm.conversion import convert_arcs
 from martkit.llm.decontamination import contamination
 from martkit.llm.documents import held_out, read_table
 from martkit.llm.fertility import judge_quality
@@ -13,13 +15,29 @@ from martkit.llm.mixing import mix_sources, tempered_weights
 from martkit.llm.near_duplicates import near_duplicate_groups
 from martkit.llm.passages import repeated_passages
 from martkit.llm.style_tree import extract_main_text
+from martkit.llm.urls import fit_url_model, judge_urls
 from martkit.llm.vocabularies import default_vocabularies
+from martkit.sources.scratch import fresh_location
 
 LANGUAGE_FOLDS = 5
 PERPLEXITY_FOLDS = 10
 CLOSE_COPIES = MinHash(shingle_words=3, threshold=0.85, band_rows=7)
 
 
+def filter_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page's URL, learning from the table `url_labels` (`url`, `blocked`)."""
+    model = fit_url_model(read_table(spark, source_dir, "url_labels"))
+    return judge_urls(read_table(spark, source_dir, "pages"), model)
+
+
+def convert_archives(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Convert every ARC file in and below the folder to WARC, and list the new files."""
+    output_dir = output_dir or fresh_location(spark, "warc").path
+    return convert_arcs(list_archives(spark, source_dir), output_dir)
+
+
 def fertility_quality(
     spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

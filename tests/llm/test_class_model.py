@@ -35,7 +35,8 @@ def model(spark):
 
 
 def test_sample_scores_match_sql_and_beat_the_unigram_model(spark, sample_dir):
-    docs, result = read_table(spark, sample_dir, "documents"), jobs.class_perplexity(spark, sample_dir)
+    docs = read_table(spark, sample_dir, "documents")
+    result = jobs.class_perplexity(spark, sample_dir)
     expected = by_sql(plain_sql.UNIGRAM_SCORES, docs, crc32=lambda text: zlib.crc32(text.encode()))
     assert_same(result.drop("score", "perplexity"), expected)
     unseen = result.where("held_out").toPandas()

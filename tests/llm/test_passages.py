@@ -22,8 +22,8 @@ def test_what_goes_and_what_stays(spark):
         "\n".join([prose("own", 60)] * 2),
     ]
     result = keyed(repeated_passages(documents(spark, texts)), "doc_id")
-    remaining = [texts[0], f"{head[1]}\n{tail[1]}", f"🙂 {tail[2]}", head[3], texts[4], "", texts[6]]
-    assert [result[n].text for n in range(7)] == remaining
+    edited = [f"{head[1]}\n{tail[1]}", f"🙂 {tail[2]}", head[3]]
+    assert [result[n].text for n in range(7)] == [texts[0], *edited, texts[4], "", texts[6]]
     assert [result[n].n_removed_words for n in range(7)] == [0, 120, 50, 50, 0, 120, 0]
     assert [result[n].first_doc_id for n in range(7)] == [0, 0, 0, 0, None, 0, None]
     assert [tuple(span) for span in result[2].removed] == [(2, 2 + len(passage))]

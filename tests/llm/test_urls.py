@@ -40,7 +40,8 @@ def pages(spark, urls):
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, False), ("http://unlabelled.test/", None)]
-    return fit_url_model(with_clashing_columns(literal_rows(spark, examples(1, 300) + odd, LABELLED)))
+    labelled = literal_rows(spark, examples(1, 300) + odd, LABELLED)
+    return fit_url_model(with_clashing_columns(labelled))
 
 
 def test_held_out_accuracy_without_python_or_a_shuffle(spark, model):
