@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.inputs import Sources
 from martkit.models import star
-from martkit.models.audit import publish
+from martkit.models.audit import publish, unstamped
 from martkit.models.catalog import ITEMS, ORDERS, REVIEWS, Models, for_storage, stored_model
 from martkit.plans.publishing import republish
 from martkit.sources.tables import Warehouse

@@ -1,11 +1,9 @@
 """Column functions, against answers worked out by hand."""
 
-import random
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from martkit.functions import classifiers, commerce, exact, geo, numbers, text, times
 from martkit.operators.frames import literal_rows
