@@ -64,9 +64,9 @@ def test_installments_add_up_to_the_payment(spark, tmp_path):
     payment = {"order_id": "o", "payment_installments": 3, "payment_value": 100}
     export = write_export(tmp_path, raw_orders=[order("o", "11-30")] * 2, raw_payments=[payment])
     assert rows_of(jobs.installment_cash_flow(spark, export)) == [
-        (date(2024, 11, 1), None, 100, 33.34, 66.66),
-        (date(2024, 12, 1), None, 0, 33.33, 33.33),
-        (date(2025, 1, 1), None, 0, 33.33, 0),
+        (date(2024, 11, 1), None, 100, 33.34, 0, 66.66),
+        (date(2024, 12, 1), None, 0, 33.33, 0, 33.33),
+        (date(2025, 1, 1), None, 0, 33.33, 0, 0),
     ]
 
 
@@ -139,7 +139,9 @@ def test_swapped_columns_show_as_drift(spark, tmp_path):
         for n, text in enumerate(loads, 1)
     ]
     drift = quality.profile_load_drift(spark, write_export(tmp_path, csv_files=files))
-    assert {name: row.distance for name, row in keyed(drift, "column_name").items()} == {
+    assert set(rows_of(drift.where("drifted"), "table_name")) == {("raw_sellers",)}
+    of_sellers = keyed(drift.where("table_name = 'raw_sellers'"), "column_name")
+    assert {name: row.distance for name, row in of_sellers.items()} == {
         "seller_id": 0,
         "seller_zip_code_prefix": 0.5,
         "seller_city": 1,
