@@ -97,15 +97,27 @@ def store_latest_loads(warehouse: Warehouse, up_to: date | None = None) -> Table
 
     def store(name: str) -> DataFrame:
         loads, table = zone.latest_load(name, up_to), warehouse.table("bronze", name)
-        note = {"loads": [[load.load_date, load.digest] for load in loads]}
-        if table.properties() != note:
+        if table.properties() != _note(loads):
             rows = read_loads(zone, name, loads).drop("load_date")
-            table.replace(described(name, rows), properties=note)
+            table.replace(described(name, rows), properties=_note(loads))
         return table.read()
 
     return dict(zip(RAW_TABLES, run_concurrently(warehouse.spark, store, RAW_TABLES), strict=True))
 
 
+def read_latest_load(warehouse: Warehouse, name: str) -> DataFrame:
+    """A table's last load, from the bronze layer if that holds it and else from the files."""
+    zone, table = RawZone.of(warehouse), warehouse.table("bronze", name)
+    loads = zone.latest_load(name)
+    if table.properties() == _note(loads):
+        return table.read()
+    return read_loads(zone, name, loads).drop("load_date")
+
+
+def _note(loads: Sequence[Load]) -> dict:
+    return {"loads": [[load.load_date, load.digest] for load in loads]}
+
+
 def bronze_control_totals(tables: Tables) -> DataFrame:
     """Per table, load date and column: rows, values, and the sum of numbers or text lengths."""
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.ingest.bronze import read_loads
+from martkit.ingest.bronze import read_latest_load
 from martkit.ingest.raw_zone import RawZone
 from martkit.sources.exports import Export
 from martkit.sources.schemas import RAW_TABLES
@@ -10,17 +10,16 @@ from martkit.sources.tables import Warehouse
 
 
 class Sources(Export):
-    """The source tables of a folder. A warehouse's are its bronze tables, or its latest loads."""
+    """The source tables of a folder. A warehouse's are its latest loads, or its bronze tables."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
         super().__init__(spark, source_dir)
         self._warehouse = Warehouse(spark, source_dir)
-        self._zone = RawZone.of(self._warehouse)
+        self._has_loads = bool(RawZone.of(self._warehouse).dates())
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
-            if (stored := self._warehouse.table("bronze", name)).exists():
-                return stored.read()
-            if self._zone.dates():
-                return read_loads(self._zone, name, self._zone.latest_load(name)).drop("load_date")
+        if self._has_loads and name in RAW_TABLES:
+            return read_latest_load(self._warehouse, name)
+        if (stored := self._warehouse.table("bronze", name)).exists():
+            return stored.read()
         return super().__getitem__(name)

@@ -13,7 +13,7 @@ TABLES = {
     "raw_sellers": "Exported sellers and the places they ship from.",
     "raw_products": "The exported catalog, with listing sizes and parcel measurements.",
     "raw_payments": "Exported payments, one or more for an order.",
-    "raw_reviews": "Exported satisfaction surveys, with their scores and free text.",
+    "raw_reviews": "Exported customer reviews, with their scores and free text.",
     "raw_geolocation": "Exported map points, many for each zip prefix.",
     "raw_category_names": "English names for the Portuguese product categories.",
     "stg_orders": "Orders that have an id, with parsed times and their lateness.",
