@@ -27,11 +27,14 @@ from martkit.sources.scratch import materialize, workspace
 THRESHOLD = 0.35
 # How much of a node's importance comes from below it, for each style that it has.
 ATTENUATION = 0.9
+# The least share of a page's important text that an unmarked article is taken to have.
+ARTICLE_SHARE = 1 / 3
 # What the markup says of a node: nothing, that it is furniture, or that it is the article's text.
 UNMARKED, FURNITURE, ARTICLE = range(3)
 
 OUTLINE = (
-    "layout bigint, fingerprint bigint, nodes array<struct<node bigint, parent int, mark int>>, "
+    "layout bigint, fingerprint bigint, "
+    "nodes array<struct<node bigint, parent int, mark int, is_title boolean>>, "
     "features array<struct<node bigint, is_style boolean, feature bigint, chars int, links int>>"
 )
 BLOCKS = "layout bigint, blocks array<struct<place int, text string>>"
@@ -54,8 +57,10 @@ def extract_main_text(
     """Remove each page's unimportant branches and return `page_id`, `url`, `text` and `n_chars`.
 
     A branch goes if its importance is under `threshold` times that of the page's main body of
-    text. With `use_markup` off, entropy and link density alone decide. In the remaining blocks
-    character references are decoded and white space becomes one space; line breaks join them.
+    text. So does whatever lies beside the branch that has both that body and the page's title.
+    With `use_markup` off, elements' own claims to be furniture or article are ignored. In the
+    remaining blocks character references are decoded and white space becomes one space; line
+    breaks join them.
 
     Every row gives one row, also if its id is null or repeated. Null or empty HTML gives an empty
     text, and pages are read whole at any length. Pages without a host form a site together. Other
@@ -148,7 +153,7 @@ def _outline(page: Page, host: str, marks: list[int]) -> tuple:
     for node, mark in zip(page.nodes, marks, strict=True):
         parent = node.parent.index if node.parent else -1
         key = _hash(node.label, nodes[parent][0]) if node.parent else _hash(host)
-        nodes.append((key, parent, mark))
+        nodes.append((key, parent, mark, node.tag == "h1"))
         chars = sum(map(len, node.texts))
         features.append((key, True, _hash(" ".join(node.style)), chars, node.link_chars))
         features += [(key, False, text, 0, 0) for text in set(map(_hash, node.texts))]
@@ -167,10 +172,11 @@ def _marks(nodes: list[Node]) -> list[int]:
     marks, depths = [UNMARKED], [0]
     for node in nodes[1:]:
         above, depth = marks[node.parent.index], depths[node.parent.index]
-        # An article is a closer mark than the main area around it.
-        opens = 2 if node.tag == "article" else 1 if node.tag == "main" else 0
+        opens = _closeness(node, titled[node.index])
         wraps_page = titled[node.index] and (opens or 2 * chars[node.index] > chars[0])
-        if above == FURNITURE or _is_furniture(node, depth > 0 and titled[node.index], wraps_page):
+        heads_article = depth > 0 and titled[node.index]
+        is_reply = node.tag == "article" and opens < depth
+        if above == FURNITURE or is_reply or _is_furniture(node, heads_article, wraps_page):
             marks.append(FURNITURE)
         else:
             plain = above == ARTICLE and not node.names and node.tag != "div"
@@ -180,6 +186,13 @@ def _marks(nodes: list[Node]) -> list[int]:
     return [mark if depth == closest else FURNITURE for mark, depth in zip(marks, depths)]
 
 
+def _closeness(node: Node, has_title: bool) -> int:
+    """How closely an element marks the article: as the main area, an article, or a titled one."""
+    if node.tag == "article":
+        return 2 + has_title
+    return int(node.tag == "main" or node.names == ("main",))
+
+
 def _is_furniture(node: Node, heads_article: bool, wraps_page: bool) -> bool:
     if "hidden" in node.names:
         return True
@@ -201,6 +214,7 @@ def _kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
     body = max(range(len(nodes)), key=lambda place: chars[place] * (own[place] + 0.05))
     weight = [length * importance for length, importance in zip(chars, own)]
     spared = [place == body or node["mark"] == ARTICLE for place, node in enumerate(nodes)]
+    titled = [node["is_title"] and own[place] > threshold for place, node in enumerate(nodes)]
     importance = [0.0] * len(nodes)
     for place, node in reversed(list(enumerate(nodes))[1:]):
         if chars[place]:
@@ -210,10 +224,19 @@ def _kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
         chars[node["parent"]] += chars[place]
         weight[node["parent"]] += chars[place] * importance[place]
         spared[node["parent"]] |= spared[place]
+        titled[node["parent"]] |= titled[place]
+
+    # The smallest branch with both body and title is the article, unless it is a mere lead-in.
+    top = body
+    while top and not (titled[top] and weight[top] >= ARTICLE_SHARE * weight[0]):
+        top = nodes[top]["parent"]
+    if any(node["mark"] == ARTICLE for node in nodes):
+        top = 0
 
-    limit, attached = threshold * own[body], [True]
+    limit, attached = threshold * own[body], [top == 0]
     for place, node in list(enumerate(nodes))[1:]:
-        attached.append(attached[node["parent"]] and (spared[place] or importance[place] >= limit))
+        worthy = spared[place] or importance[place] >= limit
+        attached.append(place == top or attached[node["parent"]] and worthy)
     return [
         attached[place] and node["mark"] != FURNITURE and own[place] >= limit
         for place, node in enumerate(nodes)
