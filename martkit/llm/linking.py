@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from martkit.llm.batches import batch_function, text_bytes
 from martkit.llm.minhash import MinHash
 from martkit.llm.ragged import Ragged
+from martkit.llm.sparse import sparse_join
 from martkit.operators.components import connected_components, with_leader
 from martkit.operators.joins import join
 from martkit.sources.scratch import Store, materialize, workspace
@@ -94,7 +95,7 @@ def _neighbourhoods(sketches: DataFrame, store: Store) -> DataFrame:
 def _member_texts(items: DataFrame, members: DataFrame, scheme: MinHash) -> DataFrame:
     """Signatures are computed again for the few texts that collide, not stored for all."""
     sketch = batch_function(scheme.sketch, "bands array<bigint>, signature binary")
-    wanted = join(items, members.select("id").distinct(), "id", "left_semi").distinct()
+    wanted = sparse_join(items, members.select("id"), ["id"], "left_semi").distinct()
     return wanted.select("id", "text", sketch("text").alias("s")).select("id", "text", "s.*")
 
 
