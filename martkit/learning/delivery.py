@@ -26,9 +26,9 @@ from martkit.sources.scratch import materialize
 from martkit.sources.tables import StoredTable
 
 # Each leg's deciding column, and how many average orders a newcomer is assumed to have behind it.
-LEGS = {"handling": ("seller_id", 1), "transit": ("customer_state", 5)}
+LEGS = {"handling": ("seller_id", 0.5), "transit": ("customer_state", 20)}
 USUAL_PROMISE_DAYS = 15
-LOCAL_KM = 300
+LOCAL_KM = 1000
 
 
 def journeys(

@@ -13,7 +13,7 @@ from martkit.sources.scratch import materialize
 
 HALF_LIFE_WEEKS = 13
 # A category grows with the marketplace unless it departs from that by this many standard errors.
-OWN_TREND_EVIDENCE = 2
+OWN_TREND_EVIDENCE = 4
 MIN_WEEKS_FOR_TREND = 8
 
 
