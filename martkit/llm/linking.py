@@ -6,8 +6,10 @@
 3. A neighbourhood is verified in tiles of bounded size. A tile skips the pairs that it has already
    connected and gives at most one link per member.
 4. The members of a neighbourhood that is too large for one tile are each dealt to two tiles, which
-   connects a crowd of near copies in linear work. Whatever is then still outside the
-   neighbourhood's largest class meets every other member, block by block, so no link is lost.
+   connects a crowd of near copies in linear work.
+5. A member that is then still outside the crowd's largest class is ruled out if too few of its
+   shingles occur in other classes, as when texts merely share a template. The rest meet every
+   other member, block by block, so no link is lost.
 """
 
 from collections.abc import Callable
@@ -67,8 +69,10 @@ def similarity_classes(
 
         crowded = sizes.where("blocks > 1")
         if not crowded.isEmpty():
-            crowds = store(_with_component(join(members, crowded, "leader", "left_semi"), classes))
-            merged = connected_components(verified(_remaining_tiles(crowds, block_shingles, store)))
+            crowds = join(members, crowded, "leader", "left_semi")
+            crowds = store(_merged_crowds(_with_component(crowds, classes)))
+            crowds = store(_within_reach(crowds, texts, scheme, store))
+            merged = connected_components(verified(_remaining_tiles(crowds, block_shingles)))
             labelled = join(labelled, merged.toDF("component", "merged"), "component", "left")
             labelled = labelled.withColumn("component", F.coalesce("merged", "component"))
         return materialize(labelled.select("id", "n_shingles", "component"))
@@ -120,18 +124,44 @@ def _overlapping_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, block_shingles: int, store: Store) -> DataFrame:
-    """A tile for every two blocks of a neighbourhood, unless both lie in its largest class."""
+def _merged_crowds(members: DataFrame) -> DataFrame:
+    """Let each neighbourhood's largest class lead it. Those of one class overlap, and so merge."""
     largest = (
         members.groupBy("leader", "component")
         .count()
         .groupBy("leader")
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     )
-    settled = F.col("component") == F.col("largest")
-    sizes = store(
-        join(members, largest, "leader")
-        .groupBy("leader", "largest")
+    led = join(members, largest, "leader").drop("leader").withColumnRenamed("largest", "leader")
+    return led.distinct()
+
+
+def _within_reach(crowds: DataFrame, texts: DataFrame, scheme: MinHash, store: Store) -> DataFrame:
+    """The leading classes, and the other members that could be similar to one of another class.
+
+    At best, a partner has all the shingles that a member shares with other classes, and is as small
+    as the smallest text of the crowd.
+    """
+    hashed = batch_function(scheme.hashed_sets, "array<bigint>")
+    owners = texts.join(crowds.select("id", "component").distinct(), "id")
+    sets = store(owners.select("id", "component", hashed("text").alias("set")))
+    shingles = sets.select("id", "component", F.explode("set").alias("shingle"))
+    in_common = shared_keys(shingles, "shingle", "component").groupBy("id").count()
+    smallest = crowds.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
+    shared = F.least("count", "n_shingles")
+    union = F.col("n_shingles") + F.greatest("smallest", shared) - shared
+    return (
+        join(crowds.join(in_common, "id"), smallest, "leader")
+        .where((F.col("component") == F.col("leader")) | scheme.reaches_threshold(shared, union))
+        .select(crowds.columns)
+    )
+
+
+def _remaining_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+    """A tile for every two blocks of a crowd, unless both lie in its leading class."""
+    settled = F.col("component") == F.col("leader")
+    sizes = (
+        members.groupBy("leader")
         .agg(
             _blocks(~settled, block_shingles).alias("open"),
             _blocks(settled, block_shingles).alias("settled"),

@@ -43,8 +43,8 @@ class MinHash:
         """The number of hashes in a signature."""
         return self.bands * self.band_rows
 
-    def reaches_threshold(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
-        """Compare in integers, so that a pair exactly at the threshold counts."""
+    def reaches_threshold(self, shared, union):
+        """Compare arrays or columns in integers, so that a pair exactly at the threshold counts."""
         ratio = Fraction(self.threshold).limit_denominator(10**6)
         return shared * ratio.denominator >= union * ratio.numerator
 
@@ -53,8 +53,7 @@ class MinHash:
 
         The signature keeps one byte of each hash, which can only overstate a similarity.
         """
-        hashes = self._padded(Words.folded(texts).hashes(), filler=1)
-        sets = hashes.window_hashes(self.shingle_words).distinct()
+        sets = self.hashed_sets(texts)
         multipliers = _odd_numbers(self.length)
         minima = _minima(sets, multipliers.astype(np.uint32))
         weighted = (minima * multipliers).reshape(len(sets), self.bands, self.band_rows)
@@ -66,6 +65,11 @@ class MinHash:
             "signature": [row.tobytes() for row in minima.astype(np.uint8)],
         }
 
+    def hashed_sets(self, texts: pa.Array) -> Ragged:
+        """The shingle sets as 64-bit hashes, in ascending order."""
+        hashes = self._padded(Words.folded(texts).hashes(), filler=1)
+        return hashes.window_hashes(self.shingle_words).distinct()
+
     def exact_sets(self, texts: pa.Array) -> Ragged:
         """The shingle sets as numbers that hold within this batch. No hashing is involved."""
         words = Words.folded(texts)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from martkit.llm import jobs, plain_sql
+from martkit.llm import jobs, linking, plain_sql
 from martkit.llm.documents import read_table
 from martkit.llm.minhash import MinHash
 from martkit.llm.near_duplicates import (
@@ -55,6 +55,20 @@ def test_no_link_is_lost_when_a_crowd_spans_many_tiles(spark):
     assert dict(rows_of(groups, "doc_id", "component_id")) == expected
 
 
+def test_texts_that_only_share_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    template, second_look = prose("template", 100), []
+    remaining_tiles = linking._remaining_tiles
+
+    def watched(members, block_shingles):
+        second_look.append(remaining_tiles(members, block_shingles).count())
+        return remaining_tiles(members, block_shingles)
+
+    monkeypatch.setattr(linking, "_remaining_tiles", watched)
+    docs = documents(spark, [f"{template} {prose(n, 20)}" for n in range(300)])
+    groups = near_duplicate_groups(docs, block_shingles=5000)
+    assert groups.where("kept").count() == 300 and second_look == [0]
+
+
 def test_bands_are_just_enough_for_the_wanted_recall():
     scheme = MinHash(threshold=0.85, band_rows=7, miss_probability=1e-6)
     assert (1 - 0.85**7) ** scheme.bands <= 1e-6 < (1 - 0.85**7) ** (scheme.bands - 1)
