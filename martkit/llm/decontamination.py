@@ -6,6 +6,7 @@ itself is never collected, so it may have any size.
 """
 
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from martkit.llm.batches import batch_function
 from martkit.llm.documents import ROW, doc_id, id_and_text, packed, string
 from martkit.llm.ragged import Ragged
+from martkit.llm.sparse import sparse_join
 from martkit.llm.tiling import greedy_tiles
 from martkit.llm.words import Words
 from martkit.operators.joins import join
@@ -28,7 +30,9 @@ THRESHOLD = 0.5
 FILTER_BITS = 20
 # A seed in more items than this is part of a template, such as a question's stock wording.
 TEMPLATE_ITEMS = 8
-TILES = "array<struct<item_start int, doc_start int, length int>>"
+# A document travels once with up to this many of its items, as it may hold a whole benchmark.
+ITEMS_PER_LOT = 256
+TILES = "tiles array<struct<item_start int, doc_start int, length int>>"
 
 
 def benchmark_matches(
@@ -47,12 +51,11 @@ def benchmark_matches(
     if min_match < 1 or not 0 < threshold <= 1:
         raise ValueError("min_match must be positive and threshold in (0, 1]")
     seeds = batch_function(partial(_seeds, min_match), "array<bigint>")
-    tile = batch_function(partial(_tile, min_match), f"coverage double, tiles {TILES}")
+    tile = batch_function(partial(_tile, min_match), f"array<struct<coverage double, {TILES}>>")
     with workspace(docs.sparkSession) as store:
         items = benchmark.select("item_id", string("text").alias("item_text")).distinct()
-        items = store(
-            items.withColumns({"item": F.monotonically_increasing_id(), "seeds": seeds("item_text")})
-        )
+        items = items.withColumn("item", F.monotonically_increasing_id())
+        items = store(items.withColumn("seeds", seeds("item_text")))
         probes = store(_probes(items, min_match, threshold))
         likely = batch_function(
             partial(_likely_seeds, min_match, _bloom_filter(probes)), "array<bigint>"
@@ -70,10 +73,18 @@ def benchmark_matches(
             .agg(F.sum("reach").alias("reach"))
             .where("reach >= needed")
         )
-        pairs = join(join(candidates, items.drop("seeds"), "item"), suspects, "suspect")
+        lots = (
+            join(candidates, items.drop("seeds"), "item")
+            .groupBy("suspect", F.expr(f"item div {ITEMS_PER_LOT}"))
+            .agg(F.collect_list(F.struct("item_id", "item_text")).alias("lot"))
+        )
+        tilings = F.posexplode(tile.asNondeterministic()("text", "lot.item_text"))
+        item_id = F.col("lot")[F.col("place")]["item_id"].alias("item_id")
         return materialize(
-            pairs.withColumn("tiling", tile.asNondeterministic()("text", "item_text"))
-            .select("doc_id", F.xxhash64("text").alias("text_hash"), "item_id", "tiling.*")
+            join(lots, suspects, "suspect")
+            .withColumn("text_hash", F.xxhash64("text"))
+            .select("doc_id", "text_hash", "lot", tilings.alias("place", "tiling"))
+            .select("doc_id", "text_hash", item_id, "tiling.*")
             .where(F.col("coverage") >= threshold)
         )
 
@@ -86,7 +97,8 @@ def contamination(
     That item's `item_id` and `tiles` are null, and its `coverage` 0, for a clean document. Of
     items covered equally, the least id is named. See `benchmark_matches` for odd rows.
     """
-    best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id"))
+    order = F.struct(-F.col("coverage"), "item_id")
+    best = F.min_by(F.struct("item_id", "coverage", "tiles"), order)
     leaks = (
         benchmark_matches(docs, benchmark, min_match, threshold)
         .groupBy("doc_id", "text_hash")
@@ -110,7 +122,7 @@ def drop_contaminated(
     keys = ["doc_id", "text_hash"]
     leaks = benchmark_matches(docs, benchmark, min_match, threshold).select(keys)
     rows = packed(docs, doc_id(), F.xxhash64(string("text")).alias("text_hash"))
-    return join(rows, leaks, keys, "left_anti", nulls_match=True).select(f"{ROW}.*")
+    return sparse_join(rows, leaks, keys, "left_anti").select(f"{ROW}.*")
 
 
 def _probes(items: DataFrame, min_match: int, threshold: float) -> DataFrame:
@@ -176,9 +188,13 @@ def _likely_seeds(size: int, bitmap: Broadcast, texts: pa.Array) -> Ragged:
     return seeds.where(bitmap.value[place["word"]] & place["bits"] == place["bits"]).distinct()
 
 
-def _tile(min_match: int, texts: pa.Array, item_texts: pa.Array) -> dict:
-    items = _tokens(item_texts)
-    pairs = zip(items, _tokens(texts), strict=True)
-    tilings = [greedy_tiles(item, doc, min_match) for item, doc in pairs]
-    tiled = np.array([sum(length for _, _, length in tiles) for tiles in tilings])
-    return {"coverage": tiled / items.lengths, "tiles": tilings}
+def _tile(min_match: int, texts: pa.Array, lots: pa.Array) -> list[list[tuple]]:
+    def tiling(item: np.ndarray, doc: np.ndarray) -> tuple:
+        tiles = greedy_tiles(item, doc, min_match)
+        return sum(length for _, _, length in tiles) / len(item), tiles
+
+    items = iter(_tokens(lots.flatten()))
+    return [
+        [tiling(item, doc) for item in islice(items, count)]
+        for doc, count in zip(_tokens(texts), lots.value_lengths().to_pylist(), strict=True)
+    ]

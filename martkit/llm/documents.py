@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.sparse import sparse_join
 from martkit.operators.joins import join
 from martkit.sources.files import Location
 from martkit.sources.scratch import materialize
@@ -39,9 +40,9 @@ def held_out(folds: int) -> Column:
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` isn't in `unwanted`. Storing the ids tells the planner their size."""
-    ids = materialize(unwanted.select("doc_id").distinct())
-    return join(packed(docs, doc_id()), ids, "doc_id", "left_anti").select(f"{ROW}.*")
+    """The rows whose `doc_id` isn't in `unwanted`."""
+    ids = materialize(unwanted.select("doc_id").dropna())
+    return sparse_join(packed(docs, doc_id()), ids, ["doc_id"], "left_anti").select(f"{ROW}.*")
 
 
 def one_row_per_id(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ See Wise, "String Similarity via Greedy String Tiling and Running Karp-Rabin Mat
 """
 
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,11 +45,11 @@ def _maximal_matches(
         inside = 0 <= at_item < len(item) and 0 <= at_doc < len(doc)
         return inside and item_free[at_item] and doc_free[at_doc] and item[at_item] == doc[at_doc]
 
-    places = defaultdict(list)
-    for at_item, window in zip(*_free_windows(item, item_free, search), strict=True):
-        places[window].append(at_item)
-    for at_doc, window in zip(*_free_windows(doc, doc_free, search), strict=True):
-        for at_item in places.get(window, ()):
+    item_starts, item_windows = _free_windows(item, item_free, search)
+    doc_starts, doc_windows = _free_windows(doc, doc_free, search)
+    hits = np.isin(doc_windows, item_windows)
+    for at_doc, window in zip(doc_starts[hits].tolist(), doc_windows[hits], strict=True):
+        for at_item in item_starts[item_windows == window].tolist():
             if not agree(at_item - 1, at_doc - 1):
                 length = 0
                 while agree(at_item + length, at_doc + length):
@@ -59,7 +58,7 @@ def _maximal_matches(
                     yield -length, at_item, at_doc
 
 
-def _free_windows(tokens: np.ndarray, free: np.ndarray, size: int) -> tuple[list, list]:
+def _free_windows(tokens: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     marked = np.concatenate([[0], np.cumsum(~free)])
     starts = np.flatnonzero(marked[size:] == marked[:-size])
-    return starts.tolist(), rolling_hashes(tokens, size)[starts].tolist()
+    return starts, rolling_hashes(tokens, size)[starts]
