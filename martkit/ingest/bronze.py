@@ -77,10 +77,10 @@ def register_bronze(zone: RawZone, prefix: str = "bronze_") -> Tables:
 
     Other sessions of the application find them under the same names in `global_temp`.
     """
-    spark = zone.location.spark
+    spark, loads = zone.location.spark, list(zone.loads())
 
     def register(name: str) -> DataFrame:
-        rows = read_bronze(zone, name)
+        rows = read_loads(zone, name, [load for load in loads if load.table_name == name])
         rows.createOrReplaceTempView(prefix + name)
         rows.createOrReplaceGlobalTempView(prefix + name)
         return spark.table(prefix + name)

@@ -1,5 +1,7 @@
 """Test a development build, and promote it to production only if its staging models pass."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from martkit.session import run_concurrently
 from martkit.sources.exports import Tables
 from martkit.sources.tables import Warehouse
 
+log = logging.getLogger(__name__)
+
 TOLERATED_PERCENT = 5
 # The keys of the models whose key isn't their first column.
 COMPOUND_KEYS = {
@@ -82,7 +86,9 @@ def release(development: Warehouse, production: Warehouse) -> DataFrame:
     blocking = results.where(F.col("table_name").isin(*STAGING) & ~F.col("passed"))
     failed = sorted(row.table_name for row in blocking.collect())
     development.reports("model_tests").append({"promoted": not failed, "blocked_by": failed})
-    if not failed:
+    if failed:
+        log.warning("the release is held back by %s", failed)
+    else:
         copies = run_concurrently(production.spark, copy, MODELS)
         production.reports("releases").append({"tables": dict(zip(MODELS, copies, strict=True))})
         finish_promotion(production)
