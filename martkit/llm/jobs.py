@@ -53,8 +53,8 @@ def passage_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the order in which to read the documents so that small sources get a lifted share."""
-    docs = read_table(spark, source_dir, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs, tempered_weights(docs)).drop("text")
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "source")
+    return mix_sources(docs, tempered_weights(docs))
 
 
 def class_perplexity(spark: SparkSession, source_dir: str) -> DataFrame:

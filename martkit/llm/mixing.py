@@ -40,9 +40,9 @@ def mix_sources(
 ) -> DataFrame:
     """Draw one stream of documents in which each `source` has its share of every prefix.
 
-    Each source is shuffled by `seed` and cut into blocks of `block_size` documents; when it runs
-    out, it starts a new epoch. The stream has `total_blocks` blocks or, by default, ends as soon
-    as every document has been drawn once.
+    Each source is shuffled by `seed` and `doc_id`, and cut into blocks of `block_size` documents;
+    when it runs out, it starts a new epoch. The stream has `total_blocks` blocks or, by default,
+    ends as soon as every document has been drawn once.
 
     Returns a row per draw: the document's columns, its `position` in the stream (from 0), `slot`,
     `epoch`, its source's `block` with that block's `release` and `deadline`, and the rounded
@@ -76,7 +76,8 @@ def mix_sources(
         [(lane, *turn) for lane, own in enumerate(turns) for turn in enumerate(own)],
         "lane int, turn bigint, turn_slot bigint",
     )
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text").alias("lot")
+    identity = F.coalesce(F.col("doc_id").cast("string"), F.struct("*").cast("string"))
+    lot = F.xxhash64(F.lit(seed), identity).alias("lot")
     rows = packed(docs, string("source"), lot)
     # Neither table has more rows than the period has slots.
     draws = (
