@@ -27,10 +27,12 @@ from martkit.sources.scratch import materialize, workspace
 THRESHOLD = 0.35
 # How much of a node's importance comes from below it, for each style that it has.
 ATTENUATION = 0.9
-# The least share of a page's important text that an unmarked article is taken to have.
+# The least share of a page's text that an article is taken to have, unless it is clearly marked.
 ARTICLE_SHARE = 1 / 3
 # What the markup says of a node: nothing, that it is furniture, or that it is the article's text.
 UNMARKED, FURNITURE, ARTICLE = range(3)
+# Elements' claims to be the article, weakest first.
+NO_CLAIM, UNTITLED_MAIN, UNTITLED_ARTICLE, TITLED_MAIN, TITLED_ARTICLE = range(5)
 
 OUTLINE = (
     "layout bigint, fingerprint bigint, "
@@ -169,28 +171,33 @@ def _marks(nodes: list[Node]) -> list[int]:
         chars[node.parent.index] += chars[node.index]
         titled[node.parent.index] |= titled[node.index]
 
-    marks, depths = [UNMARKED], [0]
+    marks, claims = [UNMARKED], [NO_CLAIM]
     for node in nodes[1:]:
-        above, depth = marks[node.parent.index], depths[node.parent.index]
-        opens = _closeness(node, titled[node.index])
-        wraps_page = titled[node.index] and (opens or 2 * chars[node.index] > chars[0])
-        heads_article = depth > 0 and titled[node.index]
-        is_reply = node.tag == "article" and opens < depth
+        above, around = marks[node.parent.index], claims[node.parent.index]
+        has_title, share = titled[node.index], chars[node.index] / max(chars[0], 1)
+        claim = _claim(node, has_title, share)
+        heads_article = has_title and around > NO_CLAIM
+        wraps_page = has_title and (claim > NO_CLAIM or share > 0.5)
+        is_reply = node.tag == "article" and not has_title and around == TITLED_ARTICLE
         if above == FURNITURE or is_reply or _is_furniture(node, heads_article, wraps_page):
             marks.append(FURNITURE)
         else:
             plain = above == ARTICLE and not node.names and node.tag != "div"
-            marks.append(ARTICLE if opens or plain else UNMARKED)
-        depths.append(0 if marks[-1] == FURNITURE else max(depth, opens))
-    closest = max(depths)
-    return [mark if depth == closest else FURNITURE for mark, depth in zip(marks, depths)]
+            marks.append(ARTICLE if claim > NO_CLAIM or plain else UNMARKED)
+        claims.append(NO_CLAIM if marks[-1] == FURNITURE else max(around, claim))
+    best = max(claims)
+    return [mark if claim == best else FURNITURE for mark, claim in zip(marks, claims)]
 
 
-def _closeness(node: Node, has_title: bool) -> int:
-    """How closely an element marks the article: as the main area, an article, or a titled one."""
+def _claim(node: Node, has_title: bool, share: float) -> int:
+    """An element's claim to be the article. A small one without the title is a mere teaser."""
+    if not has_title and share < ARTICLE_SHARE:
+        return NO_CLAIM
     if node.tag == "article":
-        return 2 + has_title
-    return int(node.tag == "main" or node.names == ("main",))
+        return TITLED_ARTICLE if has_title else UNTITLED_ARTICLE
+    if node.tag == "main" or node.names == ("main",):
+        return TITLED_MAIN if has_title else UNTITLED_MAIN
+    return NO_CLAIM
 
 
 def _is_furniture(node: Node, heads_article: bool, wraps_page: bool) -> bool:

@@ -54,15 +54,16 @@ def test_entropy_alone_removes_what_a_site_repeats_but_not_a_copied_article(spar
     assert texts_of(extract_main_text(site(spark, pages), use_markup=False)) == list(articles)
 
 
-def test_unnamed_reader_comments_beside_or_inside_the_article_go(spark):
+def test_unnamed_comments_and_teasers_beside_or_inside_the_article_go(spark):
     story, replies = prose("story", 60), [prose(n, 25) for n in range(3)]
     boxes, nested = ("".join(f"<{t}><p>{r}</{t}>" for r in replies) for t in ("div", "article"))
     pages = [
         f"<div><h1>Title</h1><div><p>{story}</div></div><div>{boxes}</div>",
         f"<article><h1>Title</h1><p>{story}{nested}</article>{nested}",
+        f"<div><h1>Title</h1><p>{story}</div>{nested}",
     ]
-    result = extract_main_text(site(spark, pages, ["a.test", "b.test"]))
-    assert texts_of(result) == [f"Title\n{story}"] * 2
+    result = extract_main_text(site(spark, pages, ["a.test", "b.test", "c.test"]))
+    assert texts_of(result) == [f"Title\n{story}"] * 3
 
 
 def test_sites_do_not_share_a_tree(spark):
