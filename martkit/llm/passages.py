@@ -25,9 +25,9 @@ from martkit.llm.documents import ROW, doc_id, id_and_text, packed
 from martkit.llm.linking import shared_keys, similarity_classes
 from martkit.llm.minhash import MinHash
 from martkit.llm.ragged import Ragged, covered, runs
+from martkit.llm.sparse import sparse_join
 from martkit.llm.words import Words
-from martkit.operators.joins import join
-from martkit.sources.scratch import materialize, workspace
+from martkit.sources.scratch import Store, materialize, workspace
 
 MIN_WORDS = 50
 PARAGRAPHS = MinHash(shingle_words=5, threshold=0.8, band_rows=4, miss_probability=1e-4)
@@ -78,15 +78,16 @@ def drop_repeated_passages(
 
 
 def _edited(docs: DataFrame, min_words: int, scheme: MinHash) -> DataFrame:
-    """Every packed row with its `first_doc_id` and `edit`, whose text is null if it is unchanged."""
+    """Every packed row with its `first_doc_id` and `edit`, whose text is null if unchanged."""
     texts = id_and_text(docs).dropna()
-    repeats = _similar_paragraphs(texts, min_words, scheme).join(
-        _equal_windows(texts, min_words), "doc_id", "full"
-    )
+    with workspace(docs.sparkSession) as store:
+        paragraphs = _similar_paragraphs(texts, min_words, scheme, store)
+        windows = _equal_windows(texts, min_words, store)
+        repeats = materialize(paragraphs.join(windows, "doc_id", "full"))
     edit = batch_function(partial(_cut, min_words), EDIT).asNondeterministic()
     affected = (F.array_size("paragraphs") > 0) | (F.array_size("windows") > 0)
     text = F.when(affected, F.col(f"{ROW}.text").cast("string"))
-    return join(packed(docs, doc_id()), repeats, "doc_id", "left").select(
+    return sparse_join(packed(docs, doc_id()), repeats, ["doc_id"], "left").select(
         "doc_id",
         ROW,
         F.least("first_of_paragraphs", "first_of_windows").alias("first_doc_id"),
@@ -94,7 +95,9 @@ def _edited(docs: DataFrame, min_words: int, scheme: MinHash) -> DataFrame:
     )
 
 
-def _similar_paragraphs(texts: DataFrame, min_words: int, scheme: MinHash) -> DataFrame:
+def _similar_paragraphs(
+    texts: DataFrame, min_words: int, scheme: MinHash, keep: Store
+) -> DataFrame:
     split = batch_function(
         partial(_paragraphs, min_words), "array<struct<key bigint, text string>>"
     ).asNondeterministic()
@@ -103,10 +106,10 @@ def _similar_paragraphs(texts: DataFrame, min_words: int, scheme: MinHash) -> Da
         paragraphs = store(paragraphs.withColumn("id", F.monotonically_increasing_id()))
         classes = similarity_classes(paragraphs.select("id", "text"), scheme)
         held = paragraphs.drop("text").join(classes, "id")
-        return _per_document(shared_keys(held, "component", "doc_id"), "paragraphs")
+        return keep(_per_document(shared_keys(held, "component", "doc_id"), "paragraphs"))
 
 
-def _equal_windows(texts: DataFrame, size: int) -> DataFrame:
+def _equal_windows(texts: DataFrame, size: int, keep: Store) -> DataFrame:
     bands = batch_function(partial(_window_bands, size), "array<bigint>")
     windows = batch_function(partial(_colliding_windows, size), "array<bigint>")
     with workspace(texts.sparkSession) as store:
@@ -117,18 +120,16 @@ def _equal_windows(texts: DataFrame, size: int) -> DataFrame:
 
         collisions = shared(texts.select("doc_id", bands("text").alias("keys")))
         suspects = store(collisions.groupBy("doc_id").agg(F.collect_set("key").alias("bands")))
-        suspects = join(texts, suspects, "doc_id")
+        suspects = sparse_join(texts, suspects, ["doc_id"], "inner")
         equal = shared(suspects.select("doc_id", windows("text", "bands").alias("keys")))
-        return _per_document(equal, "windows")
+        return keep(_per_document(equal, "windows"))
 
 
 def _per_document(shared: DataFrame, name: str) -> DataFrame:
     """The keys that each document has to give up; its own length bounds their number."""
     later = F.when(F.col("leader") < F.col("doc_id"), F.col("key"))
-    return materialize(
-        shared.groupBy("doc_id").agg(
-            F.collect_set(later).alias(name), F.min("leader").alias(f"first_of_{name}")
-        )
+    return shared.groupBy("doc_id").agg(
+        F.collect_set(later).alias(name), F.min("leader").alias(f"first_of_{name}")
     )
 
 
