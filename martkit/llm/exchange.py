@@ -16,13 +16,14 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, count: int) -> np.nd
 def exchange_classes(bigrams: np.ndarray, count: int, sweeps: int) -> np.ndarray:
     """Move each word in turn to the class that makes the counts likeliest, until none moves.
 
-    Word 0, the text boundary, has class 0 to itself. Every word must follow as often as it
-    precedes, as is the case when each text is closed into a ring by its boundary.
+    Words start dealt round the classes in order of frequency. Word 0, the text boundary, has class
+    0 to itself. Every word must follow as often as it precedes, as is the case when each text is
+    closed into a ring by its boundary.
     """
     totals = bigrams.sum(axis=1)
     by_frequency = 1 + np.argsort(-totals[1:], kind="stable")
     classes = np.zeros(len(totals), np.int64)
-    classes[by_frequency] = np.minimum(np.arange(1, len(totals)), count - 1)
+    classes[by_frequency] = 1 + np.arange(len(by_frequency)) % (count - 1)
     pairs = class_bigrams(bigrams, classes, count)
     for _ in range(sweeps):
         before = classes.copy()
