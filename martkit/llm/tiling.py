@@ -3,62 +3,76 @@
 See Wise, "String Similarity via Greedy String Tiling and Running Karp-Rabin Matching" (1993).
 """
 
-import heapq
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import defaultdict, deque
+from dataclasses import dataclass
 
 import numpy as np
 
-from martkit.llm.ragged import rolling_hashes, runs
+from martkit.llm.ragged import covered, rolling_hashes
 
+Tile = tuple[int, int, int]
 
-def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
+
+@dataclass(frozen=True)
+class _Side:
+    """A sequence of tokens, and which of them a tile may still cover."""
+
+    tokens: np.ndarray
+    free: np.ndarray
+
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the Karp-Rabin hash of every window of free tokens."""
+        marked = np.concatenate([[0], np.cumsum(~self.free)])
+        starts = np.flatnonzero(marked[size:] == marked[:-size])
+        return starts, rolling_hashes(self.tokens, size)[starts]
+
+
+def greedy_tiles(item: np.ndarray, doc: np.ndarray, min_match: int) -> list[Tile]:
     """Tiles (start in `item`, start in `doc`, length), longest first, that use no token twice.
 
-    Tokens are 64-bit hashes. Equally long matches are laid in order of their starts. The search
-    length halves from pass to pass, so long matches are marked before short ones are looked for.
+    Tokens are 64-bit hashes. Equally long matches are laid in order of their starts. Each pass
+    finds the longest unmarked match by bisection and lays all tiles of that length. Matches are
+    never listed pair by pair, so text that repeats itself costs no more than other text.
     """
-    item_free, doc_free, tiles = np.ones(len(item), bool), np.ones(len(doc), bool), []
-    for doubling in reversed(range((min(len(item), len(doc)) // min_match).bit_length())):
-        search = min_match << doubling
-        queue = sorted(_maximal_matches(item, item_free, doc, doc_free, search))
-        while queue:
-            negated, at_item, at_doc = heapq.heappop(queue)
-            in_item = item_free[at_item : at_item - negated]
-            in_doc = doc_free[at_doc : at_doc - negated]
-            free = in_item & in_doc
-            if free.all():
-                in_item[:] = in_doc[:] = False
-                tiles.append((at_item, at_doc, -negated))
-                continue
-            for start, end in runs(free):
-                if end - start >= search:
-                    heapq.heappush(queue, (start - end, at_item + start, at_doc + start))
+    item_side, doc_side = _seeded(item, doc, min_match)
+    # One marked token after each free stretch keeps the stretches apart; the rest can go.
+    places = np.flatnonzero(doc_side.free | np.roll(doc_side.free, 1))
+    doc_side = _Side(doc[places], doc_side.free[places])
+
+    def unmatched(size: int) -> bool:
+        return not np.isin(item_side.windows(size)[1], doc_side.windows(size)[1]).any()
+
+    tiles, sizes = [], range(min_match, min(item_side.free.sum(), len(places)) + 1)
+    while sizes and not unmatched(min_match):
+        longest = sizes[bisect_left(sizes, True, key=unmatched) - 1]
+        laid = _lay_tiles(item_side, doc_side, longest)
+        tiles += [(at_item, int(places[at_doc]), longest) for at_item, at_doc in laid]
+        sizes = range(min_match, min(longest, item_side.free.sum() + 1))
     return tiles
 
 
-def _maximal_matches(
-    item: np.ndarray, item_free: np.ndarray, doc: np.ndarray, doc_free: np.ndarray, search: int
-) -> Iterator[tuple[int, int, int]]:
-    """Unmarked matches of `search` tokens or more, as (negated length, start, start)."""
-
-    def agree(at_item: int, at_doc: int) -> bool:
-        inside = 0 <= at_item < len(item) and 0 <= at_doc < len(doc)
-        return inside and item_free[at_item] and doc_free[at_doc] and item[at_item] == doc[at_doc]
-
-    item_starts, item_windows = _free_windows(item, item_free, search)
-    doc_starts, doc_windows = _free_windows(doc, doc_free, search)
-    hits = np.isin(doc_windows, item_windows)
-    for at_doc, window in zip(doc_starts[hits].tolist(), doc_windows[hits], strict=True):
-        for at_item in item_starts[item_windows == window].tolist():
-            if not agree(at_item - 1, at_doc - 1):
-                length = 0
-                while agree(at_item + length, at_doc + length):
-                    length += 1
-                if length >= search:
-                    yield -length, at_item, at_doc
-
-
-def _free_windows(tokens: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    marked = np.concatenate([[0], np.cumsum(~free)])
-    starts = np.flatnonzero(marked[size:] == marked[:-size])
-    return starts, rolling_hashes(tokens, size)[starts]
+def _seeded(item: np.ndarray, doc: np.ndarray, size: int) -> tuple[_Side, _Side]:
+    """Both sides, with only the tokens free that lie in a window which the other side has too."""
+
+    def side(tokens: np.ndarray, own: np.ndarray, other: np.ndarray) -> _Side:
+        return _Side(tokens, covered(np.flatnonzero(np.isin(own, other)), size, len(tokens)))
+
+    item_seeds, doc_seeds = rolling_hashes(item, size), rolling_hashes(doc, size)
+    return side(item, item_seeds, doc_seeds), side(doc, doc_seeds, item_seeds)
+
+
+def _lay_tiles(item: _Side, doc: _Side, size: int) -> list[tuple[int, int]]:
+    """Mark each free window of the item with the first equal one that is free in the document."""
+    waiting, laid = defaultdict(deque), []
+    for at_doc, window in np.column_stack(doc.windows(size)).tolist():
+        waiting[window].append(at_doc)
+    for at_item, window in np.column_stack(item.windows(size)).tolist():
+        in_item = slice(at_item, at_item + size)
+        while waiting[window] and item.free[in_item].all():
+            at_doc = waiting[window].popleft()
+            in_doc = slice(at_doc, at_doc + size)
+            if doc.free[in_doc].all() and np.array_equal(item.tokens[in_item], doc.tokens[in_doc]):
+                item.free[in_item] = doc.free[in_doc] = False
+                laid.append((at_item, at_doc))
+    return laid

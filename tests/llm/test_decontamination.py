@@ -45,6 +45,12 @@ def test_tiles_are_the_longest_matches_in_turn(item, doc, min_match):
     assert found == tiles_by_definition(item, doc, min_match)
 
 
+def test_long_texts_that_repeat_themselves_are_tiled_without_pairing_their_matches():
+    assert greedy_tiles(np.ones(200, np.int64), np.ones(400_000, np.int64), 4) == [(0, 0, 200)]
+    item, doc = np.tile([1, 1, 1, 1, 2], 500), np.tile([1, 1, 1, 1, 3], 80_000)
+    assert greedy_tiles(item, doc, 4) == [(start, start, 4) for start in range(0, 2500, 5)]
+
+
 def test_reordered_disguised_and_partial_copies(spark):
     item = words("item", 40)
     pieces = [" ".join(item[start : start + 5]) for start in range(0, 40, 5)]
