@@ -5,7 +5,7 @@ File sizes are no guide, since repeated rows compress to almost nothing. Rows ar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from martkit.functions.basics import quoted
 
@@ -14,21 +14,38 @@ FIXED_WIDTH_BYTES = 8
 
 # A hash table is several times its values' size, so a small heap lowers the limit.
 BROADCAST_BYTES, BROADCAST_HEAP_SHARE = 96 * MB, 0.02
+# Spark broadcasts up to 10 MB of files, or a few columns of larger ones, but none this large.
+UNMISTAKABLE_FILE_BYTES = 256 * MB
+# Rows that take more than this many times the size of their files mislead Spark's planner.
+ORDINARY_EXPANSION = 16
 
 
 def row_bytes(schema: StructType) -> Column:
-    """The uncompressed size of a flat row's values."""
-    widths = [
-        f"coalesce(octet_length({quoted(field.name)}), 0)"
-        if isinstance(field.dataType, (StringType, BinaryType))
-        else str(FIXED_WIDTH_BYTES)
-        for field in schema
-    ]
-    return F.expr(" + ".join(["0L", *widths]))
+    """The uncompressed size of a row's values, with those in its arrays and structs."""
+    return F.expr(_fields_bytes("", schema))
+
+
+def _fields_bytes(prefix: str, fields: StructType) -> str:
+    widths = [_value_bytes(prefix + quoted(field.name), field.dataType) for field in fields]
+    return " + ".join(["0L", *widths])
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    match kind:
+        case StringType() | BinaryType():
+            return f"coalesce(octet_length({value}), 0)"
+        case StructType():
+            return _fields_bytes(f"{value}.", kind)
+        case ArrayType(elementType=StringType() | BinaryType() | StructType() | ArrayType()):
+            step = f"(_total, _part) -> _total + {_value_bytes('_part', kind.elementType)}"
+            return f"coalesce(aggregate({value}, 0L, {step}), 0)"
+        case ArrayType():
+            return f"coalesce({FIXED_WIDTH_BYTES}L * array_size({value}), 0)"
+    return str(FIXED_WIDTH_BYTES)
 
 
 def table_bytes(rows: DataFrame) -> Column:
-    """Aggregate: the size in memory of flat rows."""
+    """Aggregate: the size of the rows in memory."""
     return F.sum(row_bytes(rows.schema) + FIXED_WIDTH_BYTES * len(rows.columns))
 
 
@@ -43,6 +60,15 @@ def sized(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast" if size <= broadcast_limit(rows.sparkSession) else "merge")
 
 
+def guarded(stored: DataFrame, file_bytes: int) -> DataFrame:
+    """Keep Spark from broadcasting a large table, or rows made from it, for its small files."""
+    if file_bytes > UNMISTAKABLE_FILE_BYTES:
+        return stored
+    size = stored.agg(table_bytes(stored)).first()[0] or 0
+    harmless = max(broadcast_limit(stored.sparkSession), ORDINARY_EXPANSION * file_bytes)
+    return stored if size <= harmless else stored.hint("merge")
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Use every core for costly per-row work when the input has too few files to do so itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -52,9 +52,9 @@ class Location:
         fs.delete(path, True)
 
     def size(self) -> int:
-        """The file's length in bytes."""
+        """The length in bytes of this file, or of all files in and below this folder."""
         fs, path = self._resolve()
-        return fs.getFileStatus(path).getLen()
+        return fs.getContentSummary(path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.operators.sizes import guarded
 from martkit.session import using_settings
 from martkit.sources.files import Location
 
@@ -37,7 +38,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. The copy lasts as long as the application.
 
     Parquet is preferred to `checkpoint()` because its readers prune columns, and because the
-    planner sees the true size when it chooses a join.
+    planner sees its size when it chooses a join. Where repeated values make that size misleading,
+    the copy is barred from being broadcast.
     """
     step = fresh_location(rows.sparkSession, "step")
     stored = _write(rows, step)
@@ -62,4 +64,4 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
 def _write(rows: DataFrame, place: Location) -> DataFrame:
     rows.write.parquet(place.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(place.path)
+    return guarded(rows.sparkSession.read.schema(rows.schema).parquet(place.path), place.size())

@@ -11,7 +11,7 @@ from martkit.sources.exports import Export, scan_csv_inferred
 from martkit.sources.files import Journal, Location
 from martkit.sources.scratch import materialize, shared_folder
 from martkit.sources.tables import Warehouse
-from tests.support import rows_of, stop_at_commit
+from tests.support import executed_plan, rows_of, stop_at_commit
 
 
 @pytest.fixture
@@ -106,3 +106,16 @@ def test_an_export_may_be_plain_csv(spark, tmp_path: Path):
         ("s2", "00007", None, None),
     ]
     assert dict(scan_csv_inferred(spark, str(path)).dtypes)["zip"] == "int"
+
+
+@pytest.mark.parametrize(
+    "value",
+    ["repeat('x', 40000)", "sequence(1L, 5000L)", "array(named_struct('a.b', repeat('x', 40000)))"],
+)
+def test_stored_copies_are_not_broadcast_for_the_size_of_their_files(spark, value):
+    def plan(copies: int) -> str:
+        stored = materialize(spark.range(0, copies, 1, 2).selectExpr("id", f"{value} AS `a.b`"))
+        return executed_plan(spark.range(2_000_000).join(stored, "id", "left").limit(1))
+
+    assert "BroadcastHashJoin" in plan(10)
+    assert "BroadcastHashJoin" not in plan(3000)
