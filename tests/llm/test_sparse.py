@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm import sparse
 from martkit.operators.joins import join
-from tests.support import assert_same
+from tests.support import assert_same, executed_plan
 
 
 @pytest.mark.parametrize("words", [1, sparse.FILTER_WORDS])
@@ -16,3 +16,8 @@ def test_same_rows_as_a_plain_join(spark, monkeypatch, how, words):
     few = rows.where("id % 7 = 0").toDF("key", "note")
     expected = join(rows, few, "key", how, nulls_match=True)
     assert_same(sparse.sparse_join(rows, few, ["key"], how), expected)
+
+
+def test_texts_are_not_broadcast_however_small_they_look(spark):
+    rows, few = spark.range(10).withColumn("text", F.lit("copy")), spark.range(1000)
+    assert "BuildLeft" not in executed_plan(sparse.sparse_join(rows, few, ["id"], "inner"))
