@@ -2,7 +2,7 @@
 
 Documents and items meet in a join on seeds, the hashes of their shortest countable matches. A Bloom
 filter of fixed size keeps nearly all seeds of clean documents out of that join, and the benchmark
-itself is never collected, so it may have any size.
+itself is never collected, so it may have any size. Copies of a text are tiled only once.
 """
 
 from functools import partial
@@ -64,11 +64,11 @@ def benchmark_matches(
             id_and_text(docs)
             .withColumn("seeds", likely.asNondeterministic()("text"))
             .where(F.size("seeds") > 0)
-            .distinct()
-            .withColumn("suspect", F.monotonically_increasing_id())
+            .withColumns({"suspect": F.unhex(F.md5("text")), "text_hash": F.xxhash64("text")})
         )
+        seeded = suspects.select("suspect", "seeds").distinct()
         candidates = (
-            join(suspects.select("suspect", F.explode("seeds").alias("seed")), probes, "seed")
+            join(seeded.select("suspect", F.explode("seeds").alias("seed")), probes, "seed")
             .groupBy("suspect", "item", "needed")
             .agg(F.sum("reach").alias("reach"))
             .where("reach >= needed")
@@ -80,13 +80,14 @@ def benchmark_matches(
         )
         tilings = F.posexplode(tile.asNondeterministic()("text", "lot.item_text"))
         item_id = F.col("lot")[F.col("place")]["item_id"].alias("item_id")
-        return materialize(
-            join(lots, suspects, "suspect")
-            .withColumn("text_hash", F.xxhash64("text"))
-            .select("doc_id", "text_hash", "lot", tilings.alias("place", "tiling"))
-            .select("doc_id", "text_hash", item_id, "tiling.*")
+        matches = store(
+            lots.join(suspects.select("suspect", "text").distinct(), "suspect")
+            .select("suspect", "lot", tilings.alias("place", "tiling"))
+            .select("suspect", item_id, "tiling.*")
             .where(F.col("coverage") >= threshold)
         )
+        holders = suspects.select("suspect", "doc_id", "text_hash").distinct()
+        return materialize(join(holders, matches, "suspect").drop("suspect"))
 
 
 def contamination(

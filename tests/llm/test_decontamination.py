@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from martkit.llm.decontamination import benchmark_matches, contamination, drop_contaminated
 from martkit.llm.tiling import greedy_tiles
@@ -90,6 +91,16 @@ def test_items_with_templates_match_as_if_every_pair_were_tiled(spark):
     assert len(expected) > 30 and rows_of(found, "doc_id", "item_id", "coverage") == expected
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_every_copy_of_a_leaked_text_is_flagged(spark):
+    leak = prose("leak", 30)
+    text = F.when(F.col("id") % 3 == 0, f"{prose(1, 20)} {leak}").otherwise(prose(2, 50))
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    result = contamination(docs, items(spark, [(1, leak)]))
+    counts = result.groupBy(F.col("doc_id") % 3 == 0, "n_items", "coverage").count()
+    assert rows_of(counts) == [(False, 0, 0, 40_000), (True, 1, 1, 20_000)]
+
+
 def test_odd_rows(spark, odd_docs):
     leak = prose("other", 70, "fr")
     rows = [(None, leak), (None, leak), (1, None), (2, ""), (3, "12 34"), (3, prose("twice", 80))]
