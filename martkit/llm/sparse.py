@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import join
-from martkit.operators.sizes import sized
 
 # The filter has at most this many rows of two numbers, which bounds what is broadcast.
 FILTER_WORDS = 2**20
@@ -26,7 +25,7 @@ def sparse_join(rows: DataFrame, few: DataFrame, on: list[str], how: str) -> Dat
     bloom = F.broadcast(few.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     may_match = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
     # Left to itself, an inner join would broadcast `rows` if their files were the smaller ones.
-    right = sized(few) if how == "inner" else few
+    right = few.hint("merge") if how == "inner" else few
     joined = join(rows.join(bloom, may_match, "left_semi"), right, on, how, nulls_match=True)
     if how in ("inner", "left_semi"):
         return joined
