@@ -2,13 +2,14 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the source folder. All
 but the last return the columns that they were given, whatever these are called. An empty table
-passes through every stage.
+passes through every stage. A stage may be run by itself, so each asks for small batches of text.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.llm.batches import use_text_batches
 from martkit.llm.decontamination import drop_contaminated
 from martkit.llm.documents import read_table
 from martkit.llm.language import drop_unidentified, fit_language_identifier
@@ -24,6 +25,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null texts and texts without a letter go. A null `lang` is no reason to go, and stays null.
     """
+    use_text_batches(spark)
     return drop_unidentified(docs, fit_language_identifier(docs))
 
 
@@ -32,6 +34,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     One of the rows with a repeated id stays. Rows without an id or without words all stay.
     """
+    use_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -40,11 +43,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Documents that are left with nothing go. Rows without an id or a text pass unchanged.
     """
+    use_text_batches(spark)
     return drop_repeated_passages(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold half or more of a benchmark item. Null and empty texts stay."""
+    use_text_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -53,6 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is one more source. The schedule's columns replace any of the same names.
     """
+    use_text_batches(spark)
     return mix_sources(docs, tempered_weights(docs))
 
 

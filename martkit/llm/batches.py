@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,25 @@ from martkit.llm.ragged import Ragged
 
 # Working arrays take some tens of bytes for every byte of text.
 CHUNK_BYTES = 2**21
+# Spark's defaults, 64 MB and 4,096 rows, are meant for narrow rows and not for whole documents.
+TEXT_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Every thread of a vectored read keeps an off-heap copy of the largest column chunk it read.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Have the session read texts and send them to Python in small batches. No result changes.
+
+    A batch is copied several times outside the heap on its way to a Python worker, and both
+    processes tend to keep the memory of their largest. The settings stay in force, since a
+    DataFrame runs after the call that made it. Values that the user has set are left alone.
+    """
+    for name, value in TEXT_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def chunk_bounds(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[slice]:
