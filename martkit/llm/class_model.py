@@ -2,10 +2,10 @@
 
 See Brown et al., "Class-Based n-gram Models of Natural Language" (1992).
 
-Every training word keeps its exact count, in a table that grows with the corpus. What exchange
-clustering moves between classes are units: each frequent word is one, and the other words, too
-sparse to place alone, move together with those of the same ending. So every word has a class, even
-an unseen one, and the bigram counts of the whole corpus fit a matrix of fixed size.
+Words and bigrams keep their exact counts, in tables that grow with the corpus. What exchange
+clustering moves between classes are units: every word with a minimum count is one, however many
+there are. Words seen too seldom to place alone move together with those of the same ending, which
+also gives unseen words a class.
 """
 
 import zlib
@@ -17,97 +17,111 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import batch_function, chunks, tally
+from martkit.llm.batches import TEXT_BATCHES, batch_function, chunks, text_bytes
+from martkit.llm.bigrams import bigram_table, grouped_bigrams
 from martkit.llm.documents import string
-from martkit.llm.exchange import class_bigrams, exchange_classes
+from martkit.llm.exchange import exchange_classes, exchange_table
+from martkit.llm.ragged import Ragged
 from martkit.llm.words import Words
+from martkit.operators.frames import literal_rows
 from martkit.operators.joins import join
-from martkit.sources.scratch import materialize, workspace
+from martkit.session import using_settings
+from martkit.sources.scratch import Store, materialize, workspace
 
 # The token that ends a text, and so also precedes its first word. No word is empty.
 END = ""
 ENDING_LENGTH = 3
-
-
-@dataclass(frozen=True)
-class Units:
-    """The words that are clustered singly, `END` first, and the number of groups of endings."""
-
-    singles: tuple[str, ...]
-    endings: int
-
-    def __len__(self) -> int:
-        return len(self.singles) + self.endings
-
-    def of(self, vocabulary: pa.Array) -> np.ndarray:
-        tails = pc.utf8_slice_codeunits(vocabulary, -ENDING_LENGTH).dictionary_encode()
-        hashes = np.array([zlib.crc32(tail.encode()) for tail in tails.dictionary.to_pylist()], int)
-        grouped = len(self.singles) + hashes[tails.indices.to_numpy()] % self.endings
-        single = _positions(vocabulary, pa.array(self.singles))
-        return np.where(single >= 0, single, grouped)
+# The words of one ending are numbered in this many lanes, so that they don't meet in one task.
+LANES = 16
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. `counts` (`word`, `count`) stays distributed; the rest has a fixed size."""
+    """A trained model. `counts` (`word`, `count`, `unit`) stays distributed.
+
+    Unit 0 is `END`, units 1 to `endings` are the groups, and the rest are single words.
+    `unit_classes` holds the class of each, in one byte for fewer than 256 classes.
+    """
 
     counts: DataFrame
     common_counts: Broadcast
     tokens: int
     distinct_tokens: int
     smoothing: float
-    units: Units
-    unit_classes: np.ndarray
+    endings: int
+    unit_classes: Broadcast
     transitions: np.ndarray
     class_masses: np.ndarray
 
     def word_classes(self) -> DataFrame:
         """Every training word with its `count` and `word_class`."""
-        classify = batch_function(partial(_classes, self.units, self.unit_classes), "bigint")
-        return self.counts.withColumn("word_class", classify("word"))
+        classify = batch_function(partial(_classes, self.unit_classes), "bigint", np.ones_like)
+        return self.counts.select("word", "count", classify("unit").alias("word_class"))
+
+
+def ending_units(endings: int, words: pa.Array) -> np.ndarray:
+    """The units that words have unless they are clustered singly."""
+    tails = pc.utf8_slice_codeunits(words, -ENDING_LENGTH).dictionary_encode()
+    spellings = tails.dictionary.to_pylist()
+    units = [0 if tail == END else 1 + zlib.crc32(tail.encode()) % endings for tail in spellings]
+    return np.array(units, np.int32)[tails.indices.to_numpy()]
 
 
 def fit_class_model(
     training: DataFrame,
     classes: int = 48,
-    single_words: int = 1024,
+    min_count: int = 5,
     endings: int = 1024,
     sweeps: int = 8,
     smoothing: float = 0.1,
     broadcast_words: int = 200_000,
+    seed_words: int = 1024,
 ) -> ClassModel:
     """Learn from every `text`: its words, A to Z in lower case, and then one end token.
 
+    Every word seen `min_count` times is exchanged by its own contexts. The classes that it starts
+    from come from a coarse clustering of the `seed_words` commonest words and the endings.
+
     A word's emission is its count plus `smoothing`, over its class's total of those, in which each
     group of endings has room for one unseen word. Transitions are smoothed towards the classes'
-    overall shares. `broadcast_words` only decides which counts are looked up in place and which
+    overall shares. `broadcast_words` only decides which words are looked up in place and which
     are joined; scores are the same for any value. A null text is an empty one.
     """
     spark, texts = training.sparkSession, training.select(string("text"))
-    with workspace(spark):
-        partial_counts = texts.mapInArrow(_count_words, "word string, count bigint")
-        counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        common = _commonest(counts, max(broadcast_words, single_words + 1))
-        leading = [word for word in common["word"][: single_words + 1].to_pylist() if word != END]
-        units = Units((END, *leading[:single_words]), endings)
-        bigrams = tally(texts, (len(units), len(units)), partial(_count_bigrams, units))
-        spellings = tally(counts.select("word"), (len(units),), partial(_count_spellings, units))
-
-    used, unit_classes = np.unique(exchange_classes(bigrams, classes, sweeps), return_inverse=True)
-    slots = np.where(np.arange(len(units)) < len(units.singles), 1, spellings + 1)
-    masses = np.bincount(unit_classes, bigrams.sum(axis=1) + smoothing * slots)
-    pairs = class_bigrams(bigrams, unit_classes, len(used)) + len(used) * masses / masses.sum()
+    with using_settings(spark, TEXT_BATCHES), workspace(spark) as store:
+        with workspace(spark) as briefly:
+            counts, singles, grouped = _vocabulary(texts, min_count, endings, briefly)
+            tokens, distinct = counts.agg(F.sum("count"), F.count("*")).fillna(0).first()
+            common = _commonest(counts, max(broadcast_words, seed_words + 1))
+            common_counts = spark.sparkContext.broadcast(common[:broadcast_words])
+            own = counts.where(F.col("unit") > endings)
+            coded = _coded(texts, own, common_counts, endings, smoothing, briefly)
+            complete = batch_function(_completed, "binary")
+            sequences = store(coded.select(complete("units", "found").alias("units")))
+        unit_endings = np.append(np.arange(endings + 1), np.arange(endings + 1).repeat(singles))
+        table = store(bigram_table(sequences, len(unit_endings), tokens))
+        leading = common["unit"].to_numpy()
+        leading = leading[leading > endings][:seed_words]
+        start = _first_classes(table, unit_endings, leading, classes, sweeps)
+        unit_classes, pairs = exchange_table(table, start, classes, sweeps)
+
+    slots = np.bincount(unit_classes, minlength=classes)
+    slots = slots + np.bincount(unit_classes[1 : endings + 1], grouped[1:], classes)
+    used = slots > 0
+    unit_classes = (np.cumsum(used) - 1).astype(unit_classes.dtype)[unit_classes]
+    masses = (pairs.sum(axis=1) + smoothing * slots)[used]
+    pairs = pairs[np.ix_(used, used)] + used.sum() * masses / masses.sum()
     return ClassModel(
         counts=counts,
-        common_counts=spark.sparkContext.broadcast(common[:broadcast_words]),
-        tokens=int(bigrams.sum()),
-        distinct_tokens=int(spellings.sum()),
+        common_counts=common_counts,
+        tokens=tokens,
+        distinct_tokens=distinct,
         smoothing=smoothing,
-        units=units,
-        unit_classes=unit_classes,
+        endings=endings,
+        unit_classes=spark.sparkContext.broadcast(unit_classes),
         transitions=pairs / pairs.sum(axis=1, keepdims=True),
         class_masses=masses,
     )
@@ -123,38 +137,107 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     gives an empty result.
     """
     steps = np.log10(model.transitions / model.class_masses)
-    score = batch_function(
-        partial(
-            _score, model.units, model.unit_classes, steps, model.common_counts, model.smoothing
-        ),
-        "n_tokens bigint, n_known bigint, log_counts double, log_steps double, rare array<string>",
+    log_steps = batch_function(partial(_log_steps, model.unit_classes, steps), "double")
+    texts = docs.select("doc_id", string("text"))
+    with using_settings(docs.sparkSession, TEXT_BATCHES):
+        coded = _coded(
+            texts, model.counts, model.common_counts, model.endings, model.smoothing, materialize
+        )
+    log_counts = F.col("log_counts")
+    unigram_mass = model.tokens + model.smoothing * (model.distinct_tokens + 1)
+    return coded.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        (log_counts - F.col("n_tokens") * F.log10(F.lit(unigram_mass))).alias("base_score"),
+        (log_counts + log_steps("units", "found")).alias("score"),
+    ).withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def _vocabulary(
+    texts: DataFrame, min_count: int, endings: int, store: Store
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Every word's `count` and `unit`, and each ending's numbers of single and of grouped words.
+
+    Single words are numbered without gaps, in the order of their endings.
+    """
+    ending = batch_function(partial(ending_units, endings), "int")
+    words = store(
+        texts.mapInArrow(_count_words, "word string, count bigint")
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("lane", ending("word") * LANES + F.pmod(F.hash("word"), F.lit(LANES)))
+    )
+    single = (F.col("count") >= min_count) & (F.col("word") != END)
+    sizes = np.zeros(((endings + 1) * LANES, 2), np.int64)
+    for lane, *both in words.groupBy("lane").agg(F.count_if(single), F.count_if(~single)).collect():
+        sizes[lane] = both
+    before = endings + np.cumsum(sizes[:, 0]) - sizes[:, 0]
+    lanes = np.flatnonzero(sizes[:, 0])
+    offsets = literal_rows(texts.sparkSession, zip(lanes, before[lanes]), "lane int, before int")
+    number = F.col("before") + F.row_number().over(Window.partitionBy("lane").orderBy("word"))
+    numbered = words.where(single).join(F.broadcast(offsets), "lane")
+    counts = numbered.select("word", "count", number.alias("unit")).union(
+        words.where(~single).select("word", "count", F.expr(f"int(lane div {LANES})"))
+    )
+    return materialize(counts), *sizes.reshape(-1, LANES, 2).sum(axis=1).T
+
+
+def _coded(
+    texts: DataFrame,
+    counts: DataFrame,
+    common: Broadcast,
+    endings: int,
+    smoothing: float,
+    store: Store,
+) -> DataFrame:
+    """Replace `text` by its `units`, with `n_tokens`, `n_known` and `log_counts`.
+
+    Words that aren't `common` are first taken as unseen. Those that `counts` knows then make up the
+    difference, and `found` lists the places and units of the single words among them.
+    """
+    look_up = batch_function(
+        partial(_look_up, common, endings, smoothing),
+        "n_tokens bigint, log_counts double, units binary, rare array<string>, places array<int>",
     )
-    scored = materialize(
-        docs.select("doc_id", score(string("text")).alias("s"))
-        .select("doc_id", "s.*")
+    others = texts.drop("text").columns
+    coded = store(
+        texts.select(*others, look_up("text").alias("s"))
+        .select(*others, "s.*")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    rare = scored.select("row", F.explode("rare").alias("word"))
-    # Rare words were scored as unseen; those that the table knows make up the difference.
-    credit = F.log10(F.col("count") / model.smoothing + 1)
+    rare = coded.select("row", F.inline(F.arrays_zip("rare", "places")).alias("word", "place"))
+    single = F.when(F.col("unit") > endings, F.struct("place", "unit"))
     credits = (
-        join(rare, model.counts, "word")
+        join(rare, counts, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(credit).alias("credit"))
-    )
-    log_counts = F.col("log_counts") + F.coalesce("credit", F.lit(0.0))
-    unigram_mass = model.tokens + model.smoothing * (model.distinct_tokens + 1)
-    return (
-        scored.join(credits, "row", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-            (log_counts - F.col("n_tokens") * F.log10(F.lit(unigram_mass))).alias("base_score"),
-            (log_counts + F.col("log_steps")).alias("score"),
+        .agg(
+            F.count("*").alias("n_rare"),
+            F.sum(F.log10(F.col("count") / smoothing + 1)).alias("credit"),
+            F.collect_list(single).alias("found"),
         )
-        .withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
     )
+    coded = coded.withColumn("n_known", F.col("n_tokens") - F.size("places"))
+    return coded.join(credits, "row", "left").select(
+        *others,
+        "units",
+        "found",
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        (F.col("log_counts") + F.coalesce("credit", F.lit(0.0))).alias("log_counts"),
+    )
+
+
+def _first_classes(
+    table: DataFrame, unit_endings: np.ndarray, leading: np.ndarray, count: int, sweeps: int
+) -> np.ndarray:
+    """A start for the exchange, from a small matrix of the `leading` words and the endings."""
+    size = len(leading) + int(unit_endings.max()) + 1
+    groups = unit_endings.astype(np.min_scalar_type(size))
+    groups[1:] += len(leading)
+    groups[leading] = 1 + np.arange(len(leading))
+    coarse = exchange_classes(grouped_bigrams(table, groups, size), count, sweeps)
+    return coarse.astype(np.min_scalar_type(count))[groups]
 
 
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:
@@ -178,8 +261,8 @@ def _positions(words: pa.Array, among: pa.Array) -> np.ndarray:
     return pc.index_in(words, among).fill_null(-1).to_numpy()
 
 
-def _classes(units: Units, unit_classes: np.ndarray, words: pa.Array) -> np.ndarray:
-    return unit_classes[units.of(words)]
+def _classes(unit_classes: Broadcast, units: pa.Array) -> np.ndarray:
+    return unit_classes.value[units.to_numpy()]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,34 +272,37 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": tokens.vocabulary, "count": tokens.frequencies()})
 
 
-def _count_bigrams(units: Units, counts: np.ndarray, batch: pa.RecordBatch) -> None:
-    for texts in chunks(batch["text"]):
-        tokens = _tokens(texts)
-        sequence = tokens.look_up(units.of(tokens.vocabulary)).values
-        np.add.at(counts.ravel(), np.roll(sequence, 1) * len(units) + sequence, 1)
-
-
-def _count_spellings(units: Units, counts: np.ndarray, batch: pa.RecordBatch) -> None:
-    np.add.at(counts, units.of(batch["word"]), 1)
-
-
-def _score(
-    units: Units,
-    unit_classes: np.ndarray,
-    steps: np.ndarray,
-    common: Broadcast,
-    smoothing: float,
-    texts: pa.Array,
-) -> dict:
+def _look_up(common: Broadcast, endings: int, smoothing: float, texts: pa.Array) -> dict:
     tokens = _tokens(texts)
     places = _positions(tokens.vocabulary, common.value["word"])
-    counts = np.append(common.value["count"].to_numpy(), 0)[places]
-    classes = tokens.look_up(_classes(units, unit_classes, tokens.vocabulary))
-    rare = tokens.ids.where(tokens.look_up(counts == 0).values)
+    counts, units = (np.append(common.value[x].to_numpy(), 0)[places] for x in ("count", "unit"))
+    units[places < 0] = ending_units(endings, tokens.vocabulary.filter(places < 0))
+    is_rare = tokens.look_up(places < 0).values
+    rare = tokens.ids.where(is_rare)
     return {
-        "n_tokens": classes.lengths,
-        "n_known": classes.lengths - rare.lengths,
+        "n_tokens": tokens.ids.lengths,
         "log_counts": tokens.look_up(np.log10(counts + smoothing)).sums(),
-        "log_steps": classes.holding(steps[np.roll(classes.values, 1), classes.values]).sums(),
+        "units": [row.tobytes() for row in tokens.look_up(units.astype(np.int32))],
         "rare": rare.holding(tokens.vocabulary.take(rare.values)),
+        "places": rare.holding(np.flatnonzero(is_rare) - tokens.ids.offsets[rare.rows]),
     }
+
+
+def _sequences(units: pa.Array, found: pa.Array) -> Ragged:
+    values = np.frombuffer(bytearray().join(units.to_pylist()), np.int32)
+    texts, singles = Ragged.from_lengths(values, text_bytes(units) // 4), found.flatten()
+    starts = texts.offsets[:-1].repeat(found.value_lengths().fill_null(0).to_numpy())
+    values[starts + singles.field("place").to_numpy()] = singles.field("unit").to_numpy()
+    return texts
+
+
+def _completed(units: pa.Array, found: pa.Array) -> list[bytes]:
+    return [row.tobytes() for row in _sequences(units, found)]
+
+
+def _log_steps(
+    unit_classes: Broadcast, steps: np.ndarray, units: pa.Array, found: pa.Array
+) -> np.ndarray:
+    texts = _sequences(units, found)
+    classes = unit_classes.value[texts.values]
+    return texts.holding(steps[np.roll(classes, 1), classes]).sums()

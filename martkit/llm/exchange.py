@@ -1,9 +1,19 @@
-"""Exchange clustering of a bigram matrix.
+"""Exchange clustering of a bigram matrix, or of a distributed table of bigrams.
 
 See Martin, Liermann and Ney, "Algorithms for bigram and trigram word clustering" (1998).
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+
+from martkit.llm.bigrams import contexts, grouped_bigrams
+
+RATED_AT_ONCE = 2048
 
 
 def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, count: int) -> np.ndarray:
@@ -34,6 +44,77 @@ def exchange_classes(bigrams: np.ndarray, count: int, sweeps: int) -> np.ndarray
     return classes
 
 
+def exchange_table(
+    table: DataFrame, classes: np.ndarray, count: int, sweeps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Improve the `classes` of all words of a `bigram_table`; return them and their bigram counts.
+
+    In a sweep the executors find every word's best class from its own contexts. Moves that each
+    gain alone may lose together, so every other one is put off until the likelihood rises.
+    """
+    pairs = grouped_bigrams(table, classes, count)
+    for _ in range(sweeps):
+        shared = table.sparkSession.sparkContext.broadcast(classes)
+        moves = table.mapInArrow(partial(_moves, shared, pairs), "word int, target smallint")
+        words, targets = (column.to_numpy() for column in moves.toArrow().sort_by("word").columns)
+        shared.destroy()
+        while len(words):
+            trial = classes.copy()
+            trial[words] = targets
+            trial_pairs = grouped_bigrams(table, trial, count)
+            if _likelihood(trial_pairs) > _likelihood(pairs):
+                classes, pairs = trial, trial_pairs
+                break
+            words, targets = words[1::2], targets[1::2]
+        if not len(words):
+            break
+    return classes, pairs
+
+
+def _moves(
+    shared: Broadcast, pairs: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    classes, count, pairs = shared.value, len(pairs), pairs.astype(float)
+    for batch in batches:
+        for owners, sides, neighbours, counts in contexts(batch, len(classes)):
+            opens = np.append(True, owners[1:] != owners[:-1])
+            words, rows = owners[opens], np.cumsum(opens) - 1
+            # Each side has one more cell, for the word next to itself.
+            cells = (2 * rows + sides) * (count + 1)
+            cells += np.where(owners == neighbours, np.int64(count), classes[neighbours])
+            seen = np.bincount(cells, counts, 2 * len(words) * (count + 1))
+            seen = seen.reshape(len(words), 2, count + 1)
+            for start in range(0, len(words), RATED_AT_ONCE):
+                part = slice(start, start + RATED_AT_ONCE)
+                homes = classes[words[part]]
+                best = _best_classes(seen[part], homes, pairs).astype(np.int16)
+                moved = words[part][best != homes].astype(np.int32)
+                yield pa.record_batch({"word": moved, "target": best[best != homes]})
+
+
+def _best_classes(seen: np.ndarray, homes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Where `_move` would put each of many words if it were the only one to move."""
+    after, ahead, doubled = seen[:, 0, :-1], seen[:, 1, :-1], seen[:, 0, -1:]
+    total, home = seen[:, 0].sum(axis=1), (np.arange(len(homes)), homes)
+    # The counts of the home class once the word is taken out.
+    row, column = pairs[homes] - after, pairs.T[homes] - ahead
+    inner, sizes = (np.tile(x, (len(homes), 1)) for x in (pairs.diagonal(), pairs.sum(axis=1)))
+    row[home] = column[home] = inner[home] = row[home] - ahead[home] - doubled[:, 0]
+    sizes[home] -= total
+
+    gain = _growth(column, after[home][:, None]) + _growth(row, ahead[home][:, None])
+    for side, lines in ((after, pairs.T), (ahead, pairs)):
+        for other, (amounts, line) in enumerate(zip(side.T, lines, strict=True)):
+            met = np.flatnonzero((amounts > 0) & (homes != other))
+            distinct, which = np.unique(amounts[met], return_inverse=True)
+            gain[met] += _growth(line, distinct[:, None])[which]
+    gain[home] = (_growth(row, after) + _growth(column, ahead)).sum(axis=1)
+    gain += _growth(inner + after, ahead + doubled) - _growth(inner, ahead)
+    gain -= 2 * _growth(sizes, total[:, None])
+    best = 1 + gain[:, 1:].argmax(axis=1)
+    return np.where((gain[home[0], best] > gain[home] + 1e-9 * total) & (homes > 0), best, homes)
+
+
 def _move(word: int, bigrams: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> None:
     """Take a word out of its class and put it in the best one, updating `classes` and `pairs`."""
     home, doubled = classes[word], bigrams[word, word]
@@ -62,5 +143,13 @@ def _move(word: int, bigrams: np.ndarray, classes: np.ndarray, pairs: np.ndarray
     place(classes[word], 1)
 
 
+def _likelihood(pairs: np.ndarray) -> float:
+    return _x_log_x(pairs).sum() - 2 * _x_log_x(pairs.sum(axis=1)).sum()
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))

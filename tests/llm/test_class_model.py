@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from martkit.llm import jobs, plain_sql
-from martkit.llm.class_model import END, fit_class_model, score_documents
+from martkit.llm.class_model import END, ending_units, fit_class_model, score_documents
 from martkit.llm.documents import read_table
 from martkit.llm.exchange import class_bigrams, exchange_classes
 from tests.llm.corpus import by_sql, documents, split
@@ -67,14 +67,42 @@ def test_classes_follow_the_parts_of_speech(model):
     assert sum(map(len, used)) == len(set().union(*used))
 
 
+def test_thousands_of_words_with_one_ending_are_placed_by_their_own_contexts(spark):
+    nouns, verbs = ([f"{kind}{n}ing" for n in range(1200)] for kind in "nv")
+    texts = [f"the {noun} is {verb} now" for noun, verb in zip(nouns, verbs)]
+    model = fit_class_model(documents(spark, texts * 5 + texts[:500]), classes=6)
+    classes = dict(model.word_classes().select("word", "word_class").collect())
+    assert {classes[word] for word in nouns}.isdisjoint(classes[word] for word in verbs)
+
+
+def test_no_word_of_the_bigram_table_has_a_better_class(spark):
+    draw = np.random.default_rng(2)
+    texts = [" ".join(f"w{n}" for n in draw.zipf(1.3, 60) % 12) for _ in range(20)]
+    model = fit_class_model(
+        documents(spark, texts), 4, 1, endings=1, sweeps=50, broadcast_words=3, seed_words=0
+    )
+    found = dict(model.word_classes().select("word", "word_class").collect())
+    tokens = [token for text in texts for token in [*split(text), END]]
+
+    def likelihood(classes: dict) -> float:
+        sequence = [classes[token] for token in tokens]
+        counted = Counter(pairwise([0, *sequence])), Counter(sequence)
+        sums = [sum(n * math.log(n) for n in counts.values()) for counts in counted]
+        return sums[0] - 2 * sums[1]
+
+    moved = [found | {word: target} for word in found if word != END for target in (1, 2, 3)]
+    assert max(map(likelihood, moved)) <= likelihood(found) + 1e-5
+
+
 def test_score_is_a_product_of_proper_probabilities(spark, model):
     counts = Counter(token for text in TRAINING for token in [*split(text), END])
+    units = dict(model.counts.select("word", "unit").collect())
 
     def unit(word: str) -> int:
-        return model.units.of(pa.array([word]))[0]
+        return units.get(word, ending_units(model.endings, pa.array([word]))[0])
 
     def chance(previous: str, word: str) -> float:
-        before, own = model.unit_classes[[unit(previous), unit(word)]]
+        before, own = model.unit_classes.value[[unit(previous), unit(word)]]
         return model.transitions[before, own] * (counts[word] + 0.1) / model.class_masses[own]
 
     unseen = {unit(word): word for word in map(str, range(50))}.values()
