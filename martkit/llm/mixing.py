@@ -4,24 +4,29 @@ See Baruah et al., "Proportionate Progress: A Notion of Fairness in Resource All
 
 Block `j` of a source with weight `w` is released in slot floor(j / w) and is due before slot
 ceil((j + 1) / w). Giving each slot to the released block that is due first keeps every source less
-than one block from its share, at every point of the stream. With weights in whole parts of a period
-the order repeats, so one period is worked out and each document finds its slot by arithmetic.
+than one block from its share, at every point of the stream. Weights are exact fractions. Any stretch
+of the schedule can be worked out by itself, so the executors share that work.
 """
 
 import heapq
 import math
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.documents import ROW, packed, string
 from martkit.operators.frames import literal_rows
 from martkit.operators.joins import join
+from martkit.operators.sizes import sized
 
-# Weights are rounded to this many parts. Per cents, and halves down to tenths, stay exact.
-PERIOD = 25_200
+MAX_SOURCES = 25_200
+# The least number of slots that are scheduled in one piece.
+STRETCH = 2**16
+TIMETABLE = "lane bigint, block bigint, slot bigint, release bigint, deadline bigint"
 
 Weights = Mapping[str | None, float]
 
@@ -45,7 +50,7 @@ def mix_sources(
     ends as soon as every document has been drawn once.
 
     Returns a row per draw: the document's columns, its `position` in the stream (from 0), `slot`,
-    `epoch`, its source's `block` with that block's `release` and `deadline`, and the rounded
+    `epoch`, its source's `block` with that block's `release` and `deadline`, and the source's
     `target_weight`. These replace any columns of the same names.
 
     A null source is a source, weighted under `None`. Sources without a positive weight aren't
@@ -56,79 +61,145 @@ def mix_sources(
     if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_size must be positive, and weights finite and not negative")
     sizes = {name: size for name, size in _source_sizes(docs).items() if weights.get(name)}
-    turns = earliest_deadline_first(whole_shares([weights[name] for name in sizes]))
-    period = max(1, sum(map(len, turns)))
+    shares = whole_shares([weights[name] for name in sizes])
+    period = sum(shares)
     if total_blocks is None:
-        lasts = (divmod((n - 1) // block_size, len(own)) for n, own in zip(sizes.values(), turns))
-        ends = (lap * period + own[turn] + 1 for (lap, turn), own in zip(lasts, turns))
-        total_blocks = max(ends, default=0)
-    laps, rest = divmod(total_blocks, period)
+        total_blocks = _slots_needed(shares, [(n - 1) // block_size for n in sizes.values()])
 
     spark = docs.sparkSession
-    quotas = [(laps * len(own) + bisect_left(own, rest)) * block_size for own in turns]
+    quotas = [blocks * block_size for blocks in _served_before(shares, total_blocks)]
+    targets = [share / period for share in shares]
     sources = literal_rows(
         spark,
-        zip(sizes, range(len(sizes)), sizes.values(), map(len, turns), quotas, strict=True),
-        "source string, lane int, size bigint, share bigint, quota bigint",
+        zip(sizes, range(len(sizes)), sizes.values(), targets, quotas, strict=True),
+        "source string, lane bigint, size bigint, weight double, quota bigint",
     )
-    timetable = literal_rows(
-        spark,
-        [(lane, *turn) for lane, own in enumerate(turns) for turn in enumerate(own)],
-        "lane int, turn bigint, turn_slot bigint",
+    # A stretch looks back by up to one window of the lightest source, so it is no shorter.
+    stretch = min(max(STRETCH, period // min(shares, default=1)), max(total_blocks, 1))
+    timetable = spark.range(0, total_blocks if shares else 0, stretch).mapInArrow(
+        partial(_timetable, shares, stretch, total_blocks), TIMETABLE
     )
     identity = F.coalesce(F.col("doc_id").cast("string"), F.struct("*").cast("string"))
     lot = F.xxhash64(F.lit(seed), identity).alias("lot")
     rows = packed(docs, string("source"), lot)
-    # Neither table has more rows than the period has slots.
     draws = (
         _ranked(join(rows, F.broadcast(sources), "source", nulls_match=True))
         .where("rank < quota")
         .withColumn("draw", F.explode(F.sequence("rank", F.col("quota") - 1, "size")))
         .withColumn("block", F.expr(f"draw div {block_size}"))
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(timetable), ["lane", "turn"])
+        .join(sized(timetable), ["lane", "block"])
     )
-    slot = F.expr(f"block div share * {period} + turn_slot")
+    slot = F.col("slot")
     schedule = {
         "position": slot * block_size + F.col("draw") % block_size,
         "slot": slot,
         "epoch": F.expr("draw div size"),
         "block": F.col("block"),
-        "release": F.expr(f"block * {period} div share"),
-        "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
-        "target_weight": F.col("share") / period,
+        "release": F.col("release"),
+        "deadline": F.col("deadline"),
+        "target_weight": F.col("weight"),
     }
     own = {name: F.col(ROW)[name] for name in docs.columns if name.lower() not in schedule}
     return draws.select([value.alias(name) for name, value in (own | schedule).items()])
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """The weights in parts of `PERIOD`, none below one part, in lowest terms."""
-    total = sum(weights)
-    shares = [max(1, round(PERIOD * weight / total)) for weight in weights]
+    """The least whole numbers in the exact ratios of the weights. A float counts as it prints."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    scale = math.lcm(*[weight.denominator for weight in exact])
+    shares = [int(weight * scale) for weight in exact]
     divisor = math.gcd(*shares)
     return [share // divisor for share in shares]
 
 
-def earliest_deadline_first(shares: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period, whose length is the sum of the shares."""
-    period, turns = sum(shares), [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
+def earliest_deadline_first(
+    shares: Sequence[int], start: int = 0, stop: int | None = None
+) -> list[list[int]]:
+    """The slots that each source gets from `start` to `stop`, by default the sum of the shares."""
+    stop = sum(shares) if stop is None else stop
+    turns = [[] for _ in shares]
+    for slot, source in _turns(shares, _served_before(shares, start), start, stop):
+        turns[source].append(slot)
+    return turns
+
+
+def _turns(
+    shares: Sequence[int], served: Sequence[int], slot: int, stop: float = math.inf
+) -> Iterator[tuple[int, int]]:
+    """Slots and their sources, given the blocks `served` so far. Idle slots are left out."""
+    period, served, released = sum(shares), list(served), []
+    waiting = sorted((n * period // shares[source], source) for source, n in enumerate(served))
+    while slot < stop:
         while waiting and waiting[0][0] <= slot:
             source = heapq.heappop(waiting)[1]
-            deadline = -(-(len(turns[source]) + 1) * period // shares[source])
+            deadline = -(-(served[source] + 1) * period // shares[source])
             heapq.heappush(released, (deadline, source))
-        source = heapq.heappop(released)[1]
-        turns[source].append(slot)
-        heapq.heappush(waiting, (len(turns[source]) * period // shares[source], source))
-    return turns
+        if released:
+            source = heapq.heappop(released)[1]
+            served[source] += 1
+            heapq.heappush(waiting, (served[source] * period // shares[source], source))
+            yield slot, source
+        slot += 1
+
+
+def _served_before(shares: Sequence[int], slot: int) -> list[int]:
+    """Each source's number of blocks ahead of `slot`, without scheduling from the beginning.
+
+    All blocks that are due have been served, and at most one more of each source. Replaying from
+    the first release of those shows which had room; the spare slots went to the most urgent ones.
+    """
+    period = sum(shares)
+    served = [slot * share // period for share in shares]
+    since = min((n * period // share for n, share in zip(served, shares)), default=slot)
+    replayed = [-(-since * share // period) for share in shares]
+    for _, source in _turns(shares, tuple(replayed), since, slot):
+        replayed[source] += 1
+    early = sorted(
+        (-(-n * period // shares[source]), source)
+        for source, n in enumerate(replayed)
+        if n > served[source]
+    )
+    for _, source in early[: slot - sum(served)]:
+        served[source] += 1
+    return served
+
+
+def _slots_needed(shares: Sequence[int], last_blocks: Sequence[int]) -> int:
+    """The length of the shortest stream that has every source's last block."""
+    if not shares:
+        return 0
+    period = sum(shares)
+    start = max(block * period // share for block, share in zip(last_blocks, shares))
+    served = _served_before(shares, start)
+    unfinished = {source for source, n in enumerate(served) if n <= last_blocks[source]}
+    turns = _turns(shares, tuple(served), start)
+    while unfinished:
+        slot, source = next(turns)
+        served[source] += 1
+        if served[source] > last_blocks[source]:
+            unfinished.discard(source)
+    return slot + 1
+
+
+def _timetable(
+    shares: Sequence[int], stretch: int, end: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    period, names = sum(shares), [field.split()[0] for field in TIMETABLE.split(",")]
+    for start in (start for batch in batches for start in batch["id"].to_pylist()):
+        served, rows = _served_before(shares, start), []
+        turns = earliest_deadline_first(shares, start, min(start + stretch, end))
+        for lane, slots in enumerate(turns):
+            for block, slot in enumerate(slots, served[lane]):
+                deadline = min(-(-(block + 1) * period // shares[lane]), 2**63 - 1)
+                rows.append((lane, block, slot, block * period // shares[lane], deadline))
+        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], names)
 
 
 def _source_sizes(docs: DataFrame) -> dict[str | None, int]:
-    sizes = docs.groupBy(string("source")).count().orderBy("source").limit(PERIOD + 1).collect()
-    if len(sizes) > PERIOD:
-        raise ValueError(f"more than {PERIOD} sources; group the small ones first")
+    counted = docs.groupBy(string("source")).count()
+    sizes = counted.orderBy("source").limit(MAX_SOURCES + 1).collect()
+    if len(sizes) > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES} sources; group the small ones first")
     return dict(sizes)
 
 

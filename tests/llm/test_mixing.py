@@ -47,6 +47,25 @@ def test_stream_follows_earliest_deadline_first_until_all_is_drawn(docs):
     assert len({(row.doc_id, row.epoch) for row in stream}) == len(stream)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=8))
+def test_a_schedule_can_be_taken_up_at_any_slot(shares):
+    whole = earliest_deadline_first(shares)
+    for start in range(sum(shares)):
+        rest = [[slot for slot in slots if slot >= start] for slots in whole]
+        assert earliest_deadline_first(shares, start) == rest
+
+
+def test_a_long_stream_stays_within_one_block_of_the_requested_weights(docs):
+    weights = {"books": 30**0.7, "code": 1e-4, "web": 200**0.7}
+    stream = mix_sources(docs, weights, block_size=1, total_blocks=150_000)
+    drawn = stream.select("slot", "source").toPandas().sort_values("slot")
+    assert list(drawn.slot) == list(range(150_000))
+    for name, weight in weights.items():
+        share = (drawn.slot + 1) * weight / sum(weights.values())
+        assert ((drawn.source == name).cumsum() - share).abs().max() < 1
+
+
 def test_a_budget_cuts_the_stream_and_unweighted_sources_are_left_out(docs):
     stream = mix_sources(docs, {"web": 1, "code": 3, "absent": 9}, block_size=2, total_blocks=20)
     assert Counter(rows_of(stream, "source")) == {("web",): 10, ("code",): 30}
