@@ -29,8 +29,15 @@ THRESHOLD = 0.35
 ATTENUATION = 0.9
 # The least share of a page's text that an article is taken to have, unless it is clearly marked.
 ARTICLE_SHARE = 1 / 3
-# What the markup says of a node: nothing, that it is furniture, or that it is the article's text.
-UNMARKED, FURNITURE, ARTICLE = range(3)
+# What the markup says of a node: nothing, that it is furniture, that it is the article's text, or
+# that it lies in the article under a name that furniture often has.
+UNMARKED, FURNITURE, ARTICLE, DOUBTFUL = range(4)
+MARK_FACTORS = {UNMARKED: 1.0, FURNITURE: 0.0, ARTICLE: 1.0, DOUBTFUL: 0.5}
+# Furniture that differs on every page, so that its entropy says nothing for it.
+VARYING_WORDS = frozenset(
+    "ad ads advert advertisement advertising adverts comment comments hidden promo replies reply "
+    "sponsor sponsored".split()
+)
 # Elements' claims to be the article, weakest first.
 NO_CLAIM, UNTITLED_MAIN, UNTITLED_ARTICLE, TITLED_MAIN, TITLED_ARTICLE = range(5)
 
@@ -179,12 +186,17 @@ def _marks(nodes: list[Node]) -> list[int]:
         heads_article = has_title and around > NO_CLAIM
         wraps_page = has_title and (claim > NO_CLAIM or share > 0.5)
         is_reply = node.tag == "article" and not has_title and around == TITLED_ARTICLE
-        if above == FURNITURE or is_reply or _is_furniture(node, heads_article, wraps_page):
+        if above == FURNITURE or is_reply:
             marks.append(FURNITURE)
+        elif _is_furniture(node, heads_article, wraps_page):
+            certain = node.tag in FURNITURE_TAGS or not VARYING_WORDS.isdisjoint(node.names)
+            marks.append(FURNITURE if certain or around == NO_CLAIM else DOUBTFUL)
+        elif above == DOUBTFUL:
+            marks.append(DOUBTFUL)
         else:
             plain = above == ARTICLE and not node.names and node.tag != "div"
             marks.append(ARTICLE if claim > NO_CLAIM or plain else UNMARKED)
-        claims.append(NO_CLAIM if marks[-1] == FURNITURE else max(around, claim))
+        claims.append({FURNITURE: NO_CLAIM, DOUBTFUL: around}.get(marks[-1], max(around, claim)))
     best = max(claims)
     return [mark if claim == best else FURNITURE for mark, claim in zip(marks, claims)]
 
@@ -210,12 +222,23 @@ def _is_furniture(node: Node, heads_article: bool, wraps_page: bool) -> bool:
     return not wraps_page and not FURNITURE_WORDS.isdisjoint(node.names)
 
 
+def _own_importance(node: dict) -> float:
+    """The entropy of a node's text, weighted by the markup. Links count as text in an article."""
+    text_share = 1.0 if node["mark"] == ARTICLE else 1 - node["link_share"]
+    return MARK_FACTORS[node["mark"]] * node["content"] * text_share
+
+
+def _settled(node: dict, threshold: float) -> dict:
+    """A doubtful node is furniture unless several pages show that its text varies."""
+    if node["mark"] == DOUBTFUL and (node["pages"] < 2 or _own_importance(node) < threshold):
+        return node | {"mark": FURNITURE}
+    return node
+
+
 def _kept_nodes(nodes: list[dict], threshold: float) -> list[bool]:
     """Rate one layout's branches from the leaves up, then cut them from the root down."""
-    own = [
-        {FURNITURE: 0.0, ARTICLE: 1.0}.get(node["mark"], node["content"] * (1 - node["link_share"]))
-        for node in nodes
-    ]
+    nodes = [_settled(node, threshold) for node in nodes]
+    own = [_own_importance(node) for node in nodes]
     chars = [0 if node["mark"] == FURNITURE else node["chars"] for node in nodes]
     # A little credit for sheer length finds the body even where all pages are near copies.
     body = max(range(len(nodes)), key=lambda place: chars[place] * (own[place] + 0.05))

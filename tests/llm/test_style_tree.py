@@ -66,6 +66,17 @@ def test_unnamed_comments_and_teasers_beside_or_inside_the_article_go(spark):
     assert texts_of(result) == [f"Title\n{story}"] * 3
 
 
+def test_entropy_decides_inside_a_marked_article(spark):
+    parts = [[prose((n, size), size) for size in (4, 60, 30, 20)] for n in range(4)]
+    pages = [
+        f"<article><h1>{title}</h1><p>{story}<section><p>Sign up for our letters!</section>"
+        f"<section id='related-work'><p>{related}</section><div class='share'>Share this</div>"
+        f"<div class='comments'><p>{reply}</div></article>"
+        for title, story, related, reply in parts
+    ]
+    assert texts_of(extract_main_text(site(spark, pages))) == ["\n".join(own[:3]) for own in parts]
+
+
 def test_sites_do_not_share_a_tree(spark):
     pages = site(spark, [unmarked_page(n)[0] for n in range(3)], ["a.test", "b.test"])
     texts = texts_of(extract_main_text(pages))
