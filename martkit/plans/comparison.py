@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType, StructField
 
 from martkit.operators.frames import literal_rows, union_all
 from martkit.operators.joins import join
+from martkit.operators.narrowing import rough_key_filter
 from martkit.sources.exports import Tables
 from martkit.sources.scratch import materialize
 from martkit.sources.tables import Warehouse
@@ -15,6 +16,8 @@ OLD, NEW, BOTH = 1, 2, 3
 DECIMALS = 6
 KEY = ["table_name", "key"]
 COLUMNS = "table_name string, place int, column_name string"
+# A row's digest is the start of its SHA-256, in parts of as many hex digits as a bigint holds.
+DIGEST, PART_DIGITS = ("high", "low"), 15
 
 
 def compare_builds(old: Tables, new: Tables, report: Warehouse) -> DataFrame:
@@ -25,28 +28,24 @@ def compare_builds(old: Tables, new: Tables, report: Warehouse) -> DataFrame:
     `report` gets the tables `comparison/keys` and `comparison/values`, the latter with a row for
     each value that only the 'old' or only the 'new' build has.
 
-    Whole rows are matched first, and only those that one build lacks are taken apart into cells.
+    Only keys and 120-bit row digests are shuffled at first. The rows of common keys with more than
+    one digest are then read again and compared cell by cell.
     """
-    rows = materialize(
-        union_all(
-            _comparable(name, build[name].select(old[name].columns), side)
-            for name in old
-            for build, side in ((old, OLD), (new, NEW))
-        )
-        .groupBy(*KEY, "cells")
-        .agg(F.bit_or("sides").alias("sides"))
+    rows = union_all(
+        _comparable(name, build[name].select(old[name].columns), side)
+        for name in old
+        for build, side in ((old, OLD), (new, NEW))
     )
-    sides = F.col("sides")
-    differs = (F.min(sides) < BOTH).alias("differs")
-    keys = materialize(rows.groupBy(KEY).agg(F.bit_or(sides).alias("sides"), differs))
+    sides, keys = F.col("sides"), materialize(_matched_keys(rows))
     change = F.when(sides == NEW, "added").otherwise("removed").alias("change")
     report.table("comparison", "keys").replace(keys.where(sides != BOTH).select(*KEY, change))
 
     listing = [(name, *column) for name in old for column in enumerate(old[name].columns[1:])]
     columns = literal_rows(report.spark, listing, COLUMNS)
     suspects = keys.where((sides == BOTH) & F.col("differs")).select(KEY)
+    candidates = rows.transform(rough_key_filter(suspects, "key"))
     values = report.table("comparison", "values").replace(
-        join(rows, suspects, KEY, "left_semi", nulls_match=True)
+        join(candidates, suspects, KEY, "left_semi", nulls_match=True)
         .select(*KEY, sides, F.posexplode("cells").alias("place", "value"))
         .groupBy(*KEY, "place", "value")
         .agg(F.bit_or(sides).alias("sides"))
@@ -58,7 +57,7 @@ def compare_builds(old: Tables, new: Tables, report: Warehouse) -> DataFrame:
 
     kinds = {"added_keys": NEW, "removed_keys": OLD, "common_keys": BOTH}
     totals = keys.groupBy("table_name").agg(
-        *[F.count_if(sides == side).alias(name) for name, side in kinds.items()]
+        *[F.sum(F.when(sides == side, F.col("count"))).alias(name) for name, side in kinds.items()]
     )
     changed = values.groupBy("table_name", "column_name").agg(
         F.count_distinct(F.struct("key")).alias("changed_keys"), F.min("key").alias("example_key")
@@ -67,6 +66,25 @@ def compare_builds(old: Tables, new: Tables, report: Warehouse) -> DataFrame:
     return counted.join(changed, ["table_name", "column_name"], "left").fillna(0)
 
 
+def _matched_keys(rows: DataFrame) -> DataFrame:
+    """Each key's `sides` and whether a row of it `differs`. Unchanged keys are only counted."""
+    lengths = F.array_join(F.transform("cells", lambda cell: F.octet_length(cell)), ",", "null")
+    hashed = rows.withColumn("sha", F.sha2(F.concat_ws(":", lengths, "cells"), 256))
+    parts = {
+        name: F.conv(F.substring("sha", 1 + n * PART_DIGITS, PART_DIGITS), 16, 10).cast("bigint")
+        for n, name in enumerate(DIGEST)
+    }
+    differs = F.greatest(*[F.min(name) != F.max(name) for name in DIGEST])
+    return (
+        hashed.withColumns(parts)
+        .groupBy(KEY)
+        .agg(F.bit_or("sides").alias("sides"), differs.alias("differs"))
+        .withColumn("key", F.when((F.col("sides") != BOTH) | F.col("differs"), F.col("key")))
+        .groupBy(*KEY, "sides", "differs")
+        .count()
+    )
+
+
 def _comparable(name: str, rows: DataFrame, side: int) -> DataFrame:
     key, *cells = map(_as_text, rows.schema)
     return rows.select(

@@ -90,7 +90,7 @@ def compare_warehouses(
     """
     stored = Models.over(spark, source_dir)
     fresh = Models.over(spark, new_dir) if new_dir else Models(Sources(spark, source_dir))
-    builds = [side.computing_once(*INTERMEDIATE) for side in (stored, fresh)]
+    builds = [side.computing_once(*INTERMEDIATE, *MARTS) for side in (stored, fresh)]
     old, new = ({name: build[name] for name in MARTS} for build in builds)
     return compare_builds(old, new, Warehouse(spark, output_dir))
 
