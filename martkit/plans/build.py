@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from martkit.models.catalog import INTERMEDIATE, MARTS, MODELS, STAGING, for_storage, stored_model
 from martkit.plans.publishing import republish
+from martkit.plans.sharing import shared_inputs
 from martkit.session import run_concurrently
 from martkit.sources.descriptions import described
 from martkit.sources.exports import Tables
@@ -69,12 +71,16 @@ def build_models(
     def read(name: str) -> DataFrame:
         return stored_model(warehouse, name).read() if name in MODELS else sources[name]
 
-    def build(name: str) -> dict:
+    def is_blocked(name: str) -> bool:
+        return any(outcomes[s]["status"] != "built" for s in MODELS[name].inputs if s in outcomes)
+
+    def build(shared: Tables, name: str) -> dict:
         model = MODELS[name]
-        if any(outcomes[s]["status"] != "built" for s in model.inputs if s in outcomes):
+        if is_blocked(name):
             return {"status": "skipped"}
         try:
-            rows = model.build([read(source) for source in model.inputs], literal_status)
+            inputs = [shared[s] if s in shared else read(s) for s in model.inputs]
+            rows = model.build(inputs, literal_status)
             stored_model(warehouse, name).replace(for_storage(name, rows))
         except Exception as error:
             log.exception("model %s failed", name)
@@ -83,7 +89,9 @@ def build_models(
 
     for tier in (STAGING, INTERMEDIATE, MARTS):
         names = [name for name in tier if name in chosen]
-        outcomes.update(zip(names, run_concurrently(warehouse.spark, build, names), strict=True))
+        with shared_inputs(warehouse, [name for name in names if not is_blocked(name)]) as shared:
+            results = run_concurrently(warehouse.spark, partial(build, shared), names)
+        outcomes.update(zip(names, results, strict=True))
     republish(warehouse, outcomes)
     warehouse.reports("builds").append({"models": outcomes})
     if any(outcome["status"] != "built" for outcome in outcomes.values()):
