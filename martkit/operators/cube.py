@@ -1,10 +1,15 @@
 """A cube with exact distinct counts that doesn't multiply rows before it shuffles them."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.sources.scratch import materialize
+
+CELLS_PER_TASK = 500_000
+
 
 def cube_with_distincts(
     rows: DataFrame, dimensions: Sequence[str], sums: Sequence[str], distincts: Mapping[str, str]
@@ -14,24 +19,27 @@ def cube_with_distincts(
     `level` is the grouping id. Spark's own cube would shuffle each row once per subset and
     distinct count. Here the rows are first reduced to one per counted value and cell, which the
     cube's size bounds for any value. A value's rows then share a task, where its subtotal cells
-    are found and deduplicated in place, and only counts move on.
+    are found and deduplicated in place, and only counts move on. The reduced rows are counted, so
+    that a larger input gets more of these tasks and not larger ones.
     """
     totals = [F.sum(name).alias(name) for name in sums]
     counted = F.posexplode(F.array(*distincts.values())).alias("_kind", "_value")
-    per_value = (
+    per_value = materialize(
         rows.select(*dimensions, *sums, counted)
         .groupBy("_kind", "_value", *dimensions)
         .agg(*totals)
-        .repartition("_kind", "_value")
     )
-    level = F.explode(F.lit(list(range(2 ** len(dimensions)))).cast("array<bigint>"))
+    levels, cores = 2 ** len(dimensions), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(per_value.count() * levels / CELLS_PER_TASK))
+    level = F.explode(F.lit(list(range(levels))).cast("array<bigint>"))
     blanked = {
         name: F.when(F.getbit("level", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(dimensions))
     }
     kind = F.col("_kind")
     return (
-        per_value.withColumn("level", level)
+        per_value.repartition(tasks, "_kind", "_value")
+        .withColumn("level", level)
         .withColumns(blanked)
         .groupBy("_kind", "_value", "level", *dimensions)
         .agg(*totals)
