@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from martkit.models.catalog import ITEMS, MODELS, REVIEWS, STAGING, stored_model
 from martkit.operators.frames import literal_rows, union_all
 from martkit.operators.joins import join
+from martkit.operators.sizes import sized
 from martkit.plans.publishing import republish
 from martkit.session import run_concurrently
 from martkit.sources.exports import Tables
+from martkit.sources.scratch import materialize
 from martkit.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -30,17 +32,15 @@ def model_faults(models: Tables, tolerated_percent: int = TOLERATED_PERCENT) ->
     """Per model: its rows with a null key, a repeated key or a dangling reference.
 
     It has `passed` if under `tolerated_percent` of its rows have any of these faults.
+    Rows are joined to the values that dangle, which are usually few, and not to whole parents.
     """
-    known = {
-        column: models[parent].select(column, F.lit(True).alias(f"has_{column}")).distinct()
-        for column, parent in PARENTS.items()
-    }
+    dangling = {column: sized(materialize(_dangling(models, column))) for column in PARENTS}
 
     def by_key(name: str, rows: DataFrame) -> DataFrame:
         key, orphaned = COMPOUND_KEYS.get(name, rows.columns[:1]), F.lit(False)
         for column in [c for c in rows.columns if PARENTS.get(c, name) != name]:
-            rows = join(rows, known[column], column, "left")
-            orphaned |= F.col(column).isNotNull() & F.col(f"has_{column}").isNull()
+            rows = join(rows, dangling[column], column, "left")
+            orphaned |= F.col(f"lacks_{column}").isNotNull()
         has_null = F.greatest(F.lit(False), *[F.col(part).isNull() for part in key])
         counted = rows.groupBy(key).agg(
             F.lit(name).alias("table_name"),
@@ -70,6 +70,17 @@ def model_faults(models: Tables, tolerated_percent: int = TOLERATED_PERCENT) ->
     return names.join(counts, "table_name", "left").fillna(0).withColumn("passed", passed)
 
 
+def _dangling(models: Tables, column: str) -> DataFrame:
+    """The values that some model holds in a reference column and its parent lacks."""
+    lacks = f"lacks_{column}"
+    values = union_all(
+        rows.select(column, F.lit(name != PARENTS[column]).alias(lacks))
+        for name, rows in models.items()
+        if column in rows.columns
+    )
+    return values.dropna().groupBy(column).agg(F.bool_and(lacks).alias(lacks)).where(lacks)
+
+
 def release(development: Warehouse, production: Warehouse) -> DataFrame:
     """Test the 13 stored models, store the results, and return them with `promoted`.
 
