@@ -1,5 +1,7 @@
 """Bring stored marts up to date by running the ordinary models on just the rows affected."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from martkit.models.audit import stamp
 from martkit.models.catalog import ITEMS, ORDERS, REVIEWS, Models, for_storage
 from martkit.models.rollups import seller_totals
 from martkit.operators.joins import join, key_filter
+from martkit.operators.narrowing import rough_key_filter
+from martkit.operators.sizes import without_broadcasts
 from martkit.session import run_concurrently
 from martkit.sources.schemas import ORDER_COLUMNS
 from martkit.sources.scratch import materialize
@@ -31,32 +35,36 @@ def starting_order_fact(models: Models) -> DataFrame:
     return for_storage("fct_orders", unversioned(models["fct_orders"]))
 
 
-def _sources_of(models: Models, orders: DataFrame) -> dict[str, DataFrame]:
-    """The customers, items, payments and reviews of some orders."""
-    of_orders = key_filter(orders, "order_id")
-    customers = models["raw_customers"].transform(key_filter(orders, "customer_id"))
+def _sources_of(models: Models, orders: DataFrame, pick: Callable) -> dict[str, DataFrame]:
+    """The customers, items, payments and reviews of some orders, by the key filter `pick`."""
+    of_orders = pick(orders, "order_id")
+    customers = models["raw_customers"].transform(pick(orders, "customer_id"))
     details = ("raw_order_items", "raw_payments", "raw_reviews")
     return {"raw_customers": customers, **{name: of_orders(models[name]) for name in details}}
 
 
 def narrowed_to(models: Models, changes: DataFrame) -> Models:
     """Scan the sources once for all that these changes can need, so that no batch has to."""
-    wanted = _sources_of(models, changes)
+    wanted = _sources_of(models, changes, rough_key_filter)
     stored = dict(zip(wanted, run_concurrently(changes.sparkSession, materialize, wanted.values())))
     for name, key in (("raw_products", "product_id"), ("raw_sellers", "seller_id")):
-        stored[name] = materialize(key_filter(stored["raw_order_items"], key)(models[name]))
+        stored[name] = materialize(rough_key_filter(stored["raw_order_items"], key)(models[name]))
     return models.with_sources(**stored)
 
 
 def refresh_order_fact(
     fact: StoredTable, models: Models, changes: DataFrame, progress: dict | None = None
 ) -> None:
-    """Recompute the fact for the orders with a later change. No other row is rewritten."""
-    changed = materialize(newer_than_stored(changes, fact))
-    headers = changed.select(*ORDER_COLUMNS)
-    scoped = models.with_sources(raw_orders=headers, **_sources_of(models, changed))
-    rows = join(scoped["fct_orders"], changed.select("order_id", *VERSION), "order_id")
-    fact.upsert(stamp(rows, "gold"), ["order_id"], properties=progress)
+    """Recompute the fact for the orders with a later change. No other row is rewritten.
+
+    Both sides of each join grow with the changes, so broadcasts would collect a batch many times.
+    """
+    with without_broadcasts(changes.sparkSession):
+        changed = materialize(newer_than_stored(changes, fact))
+        headers = changed.select(*ORDER_COLUMNS)
+        scoped = models.with_sources(raw_orders=headers, **_sources_of(models, changed, key_filter))
+        rows = join(scoped["fct_orders"], changed.select("order_id", *VERSION), "order_id")
+        fact.upsert(stamp(rows, "gold"), ["order_id"], properties=progress)
 
 
 def starting_seller_dimension(models: Models) -> DataFrame:
