@@ -25,7 +25,7 @@ from martkit.llm.bigrams import bigram_table, grouped_bigrams
 from martkit.llm.documents import string
 from martkit.llm.exchange import exchange_classes, exchange_table
 from martkit.llm.ragged import Ragged
-from martkit.llm.words import Words
+from martkit.llm.words import Words, spelling_hashes
 from martkit.operators.frames import literal_rows
 from martkit.operators.joins import join
 from martkit.session import using_settings
@@ -96,7 +96,7 @@ def fit_class_model(
             counts, singles, grouped = _vocabulary(texts, min_count, endings, briefly)
             tokens, distinct = counts.agg(F.sum("count"), F.count("*")).fillna(0).first()
             common = _commonest(counts, max(broadcast_words, seed_words + 1))
-            common_counts = spark.sparkContext.broadcast(common[:broadcast_words])
+            common_counts = spark.sparkContext.broadcast(_indexed(common[:broadcast_words]))
             own = counts.where(F.col("unit") > endings)
             coded = _coded(texts, own, common_counts, endings, smoothing, briefly)
             complete = batch_function(_completed, "binary")
@@ -210,6 +210,7 @@ def _coded(
     single = F.when(F.col("unit") > endings, F.struct("place", "unit"))
     credits = (
         join(rare, counts, "word")
+        .repartition("row")  # a row's words lie in as many tasks, so partial lists save nothing
         .groupBy("row")
         .agg(
             F.count("*").alias("n_rare"),
@@ -257,8 +258,20 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(vocabulary, words.ids.extended(1, len(words.vocabulary)))
 
 
-def _positions(words: pa.Array, among: pa.Array) -> np.ndarray:
-    return pc.index_in(words, among).fill_null(-1).to_numpy()
+def _indexed(counts: pa.Table) -> pa.Table:
+    """Sort words by their `hash` once, so that no batch has to build a hash table of them."""
+    hashes = pa.array(spelling_hashes(counts["word"].combine_chunks()))
+    return counts.append_column("hash", hashes).sort_by("hash")
+
+
+def _positions(words: pa.Array, index: pa.Table) -> np.ndarray:
+    """Each word's row in an `_indexed` table, confirmed by its spelling, or else -1."""
+    if not len(index):
+        return np.full(len(words), -1)
+    hashes, places = spelling_hashes(words), np.empty(len(words), np.int64)
+    order = np.argsort(hashes)
+    places[order] = np.searchsorted(index["hash"].to_numpy()[:-1], hashes[order])
+    return np.where(pc.equal(index["word"].take(places), words).to_numpy(), places, -1)
 
 
 def _classes(unit_classes: Broadcast, units: pa.Array) -> np.ndarray:
@@ -274,7 +287,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _look_up(common: Broadcast, endings: int, smoothing: float, texts: pa.Array) -> dict:
     tokens = _tokens(texts)
-    places = _positions(tokens.vocabulary, common.value["word"])
+    places = _positions(tokens.vocabulary, common.value)
     counts, units = (np.append(common.value[x].to_numpy(), 0)[places] for x in ("count", "unit"))
     units[places < 0] = ending_units(endings, tokens.vocabulary.filter(places < 0))
     is_rare = tokens.look_up(places < 0).values

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from martkit.llm.bigrams import contexts, grouped_bigrams
 
 RATED_AT_ONCE = 2048
+# Most words meet a class only this often, and all such meetings are rated by one matrix product.
+USUAL_AMOUNTS = (1, 2, 3)
 
 
 def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, count: int) -> np.ndarray:
@@ -93,28 +95,50 @@ def _moves(
 
 
 def _best_classes(seen: np.ndarray, homes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Where `_move` would put each of many words if it were the only one to move."""
-    after, ahead, doubled = seen[:, 0, :-1], seen[:, 1, :-1], seen[:, 0, -1:]
+    """Where `_move` would put each of many words if it were the only one to move.
+
+    Logarithms are taken only for the classes that a word meets, and once for equal amounts.
+    """
+    after, ahead, doubled = seen[:, 0, :-1], seen[:, 1, :-1], seen[:, 0, -1]
     total, home = seen[:, 0].sum(axis=1), (np.arange(len(homes)), homes)
-    # The counts of the home class once the word is taken out.
-    row, column = pairs[homes] - after, pairs.T[homes] - ahead
-    inner, sizes = (np.tile(x, (len(homes), 1)) for x in (pairs.diagonal(), pairs.sum(axis=1)))
-    row[home] = column[home] = inner[home] = row[home] - ahead[home] - doubled[:, 0]
-    sizes[home] -= total
-
-    gain = _growth(column, after[home][:, None]) + _growth(row, ahead[home][:, None])
-    for side, lines in ((after, pairs.T), (ahead, pairs)):
-        for other, (amounts, line) in enumerate(zip(side.T, lines, strict=True)):
-            met = np.flatnonzero((amounts > 0) & (homes != other))
-            distinct, which = np.unique(amounts[met], return_inverse=True)
-            gain[met] += _growth(line, distinct[:, None])[which]
-    gain[home] = (_growth(row, after) + _growth(column, ahead)).sum(axis=1)
-    gain += _growth(inner + after, ahead + doubled) - _growth(inner, ahead)
-    gain -= 2 * _growth(sizes, total[:, None])
+    gain, staying = np.zeros(after.shape), np.zeros(len(homes))
+    for side, opposite, lines in ((after, ahead, pairs.T), (ahead, after, pairs)):
+        away = side.copy()
+        away[home] = 0
+        gain += _line_growth(lines, away)
+        words, met = np.nonzero(away > 0)
+        staying -= np.bincount(
+            words, _growth(lines[met, homes[words]], -away[words, met]), len(homes)
+        )
+        # The home class's line counts without the word itself.
+        near = np.flatnonzero(side[home])
+        gain[near] += _growth(lines[homes[near]] - opposite[near], side[home][near, None])
+
+    # A class's own cell takes its row's and its column's share at once.
+    both = words, met = np.nonzero((after > 0) & (ahead > 0) | (doubled > 0)[:, None])
+    inner, sizes = pairs.diagonal(), pairs.sum(axis=1)
+    gain[both] += _growth(inner[met] + after[both], ahead[both] + doubled[words])
+    gain[both] -= _growth(inner[met], ahead[both])
+    distinct, which = np.unique(total, return_inverse=True)
+    gain -= (2 * _growth(sizes, distinct[:, None]))[which]
+    staying -= _growth(inner[homes], -(after[home] + ahead[home] + doubled))
+    gain[home] = staying + 2 * _growth(sizes[homes], -total)
     best = 1 + gain[:, 1:].argmax(axis=1)
     return np.where((gain[home[0], best] > gain[home] + 1e-9 * total) & (homes > 0), best, homes)
 
 
+def _line_growth(lines: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """Per word, the sum over all lines of their `_growth` by the word's amount for each."""
+    gain = sum((amounts == n).astype(float) @ _growth(lines, n) for n in USUAL_AMOUNTS)
+    words, met = np.nonzero(amounts > USUAL_AMOUNTS[-1])
+    codes = amounts[words, met].astype(np.int64) * len(lines) + met
+    distinct, which = np.unique(codes, return_inverse=True)
+    grown = _growth(lines[distinct % len(lines)], (distinct // len(lines))[:, None])
+    for line in np.unique(met):
+        gain[words[met == line]] += grown[which[met == line]]
+    return gain
+
+
 def _move(word: int, bigrams: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> None:
     """Take a word out of its class and put it in the best one, updating `classes` and `pairs`."""
     home, doubled = classes[word], bigrams[word, word]

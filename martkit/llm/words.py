@@ -10,6 +10,12 @@ import xxhash
 from martkit.llm.ragged import Ragged
 
 
+def spelling_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Words:
     """One row of `ids` per text, pointing into the batch's own `vocabulary`."""
@@ -42,9 +48,7 @@ class Words:
 
     def hashes(self) -> Ragged:
         """Every word as a 64-bit hash that is the same in all batches."""
-        spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        table = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return self.look_up(table.view(np.int64))
+        return self.look_up(spelling_hashes(self.vocabulary))
 
     def frequencies(self) -> np.ndarray:
         """How often each word of the vocabulary occurs in the batch."""
