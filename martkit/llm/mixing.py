@@ -81,7 +81,8 @@ def mix_sources(
     )
     identity = F.coalesce(F.col("doc_id").cast("string"), F.struct("*").cast("string"))
     lot = F.xxhash64(F.lit(seed), identity).alias("lot")
-    rows = packed(docs, string("source"), lot)
+    # The lot reads every column, and each one listed after it would double the optimizer's work.
+    rows = packed(docs, string("source"), lot).select(ROW, "source", "lot")
     draws = (
         _ranked(join(rows, F.broadcast(sources), "source", nulls_match=True))
         .where("rank < quota")
